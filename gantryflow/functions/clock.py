@@ -3,6 +3,8 @@
 Everything is computed from epoch seconds, so no result depends on the session's time zone.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ SLOT_S = 600
 WINDOW_S = 1200
 
 
+def as_utc(moment: dt.datetime) -> dt.datetime:
+    """A Python time with a zone; one without is taken as UTC."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start``, each first cut to whole seconds."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -140,9 +140,13 @@ class RecordLayout:
             .drop("_texts")
         )
 
-    def encode(self) -> Column:
-        """The record of the columns named like the fields; a null becomes an empty field."""
+    def encode(self, **values: Column) -> Column:
+        """The record of ``values`` and, for the other fields, the columns of the same name.
+
+        A null becomes an empty field.
+        """
         texts = [
-            F.coalesce(kind.format(F.col(name)), F.lit("")) for name, kind in self.fields.items()
+            F.coalesce(kind.format(values.get(name, F.col(name))), F.lit(""))
+            for name, kind in self.fields.items()
         ]
         return F.concat_ws(self.separator, *texts)

@@ -80,6 +80,16 @@ def latest_speeds(pairs: DataFrame) -> DataFrame:
     )
 
 
+def driving_figures(pairs: DataFrame) -> DataFrame:
+    """Per plate, the number and total length of its pairs and their mean time and speed."""
+    return pairs.groupBy("plate").agg(
+        F.count("*").alias("pairs"),
+        F.sum("length_km").alias("total_km"),
+        F.avg(pair_seconds()).alias("mean_travel_s"),
+        F.avg(speed_kmh(F.col("length_km"), pair_seconds())).alias("mean_speed_kmh"),
+    )
+
+
 def presence_sums(pairs: DataFrame) -> DataFrame:
     """The sum of the pairs' signs per segment, in both windows holding their last sighting."""
     return (

@@ -9,6 +9,7 @@ SIGHTINGS = (
 MESSAGES = "msg_id bigint, payload binary, received_at timestamp"
 LINES = "line_id bigint, file_path string, line_text string"
 SEGMENTS = "entry_gate bigint, exit_gate bigint, length_km double"
+PAIRS = f"plate bigint, {SEGMENTS}, first_seen timestamp, last_seen timestamp, sightings bigint"
 SEGMENT_SHEETS = (
     "sheet_row bigint, segment_name string, entry_gate bigint, exit_gate bigint, "
     "length_text string"

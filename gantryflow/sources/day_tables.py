@@ -1,5 +1,7 @@
 """Outputs with one folder per day, where running a day again replaces just that day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,9 +13,18 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table written by ``replace_days``, with its columns in the order of ``schema``."""
+    filesystem.make_folder(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def replace_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet"
+) -> None:
+    """Write rows split by ``columns``, replacing only the partitions that they fall in."""
+    writer = rows.write.format(file_format).partitionBy(*columns)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
+
+
 def replace_days(
     rows: DataFrame,
     path: str,
@@ -39,13 +50,7 @@ def replace_days(
     observation = Observation()
     if at_stake:
         rows = rows.observe(observation, F.collect_set(folder_name).alias("written"))
-    (
-        rows.write.format(file_format)
-        .partitionBy(day_column)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .save(path)
-    )
+    replace_partitions(rows, path, [day_column], file_format)
 
     if at_stake:
         nothing = spark.createDataFrame([], rows.drop(day_column).schema).limit(0)

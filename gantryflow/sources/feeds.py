@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gantryflow import schemas
 from gantryflow.sources.batch_folder import BatchFolder
+from gantryflow.sources.scratch import cached
 
 CONSOLE = "console"
 
@@ -95,8 +96,9 @@ class ConsoleFeed:
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         """Show the batch."""
-        print(f"Batch {batch}")
-        rows.show(truncate=False)
+        with cached(rows):
+            print(f"Batch {batch}: {rows.count()} rows")
+            rows.show(truncate=False)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ machine may go without the setting.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -51,6 +53,15 @@ def materialize_with(rows: DataFrame, label: str, **metrics: Column) -> tuple[Da
     return stored, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share one computation among the uses within a ``with`` block; the lineage is kept."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint rows, so that their partitions and the order in each no longer change."""
     context = rows.sparkSession.sparkContext
