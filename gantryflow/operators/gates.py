@@ -8,6 +8,7 @@ from gantryflow.functions.clock import (
     HOUR_S,
     SLOT_S,
     at_second_of_day,
+    hour_of_day,
     second_of_day,
     utc_day,
 )
@@ -71,6 +72,12 @@ def lane_directions(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def hourly_reads(sightings: DataFrame) -> DataFrame:
+    """The ``count`` of reads per gate, ``seen_day`` and ``hour`` of that day."""
+    day, hour = utc_day("seen_at").alias("seen_day"), hour_of_day("seen_at").alias("hour")
+    return distinct_reads(sightings).groupBy("gate", day, hour).count()
+
+
 def peak_hours(sightings: DataFrame) -> DataFrame:
     """Each gate's busiest sixty minutes of each day; spans start every ten minutes."""
     span_slots, day_slots = HOUR_S // SLOT_S, DAY_S // SLOT_S

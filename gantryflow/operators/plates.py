@@ -1,6 +1,6 @@
 """What the cameras know about each plate."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import utc_day
@@ -70,18 +70,22 @@ def resolve_countries(sightings: DataFrame) -> DataFrame:
     )
 
 
+def is_jump() -> Column:
+    """Whether a linked read follows one at another gate faster than a vehicle can."""
+    return (F.col("previous_gate") != F.col("gate")) & (F.col("gap_s") < MIN_DRIVE_S)
+
+
 def clone_suspects(sightings: DataFrame) -> DataFrame:
     """Plates that jump between gates faster than one vehicle can."""
-    jump = (F.col("previous_gate") != F.col("gate")) & (F.col("gap_s") < MIN_DRIVE_S)
     return (
         link_nearby(distinct_reads(sightings), MIN_DRIVE_S)
-        .withColumn("jump_at", F.when(jump, F.col("seen_at")))
+        .withColumn("jump_at", F.when(is_jump(), F.col("seen_at")))
         .groupBy("plate")
         .agg(
             F.count("*").alias("read_count"),
             F.count("jump_at").alias("jumps"),
             F.countDistinct(utc_day("jump_at")).alias("jump_days"),
-            F.min(F.when(jump, F.col("gap_s"))).alias("shortest_gap_s"),
+            F.min(F.when(is_jump(), F.col("gap_s"))).alias("shortest_gap_s"),
             F.min("jump_at").alias("first_jump_at"),
         )
         .where(F.col("jumps") > 0)

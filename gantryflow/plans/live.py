@@ -12,6 +12,7 @@ from gantryflow.sources.tables import read_table
 from gantryflow.streaming import chains, gates, pairing, presence, reception, speeds, vehicles
 from gantryflow.streaming.job import StreamJob
 from gantryflow.streaming.replay import Recording, replay
+from gantryflow.streaming.styles import driving_styles_job
 
 JobBuilder = Callable[..., StreamJob]
 
@@ -93,6 +94,11 @@ def stream_slowdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_pair_feed(spark, data_dir, speeds.slowdown_alerts_job, passages=passages)
 
 
+def stream_driving_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plate's running means and its style among three that follow the pair feed."""
+    return _on_pair_feed(spark, data_dir, driving_styles_job)
+
+
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's trips, cut at pauses of twenty minutes."""
     return _on_sightings(spark, data_dir, vehicles.trips_job)

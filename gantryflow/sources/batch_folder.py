@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gantryflow.sources import filesystem
+from gantryflow.sources.literals import literal_table
 
 _PREFIX = "batch="
 
@@ -29,7 +30,7 @@ def write_once(rows: DataFrame, folder: str, name: str, split_by: Sequence[str]
 def read_folders(spark: SparkSession, schema: StructType | str, folders: list[str]) -> DataFrame:
     """The Parquet rows of some folders; no rows if there are no folders."""
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(*folders)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gantryflow.sources import filesystem
+from gantryflow.sources.literals import literal_table
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,7 +54,7 @@ def replace_days(
     replace_partitions(rows, path, [day_column], file_format)
 
     if at_stake:
-        nothing = spark.createDataFrame([], rows.drop(day_column).schema).limit(0)
+        nothing = literal_table(spark, [], rows.drop(day_column).schema)
         for name in sorted(at_stake - set(observation.get["written"])):
             nothing.write.format(file_format).mode("overwrite").save(f"{path}/{name}")
 

@@ -5,6 +5,31 @@ from pyspark.sql.types import StructType
 
 from gantryflow import schemas
 from gantryflow.sources.batch_folder import BatchFolder
+from gantryflow.sources.literals import literal_table
+
+BUILT_IN = "built-in"
+
+# Two motorway carriageways in driving order: entry gate, exit gate, length in km.
+BUILT_IN_SEGMENTS = (
+    (27, 9, 8.48),
+    (9, 26, 17.42),
+    (26, 10, 6.0),
+    (10, 18, 12.3),
+    (18, 23, 14.0),
+    (23, 15, 17.6),
+    (15, 5, 7.7),
+    (5, 8, 10.9),
+    (8, 3, 6.9),
+    (3, 13, 9.8),
+    (22, 1, 10.6),
+    (1, 12, 10.9),
+    (12, 25, 7.7),
+    (25, 20, 17.7),
+    (20, 2, 13.8),
+    (2, 16, 14.1),
+    (16, 4, 14.0),
+    (4, 21, 25.7),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +45,9 @@ def read_path(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """The segment table at ``path``; of a folder of editions, the latest."""
+    """The segment table at ``path``, the latest of a folder of editions, or the built-in one."""
+    if path == BUILT_IN:
+        return literal_table(spark, BUILT_IN_SEGMENTS, schemas.SEGMENTS)
     editions = BatchFolder(spark, path)
     if editions.batches():
         return editions.read_last(schemas.SEGMENTS)
