@@ -18,12 +18,11 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 INTEGER_PATTERN = "[0-9]{1,18}"
 DECIMAL_PATTERN = INTEGER_PATTERN + r"(\.[0-9]+)?"
-DATE_PATTERN = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-CLOCK_PATTERN = "[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
-FILE_DAY_PATTERN = r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"
-
 # Spark reads the year 0000 as 1 BC; no calendar in use has it.
-_NOT_YEAR_ZERO = "(?!0000)"
+YEAR_PATTERN = "(?!0000)[0-9]{4}"
+DATE_PATTERN = YEAR_PATTERN + "-[0-9]{1,2}-[0-9]{1,2}"
+CLOCK_PATTERN = "[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+FILE_DAY_PATTERN = r"[0-9]{1,2}\.[0-9]{1,2}\." + YEAR_PATTERN
 
 
 def _matching(text: Column, pattern: str) -> Column:
@@ -42,7 +41,7 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A real date and a clock, padded or not, as a UTC timestamp."""
-    checked = _matching(text, f"{_NOT_YEAR_ZERO}{DATE_PATTERN} {CLOCK_PATTERN}")
+    checked = _matching(text, f"{DATE_PATTERN} {CLOCK_PATTERN}")
     return F.concat(checked, F.lit("Z")).try_cast("timestamp")
 
 
@@ -92,14 +91,14 @@ def record_text(raw: Column | str) -> Column:
 def file_day(path: Column | str) -> Column:
     """The date ``D.M.Y`` that starts a file's name; null if there is no such real date."""
     dotted = F.regexp_extract(F.substring_index(path, "/", -1), rf"\A{FILE_DAY_PATTERN}", 0)
-    dashed = F.array_join(F.reverse(F.split(dotted, r"\.")), "-")
-    return _matching(dashed, _NOT_YEAR_ZERO + DATE_PATTERN).try_cast("date")
+    year, day = F.substring_index(dotted, ".", -1), F.substring_index(dotted, ".", 1)
+    month = F.substring_index(F.substring_index(dotted, ".", 2), ".", -1)
+    return F.concat_ws("-", year, month, day).try_cast("date")
 
 
 def cleaned_file_name(day: Column) -> Column:
     """The name of a day's cleaned file, like ``04.03.2024_cleaned.csv``."""
-    dotted = F.array_join(F.reverse(F.split(day.cast("string"), "-")), ".")
-    return F.concat(dotted, F.lit("_cleaned.csv"))
+    return F.date_format(day, "dd.MM.yyyy'_cleaned.csv'")
 
 
 @dataclass(frozen=True)

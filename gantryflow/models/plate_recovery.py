@@ -15,7 +15,7 @@ from gantryflow.functions.countries import country_code
 from gantryflow.functions.speed import MAX_PLAUSIBLE_KMH, speed_kmh
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.plates import is_jump
-from gantryflow.operators.reads import BLOCK_S, READ, link_all, readable, require
+from gantryflow.operators.reads import BLOCK_S, READ, link_all, require
 from gantryflow.operators.routing import skipped_gates
 from gantryflow.sources.scratch import materialize
 
@@ -35,21 +35,19 @@ def recover_plates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     ``placeholder`` or ``seen_once``. ``plate`` is the vehicle, ``error_s`` the distance from its
     predicted time, and ``confidence`` (0 to 1) falls as other explanations come close.
     """
-    reads = materialize(
-        require(sightings, "gate", "seen_at")
-        .groupBy(*READ)
-        .agg(F.min(country_code("country")).alias("country")),
-        "reads",
-    )
-    steps = link_all(readable(reads))
+    plateless = _reads_with_country(sightings.where(F.isnull("plate")))
+    steps = materialize(link_all(_reads_with_country(require(sightings, "plate"))), "steps")
     codes = materialize(_doubtful_codes(steps), "doubtful-codes")
     placeholders = broadcast_if_small(codes.where(F.col("defect") == "placeholder").select("plate"))
-    events = materialize(
-        _doubtful_reads(reads, codes, placeholders).unionByName(
-            _holes(steps.join(placeholders, "plate", "anti"), segments), allowMissingColumns=True
-        ),
-        "reads-and-holes",
+    # Null and placeholder plates are the hot keys; they stay out of the join that shuffles.
+    ordinary = steps.join(placeholders, "plate", "anti")
+    doubtful = (
+        _as_events(plateless, F.lit("no_plate"))
+        .unionByName(_as_events(steps.join(placeholders, "plate"), F.lit("placeholder")))
+        .unionByName(_as_events(ordinary.join(codes, "plate"), F.col("defect")))
     )
+    holes = _holes(ordinary, segments)
+    events = materialize(doubtful.unionByName(holes, allowMissingColumns=True), "reads-and-holes")
 
     same_country = materialize(_match(require(events, "country"), ["gate", "country"]), "matches")
     filled = same_country.select("gate", "plate", F.col("expected_s").alias("second"))
@@ -74,16 +72,14 @@ def _doubtful_codes(steps: DataFrame) -> DataFrame:
     return require(steps.groupBy("plate").agg(defect.alias("defect")), "defect")
 
 
-def _doubtful_reads(reads: DataFrame, codes: DataFrame, placeholders: DataFrame) -> DataFrame:
-    # Null and placeholder plates are the hot keys; they stay out of the join that shuffles.
-    ordinary = readable(reads).join(placeholders, "plate", "anti")
-    return (
-        reads.where(F.isnull("plate"))
-        .withColumn("defect", F.lit("no_plate"))
-        .unionByName(reads.join(placeholders, "plate").withColumn("defect", F.lit("placeholder")))
-        .unionByName(ordinary.join(codes, "plate"))
-        .select("gate", "country", F.unix_seconds("seen_at").alias("second"), "plate", "defect")
-    )
+def _reads_with_country(sightings: DataFrame) -> DataFrame:
+    located = require(sightings, "gate", "seen_at")
+    return located.groupBy(*READ).agg(F.min(country_code("country")).alias("country"))
+
+
+def _as_events(reads: DataFrame, defect: Column) -> DataFrame:
+    second = F.unix_seconds("seen_at").alias("second")
+    return reads.select("gate", "country", second, "plate", defect.alias("defect"))
 
 
 def _holes(steps: DataFrame, segments: DataFrame) -> DataFrame:

@@ -1,91 +1,147 @@
-"""Vehicles that drive together."""
+"""Vehicles that drive together.
 
-from pyspark.sql import Column, DataFrame
+Two passages are joint if they enter a segment within two seconds of each other and leave it
+within two seconds too. Passages are points on a grid of entry and exit time, and each meets
+only the cells around it, so the work follows the joint passages and not the square of the
+traffic. A plate's own passages never overlap, so no single plate can crowd a cell.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.graphs import connected_components
-from gantryflow.sources.scratch import materialize
+from gantryflow.sources.scratch import materialize, materialize_with
 
 JOINT_WITHIN_S = 2
 MIN_SHARED_SEGMENTS = 3
+# More passages than this in one cell are a crowd, as when stuck clocks give a whole day's
+# vehicles the same times. The value affects only the speed of the search, not its result.
+CROWD_SIZE = 200
 
-_CELL_S = 2 * JOINT_WITHIN_S
+_CELL_S = 8
 _CELL = ["entry_gate", "entry_cell", "exit_cell"]
+_PLATES = ["plate_a", "plate_b"]
 
 
-def joint_passages(passages: DataFrame) -> DataFrame:
-    """Each two passages of different plates that enter and leave a segment within two seconds.
+def convoy_pairs(
+    passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Each two plates with joint passages on at least ``min_segments`` different segments."""
+    points = _on_grid(passages)
+    crowds, found = materialize_with(
+        points.groupBy(_CELL).count().where(F.col("count") > crowd_size), "crowds", n=F.count("*")
+    )
+    if found["n"]:
+        joint = _joint_around_crowds(points, crowds, min_segments)
+    else:
+        joint = _joint(points, points, F.col("a.plate") < F.col("b.plate"))
+    return (
+        joint.groupBy(_PLATES)
+        .agg(
+            F.countDistinct("entry_gate").alias("shared_segments"),
+            F.count("*").alias("joint_passages"),
+            F.timestamp_seconds(F.min("entered")).alias("first_together"),
+            F.timestamp_seconds(F.max("exited")).alias("last_together"),
+        )
+        .where(F.col("shared_segments") >= min_segments)
+    )
 
-    Passages are points on a grid of entry and exit time. Each meets only those in the few
-    cells around it, so the work follows the number of joint passages and not the square of a
-    segment's traffic. A plate's own passages never overlap, so no plate can crowd a cell.
-    """
 
-    def cell(seconds: Column) -> Column:
-        return F.floor(seconds / _CELL_S)
+def convoy_groups(pairs: DataFrame) -> DataFrame:
+    """The plates of ``convoy_pairs``, each with the least plate and the size of its convoy."""
+    edges = materialize(pairs.select(_PLATES).toDF("a", "b"), "convoy-links")
+    members = connected_components(edges)
+    # Stored, so that adaptive execution can split a giant convoy's side of the join.
+    convoys = materialize(
+        members.groupBy("component").agg(
+            F.min("node").alias("convoy_id"), F.count("*").alias("convoy_size")
+        ),
+        "convoys",
+    )
+    return members.join(convoys, "component").select(
+        F.col("node").alias("plate"), "convoy_id", "convoy_size"
+    )
+
 
-    entered, exited = F.col("entered"), F.col("exited")
+def _cell_of(seconds: Column) -> Column:
+    return F.floor(seconds / _CELL_S)
+
+
+def _on_grid(passages: DataFrame) -> DataFrame:
     points = passages.select(
         "plate",
         "entry_gate",
         F.unix_seconds("entered_at").alias("entered"),
         F.unix_seconds("exited_at").alias("exited"),
     )
-    leaders = points.withColumn(
-        "entry_cell", F.explode(F.sequence(cell(entered), cell(entered + JOINT_WITHIN_S)))
-    ).withColumn(
-        "exit_cell",
-        F.explode(F.sequence(cell(exited - JOINT_WITHIN_S), cell(exited + JOINT_WITHIN_S))),
+    return materialize(points, "passages").withColumns(
+        {"entry_cell": _cell_of(F.col("entered")), "exit_cell": _cell_of(F.col("exited"))}
     )
-    followers = points.withColumns({"entry_cell": cell(entered), "exit_cell": cell(exited)})
 
-    headway = F.col("b.entered") - F.col("a.entered")
-    plate_a, plate_b = F.col("a.plate"), F.col("b.plate")
-    follows = (headway > 0) & (plate_a != plate_b) | (headway == 0) & (plate_a < plate_b)
-    close = F.greatest(headway, F.abs(F.col("b.exited") - F.col("a.exited"))) <= JOINT_WITHIN_S
+
+def _joint(a: DataFrame, b: DataFrame, wanted: Column) -> DataFrame:
+    """The joint passages, one from ``a`` and one from ``b``, that meet a further condition."""
+    for cell, time in (("entry_cell", "entered"), ("exit_cell", "exited")):
+        reach = (_cell_of(F.col(time) + side) for side in (-JOINT_WITHIN_S, JOINT_WITHIN_S))
+        a = a.withColumn(cell, F.explode(F.sequence(*reach)))
+        wanted &= F.abs(F.col(f"a.{time}") - F.col(f"b.{time}")) <= JOINT_WITHIN_S
     return (
-        leaders.alias("a")
-        .join(followers.alias("b"), _CELL)
-        .where(follows & close)
+        a.alias("a")
+        .join(b.alias("b"), _CELL)
+        .where(wanted)
         .select(
-            F.least(plate_a, plate_b).alias("plate_a"),
-            F.greatest(plate_a, plate_b).alias("plate_b"),
+            F.least("a.plate", "b.plate").alias("plate_a"),
+            F.greatest("a.plate", "b.plate").alias("plate_b"),
             "entry_gate",
-            F.timestamp_seconds("a.entered").alias("entered_at"),
-            F.timestamp_seconds(F.greatest("a.exited", "b.exited")).alias("exited_at"),
+            F.least("a.entered", "b.entered").alias("entered"),
+            F.greatest("a.exited", "b.exited").alias("exited"),
         )
     )
 
 
-def convoy_pairs(passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS) -> DataFrame:
-    """Each two plates with joint passages on at least ``min_segments`` different segments."""
-    stored = materialize(
-        passages.select("plate", "entry_gate", "entered_at", "exited_at"), "passages"
+def _joint_around_crowds(points: DataFrame, crowds: DataFrame, min_segments: int) -> DataFrame:
+    """All joint passages of plates that share enough segments, without pairing up the crowds.
+
+    Each plate defers its crowded passages on one segment fewer than it must share. Plates that
+    qualify therefore also meet with a passage that is not deferred, and only for plates that met
+    there are the deferred passages compared.
+    """
+    marked = materialize(_defer_crowded(points, crowds, min_segments - 1), "marked-passages")
+    once = F.col("b.deferred") | (F.col("a.plate") < F.col("b.plate"))
+    met = materialize(
+        _joint(marked.where(~F.col("deferred")), marked, once).where("plate_a != plate_b"), "met"
     )
-    return (
-        joint_passages(stored)
-        .groupBy("plate_a", "plate_b")
-        .agg(
-            F.countDistinct("entry_gate").alias("shared_segments"),
-            F.count("*").alias("joint_passages"),
-            F.min("entered_at").alias("first_together"),
-            F.max("exited_at").alias("last_together"),
+
+    # Of two plates, the one with fewer deferred passages looks for the other.
+    deferred = marked.where("deferred")
+    loads = deferred.groupBy("plate").agg(F.struct(F.count("*"), "plate").alias("load"))
+    searches = (
+        met.select(_PLATES)
+        .distinct()
+        .join(loads.toDF("plate_a", "load_a"), "plate_a")
+        .join(loads.toDF("plate_b", "load_b"), "plate_b")
+        .select(
+            F.least("load_a", "load_b")["plate"].alias("plate"),
+            F.greatest("load_a", "load_b")["plate"].alias("partner"),
         )
-        .where(F.col("shared_segments") >= min_segments)
+        .join(deferred, "plate")
     )
+    return met.unionByName(_joint(searches, deferred, F.col("a.partner") == F.col("b.plate")))
 
 
-def convoy_groups(pairs: DataFrame) -> DataFrame:
-    """The plates of ``convoy_pairs``, each with the least plate and the size of its convoy."""
-    edges = materialize(pairs.select("plate_a", "plate_b").toDF("a", "b"), "convoy-links")
-    members = connected_components(edges)
-    # Stored, so that adaptive execution can split a giant convoy's side of the join.
-    convoys = materialize(
-        members.groupBy("component").agg(
-            F.min("node").alias("convoy_id"), F.count("*").alias("convoy_size")
-        ),
-        "convoys",
+def _defer_crowded(points: DataFrame, crowds: DataFrame, segments_per_plate: int) -> DataFrame:
+    """Mark as ``deferred`` a plate's passages in crowds on its most crowded segments."""
+    sized = points.join(broadcast_if_small(crowds), _CELL, "left")
+    in_crowd = F.col("count").isNotNull()
+    worst_first = Window.partitionBy("plate").orderBy(F.desc("company"), "entry_gate")
+    worst = (
+        sized.where(in_crowd)
+        .groupBy("plate", "entry_gate")
+        .agg(F.sum("count").alias("company"))
+        .withColumn("rank", F.row_number().over(worst_first))
+        .where(F.col("rank") <= segments_per_plate)
     )
-    return members.join(convoys, "component").select(
-        F.col("node").alias("plate"), "convoy_id", "convoy_size"
+    return sized.join(worst, ["plate", "entry_gate"], "left").select(
+        *points.columns, (in_crowd & F.col("rank").isNotNull()).alias("deferred")
     )

@@ -11,8 +11,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
     The count runs the plan, so pass stored tables of narrow rows.
     """
-    small = rows.select().limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(rows) if small else rows
+    return F.broadcast(rows) if rows.select().offset(max_rows).isEmpty() else rows
 
 
 def for_each_period(rows: DataFrame, calendar: DataFrame, column: str) -> DataFrame:
@@ -21,4 +20,5 @@ def for_each_period(rows: DataFrame, calendar: DataFrame, column: str) -> DataFr
     This lays out the frame of a gapless series, whose size is that of the series itself.
     """
     periods = calendar.agg(F.collect_set(column)).scalar()
-    return rows.withColumn(column, periods).withColumn(column, F.explode(column))
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn(column, periods).withColumn(column, F.explode(column))

@@ -1,5 +1,7 @@
 """What each gate sees: its lanes, its busy hours and its share of the traffic."""
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,16 +127,26 @@ def traffic_shares(part: DataFrame, whole: DataFrame) -> DataFrame:
 def rollup(sightings: DataFrame) -> DataFrame:
     """Sightings and exact distinct plates by day, gate and country, with all subtotals.
 
-    A column that is totalled over is null; no other value is.
+    A column that is totalled over is null; no other value is. ``cube`` with a distinct count
+    would shuffle every row eight times. Here a plate is first reduced to one row per day, gate
+    and country, and its subtotals are formed in the task where those rows meet.
     """
+    dimensions = {
+        "seen_day": utc_day("seen_at"),
+        "gate": F.col("gate"),
+        "country": F.coalesce(country_code("country"), F.lit(UNKNOWN_COUNTRY)),
+    }
+    kept_or_totalled = [(F.col(name), F.lit(None).alias(name)) for name in dimensions]
+    subtotals = F.array(*[F.struct(*cell) for cell in itertools.product(*kept_or_totalled)])
     return (
         require(sightings, "gate", "seen_at")
-        .select(
-            utc_day("seen_at").alias("seen_day"),
-            "gate",
-            F.coalesce(country_code("country"), F.lit(UNKNOWN_COUNTRY)).alias("country"),
-            "plate",
-        )
-        .cube("seen_day", "gate", "country")
-        .agg(F.count("*").alias("sightings"), F.countDistinct("plate").alias("plates"))
+        .withColumns(dimensions)
+        .groupBy("plate", *dimensions)
+        .count()
+        .repartition("plate")
+        .select("plate", "count", F.inline(subtotals))
+        .groupBy("plate", *dimensions)
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*dimensions)
+        .agg(F.sum("count").alias("sightings"), F.count("plate").alias("plates"))
     )

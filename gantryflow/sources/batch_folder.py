@@ -1,6 +1,5 @@
 """An append-only Parquet output that takes each numbered batch exactly once."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,9 +21,9 @@ def write_once(rows: DataFrame, folder: str, name: str, split_by: Sequence[str]
     spark = rows.sparkSession
     target = f"{folder}/{name}"
     if not filesystem.exists(spark, target):
-        pending = f"{folder}/_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*split_by).parquet(pending)
-        filesystem.rename(spark, pending, target)
+        with filesystem.pending_folder(spark, folder) as pending:
+            rows.write.partitionBy(*split_by).parquet(f"{pending}/rows")
+            filesystem.rename(spark, f"{pending}/rows", target)
 
 
 def read_folders(spark: SparkSession, schema: StructType | str, folders: list[str]) -> DataFrame:
@@ -43,8 +42,8 @@ class BatchFolder:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, rising."""
-        names = filesystem.list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        names = filesystem.list_names(self.spark, self.path, _PREFIX)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
 
     def next_batch(self) -> int:
         """The number after that of the last finished batch."""

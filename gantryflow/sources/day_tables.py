@@ -1,67 +1,66 @@
-"""Outputs with one folder per day, where running a day again replaces just that day."""
+"""Outputs with one folder per day, which any Parquet or text reader can use as they are."""
 
-from collections.abc import Sequence
+import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gantryflow.sources import filesystem
-from gantryflow.sources.literals import literal_table
+
+REPLACED = "_replaced"
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table written by ``replace_days``, with its columns in the order of ``schema``."""
+    """A Parquet table split by day, with its columns in the order of ``schema``."""
     filesystem.make_folder(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet"
-) -> None:
-    """Write rows split by ``columns``, replacing only the partitions that they fall in."""
-    writer = rows.write.format(file_format).partitionBy(*columns)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
-
-
 def replace_days(
-    rows: DataFrame,
-    path: str,
-    day_column: str,
-    covered: DataFrame | None = None,
-    file_format: str = "parquet",
+    rows: DataFrame, path: str, day_column: str, covered: DataFrame, file_format: str = "parquet"
 ) -> None:
-    """Replace the days that ``rows`` hold and leave all other days of the output untouched.
+    """Replace the days that a run answers for, and leave all other days untouched.
 
-    ``covered`` has the days that this run answers for, in a column ``day_column``. A covered
-    day that was written before and has no rows now is emptied. It is evaluated only when the
-    output already holds days.
+    These are the days in ``day_column`` of ``rows`` and of ``covered``, so a covered day that
+    has no rows any more leaves the output too, which a dynamic partition overwrite would miss.
+    Nothing is deleted: earlier editions are kept under ``<path>/_replaced``, where readers do
+    not look, so that a bad run can be undone.
     """
-    spark = rows.sparkSession
-    folder_name = F.concat(
-        F.lit(f"{day_column}="), F.coalesce(F.col(day_column).cast("string"), F.lit(_NULL_DAY))
-    )
-    earlier = set(filesystem.list_names(spark, path))
-    at_stake = set()
-    if covered is not None and earlier:
-        at_stake = earlier & set(covered.agg(F.collect_set(folder_name)).first()[0])
-
-    observation = Observation()
-    if at_stake:
-        rows = rows.observe(observation, F.collect_set(folder_name).alias("written"))
-    replace_partitions(rows, path, [day_column], file_format)
-
-    if at_stake:
-        nothing = literal_table(spark, [], rows.drop(day_column).schema)
-        for name in sorted(at_stake - set(observation.get["written"])):
-            nothing.write.format(file_format).mode("overwrite").save(f"{path}/{name}")
-
-
-def store_days(
-    rows: DataFrame, path: str, day_column: str, covered: DataFrame | None = None
-) -> DataFrame:
-    """``replace_days`` into a Parquet table, and return the whole table as stored."""
+    spark, prefix = rows.sparkSession, f"{day_column}="
+    with filesystem.pending_folder(spark, path) as pending:
+        rows.write.format(file_format).partitionBy(day_column).save(f"{pending}/days")
+        days = written = set(filesystem.list_names(spark, f"{pending}/days", prefix))
+        earlier = set(filesystem.list_names(spark, path, prefix))
+        if earlier - written:
+            day = F.coalesce(F.col(day_column).cast("string"), F.lit(_NULL_DAY))
+            days = written | {prefix + text for text in covered.agg(F.collect_set(day)).first()[0]}
+
+        kept = f"{path}/{REPLACED}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%f}"
+        for name in sorted(days):
+            if name in earlier:
+                filesystem.rename(spark, f"{path}/{name}", f"{kept}/{name}")
+            if name in written:
+                filesystem.rename(spark, f"{pending}/days/{name}", f"{path}/{name}")
+
+
+def store_days(rows: DataFrame, path: str, day_column: str, covered: DataFrame) -> DataFrame:
+    """``replace_days`` in a Parquet table, and return the whole table as stored."""
     replace_days(rows, path, day_column, covered)
     return read_days(rows.sparkSession, path, rows.schema)
+
+
+def append_to_days(rows: DataFrame, path: str, day_column: str, batch: int) -> None:
+    """Add a batch to a Parquet table, as a folder ``batch=<number>`` in each of its days.
+
+    A batch that runs again adds only the days that it did not reach before.
+    """
+    spark = rows.sparkSession
+    with filesystem.pending_folder(spark, path) as pending:
+        rows.write.partitionBy(day_column).parquet(f"{pending}/days")
+        for name in filesystem.list_names(spark, f"{pending}/days", f"{day_column}="):
+            target = f"{path}/{name}/batch={batch}"
+            if not filesystem.exists(spark, target):
+                filesystem.rename(spark, f"{pending}/days/{name}", target)

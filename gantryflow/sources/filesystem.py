@@ -1,11 +1,8 @@
-"""The few folder operations that DataFrames lack, on any file system that Spark can reach."""
-
-from pyspark.sql import SparkSession
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,12 +11,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     system, located = _locate(spark, folder)
     if not system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+    # Joined in the JVM: a call per entry would take seconds once a stream has run for a day.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -29,25 +30,46 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken, creating the parents of that name."""
     system, located = _locate(spark, target)
     if system.exists(located):
         raise FileExistsError(target)
+    system.mkdirs(located.getParent())
     if not system.rename(_locate(spark, source)[1], located):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small text file; readers see all of it or nothing."""
+    with pending_folder(spark, folder) as pending:
+        system, located = _locate(spark, f"{pending}/{name}")
+        stream = system.create(located, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        rename(spark, f"{pending}/{name}", f"{folder}/{name}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 class OwnFolder:
-    """A folder that this process creates, which is the only kind it may remove.
+    """A new folder with a unique name: the only kind that the library ever removes.
 
-    It goes when Spark shuts down, or at the end of a ``with`` block.
+    It goes at the end of a ``with`` block, or else when Spark shuts down.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._located = _locate(spark, path)
-        if self._system.exists(self._located):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
         self._system.mkdirs(self._located)
         self._system.deleteOnExit(self._located)
 
@@ -56,3 +78,14 @@ class OwnFolder:
 
     def __exit__(self, *_) -> None:
         self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)
+
+
+def pending_folder(spark: SparkSession, output: str) -> OwnFolder:
+    """A place inside an output, hidden from its readers, to prepare what is then renamed."""
+    return OwnFolder(spark, output, "_pending")
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

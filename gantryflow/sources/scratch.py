@@ -5,7 +5,6 @@ machine may go without the setting.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,14 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    own = OwnFolder(spark, f"file://{tempfile.gettempdir()}/gantryflow-{uuid.uuid4().hex}")
+    own = OwnFolder(spark, f"file://{tempfile.gettempdir()}", "gantryflow")
     spark.sparkContext.setCheckpointDir(own.path)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder inside the shared one."""
-    return OwnFolder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return OwnFolder(spark, shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

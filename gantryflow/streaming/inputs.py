@@ -1,6 +1,7 @@
 """Source locations as typed streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gantryflow import schemas
 from gantryflow.operators.messages import decode_pairs, decode_sightings
@@ -25,8 +26,14 @@ def timed_pair_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sighting_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Typed sightings: from a folder of them, as the decode job writes it, or from a topic."""
+    """Typed sightings, from a feed of messages or from a folder of rows that are typed already."""
     feed = open_feed(spark, source)
-    if isinstance(feed, FolderFeed):
-        return feed.folder.stream(schemas.SIGHTINGS)
-    return decode_sightings(feed.stream()).drop("msg_id")
+    if not isinstance(feed, FolderFeed):
+        return decode_sightings(feed.stream()).drop("msg_id")
+    fields = list(schemas.SIGHTING_RECORD.fields)
+    either = feed.folder.stream(f"{schemas.SIGHTINGS}, payload binary").select(
+        F.struct(*fields).alias("typed"), "payload", "received_at"
+    )
+    return schemas.SIGHTING_RECORD.decode(either, "payload").select(
+        *[F.coalesce(f"typed.{name}", name).alias(name) for name in fields], "received_at"
+    )

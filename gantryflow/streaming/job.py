@@ -50,10 +50,13 @@ class Stage:
         """Run in the background, with a batch every ``interval_s`` seconds."""
         return self._start({}, processingTime=f"{interval_s} seconds")
 
-    def drain(self) -> int:
-        """Process all input that has arrived and stop; return the rows dropped as late."""
-        # A batch without input only matters to a stage that has rows to release.
-        wants_empty_batch = str(self.end is not None).lower()
+    def drain(self, release: bool = True) -> int:
+        """Process all input that has arrived and stop; return the rows dropped as late.
+
+        Windows that this input closes are written by the next batch. With ``release`` that is
+        one more batch without input; without, it is the first batch of the next run.
+        """
+        wants_empty_batch = str(release and self.end is not None).lower()
         query = self._start(
             {f"{_STREAMING}.noDataMicroBatches.enabled": wants_empty_batch}, availableNow=True
         )
@@ -81,16 +84,22 @@ class Stage:
             return writer.start()
 
     def _write(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch, and keep a mark of how far that got in case Spark runs it again."""
         spark = rows.sparkSession
-        begun = f"{self.progress}/batches/{batch}"
-        finished = f"{begun}/finished"
-        if filesystem.exists(spark, begun):
+        previous, begun, finished = (
+            f"{self.progress}/mark/{name}"
+            for name in (f"finished-{batch - 1}", f"begun-{batch}", f"finished-{batch}")
+        )
+        if filesystem.exists(spark, previous):
+            filesystem.rename(spark, previous, begun)
+        elif filesystem.exists(spark, begun) or filesystem.exists(spark, finished):
             # Outputs skip a batch they hold, but its state is saved only if it is computed.
             rows.write.format("noop").mode("append").save()
-        if not filesystem.exists(spark, finished):
+        else:
             filesystem.make_folder(spark, begun)
+        if filesystem.exists(spark, begun):
             self.write_batch(rows, batch)
-            filesystem.make_folder(spark, finished)
+            filesystem.rename(spark, begun, finished)
 
 
 @dataclass(frozen=True)
@@ -107,9 +116,9 @@ class StreamJob:
         """Run all stages side by side in the background."""
         return [stage.start(interval_s) for stage in self.stages]
 
-    def drain(self) -> int:
+    def drain(self, release: bool = True) -> int:
         """Pass all input that has arrived through all stages; return the rows dropped as late."""
-        return sum(stage.drain() for stage in self.stages)
+        return sum(stage.drain(release) for stage in self.stages)
 
     def close(self, ended_at: dt.datetime) -> int:
         """Drain for the last time: the feed ended at ``ended_at``, so release all that is open."""

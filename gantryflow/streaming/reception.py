@@ -9,7 +9,7 @@ from gantryflow.functions.clock import utc_day
 from gantryflow.operators.messages import ARRIVAL_ORDER, decode_sightings
 from gantryflow.operators.reads import READ, readable, require
 from gantryflow.sources.batch_folder import BatchFolder
-from gantryflow.sources.day_tables import read_days, replace_partitions
+from gantryflow.sources.day_tables import append_to_days, read_days
 from gantryflow.sources.scratch import cached
 from gantryflow.streaming.event_time import DEFAULT_LATENESS_S, limit_lateness
 from gantryflow.streaming.inputs import message_stream
@@ -44,7 +44,7 @@ def archive_job(spark: SparkSession, source: str, output: str, progress: str) ->
     """Archive each sighting message exactly once, in a table split by day.
 
     The table is ``<output>/sightings``. Within a day each batch has a folder of its own, so a
-    batch that runs again replaces itself. Messages without a time go to ``<output>/untimed``.
+    batch that runs again adds nothing twice. Messages without a time go to ``<output>/untimed``.
     """
     table = f"{output}/sightings"
     untimed = BatchFolder(spark, f"{output}/untimed")
@@ -52,10 +52,8 @@ def archive_job(spark: SparkSession, source: str, output: str, progress: str) ->
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            dated = require(rows.drop("payload"), "seen_at").withColumns(
-                {"seen_day": utc_day("seen_at"), "batch": F.lit(batch)}
-            )
-            replace_partitions(dated, table, ["seen_day", "batch"])
+            timed = require(rows.drop("payload"), "seen_at")
+            append_to_days(timed.withColumn("seen_day", utc_day("seen_at")), table, "seen_day", batch)
             untimed.append(rows.where(F.isnull("seen_at")).select(messages.columns), batch)
 
     decoded = schemas.SIGHTING_RECORD.decode(messages, "payload").withColumn(

@@ -1,14 +1,16 @@
-"""Run a stream job over a recorded feed, to reprocess history or to try a job before going live."""
+"""Run a stream job over a recorded feed, to reprocess history or to try it before going live."""
 
 import datetime as dt
 import inspect
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.functions.clock import seconds_between
 from gantryflow.operators.reads import readable
 from gantryflow.schemas import PAIR_RECORD, SIGHTING_RECORD
 from gantryflow.sources import filesystem
@@ -18,44 +20,42 @@ from gantryflow.streaming.job import StreamJob
 MIN_SLICES = 2
 ROWS_PER_CORE_AND_SLICE = 2_000_000
 
+_SLICE = "slice="
+
 
 @dataclass(frozen=True)
 class Recording:
-    """A stored feed. ``timing`` has each row's ``received_at`` and its ``event_at``, if any."""
+    """A stored feed. ``events`` has the ``received_at`` and the ``event_at`` of its records."""
 
     rows: DataFrame
-    timing: DataFrame
+    events: DataFrame
 
     @classmethod
     def of_sightings(cls, sightings: DataFrame) -> "Recording":
         """A recording of typed sightings."""
-        return cls._timed_by(sightings, readable(sightings), "seen_at")
+        return cls(sightings, readable(sightings).withColumnRenamed("seen_at", "event_at"))
 
     @classmethod
     def of_sighting_messages(cls, messages: DataFrame) -> "Recording":
         """A recording of the sighting feed."""
         decoded = SIGHTING_RECORD.decode(messages, "payload", ["seen_at"])
-        return cls._timed_by(messages, decoded, "seen_at")
+        return cls(messages, decoded.withColumnRenamed("seen_at", "event_at"))
 
     @classmethod
     def of_pair_messages(cls, messages: DataFrame) -> "Recording":
         """A recording of the pair feed."""
         decoded = PAIR_RECORD.decode(messages, "payload", ["last_seen"])
-        return cls._timed_by(messages, decoded, "last_seen")
+        return cls(messages, decoded.withColumnRenamed("last_seen", "event_at"))
 
-    @classmethod
-    def _timed_by(cls, rows: DataFrame, decoded: DataFrame, time: str) -> "Recording":
-        return cls(rows, decoded.select("received_at", F.col(time).alias("event_at")))
 
-    def disorder(self) -> tuple[int, dt.datetime]:
-        """A lateness limit under which no row is dropped, and the time of the last event.
+class _Extent(NamedTuple):
+    """How many rows a recording has, when they arrived and how far they are out of order."""
 
-        A row trails an earlier arrival by at most the difference of their delivery lags.
-        """
-        event_s = F.unix_seconds("event_at")
-        lag_s = F.unix_seconds("received_at") - event_s
-        spread_s, last_s = self.timing.agg(F.max(lag_s) - F.min(lag_s), F.max(event_s)).first()
-        return (spread_s or 0) + 1, dt.datetime.fromtimestamp(last_s or 0, dt.UTC)
+    rows: int
+    first_arrival_us: int
+    last_arrival_us: int
+    last_event_s: int
+    disorder_s: int
 
 
 def replay(
@@ -73,41 +73,54 @@ def replay(
     under which it drops nothing.
     """
     spark = recording.rows.sparkSession
-    limited = "lateness_s" in inspect.signature(build_job).parameters
     may_drop = "lateness_s" in arguments
-    ended_at = None
-    if limited:
-        lateness_s, ended_at = recording.disorder()
-        arguments.setdefault("lateness_s", lateness_s)
+    if "lateness_s" in inspect.signature(build_job).parameters:
+        extent = _measure(recording.events, "event_at")
+        arguments.setdefault("lateness_s", extent.disorder_s + 1)
+    else:
+        extent = _measure(recording.rows, "received_at")
 
     with scratch_folder(spark, "replay") as folder:
-        source = f"{folder}/feed"
-        job = build_job(spark, source, output, f"{folder}/progress", **arguments)
-        names = _write_slices(recording.rows, f"{folder}/slices", slices)
+        job = build_job(spark, f"{folder}/feed", output, f"{folder}/progress", **arguments)
+        names = _write_slices(recording.rows, extent, f"{folder}/slices", slices)
         dropped = 0
         for name in names:
-            filesystem.rename(spark, f"{folder}/slices/{name}", f"{source}/{name}")
-            dropped += job.close(ended_at) if limited and name == names[-1] else job.drain()
+            filesystem.rename(spark, f"{folder}/slices/{name}", f"{folder}/feed/{name}")
+            if name == names[-1]:
+                dropped += job.close(dt.datetime.fromtimestamp(extent.last_event_s, dt.UTC))
+            else:
+                dropped += job.drain(release=False)
     if dropped and not may_drop:
         raise ValueError("Spark's watermark starts in 1970; the recording has earlier events")
     return job.result()
 
 
-def _write_slices(rows: DataFrame, folder: str, slices: int | None) -> list[str]:
+def _measure(rows: DataFrame, event_time: str) -> _Extent:
+    # A row trails an earlier arrival by at most the difference of their delivery lags.
+    lag_s = seconds_between(event_time, "received_at")
+    figures = rows.agg(
+        F.count("*"),
+        F.unix_micros(F.min("received_at")),
+        F.unix_micros(F.max("received_at")),
+        F.unix_seconds(F.max(event_time)),
+        F.max(lag_s) - F.min(lag_s),
+    ).first()
+    return _Extent(*(figure or 0 for figure in figures))
+
+
+def _write_slices(rows: DataFrame, extent: _Extent, folder: str, slices: int | None) -> list[str]:
     """Write the rows in slices of equal length of time; return the folder names in order."""
     spark = rows.sparkSession
-    received_us = F.unix_micros("received_at")
-    count, first, last = rows.agg(F.count("*"), F.min(received_us), F.max(received_us)).first()
-    if not count:
-        return []
     cores = spark.sparkContext.defaultParallelism
-    slices = slices or max(MIN_SLICES, math.ceil(count / (cores * ROWS_PER_CORE_AND_SLICE)))
-    slice_us = (last - first) // slices + 1
+    slices = slices or max(MIN_SLICES, math.ceil(extent.rows / (cores * ROWS_PER_CORE_AND_SLICE)))
+    slice_us = (extent.last_arrival_us - extent.first_arrival_us) // slices + 1
+    number = F.floor((F.unix_micros("received_at") - extent.first_arrival_us) / slice_us)
     (
-        rows.withColumn("slice", F.floor((received_us - first) / slice_us))
+        # Rows without an event were not measured and may lie outside the extent.
+        rows.withColumn("slice", F.greatest(F.lit(0), F.least(number, F.lit(slices - 1))))
         .write.partitionBy("slice")
-        .option("maxRecordsPerFile", math.ceil(count / (slices * cores)))
+        .option("maxRecordsPerFile", math.ceil(extent.rows / (slices * cores)))
         .parquet(folder)
     )
-    names = [name for name in filesystem.list_names(spark, folder) if name.startswith("slice=")]
-    return sorted(names, key=lambda name: int(name.removeprefix("slice=")))
+    names = filesystem.list_names(spark, folder, _SLICE)
+    return sorted(names, key=lambda name: int(name.removeprefix(_SLICE)))
