@@ -92,17 +92,21 @@ class Clustering:
         K-means can settle in a poor local optimum. It is started again while it leaves a
         cluster empty or fits worse than the plain grouping ``rival``, and the best start wins.
         """
-        to_beat = self._squared_error(points, F.lit(0) if rival is None else rival)
-        if to_beat is None:
-            return self
+        distinct = points.groupBy(*self.features).count().take(clusters + 1)
+        if len(distinct) <= clusters:
+            # MLlib fails on so few points, and each of them is a cluster anyway.
+            table = np.array(distinct, dtype=float).reshape(-1, len(self.features) + 1)
+            return replace(self, centres=table[:, :-1], sizes=table[:, -1]).ordered()
+
+        to_beat = np.inf if rival is None else self._squared_error(points, rival)
         vectors = points.select(array_to_vector(F.array(*self.scaled())).alias("features"))
         attempts = []
         for seed in range(MAX_STARTS):
-            model = KMeans(k=clusters, initSteps=3, maxIter=100, tol=1e-3, seed=seed).fit(vectors)
+            model = KMeans(k=clusters, initSteps=5, maxIter=100, tol=1e-3, seed=seed).fit(vectors)
             sizes, cost = np.array(model.summary.clusterSizes, float), model.summary.trainingCost
-            unused = 0 if cost < 1e-20 else clusters - np.count_nonzero(sizes)
+            unused = clusters - np.count_nonzero(sizes)
             attempts.append((unused, cost, model.clusterCenters(), sizes))
-            if not unused and cost <= to_beat + 1e-20:
+            if not unused and cost <= to_beat:
                 break
         _, _, centres, sizes = min(attempts, key=lambda attempt: attempt[:2])
         used = np.flatnonzero(sizes)
@@ -133,7 +137,7 @@ class Clustering:
     def _factors(self) -> np.ndarray:
         return 1 / np.where(self.deviations > 0, self.deviations, np.inf)
 
-    def _squared_error(self, points: DataFrame, group: Column) -> float | None:
+    def _squared_error(self, points: DataFrame, group: Column) -> float:
         spread = sum(map(F.var_pop, self.scaled())) * F.count("*")
         within = points.groupBy(group.alias("group")).agg(spread.alias("error"))
         return within.agg(F.sum("error")).first()[0]

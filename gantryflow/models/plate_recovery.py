@@ -8,12 +8,13 @@ misread say nothing about the true plate.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gantryflow.functions.countries import country_code
 from gantryflow.functions.speed import MAX_PLAUSIBLE_KMH, speed_kmh
 from gantryflow.operators.dimensions import broadcast_if_small
+from gantryflow.operators.network import in_both_directions, inner_gates
 from gantryflow.operators.plates import is_jump
 from gantryflow.operators.reads import BLOCK_S, READ, link_all, require
 from gantryflow.operators.routing import skipped_gates
@@ -85,7 +86,7 @@ def _as_events(reads: DataFrame, defect: Column) -> DataFrame:
 def _holes(steps: DataFrame, segments: DataFrame) -> DataFrame:
     second = F.unix_seconds("previous_at") + F.round("offset_s").cast("bigint")
     return (
-        require(skipped_gates(steps, segments), "offset_s")
+        require(skipped_gates(steps, in_both_directions(inner_gates(segments))), "offset_s")
         .where(speed_kmh(F.col("route_km"), F.col("gap_s")) <= MAX_PLAUSIBLE_KMH)
         .select(F.col("inner_gate").alias("gate"), "country", second.alias("second"), "plate")
     )
@@ -94,44 +95,26 @@ def _holes(steps: DataFrame, segments: DataFrame) -> DataFrame:
 def _match(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair the doubtful reads and holes that are each other's nearest within ``keys``.
 
-    Such a pair lies side by side on the time line, so one sort finds them all and no candidates
-    are listed. The line has at most one row per second and side, and is cut into blocks that
-    overlap by twice the tolerance.
+    Such a pair lies side by side on the time line, so sorting finds them all and no candidates
+    are listed. The neighbours on either side of the pair are its rivals.
     """
-    second, is_hole = F.col("second"), F.col("is_hole")
-    margin = 2 * TOLERANCE_S
-    blocks = F.sequence(F.floor((second - margin) / BLOCK_S), F.floor((second + margin) / BLOCK_S))
-    line = Window.partitionBy(*keys, "block").orderBy("second", "is_hole")
-    backwards = Window.partitionBy(*keys, "block").orderBy(F.desc("second"), F.desc("is_hole"))
-
-    def seconds_to_other_side(direction) -> Column:
-        def last_on(side: Column) -> Column:
-            return F.last(F.when(side, second), ignorenulls=True).over(direction)
-
-        other = F.when(is_hole, last_on(~is_hole)).otherwise(last_on(is_hole))
-        return F.least(F.abs(second - other), F.lit(TOLERANCE_S + 1))
-
-    def likelihood(error_s: Column) -> Column:
-        return F.exp(-error_s / TYPICAL_ERROR_S)
-
     this, following = F.col("this"), F.col("following")
+    read = F.when(this["is_hole"], following).otherwise(this)
+    hole = F.when(this["is_hole"], this).otherwise(following)
     error_s = following["second"] - this["second"]
-    read = F.when(is_hole, following).otherwise(this)
-    hole = F.when(is_hole, this).otherwise(following)
+
+    def rivalry(rival: Column) -> Column:
+        contested = F.when(rival["is_hole"], read).otherwise(hole)
+        return _likelihood(_distance_s(rival["second"], contested["second"]))
+
     explanations = (
-        likelihood(error_s) * this["ties"] * following["ties"]
-        + likelihood(this["back_s"])
-        + likelihood(following["ahead_s"])
+        _likelihood(error_s) * this["ties"] * following["ties"]
+        + rivalry(F.col("before"))
+        + rivalry(F.col("after"))
     )
     return (
-        events.groupBy(*keys, "second", F.isnull("defect").alias("is_hole"))
-        .agg(F.min(F.struct("plate", "defect")).alias("who"), F.count("*").alias("ties"))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("ahead_s", seconds_to_other_side(backwards))
-        .withColumn("back_s", seconds_to_other_side(line))
-        .withColumn("this", F.struct("second", "is_hole", "who.*", "ties", "back_s", "ahead_s"))
-        .withColumn("following", F.lead("this").over(line))
-        .where((F.col("block") == F.floor(second / BLOCK_S)) & (following["is_hole"] != is_hole))
+        _time_line(events, keys)
+        .where(this["is_hole"] != following["is_hole"])
         .where((error_s < this["back_s"]) & (error_s <= following["ahead_s"]))
         .select(
             "gate",
@@ -140,7 +123,51 @@ def _match(events: DataFrame, keys: Sequence[str]) -> DataFrame:
             read["defect"].alias("defect"),
             hole["plate"].alias("plate"),
             error_s.alias("error_s"),
-            (likelihood(error_s) / explanations).alias("confidence"),
+            (_likelihood(error_s) / explanations).alias("confidence"),
             hole["second"].alias("expected_s"),
         )
     )
+
+
+def _time_line(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each four events in a row: ``before``, ``this``, ``following`` and ``after``.
+
+    An event knows how far it is from one of the other kind, ``back_s`` and ``ahead_s``. The line
+    has at most one event per second and kind, and is cut into blocks that overlap.
+    """
+    second, is_hole = F.col("second"), F.col("is_hole")
+    margin = 2 * TOLERANCE_S
+    blocks = F.sequence(F.floor((second - margin) / BLOCK_S), F.floor((second + margin) / BLOCK_S))
+    forwards = Window.partitionBy(*keys, "block").orderBy("second", "is_hole")
+    backwards = Window.partitionBy(*keys, "block").orderBy(F.desc("second"), F.desc("is_hole"))
+
+    def seconds_since_other_kind(direction: WindowSpec) -> Column:
+        def last_of(kind: Column) -> Column:
+            return F.last(F.when(kind, second), ignorenulls=True).over(direction)
+
+        return _distance_s(second, F.when(is_hole, last_of(~is_hole)).otherwise(last_of(is_hole)))
+
+    neighbours = {
+        "before": F.lag("this").over(forwards),
+        "following": F.lead("this").over(forwards),
+        "after": F.lead("this", 2).over(forwards),
+    }
+    return (
+        events.groupBy(*keys, "second", F.isnull("defect").alias("is_hole"))
+        .agg(F.min(F.struct("plate", "defect")).alias("who"), F.count("*").alias("ties"))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("ahead_s", seconds_since_other_kind(backwards))
+        .withColumn("back_s", seconds_since_other_kind(forwards))
+        .withColumn("this", F.struct("second", "is_hole", "who.*", "ties", "back_s", "ahead_s"))
+        .withColumns(neighbours)
+        .where(F.col("block") == F.floor(second / BLOCK_S))
+    )
+
+
+def _distance_s(one: Column, other: Column) -> Column:
+    """The seconds between two events; just beyond the tolerance if more, or if one is missing."""
+    return F.least(F.abs(one - other), F.lit(TOLERANCE_S + 1))
+
+
+def _likelihood(error_s: Column) -> Column:
+    return F.exp(-error_s / TYPICAL_ERROR_S)

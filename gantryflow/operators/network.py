@@ -82,6 +82,18 @@ def inner_gates(segments: DataFrame) -> DataFrame:
     )
 
 
+def in_both_directions(inner: DataFrame) -> DataFrame:
+    """``inner_gates``, and the way back along each route where no route is listed for that."""
+    back = inner.withColumns(
+        {
+            "from_gate": F.col("to_gate"),
+            "to_gate": F.col("from_gate"),
+            "inner_km": F.col("route_km") - F.col("inner_km"),
+        }
+    )
+    return inner.unionByName(back.join(inner, ["from_gate", "to_gate"], "anti"))
+
+
 def corridors(segments: DataFrame) -> DataFrame:
     """The walks that start at a gate where no segment ends."""
     exits = segments.select(F.col("exit_gate").alias("from_gate"))

@@ -48,7 +48,8 @@ def route_travel_times(passages: DataFrame, segments: DataFrame) -> DataFrame:
 
 def missed_gates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     """The gates that a plate must have passed unread, and when, assuming constant speed."""
-    return skipped_gates(link_all(distinct_reads(sightings)), segments).select(
+    steps = link_all(distinct_reads(sightings))
+    return skipped_gates(steps, network.inner_gates(segments)).select(
         "plate",
         "from_gate",
         F.col("previous_at").alias("from_seen_at"),
@@ -58,14 +59,14 @@ def missed_gates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def skipped_gates(steps: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each linked read once per gate on the route from the read before, with its ``offset_s``.
+def skipped_gates(steps: DataFrame, inner_gates: DataFrame) -> DataFrame:
+    """Each linked read once per inner gate of the route from the read before, with ``offset_s``.
 
     Steps of twenty minutes per segment or more left the road in between and skip nothing.
     """
     on_route = (F.col("previous_gate") == F.col("from_gate")) & (F.col("gate") == F.col("to_gate"))
     return (
-        steps.join(broadcast_if_small(network.inner_gates(segments)), on_route)
+        steps.join(broadcast_if_small(inner_gates), on_route)
         .where((F.col("gap_s") > 0) & (F.col("gap_s") < F.col("hops") * (MAX_TRAVEL_S + 1)))
         .withColumn("offset_s", F.try_divide(F.col("gap_s") * F.col("inner_km"), "route_km"))
     )

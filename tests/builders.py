@@ -92,7 +92,7 @@ class LiveFeed:
             str(folder / name) for name in ("source", "output", "progress")
         )
         Path(self.source).mkdir(parents=True)
-        self._numbers = itertools.count(1)
+        self._numbers, self._files = itertools.count(1), itertools.count()
 
     @property
     def locations(self) -> tuple[str, str, str]:
@@ -107,5 +107,6 @@ class LiveFeed:
         self._write(schemas.SIGHTINGS, rows)
 
     def _write(self, schema: str, rows: Sequence[tuple]) -> None:
-        folder = Path(self.source)
-        pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        unfinished = Path(self.source, "_unfinished")
+        pq.write_table(arrow_table(schema, rows), unfinished)
+        unfinished.rename(unfinished.with_name(f"{next(self._files)}.parquet"))

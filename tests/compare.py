@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -60,3 +61,13 @@ def _same(left: float | dt.datetime | None, right: float | dt.datetime | None) -
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)
     return left == right
+
+
+def frame(rows: DataFrame) -> pd.DataFrame:
+    """A result in pandas, with times as naive UTC."""
+    return as_table(rows).to_pandas()
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of DuckDB SQL over the tables in ``data_dir``, in pandas."""
+    return connect(data_dir).sql(sql).to_arrow_table().to_pandas()

@@ -47,6 +47,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(params=["small_dir", "medium_dir"])
+def recorded_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
