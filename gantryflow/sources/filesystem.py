@@ -11,6 +11,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path is on the machine's own file system, or on one mounted there."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     system, located = _locate(spark, folder)

@@ -1,26 +1,44 @@
 """Lateness limits, and the end of a feed."""
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.functions.clock import MINUTE_S, as_utc
+from gantryflow.functions.clock import DAY_S, MINUTE_S, as_utc
 from gantryflow.sources.batch_folder import BatchFolder
 
 DEFAULT_LATENESS_S = 20 * MINUTE_S
 
+Stateful = Callable[[DataFrame], DataFrame]
+
+_YEAR_S = 365 * DAY_S
 # Some 95,000 years from now: after any time that a record can state, plus any lateness.
 _END_OF_TIME_S = 3 * 10**12
 
 
-def limit_lateness(rows: DataFrame, time: str, lateness_s: int | None) -> DataFrame:
-    """Bound the state that follows: rows further behind the latest ``time`` may be dropped.
+def limit_lateness(
+    stateful: Stateful, rows: DataFrame, time: str, lateness_s: int | None
+) -> DataFrame:
+    """Apply a stateful step to a stream; rows further behind the latest ``time`` may be dropped.
+
+    The limit bounds the step's state. With ``None`` nothing is dropped and no state is freed.
 
-    With ``None`` nothing is ever dropped, and no state is ever freed.
+    Spark's watermark starts in 1970 and drops earlier times whatever the limit. Under a limit of
+    years, all times are therefore moved ahead by those years for the length of the step.
     """
-    return rows if lateness_s is None else rows.withWatermark(time, f"{lateness_s} seconds")
+    if lateness_s is None:
+        return stateful(rows)
+    ahead_s = lateness_s // _YEAR_S * _YEAR_S
+    watched = _move_times(rows, ahead_s).withWatermark(time, f"{lateness_s} seconds")
+    return _move_times(stateful(watched), -ahead_s)
+
+
+def lossless_lateness_s(disorder_s: int, first_event_s: int) -> int:
+    """A limit that drops nothing of a feed, given its worst disorder and its earliest time."""
+    return max(disorder_s + 1, _YEAR_S - first_event_s)
 
 
 @dataclass(frozen=True)
@@ -40,8 +58,10 @@ class FeedEnd:
     def _notices(self) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.progress}/end")
 
-    def limit_lateness(self, rows: DataFrame, time: str, lateness_s: int) -> DataFrame:
-        """Set a watermark on ``time`` that also follows the end of the feed."""
+    def limit_lateness(
+        self, stateful: Stateful, rows: DataFrame, time: str, lateness_s: int
+    ) -> DataFrame:
+        """``limit_lateness``, with a watermark that also follows the end of the feed."""
         end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_S))
         # Zeros, since Spark moves the not-null filters of later joins ahead of the watermark.
         filler = [
@@ -50,8 +70,11 @@ class FeedEnd:
             if field.name != time
         ]
         notice = self._notices.stream("id bigint").select(*filler, end_of_time.alias(time))
-        watched = limit_lateness(rows.unionByName(notice), time, lateness_s)
-        return watched.where(F.col(time) < end_of_time)
+
+        def without_notice(watched: DataFrame) -> DataFrame:
+            return stateful(watched.where(F.col(time) < end_of_time))
+
+        return limit_lateness(without_notice, rows.unionByName(notice), time, lateness_s)
 
     def declare(self, ended_at: dt.datetime) -> None:
         """Note that nothing follows ``ended_at``. The stage accepts no input after its next run."""
@@ -63,3 +86,12 @@ class FeedEnd:
         """Whether the feed goes on, or went on, at least until ``time``."""
         ends = self._notices.batches()
         return F.unix_seconds(time) <= ends[0] if ends else F.lit(True)
+
+
+def _move_times(rows: DataFrame, seconds: int) -> DataFrame:
+    if not seconds:
+        return rows
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns(
+        {name: F.timestamp_micros(F.unix_micros(name) + seconds * 10**6) for name in times}
+    )

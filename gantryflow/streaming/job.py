@@ -34,6 +34,16 @@ STREAM_DEFAULTS = {
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Hadoop keeps its own checksums of local files, and its default way of renaming them starts
+# several processes per file, which takes longer than a small batch.
+LOCAL_PROGRESS_DEFAULTS = {
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -80,7 +90,7 @@ class Stage:
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with _settings(spark, {**_missing_defaults(spark), **settings}):
+        with _settings(spark, {**_missing_defaults(spark, self.progress), **settings}):
             return writer.start()
 
     def _write(self, rows: DataFrame, batch: int) -> None:
@@ -128,8 +138,10 @@ class StreamJob:
         return self.drain()
 
 
-def _missing_defaults(spark: SparkSession) -> dict[str, str]:
+def _missing_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     defaults = dict(STREAM_DEFAULTS)
+    if filesystem.is_local(spark, progress):
+        defaults.update(LOCAL_PROGRESS_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         # Streams cannot coalesce partitions, and one machine has no use for 200 state stores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

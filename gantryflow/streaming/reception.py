@@ -11,7 +11,7 @@ from gantryflow.operators.reads import READ, readable, require
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.day_tables import append_to_days, read_days
 from gantryflow.sources.scratch import cached
-from gantryflow.streaming.event_time import DEFAULT_LATENESS_S, limit_lateness
+from gantryflow.streaming.event_time import DEFAULT_LATENESS_S
 from gantryflow.streaming.inputs import message_stream
 from gantryflow.streaming.job import Stage, StreamJob
 from gantryflow.streaming.outputs import appending_job
@@ -35,7 +35,7 @@ def dedup_job(
 ) -> StreamJob:
     """Append each sighting once: the first message to arrive for its plate, gate and time."""
     sightings = readable(decode_sightings(message_stream(spark, source)))
-    firsts = first_copies(limit_lateness(sightings, "seen_at", lateness_s), READ, ARRIVAL_ORDER)
+    firsts = first_copies(sightings, READ, "seen_at", lateness_s, ARRIVAL_ORDER)
     rows = firsts.select(*READ, "msg_id", "lane", "country", "received_at")
     return appending_job("dedup", rows, "update", output, progress)
 
@@ -52,8 +52,8 @@ def archive_job(spark: SparkSession, source: str, output: str, progress: str) ->
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            timed = require(rows.drop("payload"), "seen_at")
-            append_to_days(timed.withColumn("seen_day", utc_day("seen_at")), table, "seen_day", batch)
+            dated = require(rows, "seen_at").withColumn("seen_day", utc_day("seen_at"))
+            append_to_days(dated.drop("payload"), table, "seen_day", batch)
             untimed.append(rows.where(F.isnull("seen_at")).select(messages.columns), batch)
 
     decoded = schemas.SIGHTING_RECORD.decode(messages, "payload").withColumn(

@@ -15,6 +15,7 @@ from gantryflow.operators.reads import readable
 from gantryflow.schemas import PAIR_RECORD, SIGHTING_RECORD
 from gantryflow.sources import filesystem
 from gantryflow.sources.scratch import scratch_folder
+from gantryflow.streaming.event_time import lossless_lateness_s
 from gantryflow.streaming.job import StreamJob
 
 MIN_SLICES = 2
@@ -54,6 +55,7 @@ class _Extent(NamedTuple):
     rows: int
     first_arrival_us: int
     last_arrival_us: int
+    first_event_s: int
     last_event_s: int
     disorder_s: int
 
@@ -76,7 +78,8 @@ def replay(
     may_drop = "lateness_s" in arguments
     if "lateness_s" in inspect.signature(build_job).parameters:
         extent = _measure(recording.events, "event_at")
-        arguments.setdefault("lateness_s", extent.disorder_s + 1)
+        lossless_s = lossless_lateness_s(extent.disorder_s, extent.first_event_s)
+        arguments.setdefault("lateness_s", lossless_s)
     else:
         extent = _measure(recording.rows, "received_at")
 
@@ -91,7 +94,7 @@ def replay(
             else:
                 dropped += job.drain(release=False)
     if dropped and not may_drop:
-        raise ValueError("Spark's watermark starts in 1970; the recording has earlier events")
+        raise RuntimeError(f"{dropped} rows were dropped as late, so the result is not whole")
     return job.result()
 
 
@@ -102,6 +105,7 @@ def _measure(rows: DataFrame, event_time: str) -> _Extent:
         F.count("*"),
         F.unix_micros(F.min("received_at")),
         F.unix_micros(F.max("received_at")),
+        F.unix_seconds(F.min(event_time)),
         F.unix_seconds(F.max(event_time)),
         F.max(lag_s) - F.min(lag_s),
     ).first()

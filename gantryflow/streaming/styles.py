@@ -10,7 +10,7 @@ from gantryflow.operators.pairs import PAIR, pair_seconds
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.keyed_table import KeyedTable
 from gantryflow.sources.scratch import cached
-from gantryflow.streaming.event_time import DEFAULT_LATENESS_S, limit_lateness
+from gantryflow.streaming.event_time import DEFAULT_LATENESS_S
 from gantryflow.streaming.inputs import timed_pair_stream
 from gantryflow.streaming.job import Stage, StreamJob
 from gantryflow.streaming.outputs import schema_of
@@ -56,8 +56,11 @@ def driving_styles_job(
             models.append(styles.to_table(spark), batch)
             table.upsert(plates.withColumn("cluster_id", styles.nearest()), batch)
 
-    watched = limit_lateness(timed_pair_stream(spark, source), "last_seen", lateness_s)
-    new_drives = first_copies(watched, PAIR).select(
+    def result() -> DataFrame:
+        return table.read().withColumn("cluster_id", saved_styles().nearest())
+
+    pairs = first_copies(timed_pair_stream(spark, source), PAIR, "last_seen", lateness_s)
+    new_drives = pairs.select(
         "plate",
         pair_seconds().alias("travel_s"),
         speed_kmh(F.col("length_km"), pair_seconds()).alias("speed_kmh"),
@@ -67,4 +70,4 @@ def driving_styles_job(
         Stage("distinct-drives", new_drives, "update", drives.append, f"{progress}/distinct"),
         Stage("driving-styles", features, "update", write_batch, f"{progress}/styles"),
     ]
-    return StreamJob(stages, lambda: table.read().withColumn("cluster_id", saved_styles().nearest()))
+    return StreamJob(stages, result)

@@ -4,7 +4,7 @@ Results that depend on the order of a plate's reads are held back until the late
 passed, since until then a late read can still change them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import add_seconds, seconds_between
@@ -50,12 +50,7 @@ def trips_job(
 ) -> StreamJob:
     """Append each trip once, when its plate has not been read for twenty minutes."""
     end = FeedEnd(spark, progress)
-    reads = settled_distinct(end.limit_lateness(_reads(spark, source), "seen_at", lateness_s))
-    trips = (
-        reads.groupBy("plate", F.session_window("seen_at", f"{MAX_TRAVEL_S}.5 seconds"))
-        .agg(*outer_reads(), F.count("*").alias("read_count"))
-        .select("plate", *trip_ends(), "read_count")
-    )
+    trips = end.limit_lateness(_closed_trips, _reads(spark, source), "seen_at", lateness_s)
     return appending_job("trips", trips, "append", output, progress, end)
 
 
@@ -68,19 +63,64 @@ def speeding_alerts_job(
     lateness_s: int = DEFAULT_LATENESS_S,
     limit_kmh: float = SPEED_LIMIT_KMH,
 ) -> StreamJob:
-    """Append one alert for each passage with an average speed above the limit.
+    """Append one alert for each passage with an average speed above the limit."""
+    end = FeedEnd(spark, progress)
+    steps = end.limit_lateness(_short_steps, _reads(spark, source), "seen_at", lateness_s)
+    alerts = steps_on_segments(steps, segments).where(F.col("speed_kmh") > limit_kmh)
+    return appending_job("speeding", alerts.drop("length_km"), "append", output, progress, end)
+
+
+def overdue_vehicles_job(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    progress: str,
+    segments: DataFrame,
+    lateness_s: int = DEFAULT_LATENESS_S,
+) -> StreamJob:
+    """Append one report for each entry to a segment with no exit within twenty minutes.
+
+    Entries that are not yet due when the feed ends stay undecided and give no report.
+    """
+    end, folder = FeedEnd(spark, progress), BatchFolder(spark, output)
+    matched = match_segments(_reads(spark, source), segments, keep_unmatched=False)
+    overdue = end.limit_lateness(_uncleared_entries, matched, "seen_at", lateness_s)
+
+    def write_batch(reports: DataFrame, batch: int) -> None:
+        folder.append(reports.where(end.covers(F.col("due_at"))), batch)
+
+    stage = Stage("overdue", overdue, "append", write_batch, progress, end)
+    return StreamJob([stage], lambda: folder.read(schema_of(overdue)).drop("batch"))
+
+
+def _reads(spark: SparkSession, source: str) -> DataFrame:
+    return readable(sighting_stream(spark, source)).select(*READ)
+
+
+def _closed_trips(reads: DataFrame) -> DataFrame:
+    # Spark joins sessions that merely touch, so the gap lies between two whole seconds.
+    session = F.session_window("seen_at", f"{MAX_TRAVEL_S}.5 seconds")
+    return (
+        settled_distinct(reads)
+        .groupBy("plate", session)
+        .agg(*outer_reads(), F.count("*").alias("read_count"))
+        .select("plate", *trip_ends(), "read_count")
+    )
+
+
+def _short_steps(reads: DataFrame) -> DataFrame:
+    """The reads that follow their plate's previous one by 1 to 1199 seconds.
 
     The state is each plate's set of reads per forty-minute window: at most one per gate and
-    second, however hot the plate. A window answers for the passages that end in its second half.
+    second, however hot the plate. A window answers for the steps that end in its second half.
     """
-    end = FeedEnd(spark, progress)
-    reads, step_count = F.col("reads"), F.size("reads") - 1
+    in_order, step_count = F.col("reads"), F.size("reads") - 1
     neighbours = F.arrays_zip(
-        F.slice(reads, 1, step_count).alias("before"), F.slice(reads, 2, step_count).alias("after")
+        F.slice(in_order, 1, step_count).alias("before"),
+        F.slice(in_order, 2, step_count).alias("after"),
     )
-    steps = (
-        end.limit_lateness(_reads(spark, source), "seen_at", lateness_s)
-        .groupBy("plate", _two_halves())
+    return (
+        reads.groupBy("plate", _two_halves())
         .agg(F.sort_array(F.collect_set(F.struct("seen_at", "gate"))).alias("reads"))
         .select("plate", "window", F.inline(neighbours))
         .where(F.col("after.seen_at") >= add_seconds("window.start", _HALF_S))
@@ -93,35 +133,22 @@ def speeding_alerts_job(
         )
         .where(F.col("gap_s").between(1, MAX_TRAVEL_S))
     )
-    alerts = steps_on_segments(steps, segments).where(F.col("speed_kmh") > limit_kmh)
-    return appending_job("speeding", alerts.drop("length_km"), "append", output, progress, end)
 
 
-def overdue_vehicles_job(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    progress: str,
-    segments: DataFrame,
-    lateness_s: int = DEFAULT_LATENESS_S,
-) -> StreamJob:
-    """Append one report for each entry to a segment with no exit within twenty minutes.
+def _uncleared_entries(matched: DataFrame) -> DataFrame:
+    """The reads at an entry gate with no read at the exit gate 1 to 1199 seconds later.
 
     A forty-minute window answers for the entries in its first half. To clear them it needs just
     two exits, the last of the first half and the first of the second, where a join would compare
-    every entry of a hot plate with every exit. Entries that are not yet due when the feed ends
-    stay undecided and give no report.
+    every entry of a hot plate with every exit.
     """
-    end, folder = FeedEnd(spark, progress), BatchFolder(spark, output)
-    matched = match_segments(_reads(spark, source), segments, keep_unmatched=False)
     seen_at, gate = F.col("seen_at"), F.col("gate")
     in_first_half = seen_at < add_seconds("window.start", _HALF_S)
     is_entry = in_first_half & (gate == F.col("entry_gate"))
     is_exit = gate == F.col("exit_gate")
     cleared = (F.col("last_exit") > F.col("entered_at")) | (F.col("next_exit") < F.col("due_at"))
-    overdue = (
-        end.limit_lateness(matched, "seen_at", lateness_s)
-        .select("*", _two_halves())
+    return (
+        matched.select("*", _two_halves())
         .where(is_entry | is_exit)
         .groupBy("window", "plate", *SEGMENT)
         .agg(
@@ -135,16 +162,6 @@ def overdue_vehicles_job(
         .select("plate", *SEGMENT, "entered_at", "due_at")
     )
 
-    def write_batch(reports: DataFrame, batch: int) -> None:
-        folder.append(reports.where(end.covers(F.col("due_at"))), batch)
-
-    stage = Stage("overdue", overdue, "append", write_batch, progress, end)
-    return StreamJob([stage], lambda: folder.read(schema_of(overdue)).drop("batch"))
-
-
-def _reads(spark: SparkSession, source: str) -> DataFrame:
-    return readable(sighting_stream(spark, source)).select(*READ)
-
 
-def _two_halves():
+def _two_halves() -> Column:
     return F.window("seen_at", f"{2 * _HALF_S} seconds", f"{_HALF_S} seconds")

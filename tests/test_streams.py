@@ -256,8 +256,12 @@ def test_batch_boundaries_do_not_change_presence(spark, awkward_dir, tmp_path, s
     assert_matches_sql(result, live_sql.STREAM_CHAIN_PRESENCE, awkward_dir)
 
 
-def test_a_replay_never_loses_rows_silently(tables, tmp_path):
-    reset_clock = [(1, b"7,1,1.0,1969-12-31 23:00:00,T", at(0))]
-    recording = Recording.of_sighting_messages(tables.of(schemas.MESSAGES, reset_clock))
-    with pytest.raises(ValueError, match="1970"):
-        replay(recording, reception.dedup_job, str(tmp_path))
+@pytest.mark.parametrize("reset_to", [dt.datetime(1970, 1, 1), dt.datetime(1900, 1, 1)])
+def test_a_replay_keeps_the_rows_of_a_reset_clock(tables, tmp_path, reset_to):
+    sent = [(1, f"7,1,1.0,{reset_to},T", at(0)), (2, sighting_payload(7, 2, 60), at(60))]
+    recording = Recording.of_sighting_messages(tables.of(schemas.MESSAGES, sent))
+
+    firsts = replay(recording, reception.dedup_job, str(tmp_path / "firsts"))
+    assert tuples(firsts, "msg_id", "seen_at") == [(1, reset_to), (2, at(60))]
+    trips = replay(recording, vehicles.trips_job, str(tmp_path / "trips"))
+    assert tuples(trips, "started_at", "origin_gate") == [(reset_to, 1), (at(60), 2)]
