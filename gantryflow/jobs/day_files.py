@@ -68,5 +68,6 @@ def publish_replay(lines: DataFrame, new_start: dt.datetime, output: str) -> Dat
     ordered = number_rows(shifted, ["replay_at", "line_id"], "msg_id")
     feed = open_feed(lines.sparkSession, output)
     batch = feed.folder.next_batch() if isinstance(feed, FolderFeed) else 0
-    feed.publish(ordered.select("msg_id", "payload", F.col("replay_at").alias("received_at")), batch)
+    messages = ordered.select("msg_id", "payload", F.col("replay_at").alias("received_at"))
+    feed.publish(messages, batch)
     return ordered.drop("msg_id")

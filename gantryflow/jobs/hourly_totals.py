@@ -65,8 +65,8 @@ class HourlyTotals:
         start, end = (F.timestamp_seconds(F.lit(span[name])) for name in ("start_s", "end_s"))
 
         def in_changed_hours(totals: DataFrame) -> DataFrame:
-            changed = period_no("hour_start", HOUR_S) == F.col("hour")
-            return totals.where(F.col("hour_start").between(start, end)).join(hours, changed, "semi")
+            in_span = totals.where(F.col("hour_start").between(start, end))
+            return in_span.join(hours, period_no("hour_start", HOUR_S) == F.col("hour"), "semi")
 
         days = F.col("seen_day").between(utc_day(add_seconds(start, -MAX_TRAVEL_S)), utc_day(end))
         needed = known.where(days).withColumn("hour", F.explode(_hours_reached()))

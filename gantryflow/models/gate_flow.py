@@ -44,12 +44,13 @@ def fit_gate_flow(hourly: DataFrame, days: list[dt.date]) -> DataFrame:
     def total(*keys: str) -> Column:
         return F.sum("reads").over(Window.partitionBy("weekend", *keys))
 
+    kinds = F.array(lesson(weekend=False), lesson(weekend=True))
     expected = F.col("gate_share") * total("hour")
     correction = (F.col("reads") + PRIOR_READS) / (expected + PRIOR_READS)
     all_reads = F.sum("gate_reads").over(Window.partitionBy("weekend", "hour"))
     return (
         hourly.groupBy("gate")
-        .agg(F.sum("count").alias("gate_reads"), F.array(lesson(False), lesson(True)).alias("kinds"))
+        .agg(F.sum("count").alias("gate_reads"), kinds.alias("kinds"))
         .select("gate", "gate_reads", F.inline("kinds"))
         .select("*", F.posexplode("by_hour").alias("hour", "reads"))
         .withColumn("gate_share", F.col("gate_reads") / all_reads)

@@ -103,15 +103,13 @@ class Clustering:
         attempts = []
         for seed in range(MAX_STARTS):
             model = KMeans(k=clusters, initSteps=5, maxIter=100, tol=1e-3, seed=seed).fit(vectors)
-            sizes, cost = np.array(model.summary.clusterSizes, float), model.summary.trainingCost
-            unused = clusters - np.count_nonzero(sizes)
-            attempts.append((unused, cost, model.clusterCenters(), sizes))
+            centres = np.array(model.clusterCenters()) * self.deviations + self.means
+            fitted = replace(self, centres=centres)._ordered_over(points)
+            unused, cost = clusters - len(fitted.centres), model.summary.trainingCost
+            attempts.append((unused, cost, fitted))
             if not unused and cost <= to_beat:
                 break
-        _, _, centres, sizes = min(attempts, key=lambda attempt: attempt[:2])
-        used = np.flatnonzero(sizes)
-        centres = np.array(centres)[used] * self.deviations + self.means
-        return replace(self, centres=centres, sizes=sizes[used]).ordered()
+        return min(attempts, key=lambda attempt: attempt[:2])[-1]
 
     def update(self, points: DataFrame, decay: float) -> "Clustering":
         """Move centres and scaling towards new points, after weighting the past by ``decay``."""
@@ -137,6 +135,14 @@ class Clustering:
     def _factors(self) -> np.ndarray:
         return 1 / np.where(self.deviations > 0, self.deviations, np.inf)
 
+    def _ordered_over(self, points: DataFrame) -> "Clustering":
+        """The clusters that get points, numbered by the mean first feature of those points."""
+        members = points.groupBy(self.nearest().alias("number")).agg(
+            F.avg(self.features[0]).alias("mean"), F.count("*").alias("size")
+        )
+        _, numbers, sizes = zip(*sorted(members.select("mean", "number", "size").collect()))
+        return replace(self, centres=self.centres[list(numbers)], sizes=np.array(sizes, float))
+
     def _squared_error(self, points: DataFrame, group: Column) -> float:
         spread = sum(map(F.var_pop, self.scaled())) * F.count("*")
         within = points.groupBy(group.alias("group")).agg(spread.alias("error"))

@@ -52,7 +52,8 @@ class TravelTimeModel:
     @classmethod
     def fit(cls, usual: DataFrame, training: DataFrame) -> "TravelTimeModel":
         """Fit the regression to rows of ``with_features``, in one pass."""
-        examples = training.select(array_to_vector(F.array(*FEATURES)).alias("features"), "slowness")
+        features = array_to_vector(F.array(*FEATURES))
+        examples = training.select(features.alias("features"), "slowness")
         if examples.isEmpty():
             return cls(usual, 0.0, [0.0] * len(FEATURES))
         fitted = LinearRegression(labelCol="slowness", regParam=1e-3, solver="normal").fit(examples)
@@ -115,9 +116,8 @@ def with_features(passages: DataFrame, usual: DataFrame) -> DataFrame:
 
     return (
         link_nearby(entries, HOUR_S, earlier)
-        .withColumns(
-            {"pace_1": if_fresh("pace_1", "previous_at"), "pace_2": if_fresh("pace_2", "earlier_at")}
-        )
+        .withColumn("pace_1", if_fresh("pace_1", "previous_at"))
+        .withColumn("pace_2", if_fresh("pace_2", "earlier_at"))
         .withColumn("pace_in_jam", F.col("pace_1") * F.col("recent_jam"))
         .select(*passages.columns, "usual_s", "slowness", *FEATURES)
     )

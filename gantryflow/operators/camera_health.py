@@ -64,11 +64,12 @@ def clock_drift(passages: DataFrame) -> DataFrame:
         "travel_s",
     )
     sets = [[*SEGMENT], [*SEGMENT, "entry_day"], [*SEGMENT, "exit_day"]]
-    overall = F.when(F.coalesce("entry_day", "exit_day").isNull(), F.col("median_s"))
+    of_all_days = F.coalesce("entry_day", "exit_day").isNull()
+    usual_s = F.max(F.when(of_all_days, F.col("median_s"))).over(Window.partitionBy(*SEGMENT))
     shifts = materialize(
         times.groupingSets(sets, *SEGMENT, "entry_day", "exit_day")
         .agg(weighted_median("travel_s").alias("median_s"))
-        .withColumn("shift_s", F.col("median_s") - F.max(overall).over(Window.partitionBy(*SEGMENT))),
+        .withColumn("shift_s", F.col("median_s") - usual_s),
         "daily-shifts",
     )
     into = shifts.select(*SEGMENT, "exit_day", "shift_s")

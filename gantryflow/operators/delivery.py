@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import MINUTE_S, SLOT_S, period_no, seconds_between, utc_day
-from gantryflow.operators.histograms import WEIGHT, histogram
+from gantryflow.operators.histograms import WEIGHT, histogram, weighted_count
 from gantryflow.operators.numbering import number_rows
 from gantryflow.operators.reads import require
 
@@ -28,9 +28,6 @@ def lag_report(sightings: DataFrame) -> DataFrame:
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, lag))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0))
-
     lags = histogram(
         require(sightings, "gate", "seen_at"),
         "gate",
@@ -46,8 +43,8 @@ def lag_report(sightings: DataFrame) -> DataFrame:
             percentile(50).alias("p50_lag_s"),
             percentile(99).alias("p99_lag_s"),
             F.max(lag).alias("max_lag_s"),
-            rows_where(lag < 0).alias("early_rows"),
-            rows_where(lag > LATE_AFTER_S).alias("late_rows"),
+            weighted_count(lag < 0).alias("early_rows"),
+            weighted_count(lag > LATE_AFTER_S).alias("late_rows"),
         )
     )
 
@@ -58,16 +55,18 @@ def watermark_losses(
     """The sightings that each gate would lose under each lateness limit.
 
     A row is lost if it is more than the limit behind its front: the latest time among all the
-    rows received before it.
+    rows received before it. Rows are counted per gate and second first, so a bulk delivery with
+    one time of arrival is small by the time it meets its front.
     """
-    arrivals = require(sightings, "gate", "seen_at").select("gate", "seen_at", "received_at")
+    arrivals = require(sightings, "gate", "seen_at")
     behind_s = seconds_between("seen_at", "front")
-    late_rows = [F.count_if(behind_s > limit * MINUTE_S) for limit in limits_minutes]
+    late_rows = [weighted_count(behind_s > limit * MINUTE_S) for limit in limits_minutes]
     per_limit = F.map_from_arrays(F.lit(list(limits_minutes)), F.array(*late_rows))
     return (
-        arrivals.join(_fronts(arrivals), "received_at")
+        histogram(arrivals, "gate", "seen_at", "received_at")
+        .join(_fronts(arrivals), "received_at")
         .groupBy("gate")
-        .agg(F.count("*").alias("sightings"), per_limit.alias("per_limit"))
+        .agg(F.sum(WEIGHT).alias("sightings"), per_limit.alias("per_limit"))
         .select("gate", "sightings", F.explode("per_limit").alias("limit_minutes", "late_rows"))
         .select("gate", "limit_minutes", "sightings", "late_rows")
         .withColumn("late_share", F.col("late_rows") / F.col("sightings"))

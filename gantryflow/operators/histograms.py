@@ -28,3 +28,8 @@ def weighted_median(value: Column | str) -> Column:
 def weighted_sum(value: str) -> Column:
     """The sum over the rows behind a histogram."""
     return F.sum(F.col(value) * F.col(WEIGHT))
+
+
+def weighted_count(condition: Column) -> Column:
+    """The number of rows behind a histogram that meet a condition."""
+    return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0))

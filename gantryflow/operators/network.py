@@ -61,7 +61,8 @@ def walks(segments: DataFrame) -> DataFrame:
                 F.coalesce(F.concat("lengths", "more_lengths"), "lengths"),
             )
             reach *= 2
-        found, counts = materialize_with(found, "walks", open=F.count_if(F.size("lengths") == reach))
+        may_go_on = F.size("lengths") == reach
+        found, counts = materialize_with(found, "walks", open=F.count_if(may_go_on))
         if not counts["open"]:
             return found
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import utc_day
 from gantryflow.operators.reads import require
-from gantryflow.sources.scratch import materialize
+from gantryflow.sources.scratch import materialize_with
 
 # 2**12 hashes per sketch: 32 KB at most, with a standard error of 1.6 percent.
 SKETCH_BITS = 12
 WEEK_DAYS = 7
+GATES_PER_TILE = 32
 
 
 def daily_sketches(sightings: DataFrame) -> DataFrame:
@@ -51,26 +52,30 @@ def daily_and_weekly_plates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def gate_overlap(sightings: DataFrame) -> DataFrame:
+def gate_overlap(sightings: DataFrame, gates_per_tile: int = GATES_PER_TILE) -> DataFrame:
     """For each two gates, the estimated plates seen at either and at both.
 
-    The sightings are read once, into one sketch per gate. Only those sketches are combined,
-    so the cost of the matrix does not depend on the traffic.
+    The sightings are read once, into one sketch per gate. Only those sketches are combined, so
+    the cost of the matrix does not depend on the traffic. The matrix is cut into square tiles,
+    and a sketch travels once to each tile of its row or column, not to each of their cells.
     """
-    sketches = materialize(
-        require(sightings, "plate", "gate").groupBy("gate").agg(_plate_sketch()), "gate-sketches"
-    )
-    higher = F.collect_list("gate").over(
-        Window.orderBy(F.desc("gate")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    matrix = sketches.select(F.col("gate").alias("gate_a"), higher.alias("gate_b")).withColumn(
-        "gate_b", F.explode("gate_b")
+    sketches, found = materialize_with(
+        require(sightings, "plate", "gate").groupBy("gate").agg(_plate_sketch()),
+        "gate-sketches",
+        gates=F.count("*"),
     )
+    bands = found["gates"] // gates_per_tile + 1
+    own_band = F.pmod(F.hash("gate"), F.lit(bands))
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    tile = ["band_a", "band_b"]
+    rows = sketches.select("*", own_band, every_band).toDF("gate_a", "sketch_a", *tile)
+    columns = sketches.select("*", every_band, own_band).toDF("gate_b", "sketch_b", *tile)
+
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        matrix.join(sketches.toDF("gate_a", "sketch_a"), "gate_a")
-        .join(sketches.toDF("gate_b", "sketch_b"), "gate_b")
+        rows.join(columns.hint("shuffle_hash"), tile)
+        .where(F.col("gate_a") < F.col("gate_b"))
         .select(
             "gate_a",
             "gate_b",

@@ -20,7 +20,9 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run a named query over a folder of tables, and store its result in a new folder if asked."""
     result = named_queries()[name](spark, data_dir)
     if output is None:

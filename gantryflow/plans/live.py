@@ -51,7 +51,7 @@ def stream_chain_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_chain_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed vehicle counts per window and segment, from sighting messages by way of a pair feed."""
+    """Signed counts per window and segment, from sighting messages by way of a pair feed."""
     segments = segments_in(spark, data_dir)
     return _on_sighting_feed(spark, data_dir, chains.presence_chain, segments=segments)
 

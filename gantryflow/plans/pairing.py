@@ -39,7 +39,8 @@ def latest_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open minus complete pairs per sliding window and segment, from stored sightings."""
-    return pairs.presence_sums(pairs.distinct_pairs(pairs.windowed_pairs(_matched(spark, data_dir))))
+    windowed = pairs.windowed_pairs(_matched(spark, data_dir))
+    return pairs.presence_sums(pairs.distinct_pairs(windowed))
 
 
 def segment_plates_windowed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def in_few_files(rows: DataFrame, day_column: str) -> DataFrame:
+    """Gather each day's rows, so that not every task writes a small file to every day.
+
+    Adaptive execution splits a large day over as many tasks as it needs.
+    """
+    return rows.hint("rebalance", day_column)
+
+
 def replace_days(
     rows: DataFrame, path: str, day_column: str, covered: DataFrame, file_format: str = "parquet"
 ) -> None:
@@ -48,7 +56,7 @@ def replace_days(
 
 def store_days(rows: DataFrame, path: str, day_column: str, covered: DataFrame) -> DataFrame:
     """``replace_days`` in a Parquet table, and return the whole table as stored."""
-    replace_days(rows, path, day_column, covered)
+    replace_days(in_few_files(rows, day_column), path, day_column, covered)
     return read_days(rows.sparkSession, path, rows.schema)
 
 
@@ -59,7 +67,7 @@ def append_to_days(rows: DataFrame, path: str, day_column: str, batch: int) -> N
     """
     spark = rows.sparkSession
     with filesystem.pending_folder(spark, path) as pending:
-        rows.write.partitionBy(day_column).parquet(f"{pending}/days")
+        in_few_files(rows, day_column).write.partitionBy(day_column).parquet(f"{pending}/days")
         for name in filesystem.list_names(spark, f"{pending}/days", f"{day_column}="):
             target = f"{path}/{name}/batch={batch}"
             if not filesystem.exists(spark, target):

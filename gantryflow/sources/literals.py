@@ -18,5 +18,6 @@ def literal_table(
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+    parsed = F.from_json(F.lit(text), ArrayType(struct))
+    table = spark.range(1, numPartitions=1).select(F.inline(parsed))
     return table if rows else table.limit(0)

@@ -35,11 +35,12 @@ def gate_flow_job(
     """
     counts = KeyedTable(spark, f"{output}/counts", GATE_FLOW, ["slot_start", "gate", "lane"])
     late = BatchFolder(spark, f"{output}/late")
+    slot_start = period_start("seen_at", SLOT_S).alias("slot_start")
     is_late = F.unix_micros("received_at") - F.unix_micros("seen_at") > late_after_s * 10**6
 
     def write_batch(sightings: DataFrame, batch: int) -> None:
         late.append(sightings.where(is_late), batch)
-        new = sightings.groupBy(period_start("seen_at", SLOT_S).alias("slot_start"), "gate", "lane").agg(
+        new = sightings.groupBy(slot_start, "gate", "lane").agg(
             F.count_if(~is_late).alias("timely_rows"), F.count_if(is_late).alias("late_rows")
         )
         accumulate(counts, new, batch, "slot_start", {"timely_rows": F.sum, "late_rows": F.sum})
@@ -77,17 +78,13 @@ def frequent_plates_job(
     The state per gate is one frequent-items sketch of fixed size. Its error is under a quarter
     of the share, so a code above the share is always listed and one below half of it never is.
     """
-    listed_share = 0.75 * share
-    top_k = F.call_function(
-        "approx_top_k", "plate", F.lit(int(2 / share)), F.lit(int(20 / share))
-    )
+    listed_from = 0.75 * share * F.col("gate_sightings")
+    top_k = F.call_function("approx_top_k", "plate", F.lit(int(2 / share)), F.lit(int(20 / share)))
     summaries = (
         require(sighting_stream(spark, source), "plate", "gate")
         .groupBy("gate")
         .agg(top_k.alias("top"), F.count("*").alias("gate_sightings"))
-        .withColumn(
-            "top", F.filter("top", lambda code: code["count"] > listed_share * F.col("gate_sightings"))
-        )
+        .withColumn("top", F.filter("top", lambda code: code["count"] > listed_from))
     )
     job = upserting_job("frequent-plates", summaries, ["gate"], output, progress)
     codes = F.inline("top").alias("plate", "est_sightings")

@@ -6,6 +6,7 @@ Everything here, the corrupted records included, is made up for the tests.
 import datetime as dt
 import random
 
+from gantryflow.functions.records import BYTE_ORDER_MARK
 from tests.builders import DAY_S, at
 
 SEGMENTS = [
@@ -22,7 +23,10 @@ _NEXT_GATE = {entry: exit_gate for entry, exit_gate, _ in SEGMENTS}
 _GATES = [1, 1, 1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12, 15, 20, 21, 22, 99]
 _PLATES = [*range(1, 30), 0, 2**40, 10**18 - 1]
 _HOT_PLATE = 777
-_GAPS = [0, 1, 2, 3, 4, 59, 60, 180, 180, 181, 300, 300, 599, 600, 1198, 1199, 1199, 1200, 2399, 2400, 15000]
+_GAPS = [
+    *[0, 1, 2, 3, 4, 59, 60, 180, 180, 181, 300, 300, 599, 600],
+    *[1198, 1199, 1199, 1200, 2399, 2400, 15000],
+]
 _LAGS = [0, 0, 0.25, 2, -30, 60, 61, 1200, 1200.001, 1201, 4000, 2 * DAY_S]
 _COUNTRIES = ["T", "T", "t", " kv ", "KV", "", " ", "??", "Ž", "ＫＶ", "ABCD", "\tT", "😀", None]
 _BAD_FIELDS = [
@@ -120,8 +124,8 @@ def _record(rng: random.Random, fields: tuple, separator: str) -> str:
         "\r",
         record + "\r",
         record + "\r\r",
-        "﻿" + record,
-        "﻿﻿" + record,
+        BYTE_ORDER_MARK + record,
+        2 * BYTE_ORDER_MARK + record,
         record + separator + "retry",
         record.replace(separator, "", 1),
         record.replace(separator, "|"),
@@ -132,7 +136,8 @@ def _record(rng: random.Random, fields: tuple, separator: str) -> str:
 
 def _messages(rng: random.Random, sent: list[tuple]) -> list[tuple]:
     rows = []
-    for msg_id, (fields, received_at) in zip(rng.sample(range(10**6), len(sent)), sent, strict=True):
+    ids = rng.sample(range(10**6), len(sent))
+    for msg_id, (fields, received_at) in zip(ids, sent, strict=True):
         payload = _record(rng, fields, ",").encode()
         if rng.random() < 0.03:
             payload = rng.choice([None, payload + b"\xff", payload + b"\n", b"\xed\xa0\x80"])
@@ -142,7 +147,7 @@ def _messages(rng: random.Random, sent: list[tuple]) -> list[tuple]:
 
 def _lines(rng: random.Random, separator: str, time_field) -> list[tuple]:
     header = separator.join(["plate", "gate", "lane", "seen_at", "country"])
-    lines = [("a/1.01.2024.csv", header), ("a/1.01.2024.csv", "﻿" + header + "\r")]
+    lines = [("a/1.01.2024.csv", header), ("a/1.01.2024.csv", BYTE_ORDER_MARK + header + "\r")]
     for plate, gate, lane, seen_at, country, received_at in _sightings(rng):
         day = (seen_at or received_at) + dt.timedelta(days=rng.choice([0] * 18 + [-1, 1]))
         good = [f"a/{day:%d.%m.%Y}.csv", f"b/9.9.2020/{day.day}.{day.month}.{day.year}_cleaned.csv"]
@@ -154,7 +159,8 @@ def _lines(rng: random.Random, separator: str, time_field) -> list[tuple]:
 
 def _sheet(rng: random.Random) -> list[tuple]:
     gates = [1, 2, 3, 4, 40, 41, None]
-    lengths = ["6.5", "6,5", " 0,50 ", "12", "0", "0,0", "-4", "1.", "1,2,3", "\t3", "n/a", "", None]
+    invalid = ["0", "0,0", "-4", "1.", "1,2,3", "\t3", "n/a", "", None]
+    lengths = ["6.5", "6,5", " 0,50 ", "12", *invalid]
     return [
         (row, "made up", rng.choice(gates), rng.choice(gates), rng.choice(lengths))
         for row in rng.sample(range(500), 60)

@@ -34,7 +34,8 @@ def at(seconds: float) -> dt.datetime:
 def sighting(plate, gate, second, lane=1.0, country="T", received=None) -> tuple:
     """A sightings row, by default received a second after it was taken."""
     seen_at = None if second is None else at(second)
-    return plate, gate, lane, seen_at, country, at((second or 0) + 1 if received is None else received)
+    received_at = at((second or 0) + 1 if received is None else received)
+    return plate, gate, lane, seen_at, country, received_at
 
 
 def drive(plate: int, start: int, gates: Iterable[int], each_s: int = 300) -> list[tuple]:

@@ -19,7 +19,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in schemas.TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -27,14 +28,14 @@ def as_table(rows: DataFrame) -> pa.Table:
     """The rows in Arrow, with times as naive UTC."""
     table = rows.toArrow()
     naive = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     return table.cast(pa.schema(naive))
 
 
 def in_order(table: pa.Table) -> list[tuple]:
-    """All rows as tuples, sorted by the exact columns first so that rounding cannot reorder them."""
+    """All rows as tuples, sorted by exact columns first so that rounding cannot reorder them."""
     names = sorted(table.schema.names, key=lambda name: pa.types.is_floating(table[name].type))
     table = table.sort_by([(name, "ascending") for name in names])
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))

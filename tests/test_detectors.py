@@ -24,7 +24,8 @@ def events(tables):
     for plate, second in enumerate(range(0, 14 * DAY_S, 90)):
         for gate in range(1, 6):
             if gate != 5 or second not in OUTAGE:
-                rows.append(sighting(plate, gate, second + 120 * (gate == 4 and second in WRONG_CLOCK)))
+                clock_error_s = 120 if gate == 4 and second in WRONG_CLOCK else 0
+                rows.append(sighting(plate, gate, second + clock_error_s))
             in_rush = gate == 1 and second // HOUR_S % 24 == 8 and second // DAY_S % 7 < 5
             slowness = 3 if gate == 2 and second in JAM else 2 if in_rush else 1
             second += slowness * rng.randint(270, 330)
@@ -84,7 +85,8 @@ def test_each_kind_of_doubtful_read_fills_its_hole(tables):
 
 def test_a_rival_vehicle_lowers_the_confidence(tables):
     alone = [*drive(1, 0, (1, 3), 600), sighting(None, 2, 300)]
-    contested = [*drive(2, 5000, (1, 3), 600), *drive(3, 5001, (1, 3), 600), sighting(None, 2, 5300)]
+    rivals = drive(2, 5000, (1, 3), 600) + drive(3, 5001, (1, 3), 600)
+    contested = [*rivals, sighting(None, 2, 5300)]
     recovered = recover_plates(tables.sightings(alone + contested), tables.segments())
     confidence = dict(tuples(recovered, "plate", "confidence"))
     assert confidence.keys() == {1, 2}

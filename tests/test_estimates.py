@@ -67,9 +67,11 @@ def test_distinct_plates_of_days_weeks_and_any_range(crowd, tmp_path):
     assert_close(ranged.plates, truths, truths)
 
 
-def test_overlap_of_gates(crowd):
+@pytest.mark.parametrize("gates_per_tile", [1, sketches.GATES_PER_TILE])
+def test_overlap_of_gates(crowd, gates_per_tile):
     plates = frame(crowd).dropna().groupby("gate").plate.agg(set)
-    gate_a, gate_b, either, shared = zip(*tuples(sketches.gate_overlap(crowd)), strict=True)
+    overlap = tuples(sketches.gate_overlap(crowd, gates_per_tile))
+    gate_a, gate_b, either, shared = zip(*overlap, strict=True)
     gate_pairs = list(itertools.combinations(range(4), 2))
     assert list(zip(gate_a, gate_b, strict=True)) == gate_pairs
 

@@ -40,10 +40,12 @@ def test_travel_times_use_no_later_sighting(spark, small_dir, tmp_path):
     last_day_s = sightings.agg(F.unix_seconds(F.max("seen_at"))).first()[0] // DAY_S * DAY_S
     noon = F.timestamp_seconds(F.lit(last_day_s + DAY_S // 2))
     # The afternoon is squeezed to half its length, which changes every time after noon.
-    squeezed = F.least("seen_at", noon + (F.col("seen_at") - noon) / 2 + F.expr("INTERVAL 1 SECOND"))
+    halfway = noon + (F.col("seen_at") - noon) / 2
+    squeezed = F.least("seen_at", halfway + F.expr("INTERVAL 1 SECOND"))
 
     def predictions(rows) -> pd.DataFrame:
-        backtest = travel_time.backtest_travel_times(passages(rows, segments), segments, str(tmp_path))
+        driven = passages(rows, segments)
+        backtest = travel_time.backtest_travel_times(driven, segments, str(tmp_path))
         return frame(backtest.predictions.where(F.col("entered_at") <= noon))
 
     both = predictions(sightings).merge(

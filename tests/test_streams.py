@@ -53,7 +53,8 @@ def forget_last_commit(stage: Stage) -> None:
 def test_pairs_are_published_per_batch_and_late_rows_are_dropped(spark, tables, feed):
     def run(*payloads: str) -> int:
         feed.send(*payloads)
-        return pairing.gate_pairs_job(spark, *feed.locations, tables.segments([(1, 2, 10.0)])).drain()
+        segments = tables.segments([(1, 2, 10.0)])
+        return pairing.gate_pairs_job(spark, *feed.locations, segments).drain()
 
     assert run(sighting_payload(7, 1, 60), sighting_payload(7, 99, 61)) == 0
     assert run(sighting_payload(7, 2, 360)) == 0
@@ -70,7 +71,8 @@ def test_only_changed_speeds_are_published_with_their_lag(spark, feed):
     job = speeds.latest_speed_job(spark, *feed.locations)
     feed.send(pair_payload(7, 1000, 1300, 2), pair_payload(8, 0, 400, 2), pair_payload(9, 0, 0, 1))
     job.drain()
-    feed.send(pair_payload(7, 1000, 1300, 2), pair_payload(7, 0, 9, 2), pair_payload(8, 400, 600, 2))
+    repeated, older = pair_payload(7, 1000, 1300, 2), pair_payload(7, 0, 9, 2)
+    feed.send(repeated, older, pair_payload(8, 400, 600, 2))
     job.drain()
 
     records = [(key, *text.rsplit(",", 1)) for key, text in published(spark, feed.output)]
@@ -83,7 +85,9 @@ def test_only_changed_speeds_are_published_with_their_lag(spark, feed):
     assert int(records[-1][2]) == pytest.approx(age.total_seconds(), abs=120)
 
 
-@pytest.mark.parametrize(("complete", "second_batch"), [(False, ["1,2,0"]), (True, ["1,2,0", "2,3,1"])])
+@pytest.mark.parametrize(
+    ("complete", "second_batch"), [(False, ["1,2,0"]), (True, ["1,2,0", "2,3,1"])]
+)
 def test_presence_survives_a_crash_and_a_lost_commit(spark, feed, complete, second_batch):
     job = presence.segment_presence_job(spark, *feed.locations, complete=complete)
     feed.send(pair_payload(7, 0, 0, 1), pair_payload(8, 0, 0, 1, entry_gate=2))
@@ -183,7 +187,8 @@ def test_a_late_read_in_between_prevents_a_speeding_alert(spark, tables, feed):
     job = vehicles.speeding_alerts_job(spark, *feed.locations, tables.segments())
     feed.send(sighting_payload(7, 1, 0), sighting_payload(8, 1, 0), sighting_payload(8, 2, 200))
     job.drain()
-    feed.send(sighting_payload(7, 2, 200), sighting_payload(8, 99, 100), sighting_payload(9, 1, 9000))
+    in_between = sighting_payload(8, 99, 100)
+    feed.send(sighting_payload(7, 2, 200), in_between, sighting_payload(9, 1, 9000))
     job.drain()
     assert tuples(job.result()) == [(7, 1, 2, at(0), at(200), 200, 180.0)]
 
