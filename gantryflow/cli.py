@@ -24,6 +24,7 @@ from gantryflow.operators.passages import passages
 from gantryflow.operators.plates import plate_trace
 from gantryflow.plans.catalog import named_queries, run_query
 from gantryflow.session import build_session
+from gantryflow.sources.keyed_table import export_table
 from gantryflow.sources.tables import read_path, read_segments
 from gantryflow.streaming import (
     chains,
@@ -51,6 +52,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "plate-sketches": daily_tables.store_plate_sketches,
     "unmatched": daily_tables.store_unmatched,
     "dashboard-totals": daily_tables.store_dashboard_totals,
+    "export-table": export_table,
     "plate-trace": plate_trace,
     "gate-lanes": gate_lanes,
     "fit-styles": clusters.cluster_driving_styles,
@@ -144,7 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(argv)
-    spark = build_session(f"gantryflow {options.command}", options.master)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = build_session(f"gantryflow {options.command}", options.master)
     function = {**BATCH_COMMANDS, **STREAM_COMMANDS}[options.command]
     outcome = function(**_arguments(spark, function, vars(options)))
     if isinstance(outcome, StreamJob):

@@ -45,16 +45,17 @@ class HourlyTotals:
             load = load.where(F.col("received_at") > F.timestamp_micros(F.lit(finished)))
         dated = readable(load).select(*READ, utc_day("seen_at").alias("seen_day"))
         self.reads.append(dated, received_by_us, split_by=["seen_day"])
-        self._correct_hours(received_by_us)
+        self._correct_hours(received_by_us, finished)
 
-    def _correct_hours(self, load: int) -> None:
+    def _correct_hours(self, load: int, finished: int | None) -> None:
         """Pair again the hours that a load can have changed, and store the differences.
 
         A new read can make or break only passages that end within twenty minutes after it,
-        and those depend only on the reads of the twenty minutes before they end.
+        and those depend only on the reads of the twenty minutes before they end. Reads are new
+        if they were stored after the load ``finished``, also by a run that then failed.
         """
         known = self.reads.read(_READS).where(F.col("batch") <= load)
-        new = known.where(F.col("batch") == load)
+        new = known if finished is None else known.where(F.col("batch") > finished)
         hours, span = materialize_with(
             new.select(F.explode(_hours_reached()).alias("hour")).distinct(),
             "changed-hours",

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.plans import gates, ingest, learning, live, pairing, roads, vehicles
+from gantryflow.sources.tables import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,7 +26,4 @@ def run_query(
 ) -> DataFrame:
     """Run a named query over a folder of tables, and store its result in a new folder if asked."""
     result = named_queries()[name](spark, data_dir)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return spark.read.schema(result.schema).parquet(output)
+    return result if output is None else write_table(result, output)

@@ -31,9 +31,9 @@ def read_day_files(
     because consecutive numbers would take a second pass over the files.
     """
     path = F.col("_metadata.file_path")
-    file_path = F.regexp_replace(path, _PART_OF_FILE, "/$1")
+    file_path = F.regexp_replace(_unescaped(path), _PART_OF_FILE, "/$1")
     position = F.struct(
-        file_path.alias("file"),
+        F.xxhash64(file_path).alias("file"),
         F.regexp_extract(path, _PART_OF_FILE, 2).try_cast("int").alias("part"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
@@ -47,3 +47,9 @@ def read_day_files(
             F.col("value").alias("line_text"),
         )
     )
+
+
+def _unescaped(uri: Column) -> Column:
+    # Unlike in a web form, a plus sign in a path is no space.
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)

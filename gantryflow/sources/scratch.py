@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gantryflow.sources.filesystem import OwnFolder
+from gantryflow.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,10 +39,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and gives the
     optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, label).path}/rows")
 
 
 def materialize_with(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:

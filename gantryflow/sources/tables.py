@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as stored."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_path(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table at any location: CSV with a header if the path ends in ``.csv``, else Parquet."""
     reader = spark.read.schema(schema)

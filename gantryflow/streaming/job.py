@@ -8,13 +8,13 @@ at-least-once ``foreachBatch`` into exactly-once results.
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gantryflow.session import changed_settings
 from gantryflow.sources import filesystem
 from gantryflow.streaming.event_time import FeedEnd
 
@@ -90,7 +90,7 @@ class Stage:
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with _settings(spark, {**_missing_defaults(spark, self.progress), **settings}):
+        with changed_settings(spark, {**_missing_defaults(spark, self.progress), **settings}):
             return writer.start()
 
     def _write(self, rows: DataFrame, batch: int) -> None:
@@ -146,18 +146,3 @@ def _missing_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
         # Streams cannot coalesce partitions, and one machine has no use for 200 state stores.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

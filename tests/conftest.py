@@ -1,12 +1,13 @@
 """The Spark session and the data folders shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from gantryflow.session import build_session
+from gantryflow.session import build_session, changed_settings
 from tests import awkward
 from tests.builders import Tables, write_tables
 
@@ -32,6 +33,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Sets session options for one test."""
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
+
+
 @pytest.fixture(scope="session")
 def tables(spark) -> Tables:
     return Tables(spark)
