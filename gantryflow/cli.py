@@ -19,6 +19,7 @@ from gantryflow.jobs import (
     segment_table,
 )
 from gantryflow.models import clusters, gate_flow, travel_time
+from gantryflow.operators.enforcement import speeding_offences
 from gantryflow.operators.gates import gate_lanes
 from gantryflow.operators.passages import passages
 from gantryflow.operators.plates import plate_trace
@@ -50,15 +51,18 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "hourly-totals": hourly_totals.merge_hourly_totals,
     "daily-pairs": daily_tables.store_daily_pairs,
     "plate-sketches": daily_tables.store_plate_sketches,
+    "count-plates": daily_tables.count_plates,
     "unmatched": daily_tables.store_unmatched,
     "dashboard-totals": daily_tables.store_dashboard_totals,
     "export-table": export_table,
     "plate-trace": plate_trace,
     "gate-lanes": gate_lanes,
+    "offences": speeding_offences,
     "fit-styles": clusters.cluster_driving_styles,
     "assign-styles": clusters.assign_driving_styles,
     "fit-day-shapes": clusters.cluster_gate_days,
     "fit-travel-times": travel_time.backtest_travel_times,
+    "forecast-travel-times": travel_time.forecast_travel_times,
     "fit-gate-flow": gate_flow.backtest_gate_flow,
     "forecast-gate-flow": gate_flow.forecast_gate_flow,
 }
@@ -102,7 +106,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "model": (str, "folder of a saved model"),
     "source": (str, _FEED),
     "output": (str, f"output folder; where a job publishes, 'console' or {_FEED}"),
-    "table": (str, "folder of the output table"),
+    "table": (str, "folder of the table"),
     "progress": (str, "durable folder for the job's offsets and state"),
     "first_day": (dt.date.fromisoformat, "first day to process, YYYY-MM-DD"),
     "last_day": (dt.date.fromisoformat, "last day to process, YYYY-MM-DD"),

@@ -4,12 +4,15 @@ Pairs and sketches are split by day, and a rerun replaces the days that it is gi
 that describe the input as a whole are stored as numbered editions instead.
 """
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.functions.clock import utc_day
 from gantryflow.operators import gates, network, pairs, sketches
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.day_tables import store_days
+from gantryflow.sources.tables import read_path
 
 
 def store_daily_pairs(sightings: DataFrame, segments: DataFrame, table: str) -> DataFrame:
@@ -23,6 +26,14 @@ def store_plate_sketches(sightings: DataFrame, table: str) -> DataFrame:
     return _store(sketches.daily_sketches(sightings), sightings, table)
 
 
+def count_plates(
+    spark: SparkSession, table: str, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Estimate each gate's distinct plates over a range of days from stored sketches."""
+    stored = read_path(spark, table, sketches.DAILY_SKETCHES)
+    return sketches.plates_between(stored, first_day, last_day)
+
+
 def store_unmatched(sightings: DataFrame, segments: DataFrame, output: str) -> DataFrame:
     """Set aside the sightings at gates in no segment, and return their share per gate."""
     unmatched = network.unmatched_sightings(sightings, segments)

@@ -26,6 +26,8 @@ from gantryflow.models.forecast import Backtest
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.histograms import histogram, weighted_median
 from gantryflow.operators.network import SEGMENT
+from gantryflow.operators.passages import passages as find_passages
+from gantryflow.operators.passages import under_way
 from gantryflow.operators.reads import link_nearby
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.scratch import materialize, materialize_with
@@ -155,6 +157,19 @@ def backtest_travel_times(passages: DataFrame, segments: DataFrame, output: str)
     )
 
 
+def forecast_travel_times(sightings: DataFrame, segments: DataFrame, model: str) -> DataFrame:
+    """Predict, with a saved model, the travel times of the vehicles that are under way."""
+    saved = TravelTimeModel.load(sightings.sparkSession, model)
+    finished = find_passages(sightings, segments).select(*PASSAGE, "exited_at")
+    entered = under_way(sightings, segments)
+    drives = materialize(finished.unionByName(entered, allowMissingColumns=True), "drives")
+    return (
+        with_features(drives, saved.usual)
+        .where(F.isnull("exited_at"))
+        .select(*entered.columns, saved.predicted_s().alias("predicted_s"))
+    )
+
+
 def _clip(value: Column, limit: float) -> Column:
     return F.when(F.abs(value) > limit, F.signum(value) * limit).otherwise(value)
 

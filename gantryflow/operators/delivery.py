@@ -1,6 +1,8 @@
-"""When sightings arrive, compared with when they were taken."""
+"""When sightings and pairs arrive, compared with when they were taken."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from gantryflow.functions.clock import MINUTE_S, SLOT_S, period_no, seconds_betw
 from gantryflow.operators.histograms import WEIGHT, histogram, weighted_count
 from gantryflow.operators.numbering import number_rows
 from gantryflow.operators.reads import require
+from gantryflow.schemas import PAIR_RECORD
 
 LATE_AFTER_S = 20 * MINUTE_S
 AUDITED_LIMITS_MINUTES = (1, 5, 10, 20, 60)
@@ -49,6 +52,23 @@ def lag_report(sightings: DataFrame) -> DataFrame:
     )
 
 
+def audit_batches(messages: DataFrame) -> DataFrame:
+    """How each batch of a pair feed arrived: how often, how late and how much of it unreadable.
+
+    A batch is sent all at once, so each further time of arrival is a further delivery. ``lag_s``
+    runs from the newest sighting in the batch to its first arrival.
+    """
+    decoded = PAIR_RECORD.decode(messages, "payload")
+    is_broken = reduce(or_, map(F.isnull, PAIR_RECORD.fields))
+    return decoded.groupBy("batch_key").agg(
+        F.min("received_at").alias("received_at"),
+        F.countDistinct("received_at").alias("deliveries"),
+        F.count("*").alias("messages"),
+        F.count_if(is_broken).alias("unreadable"),
+        seconds_between(F.max("last_seen"), F.min("received_at")).alias("lag_s"),
+    )
+
+
 def watermark_losses(
     sightings: DataFrame, limits_minutes: Sequence[int] = AUDITED_LIMITS_MINUTES
 ) -> DataFrame:

@@ -1,16 +1,31 @@
 """Pairing by order: a drive through a segment is a read at its entry followed by its exit."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.functions.clock import SLOT_S, period_start, sliding_window, window_bounds
+from gantryflow.functions.clock import (
+    HOUR_S,
+    MINUTE_S,
+    SLOT_S,
+    add_seconds,
+    period_no,
+    period_start,
+    sliding_window,
+    window_bounds,
+)
 from gantryflow.functions.speed import speed_kmh
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.network import SEGMENT, segments_by_gate
-from gantryflow.operators.reads import distinct_reads, link_all, link_nearby
+from gantryflow.operators.reads import distinct_reads, link_all, link_nearby, readable
 
 # After twenty minutes between two reads the vehicle has stopped or left the road.
 MAX_TRAVEL_S = 1199
+# Even with a jam or a rest, two reads further apart than this belong to different journeys.
+MAX_DELAYED_TRAVEL_S = 2 * HOUR_S
+
+AUDITED_WINDOWS_MINUTES = (10, 20, 30, 60)
 
 
 def steps_on_segments(steps: DataFrame, segments: DataFrame) -> DataFrame:
@@ -69,3 +84,44 @@ def occupancy(sightings: DataFrame, segments: DataFrame) -> DataFrame:
         .select(*window_bounds(), *SEGMENT, "entries", "exits")
         .withColumn("presence", F.col("entries") - F.col("exits"))
     )
+
+
+def window_catches(
+    drives: DataFrame, windows_minutes: Sequence[int] = AUDITED_WINDOWS_MINUTES
+) -> DataFrame:
+    """The share of each segment's ``strict_pairs`` that sliding windows of each length can pair.
+
+    Windows slide by half their length. A drive is caught only if one window holds both its reads,
+    so a window too short for a long or jammed segment loses just its slowest vehicles.
+    """
+
+    def caught(minutes: int) -> Column:
+        slide_s = minutes * MINUTE_S // 2
+        slides = period_no("exited_at", slide_s) - period_no("entered_at", slide_s)
+        return F.struct(
+            F.lit(minutes).alias("window_minutes"),
+            F.count("*").alias("drives"),
+            F.count_if(slides <= 1).alias("caught"),
+        )
+
+    return (
+        drives.where(F.col("travel_s").between(1, MAX_DELAYED_TRAVEL_S))
+        .groupBy(*SEGMENT)
+        .agg(F.array(*map(caught, windows_minutes)).alias("windows"))
+        .select(*SEGMENT, F.inline("windows"))
+        .withColumn("caught_share", F.col("caught") / F.col("drives"))
+    )
+
+
+def under_way(sightings: DataFrame, segments: DataFrame) -> DataFrame:
+    """The plates last read at a segment's entry, under twenty minutes before the latest read."""
+    reads = readable(sightings)
+    since = reads.agg(add_seconds(F.max("seen_at"), -MAX_TRAVEL_S)).scalar()
+    last = F.max(F.struct("seen_at", "gate"))
+    return (
+        reads.where(F.col("seen_at") >= since)
+        .groupBy("plate")
+        .agg(last["gate"].alias("entry_gate"), last["seen_at"].alias("entered_at"))
+        .join(broadcast_if_small(segments), "entry_gate")
+        .select("plate", *SEGMENT, "entered_at")
+    )

@@ -13,6 +13,8 @@ from gantryflow.functions.clock import utc_day
 from gantryflow.operators.reads import require
 from gantryflow.sources.scratch import materialize_with
 
+DAILY_SKETCHES = "gate bigint, seen_day date, sightings bigint, sketch binary"
+
 # 2**12 hashes per sketch: 32 KB at most, with a standard error of 1.6 percent.
 SKETCH_BITS = 12
 WEEK_DAYS = 7

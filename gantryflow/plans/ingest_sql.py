@@ -3,6 +3,7 @@
 from gantryflow.plans.inputs_sql import (
     DAILY_PAIRS,
     DAY_LINES,
+    DECODED_PAIRS,
     DECODED_SIGHTINGS,
     PAIR_SPEED,
     PASSAGES,
@@ -111,6 +112,15 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+PAIR_FEED_AUDIT = f"""
+WITH {DECODED_PAIRS}
+SELECT batch_key, min(r.received_at) AS received_at, count(DISTINCT r.received_at) AS deliveries,
+       count(*) AS messages, count(*) - count(pairs.msg_id) AS unreadable,
+       date_diff('second', max(r.last_seen), min(r.received_at)) AS lag_s
+FROM pair_messages JOIN records r USING (msg_id) LEFT JOIN pairs USING (msg_id)
+GROUP BY batch_key
+"""
+
 SEGMENT_TABLE_MERGE = """
 WITH winners AS (
     SELECT *, try_cast(replace(length_text, ',', '.') AS DOUBLE) AS length_km

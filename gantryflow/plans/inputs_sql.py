@@ -173,12 +173,10 @@ decoded AS (
 )"""
 
 DECODED_PAIRS = f"""
-pairs AS (
-    SELECT * FROM (
-        SELECT msg_id, received_at, {_integer(1)} AS plate, {_integer(2)} AS entry_gate,
-               {_integer(3)} AS exit_gate, {_decimal(4)} AS length_km, {_time(5)} AS first_seen,
-               {_time(6)} AS last_seen, {_integer(7)} AS sightings
-        FROM {_message_fields("pair_messages")}
-    )
-    WHERE COLUMNS(*) IS NOT NULL
-)"""
+records AS (
+    SELECT msg_id, received_at, {_integer(1)} AS plate, {_integer(2)} AS entry_gate,
+           {_integer(3)} AS exit_gate, {_decimal(4)} AS length_km, {_time(5)} AS first_seen,
+           {_time(6)} AS last_seen, {_integer(7)} AS sightings
+    FROM {_message_fields("pair_messages")}
+),
+pairs AS (SELECT * FROM records WHERE COLUMNS(*) IS NOT NULL)"""

@@ -58,6 +58,11 @@ def pairs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.strict_pairs(sightings_in(spark, data_dir), segments_in(spark, data_dir))
 
 
+def pair_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each segment's drives that windows of 10 to 60 minutes can pair."""
+    return passages.window_catches(pairs_strict(spark, data_dir))
+
+
 def occupancy_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, confirmed exits and their balance per sliding window and segment."""
     return passages.occupancy(sightings_in(spark, data_dir), segments_in(spark, data_dir))

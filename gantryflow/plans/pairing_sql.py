@@ -81,6 +81,23 @@ GROUP BY entry_gate, exit_gate, kind
 
 PAIRS_STRICT = f"WITH {SEEN}, {PASSAGES} SELECT * EXCLUDE (length_km, step_no) FROM strict_pairs"
 
+PAIR_WINDOW_AUDIT = f"""
+WITH {SEEN}, {PASSAGES},
+tried AS (
+    SELECT *, unnest([10, 20, 30, 60]) AS window_minutes
+    FROM strict_pairs
+    WHERE travel_s BETWEEN 1 AND 7200
+)
+SELECT entry_gate, exit_gate, window_minutes, count(*) AS drives,
+       count(*) FILTER (
+           exited_at < time_bucket(to_minutes(window_minutes // 2), entered_at)
+                       + to_minutes(window_minutes)
+       ) AS caught,
+       caught / drives AS caught_share
+FROM tried
+GROUP BY entry_gate, exit_gate, window_minutes
+"""
+
 OCCUPANCY_EXACT = f"""
 WITH {SEEN}, {PASSAGES},
 changes AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantryflow.operators import links, routing, traffic, trips
+from gantryflow.operators import enforcement, links, routing, traffic, trips
 from gantryflow.plans.inputs import passages_in, segments_in, sightings_in
 
 
@@ -36,6 +36,11 @@ def segment_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.discover_segments(sightings_in(spark, data_dir), segments_in(spark, data_dir))
 
 
+def segment_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's listed length beside the one that its travel times imply."""
+    return enforcement.check_lengths(passages_in(spark, data_dir))
+
+
 def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest time between any two gates over the links that traffic uses."""
     return links.fastest_routes(sightings_in(spark, data_dir))

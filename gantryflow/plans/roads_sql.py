@@ -91,6 +91,19 @@ SELECT from_gate, to_gate, moves, plates, plates / from_plates AS plate_share, m
 FROM links
 """
 
+SEGMENT_LENGTH_CHECK = f"""
+WITH {SEEN}, {PASSAGES},
+medians AS (
+    SELECT entry_gate, exit_gate, length_km, count(*) AS passages, median(travel_s) AS median_s,
+           length_km * 1000 / median_s * 3.6 AS speed_kmh
+    FROM passages
+    GROUP BY entry_gate, exit_gate, length_km
+)
+SELECT *, median(speed_kmh) OVER () * median_s / 3600 AS implied_km,
+       abs(length_km - implied_km) > 0.15 * implied_km AS suspect
+FROM medians
+"""
+
 FASTEST_ROUTES = f"""
 WITH RECURSIVE {_links(60)},
 used AS (FROM links WHERE plates >= 5 AND plates * 20 >= from_plates),

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantryflow.operators import convoys, plates, reads
-from gantryflow.plans.inputs import passages_in, sightings_in
+from gantryflow.operators import convoys, enforcement, plates, reads
+from gantryflow.plans.inputs import passages_in, segments_in, sightings_in
 
 
 def plate_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,12 @@ def repeat_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.repeat_speeders(passages_in(spark, data_dir))
 
 
+def speeding_offences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plate's worst speeding of each day, without that caused by clones and wrong clocks."""
+    sightings, segments = sightings_in(spark, data_dir), segments_in(spark, data_dir)
+    return enforcement.speeding_offences(sightings, segments)
+
+
 def convoy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two plates that kept within two seconds of each other on three or more segments."""
     return convoys.convoy_pairs(passages_in(spark, data_dir))

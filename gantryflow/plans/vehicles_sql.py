@@ -70,6 +70,25 @@ GROUP BY plate
 HAVING speeding_days >= 2
 """
 
+SPEEDING_OFFENCES = f"""
+WITH {SEEN}, {PASSAGES},
+judged AS (
+    SELECT *, exited_at::DATE AS exit_day, speed_kmh - greatest(speed_kmh * 0.05, 5) AS charged_kmh,
+           median(travel_s) OVER (PARTITION BY entry_gate, exited_at::DATE) AS day_s,
+           median(travel_s) OVER (PARTITION BY entry_gate) AS usual_s
+    FROM passages
+),
+jumps AS (
+    SELECT plate, seen_at::DATE AS exit_day FROM steps WHERE previous_gate <> gate AND gap_s < 60
+)
+SELECT plate, exit_day, count(*) OVER plate_day AS offences, speed_kmh, charged_kmh, exited_at,
+       entry_gate, exit_gate
+FROM judged ANTI JOIN jumps USING (plate, exit_day)
+WHERE charged_kmh > 130 AND speed_kmh <= 250 AND day_s >= 0.85 * usual_s
+WINDOW plate_day AS (PARTITION BY plate, exit_day)
+QUALIFY row_number() OVER (plate_day ORDER BY speed_kmh DESC, exited_at DESC) = 1
+"""
+
 _LINKED_PLATES = f"""{SEEN}, {PASSAGES},
 near AS (SELECT *, entered_at + to_seconds(unnest([-2, -1, 0, 1, 2])) AS near_at FROM passages),
 linked AS (

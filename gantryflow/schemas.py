@@ -7,6 +7,7 @@ SIGHTINGS = (
     "received_at timestamp"
 )
 MESSAGES = "msg_id bigint, payload binary, received_at timestamp"
+KEYED_MESSAGES = f"{MESSAGES}, batch_key string"
 LINES = "line_id bigint, file_path string, line_text string"
 SEGMENTS = "entry_gate bigint, exit_gate bigint, length_km double"
 PAIRS = f"plate bigint, {SEGMENTS}, first_seen timestamp, last_seen timestamp, sightings bigint"
@@ -18,7 +19,7 @@ SEGMENT_SHEETS = (
 TABLES = {
     "sightings": SIGHTINGS,
     "sighting_messages": MESSAGES,
-    "pair_messages": MESSAGES,
+    "pair_messages": KEYED_MESSAGES,
     "raw_day_lines": LINES,
     "day_lines": LINES,
     "segments": SEGMENTS,

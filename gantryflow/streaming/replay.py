@@ -46,7 +46,7 @@ class Recording:
     def of_pair_messages(cls, messages: DataFrame) -> "Recording":
         """A recording of the pair feed."""
         decoded = PAIR_RECORD.decode(messages, "payload", ["last_seen"])
-        return cls(messages, decoded.withColumnRenamed("last_seen", "event_at"))
+        return cls(messages.drop("batch_key"), decoded.withColumnRenamed("last_seen", "event_at"))
 
 
 class _Extent(NamedTuple):

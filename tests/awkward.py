@@ -43,7 +43,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "segments": SEGMENTS,
         "sightings": _sightings(rng),
         "sighting_messages": _messages(rng, [(row[:5], row[5]) for row in _sightings(rng)]),
-        "pair_messages": _messages(rng, _pairs(rng)),
+        "pair_messages": [(*row, _batch_key(row[0])) for row in _messages(rng, _pairs(rng))],
         "raw_day_lines": _lines(rng, ";", str),
         "day_lines": _lines(rng, ",", lambda time: time.time()),
         "segment_sheets": _sheet(rng),
@@ -145,6 +145,10 @@ def _messages(rng: random.Random, sent: list[tuple]) -> list[tuple]:
     return rows
 
 
+def _batch_key(msg_id: int) -> str | None:
+    return str(msg_id % 200) if msg_id % 200 else None
+
+
 def _lines(rng: random.Random, separator: str, time_field) -> list[tuple]:
     header = separator.join(["plate", "gate", "lane", "seen_at", "country"])
     lines = [("a/1.01.2024.csv", header), ("a/1.01.2024.csv", BYTE_ORDER_MARK + header + "\r")]

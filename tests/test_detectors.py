@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.models.incidents import detect_incidents
-from gantryflow.models.plate_recovery import recover_plates
+from gantryflow.models.plate_recovery import recover_plates, repaired_reads
+from gantryflow.operators.passages import passages
 from gantryflow.plans.inputs import segments_in, sightings_in
 from tests.builders import DAY_S, at, drive, sighting
 from tests.compare import frame, tuples
@@ -83,6 +84,13 @@ def test_each_kind_of_doubtful_read_fills_its_hole(tables):
     ]
 
 
+def test_recovered_reads_make_broken_passages_whole(tables):
+    sightings = tables.sightings([*drive(7, 0, (1, 3), 600), sighting(None, 2, 302)])
+    recovered = recover_plates(sightings, tables.segments())
+    repaired = passages(repaired_reads(sightings, recovered, min_confidence=0.9), tables.segments())
+    assert tuples(repaired, "plate", "entry_gate", "travel_s") == [(7, 1, 302), (7, 2, 298)]
+
+
 def test_a_rival_vehicle_lowers_the_confidence(tables):
     alone = [*drive(1, 0, (1, 3), 600), sighting(None, 2, 300)]
     rivals = drive(2, 5000, (1, 3), 600) + drive(3, 5001, (1, 3), 600)

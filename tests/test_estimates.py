@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gantryflow.jobs.daily_tables import store_plate_sketches
+from gantryflow.jobs.daily_tables import count_plates, store_plate_sketches
 from gantryflow.operators import sketches, traffic
 from gantryflow.plans import roads
 from gantryflow.plans.inputs_sql import PASSAGES, SEEN
@@ -62,7 +62,7 @@ def test_distinct_plates_of_days_weeks_and_any_range(crowd, tmp_path):
         assert_close(result[column], truths, truths)
 
     wednesday = MONDAY.date() + dt.timedelta(days=2)
-    ranged = frame(sketches.plates_between(stored, MONDAY.date(), wednesday))
+    ranged = frame(count_plates(crowd.sparkSession, str(tmp_path), MONDAY.date(), wednesday))
     truths = [exact(gate, wednesday, 3) for gate in ranged.gate]
     assert_close(ranged.plates, truths, truths)
 

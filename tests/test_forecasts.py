@@ -66,6 +66,19 @@ def test_travel_times_of_unknown_segments_and_without_training(tables, tmp_path)
     assert predicted(drive(1, 0, (1, 2)) + on_new_segment) == [pytest.approx(300)]
 
 
+def test_a_saved_model_gives_a_vehicle_under_way_its_backtest_time(spark, small_dir, tmp_path):
+    sightings, segments = sightings_in(spark, small_dir), segments_in(spark, small_dir)
+    driven = passages(sightings, segments)
+    backtest = frame(travel_time.backtest_travel_times(driven, segments, str(tmp_path)).predictions)
+
+    now = backtest.entered_at.quantile(0.5, interpolation="lower")
+    so_far = sightings.where(F.unix_seconds("seen_at") <= now.timestamp())
+    live = frame(travel_time.forecast_travel_times(so_far, segments, str(tmp_path / "model")))
+    both = live.merge(backtest, on=PASSAGE_KEY)
+    assert len(both) > 0
+    np.testing.assert_allclose(both.predicted_s_x, both.predicted_s_y, rtol=1e-9)
+
+
 def test_gate_flow_beats_a_flat_forecast(spark, recorded_dir, tmp_path):
     reads = sql_frame(f"WITH {SEEN}, {READS} FROM reads", recorded_dir)
     training = reads[reads.seen_at < reads.seen_at.max().normalize()]
