@@ -21,6 +21,7 @@ from gantryflow.streaming.event_time import FeedEnd
 BatchWriter = Callable[[DataFrame, int], None]
 
 _STREAMING = "spark.sql.streaming"
+CHANGE_LOGS_SETTING = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # Used unless the session sets them.
 STREAM_DEFAULTS = {
@@ -28,7 +29,7 @@ STREAM_DEFAULTS = {
     f"{_STREAMING}.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    CHANGE_LOGS_SETTING: "true",
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge a hot plate's reads into sessions before they are shuffled to one task.
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",

@@ -7,16 +7,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import seconds_between
 from gantryflow.operators.reads import readable
 from gantryflow.schemas import PAIR_RECORD, SIGHTING_RECORD
+from gantryflow.session import changed_settings
 from gantryflow.sources import filesystem
 from gantryflow.sources.scratch import scratch_folder
 from gantryflow.streaming.event_time import lossless_lateness_s
-from gantryflow.streaming.job import StreamJob
+from gantryflow.streaming.job import CHANGE_LOGS_SETTING, StreamJob
 
 MIN_SLICES = 2
 ROWS_PER_CORE_AND_SLICE = 2_000_000
@@ -86,18 +87,27 @@ def replay(
     with scratch_folder(spark, "replay") as folder:
         job = build_job(spark, f"{folder}/feed", output, f"{folder}/progress", **arguments)
         names = _write_slices(recording.rows, extent, f"{folder}/slices", slices)
-        dropped = 0
-        for name in names:
-            filesystem.rename(spark, f"{folder}/slices/{name}", f"{folder}/feed/{name}")
-            if name == names[-1]:
-                dropped += job.close(dt.datetime.fromtimestamp(extent.last_event_s, dt.UTC))
-            else:
-                dropped += job.drain(release=False)
+        # A resumed job applies its change logs again, which a long replay cannot afford.
+        long_replay = {CHANGE_LOGS_SETTING: "false"} if len(names) > MIN_SLICES else {}
+        with changed_settings(spark, long_replay):
+            dropped = _deliver(spark, job, folder, names, extent)
     if dropped and not may_drop:
         raise RuntimeError(f"{dropped} rows were dropped as late, so the result is not whole")
     return job.result()
 
 
+def _deliver(
+    spark: SparkSession, job: StreamJob, folder: str, names: list[str], extent: _Extent
+) -> int:
+    """Move the slices into the feed one by one; return the rows dropped as late."""
+    ended_at = dt.datetime.fromtimestamp(extent.last_event_s, dt.UTC)
+    dropped = 0
+    for name in names:
+        filesystem.rename(spark, f"{folder}/slices/{name}", f"{folder}/feed/{name}")
+        dropped += job.close(ended_at) if name == names[-1] else job.drain(release=False)
+    return dropped
+
+
 def _measure(rows: DataFrame, event_time: str) -> _Extent:
     # A row trails an earlier arrival by at most the difference of their delivery lags.
     lag_s = seconds_between(event_time, "received_at")

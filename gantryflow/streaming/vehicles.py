@@ -4,6 +4,8 @@ Results that depend on the order of a plate's reads are held back until the late
 passed, since until then a late read can still change them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from gantryflow.functions.clock import add_seconds, seconds_between
 from gantryflow.functions.speed import SPEED_LIMIT_KMH
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.messages import decode_sightings
-from gantryflow.operators.network import SEGMENT, match_segments
+from gantryflow.operators.network import SEGMENT
 from gantryflow.operators.passages import MAX_TRAVEL_S, steps_on_segments
 from gantryflow.operators.reads import READ, readable
 from gantryflow.operators.trips import outer_reads, trip_ends
@@ -83,8 +85,8 @@ def overdue_vehicles_job(
     Entries that are not yet due when the feed ends stay undecided and give no report.
     """
     end, folder = FeedEnd(spark, progress), BatchFolder(spark, output)
-    matched = match_segments(_reads(spark, source), segments, keep_unmatched=False)
-    overdue = end.limit_lateness(_uncleared_entries, matched, "seen_at", lateness_s)
+    uncleared = partial(_uncleared_entries, segments=segments)
+    overdue = end.limit_lateness(uncleared, _reads(spark, source), "seen_at", lateness_s)
 
     def write_batch(reports: DataFrame, batch: int) -> None:
         folder.append(reports.where(end.covers(F.col("due_at"))), batch)
@@ -108,22 +110,33 @@ def _closed_trips(reads: DataFrame) -> DataFrame:
     )
 
 
+def _read_windows(reads: DataFrame, *order: str) -> DataFrame:
+    """Each plate's sorted ``reads`` in the twenty minutes before and after a ``middle``.
+
+    These sets are the state. One has at most a read per gate and second, however hot the plate.
+    """
+    two_halves = F.window("seen_at", f"{2 * _HALF_S} seconds", f"{_HALF_S} seconds")
+    return (
+        reads.groupBy("plate", two_halves)
+        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("reads"))
+        .select("plate", add_seconds("window.start", _HALF_S).alias("middle"), "reads")
+    )
+
+
 def _short_steps(reads: DataFrame) -> DataFrame:
     """The reads that follow their plate's previous one by 1 to 1199 seconds.
 
-    The state is each plate's set of reads per forty-minute window: at most one per gate and
-    second, however hot the plate. A window answers for the steps that end in its second half.
+    A window answers for the steps that end in its second half.
     """
-    in_order, step_count = F.col("reads"), F.size("reads") - 1
+    step_count = F.size("reads") - 1
     neighbours = F.arrays_zip(
-        F.slice(in_order, 1, step_count).alias("before"),
-        F.slice(in_order, 2, step_count).alias("after"),
+        F.slice("reads", 1, step_count).alias("before"),
+        F.slice("reads", 2, step_count).alias("after"),
     )
     return (
-        reads.groupBy("plate", _two_halves())
-        .agg(F.sort_array(F.collect_set(F.struct("seen_at", "gate"))).alias("reads"))
-        .select("plate", "window", F.inline(neighbours))
-        .where(F.col("after.seen_at") >= add_seconds("window.start", _HALF_S))
+        _read_windows(reads, "seen_at", "gate")
+        .select("plate", "middle", F.inline(neighbours))
+        .where(F.col("after.seen_at") >= F.col("middle"))
         .select(
             "plate",
             "after.*",
@@ -135,33 +148,32 @@ def _short_steps(reads: DataFrame) -> DataFrame:
     )
 
 
-def _uncleared_entries(matched: DataFrame) -> DataFrame:
+def _uncleared_entries(reads: DataFrame, segments: DataFrame) -> DataFrame:
     """The reads at an entry gate with no read at the exit gate 1 to 1199 seconds later.
 
-    A forty-minute window answers for the entries in its first half. To clear them it needs just
-    two exits, the last of the first half and the first of the second, where a join would compare
+    A window answers for the entries in its first half. To clear them it needs just two reads per
+    gate, the last of the first half and the first of the second, where a join would compare
     every entry of a hot plate with every exit.
     """
-    seen_at, gate = F.col("seen_at"), F.col("gate")
-    in_first_half = seen_at < add_seconds("window.start", _HALF_S)
-    is_entry = in_first_half & (gate == F.col("entry_gate"))
-    is_exit = gate == F.col("exit_gate")
-    cleared = (F.col("last_exit") > F.col("entered_at")) | (F.col("next_exit") < F.col("due_at"))
-    return (
-        matched.select("*", _two_halves())
-        .where(is_entry | is_exit)
-        .groupBy("window", "plate", *SEGMENT)
-        .agg(
-            F.collect_set(F.when(is_entry, seen_at)).alias("entries"),
-            F.max(F.when(is_exit & in_first_half, seen_at)).alias("last_exit"),
-            F.min(F.when(is_exit & ~in_first_half, seen_at)).alias("next_exit"),
-        )
-        .withColumn("entered_at", F.explode("entries"))
-        .withColumn("due_at", add_seconds("entered_at", _HALF_S))
-        .where(~cleared.eqNullSafe(True))
-        .select("plate", *SEGMENT, "entered_at", "due_at")
-    )
 
+    def is_early(read: Column) -> Column:
+        return read["seen_at"] < F.col("middle")
+
+    def is_next_to_middle(read: Column, index: Column) -> Column:
+        nearer = F.get("reads", index + F.when(is_early(read), 1).otherwise(-1))
+        same_run = (nearer["gate"] == read["gate"]) & (is_early(nearer) == is_early(read))
+        return ~same_run.eqNullSafe(True)
 
-def _two_halves() -> Column:
-    return F.window("seen_at", f"{2 * _HALF_S} seconds", f"{_HALF_S} seconds")
+    def clears(read: Column) -> Column:
+        travel_s = seconds_between("entered_at", read["seen_at"])
+        return (read["gate"] == F.col("exit_gate")) & travel_s.between(1, MAX_TRAVEL_S)
+
+    entries = F.inline(F.filter("reads", is_early)).alias("entry_gate", "entered_at")
+    return (
+        _read_windows(reads, "gate", "seen_at")
+        .withColumn("exits", F.filter("reads", is_next_to_middle))
+        .select("plate", "exits", entries)
+        .join(broadcast_if_small(segments), "entry_gate")
+        .where(~F.exists("exits", clears))
+        .select("plate", *SEGMENT, "entered_at", add_seconds("entered_at", _HALF_S).alias("due_at"))
+    )
