@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import (
+    DAY_S,
     WINDOW_S,
     add_seconds,
+    at_second_of_day,
     hour_of_day,
     is_weekend,
     period_start,
@@ -46,6 +48,8 @@ class Thresholds:
     rush_factor: float = 1.4
     clock_shift_s: float = 60.0
     collapsed_share: float = 0.1
+    # How far a clock shift must stand out from the scatter of thin traffic.
+    standard_errors: float = 3.0
     # Periods with traffic that a normal time, or a day's clock shift, must rest on.
     min_periods: int = 8
     # Slow passages that make an event; fewer may be vehicles that stopped for a rest.
@@ -101,23 +105,47 @@ def _observed_periods(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def _with_normals(periods: DataFrame, limits: Thresholds) -> DataFrame:
-    """Add what is normal, as medians over periods, which a few incidents cannot move."""
+def _with_clock_shifts(periods: DataFrame, limits: Thresholds) -> DataFrame:
+    """Add the segment's ``usual_s`` and the ``shift_s`` by which a wrong clock moves the day.
+
+    A day with many lorries moves only the median time. A wrong clock moves the quick quarter of
+    the periods with it, by more than chance would with that few of them.
+    """
+    observed = F.col("median_s")
+    segment = Window.partitionBy("entry_gate")
+    same_day = Window.partitionBy("entry_gate", utc_day("start"))
+    quartiles = F.percentile(observed, [0.25, 0.5, 0.75])
+    usual, today, timed_periods = F.col("usual"), F.col("today"), F.col("timed_periods")
+
+    shift_s, quick_shift_s = today[1] - usual[1], today[0] - usual[0]
+    chance_s = limits.standard_errors * (usual[2] - usual[0]) / F.sqrt(timed_periods)
+    wrong_clock = F.when(
+        timed_periods >= limits.min_periods,
+        F.least(F.abs(shift_s), F.signum(shift_s) * quick_shift_s)
+        >= F.greatest(chance_s, F.lit(limits.clock_shift_s)),
+    )
+    return (
+        periods.withColumn("usual", quartiles.over(segment))
+        .withColumn("today", quartiles.over(same_day))
+        .withColumn("timed_periods", F.count(observed).over(same_day))
+        .select(
+            *periods.columns,
+            usual[1].alias("usual_s"),
+            F.when(wrong_clock, shift_s).otherwise(0).alias("shift_s"),
+        )
+    )
 
-    def trusted_median(value: Column, window) -> Column:
-        enough = F.count(value).over(window) >= limits.min_periods
-        return F.when(enough, F.median(value).over(window))
 
-    day, observed = utc_day("start"), F.col("median_s")
-    same_day = Window.partitionBy("entry_gate", day)
-    same_hour = Window.partitionBy("entry_gate", is_weekend(day), hour_of_day("start"))
-    shift_s = trusted_median(observed - F.col("usual_s"), same_day)
+def _with_normals(periods: DataFrame, limits: Thresholds) -> DataFrame:
+    """Add what is normal for the hour, as a median over periods that few incidents cannot move."""
+    same_hour = Window.partitionBy("entry_gate", is_weekend(utc_day("start")), hour_of_day("start"))
+    well_known = F.count("true_s").over(same_hour) >= limits.min_periods
+    hourly_s = F.when(well_known, F.median("true_s").over(same_hour))
     flows = ("count", "entry_reads", "exit_reads")
     return (
-        periods.withColumn("usual_s", F.median(observed).over(Window.partitionBy("entry_gate")))
-        .withColumn("shift_s", F.when(F.abs(shift_s) >= limits.clock_shift_s, shift_s).otherwise(0))
-        .withColumn("true_s", observed - F.col("shift_s"))
-        .withColumn("normal_s", F.greatest(trusted_median(F.col("true_s"), same_hour), "usual_s"))
+        _with_clock_shifts(periods, limits)
+        .withColumn("true_s", F.col("median_s") - F.col("shift_s"))
+        .withColumn("normal_s", F.greatest(hourly_s, "usual_s"))
         .withColumns({f"normal_{name}": F.avg(name).over(same_hour) for name in flows})
     )
 
@@ -125,13 +153,15 @@ def _with_normals(periods: DataFrame, limits: Thresholds) -> DataFrame:
 def _findings(limits: Thresholds) -> Column:
     """What a period may show. A run of one finding is an event once its evidence adds up to 1."""
 
-    def finding(kind: str, found: Column, evidence: Column, gate=None, periods: int = 1) -> Column:
+    def finding(
+        kind: str, found: Column, evidence: Column, reach: Column, gate: Column | None = None
+    ) -> Column:
         return F.struct(
             F.lit(kind).alias("kind"),
             F.lit(gate).cast("bigint").alias("gate"),
             found.alias("found"),
             evidence.cast("double").alias("evidence"),
-            add_seconds("start", periods * WINDOW_S).alias("reach"),
+            reach.alias("reach"),
         )
 
     def collapsed(flow: str) -> Column:
@@ -139,7 +169,8 @@ def _findings(limits: Thresholds) -> Column:
 
     def outage(side: str) -> Column:
         missing = F.col(f"normal_{side}_reads") / limits.min_missing
-        return finding("camera_outage", collapsed(f"{side}_reads"), missing, F.col(f"{side}_gate"))
+        silent, end = collapsed(f"{side}_reads"), add_seconds("start", WINDOW_S)
+        return finding("camera_outage", silent, missing, end, F.col(f"{side}_gate"))
 
     true_s, normal_s = F.col("true_s"), F.col("normal_s")
     wrong_clock = F.col("shift_s") != 0
@@ -152,10 +183,12 @@ def _findings(limits: Thresholds) -> Column:
     busy = F.least(true_s, normal_s) > limits.rush_factor * F.col("usual_s")
     witnesses = F.when(blocked, 1).otherwise(F.col("count") / limits.min_passages)
     # A slowdown reaches over one period without passages, as thin traffic leaves such gaps.
+    end_of_next = add_seconds("start", 2 * WINDOW_S)
+    end_of_day = at_second_of_day(utc_day("start"), DAY_S - 1)
     return F.array(
-        finding("incident", too_slow | blocked, witnesses, periods=2),
-        finding("rush_hour", busy & ~too_slow, witnesses, periods=2),
-        finding("clock_fault", wrong_clock, F.lit(1)),
+        finding("incident", too_slow | blocked, witnesses, end_of_next),
+        finding("rush_hour", busy & ~too_slow, witnesses, end_of_next),
+        finding("clock_fault", wrong_clock, F.lit(1), end_of_day),
         outage("entry"),
         outage("exit"),
     )

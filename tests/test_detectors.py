@@ -64,6 +64,21 @@ def test_camera_faults_are_named_as_such(events):
         assert_covers(fault, WRONG_CLOCK)
 
 
+def test_a_day_of_lorries_in_thin_traffic_is_no_clock_fault(tables):
+    def travel_s(day: int, hour: int) -> int:
+        is_lorry = hour % 3 > 0 if day == 2 else hour % 6 == 0
+        return (420 if is_lorry else 300) + (120 if day == 4 else 0)
+
+    hours = [divmod(number, 24) for number in range(7 * 24)]
+    rows = [
+        row
+        for plate, (day, hour) in enumerate(hours)
+        for row in drive(plate, day * DAY_S + hour * HOUR_S, (1, 2), travel_s(day, hour))
+    ]
+    events = detect_incidents(tables.sightings(rows), tables.segments())
+    assert tuples(events, "kind", "started_at") == [("clock_fault", at(4 * DAY_S))]
+
+
 def test_each_kind_of_doubtful_read_fills_its_hole(tables):
     placeholder = [sighting(777, 1 + second % 2, 50_000 + second) for second in range(40)]
     rows = [
