@@ -69,6 +69,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
 
 STREAM_COMMANDS: dict[str, Callable[..., StreamJob]] = {
     "stream-decode": reception.decode_job,
+    "stream-screen": reception.screen_job,
     "stream-dedup": reception.dedup_job,
     "stream-archive": reception.archive_job,
     "stream-pairs": pairing.gate_pairs_job,
@@ -107,6 +108,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "source": (str, _FEED),
     "output": (str, f"output folder; where a job publishes, 'console' or {_FEED}"),
     "table": (str, "folder of the table"),
+    "rejected": (str, "folder for the messages that are set aside"),
     "progress": (str, "durable folder for the job's offsets and state"),
     "first_day": (dt.date.fromisoformat, "first day to process, YYYY-MM-DD"),
     "last_day": (dt.date.fromisoformat, "last day to process, YYYY-MM-DD"),
@@ -116,6 +118,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "plate": (int, "a plate; by default the most sighted one"),
     "gate": (int, "a gate; by default all"),
     "lateness_s": (int, "seconds that a row may trail the latest one and still count"),
+    "max_ahead_s": (int, "seconds that a sighting's time may lie after its arrival"),
     "late_after_s": (int, "seconds of delivery lag above which a row is late"),
     "silence_s": (int, "seconds without a sighting that make a silence"),
     "limit_kmh": (float, "speed limit"),

@@ -79,8 +79,13 @@ def link_all(reads: DataFrame) -> DataFrame:
 def timelines(sightings: DataFrame) -> DataFrame:
     """Every read with its number in the plate's history, its copies and the read before it."""
     reads = readable(sightings).groupBy(*READ).agg(F.count("*").alias("copies"))
-    local = _link_within_blocks(reads).withColumn(
-        "_step", F.row_number().over(_in_read_order("plate", "_block"))
+    in_block = _in_read_order("plate", "_block")
+    # The sides of the join below share one scan and shuffle only if both read ``copies`` and
+    # neither gets the not-null filter of an inner join.
+    local = (
+        _link_within_blocks(reads)
+        .withColumn("_closes", F.lead("copies").over(in_block).isNull())
+        .withColumn("_step", F.row_number().over(in_block))
     )
     across = _in_read_order("plate")
     carried = local.where("_closes").select(
@@ -90,7 +95,7 @@ def timelines(sightings: DataFrame) -> DataFrame:
         F.lag("gate").over(across).alias("carried_gate"),
         F.lag("seen_at").over(across).alias("carried_at"),
     )
-    return local.join(carried, ["plate", "_block"]).select(
+    return local.join(carried, ["plate", "_block"], "left").select(
         "plate",
         (F.col("steps_before") + F.col("_step")).alias("step_no"),
         "gate",

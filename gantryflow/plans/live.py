@@ -22,6 +22,13 @@ def stream_sightings_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_sighting_feed(spark, data_dir, reception.decode_job).drop("received_at")
 
 
+def stream_sightings_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sighting messages kept off the live feed as invalid or as timed in the future."""
+    inputs = {"segments": segments_in(spark, data_dir), "rejected": new_output(spark, "rejected")}
+    rejected = _on_sighting_feed(spark, data_dir, reception.screen_job, **inputs)
+    return rejected.select("msg_id", "reason", "received_at")
+
+
 def stream_sightings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each plate, gate and time."""
     return _on_sighting_feed(spark, data_dir, reception.dedup_job).drop("received_at")

@@ -1,5 +1,6 @@
 """The exact results of ``live`` in DuckDB SQL, as one pass over the whole recording."""
 
+from gantryflow.plans.ingest_sql import MESSAGE_QUARANTINE
 from gantryflow.plans.inputs_sql import (
     DAILY_PAIRS,
     DECODED_PAIRS,
@@ -50,6 +51,13 @@ STREAM_SIGHTINGS_DECODE = f"""
 WITH {DECODED_SIGHTINGS} SELECT msg_id, plate, gate, lane, seen_at, country FROM decoded
 """
 
+STREAM_SIGHTINGS_SCREEN = f"""
+WITH {DECODED_SIGHTINGS}
+SELECT msg_id, coalesce(reason, 'future') AS reason, decoded.received_at
+FROM decoded LEFT JOIN ({MESSAGE_QUARANTINE}) USING (msg_id)
+WHERE reason IS NOT NULL OR seen_at > decoded.received_at + INTERVAL 20 MINUTES
+"""
+
 STREAM_SIGHTINGS_DEDUP = f"""
 WITH {_FEED_READS}
 SELECT plate, gate, seen_at, msg_id, lane, country

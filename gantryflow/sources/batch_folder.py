@@ -69,7 +69,8 @@ class BatchFolder:
         self.append(rows, self.next_batch(), split_by)
         return self.read_last(rows.schema)
 
-    def stream(self, schema: str) -> DataFrame:
+    def stream(self, schema: str, **options: str) -> DataFrame:
         """The Parquet files in and below the folder as a stream."""
         filesystem.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(schema).options(**options)
+        return reader.parquet(self.path, recursiveFileLookup=True)

@@ -6,7 +6,7 @@ read as ``msg_id``, ``payload`` and ``received_at``; arrival order is ``received
 """
 
 from dataclasses import dataclass, field
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.scratch import cached
 
 CONSOLE = "console"
+_KAFKA = "kafka://"
 
 # A Kafka message is identified by its offset with its partition in the low bits.
 _PARTITION_BITS = 16
@@ -26,10 +27,11 @@ class FolderFeed:
     """A feed kept as Parquet files. Each batch is published exactly once."""
 
     folder: BatchFolder
+    options: dict[str, str] = field(default_factory=dict)
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
-        return self.folder.stream(schemas.MESSAGES)
+    def stream(self, schema: str = schemas.MESSAGES) -> DataFrame:
+        """The messages, or other columns of the same files, as a stream."""
+        return self.folder.stream(schema, **self.options)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         """Publish the column ``payload``; other columns are stored beside it, still typed.
@@ -118,13 +120,14 @@ def to_kafka_rows(rows: DataFrame, batch: int) -> DataFrame:
 
 
 def open_feed(spark: SparkSession, location: str) -> FolderFeed | KafkaFeed | ConsoleFeed:
-    """The feed at a location. A Kafka location may end in ``?option=value&...``."""
+    """The feed at a location, which may end in options for Spark: ``?option=value&...``."""
     if location == CONSOLE:
         return ConsoleFeed()
-    if location.startswith("kafka://"):
-        address = urlsplit(location)
-        topic = address.path.strip("/")
-        if not address.netloc or not topic:
-            raise ValueError(f"expected kafka://<brokers>/<topic>, got {location}")
-        return KafkaFeed(spark, address.netloc, topic, dict(parse_qsl(address.query)))
-    return FolderFeed(BatchFolder(spark, location))
+    address, _, query = location.partition("?")
+    options = dict(parse_qsl(query))
+    if not address.startswith(_KAFKA):
+        return FolderFeed(BatchFolder(spark, address), options)
+    brokers, _, topic = address.removeprefix(_KAFKA).partition("/")
+    if not brokers or not topic:
+        raise ValueError(f"expected {_KAFKA}<brokers>/<topic>, got {address}")
+    return KafkaFeed(spark, brokers, topic, options)

@@ -31,7 +31,7 @@ def sighting_stream(spark: SparkSession, source: str) -> DataFrame:
     if not isinstance(feed, FolderFeed):
         return decode_sightings(feed.stream()).drop("msg_id")
     fields = list(schemas.SIGHTING_RECORD.fields)
-    either = feed.folder.stream(f"{schemas.SIGHTINGS}, payload binary").select(
+    either = feed.stream(f"{schemas.SIGHTINGS}, payload binary").select(
         F.struct(*fields).alias("typed"), "payload", "received_at"
     )
     return schemas.SIGHTING_RECORD.decode(either, "payload").select(

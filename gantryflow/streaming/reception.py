@@ -1,20 +1,21 @@
-"""Jobs that take in the live sighting feed: decode, deduplicate and archive."""
+"""Jobs that take in the live sighting feed: decode, screen, deduplicate and archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gantryflow import schemas
-from gantryflow.functions.clock import utc_day
-from gantryflow.operators.messages import ARRIVAL_ORDER, decode_sightings
+from gantryflow.functions.clock import seconds_between, utc_day
+from gantryflow.operators.messages import ARRIVAL_ORDER, decode_sightings, validate_sightings
 from gantryflow.operators.reads import READ, readable, require
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.day_tables import append_to_days, read_days
+from gantryflow.sources.feeds import open_feed
 from gantryflow.sources.scratch import cached
 from gantryflow.streaming.event_time import DEFAULT_LATENESS_S
 from gantryflow.streaming.inputs import message_stream
 from gantryflow.streaming.job import Stage, StreamJob
-from gantryflow.streaming.outputs import appending_job
+from gantryflow.streaming.outputs import appending_job, schema_of
 from gantryflow.streaming.state import first_copies
 
 ARCHIVE = f"msg_id bigint, {schemas.SIGHTINGS}, seen_day date, batch bigint"
@@ -26,6 +27,37 @@ def decode_job(spark: SparkSession, source: str, output: str, progress: str) ->
     return appending_job("decode", rows, "append", output, progress)
 
 
+def screen_job(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    progress: str,
+    segments: DataFrame,
+    rejected: str,
+    max_ahead_s: int = DEFAULT_LATENESS_S,
+) -> StreamJob:
+    """Pass valid sighting messages on to a feed, and set the others aside with a reason.
+
+    Besides the reasons of the batch quarantine there is ``future``: a time more than
+    ``max_ahead_s`` after the message's arrival. One such message would move the watermarks of
+    the jobs behind this one, and they would drop all that follows it as late.
+    """
+    feed, quarantine = open_feed(spark, output), BatchFolder(spark, rejected)
+    messages = message_stream(spark, source)
+    future = F.when(seconds_between("received_at", "seen_at") > max_ahead_s, "future")
+    judged = validate_sightings(messages, segments).select(
+        *messages.columns, F.coalesce("reason", future).alias("reason")
+    )
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            quarantine.append(require(rows, "reason"), batch)
+            feed.publish(rows.where(F.isnull("reason")).drop("reason"), batch)
+
+    stage = Stage("screen", judged, "append", write_batch, progress)
+    return StreamJob([stage], lambda: quarantine.read(schema_of(judged)).drop("batch"))
+
+
 def dedup_job(
     spark: SparkSession,
     source: str,

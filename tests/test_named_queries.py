@@ -1,22 +1,9 @@
 """Every named query with an exact result equals its SQL, on real, awkward and empty tables."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from gantryflow.plans.catalog import named_queries
 from tests.compare import assert_matches_sql
-
-QUERIES = named_queries()
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
+from tests.named import QUERIES, sql_of
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 

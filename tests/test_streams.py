@@ -115,6 +115,24 @@ def test_the_lateness_limit_frees_state(spark, feed):
     assert set(tuples(state, "key.seen_at")) == {(at(2 * 3600),), (at(3 * 3600),)}
 
 
+def test_screening_keeps_a_future_time_from_making_everything_late(spark, tables, feed, tmp_path):
+    screen = reception.screen_job(spark, *feed.locations, tables.segments(), f"{tmp_path}/rejected")
+    dedup = reception.dedup_job(spark, feed.output, f"{tmp_path}/firsts", f"{tmp_path}/dedup")
+    for second in (0, 1000 * DAY_S, 60, 120):
+        feed.send(sighting_payload(7, 1, second))
+        assert screen.drain() + dedup.drain() == 0
+    assert tuples(screen.result(), "msg_id", "reason") == [(2, "future")]
+    assert tuples(dedup.result(), "msg_id") == [(1,), (3,), (4,)]
+
+
+def test_an_option_of_the_source_splits_a_backlog_into_batches(spark, feed):
+    for plate in range(3):
+        feed.send(sighting_payload(plate, 1, 0))
+    source = f"{feed.source}?maxFilesPerTrigger=2"
+    reception.decode_job(spark, source, feed.output, feed.progress).drain()
+    assert tuples(spark.read.parquet(feed.output), "batch") == [(0,), (0,), (1,)]
+
+
 def test_the_archive_takes_each_message_once_despite_a_crash(spark, feed):
     job = reception.archive_job(spark, *feed.locations)
     # The last two payloads are made-up damage.
