@@ -46,9 +46,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(as_table(rows.select(*columns) if columns else rows))
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     """Assert equal column names, types and rows; return the number of rows."""
-    actual = as_table(rows)
+    actual = as_table(rows) if isinstance(rows, DataFrame) else rows
     expected = connect(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

@@ -16,11 +16,11 @@ from tests.builders import Tables, write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "gantryflow tests",
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # The inputs are too small to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "3",

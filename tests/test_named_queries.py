@@ -1,35 +1,73 @@
 """Every named query with an exact result equals its SQL, on real, awkward and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.compare import assert_matches_sql
+from tests.compare import as_table, assert_matches_sql, in_order
 from tests.named import QUERIES, sql_of
 
 EXACT = [name for name in QUERIES if sql_of(name)]
+INEXACT = [name for name in QUERIES if name not in EXACT]
+
+
+class Run(NamedTuple):
+    data_dir: str
+    result: DataFrame
+    rows: pa.Table
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request) -> Iterator[dict[tuple[str, str], Future[Run]]]:
+    """Starts the queries of all selected tests side by side; alone, each leaves most cores idle."""
+
+    def execute(name: str, data_dir: str) -> Run:
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return Run(data_dir, result, as_table(result))
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, data): pool.submit(execute, name, request.getfixturevalue(data))
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(runs, name, data) -> Run:
+    return runs[name, data].result()
 
 
+@pytest.mark.parametrize("data", ["small_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_equals_sql_on_recorded_traffic(spark, small_dir, name, capsys):
-    result = QUERIES[name](spark, small_dir)
-    assert_matches_sql(result, sql_of(name), small_dir)
+def test_equals_sql_on_recorded_traffic(run, name, capsys):
+    assert_matches_sql(run.rows, sql_of(name), run.data_dir)
 
-    result.explain()
+    run.result.explain()
     plan = capsys.readouterr().out
     for slow_path in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_path not in plan
 
 
+@pytest.mark.parametrize("data", ["awkward_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_equals_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir) > 0
+def test_equals_sql_on_awkward_rows(run, name):
+    assert assert_matches_sql(run.rows, sql_of(name), run.data_dir) > 0
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
-def test_inexact_queries_cope_with_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert result.count() == result.distinct().count()
+@pytest.mark.parametrize("data", ["awkward_dir"])
+@pytest.mark.parametrize("name", INEXACT)
+def test_inexact_queries_cope_with_awkward_rows(run):
+    assert len(set(in_order(run.rows))) == run.rows.num_rows
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(run):
+    assert run.rows.num_rows == 0
