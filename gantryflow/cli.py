@@ -26,7 +26,7 @@ from gantryflow.operators.plates import plate_trace
 from gantryflow.plans.catalog import named_queries, run_query
 from gantryflow.session import build_session
 from gantryflow.sources.keyed_table import export_table
-from gantryflow.sources.tables import read_path, read_segments
+from gantryflow.sources.tables import read_path, read_segments, read_sightings
 from gantryflow.streaming import (
     chains,
     gates,
@@ -49,6 +49,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "quarantine": quarantine.quarantine_messages,
     "merge-segments": segment_table.merge_segment_sheet,
     "hourly-totals": hourly_totals.merge_hourly_totals,
+    "compact": daily_tables.store_sightings,
     "daily-pairs": daily_tables.store_daily_pairs,
     "plate-sketches": daily_tables.store_plate_sketches,
     "count-plates": daily_tables.count_plates,
@@ -128,11 +129,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "complete": (bool, "publish all windows with every batch"),
 }
 
-_TABLE_SCHEMAS = {
-    "sightings": schemas.SIGHTINGS,
-    "messages": schemas.MESSAGES,
-    "sheet": schemas.SEGMENT_SHEETS,
-}
+_TABLE_SCHEMAS = {"messages": schemas.MESSAGES, "sheet": schemas.SEGMENT_SHEETS}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -171,6 +168,9 @@ def _option_defaults(function: Callable) -> dict[str, object]:
             defaults.update(sightings=parameter.default, segments=parameter.default)
         elif name != "spark":
             defaults[name] = parameter.default
+    # Loads are cut by time of arrival; one without its late rows would lose them for good.
+    if "sightings" in defaults and "loads" not in defaults:
+        defaults.update(first_day=None, last_day=None)
     return defaults
 
 
@@ -203,6 +203,9 @@ def _arguments(spark: SparkSession, function: Callable, options: Mapping) -> dic
     values = {name: options[name] for name in _option_defaults(function)}
     for name in values.keys() & _TABLE_SCHEMAS.keys():
         values[name] = read_path(spark, values[name], _TABLE_SCHEMAS[name])
+    if "sightings" in values:
+        days = values.get("first_day"), values.get("last_day")
+        values["sightings"] = read_sightings(spark, values["sightings"], *days)
     if "segments" in values:
         values["segments"] = read_segments(spark, values["segments"])
     wanted = inspect.signature(function).parameters

@@ -5,12 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.functions.clock import utc_day
+from gantryflow.functions.clock import in_day_range, utc_day
 from gantryflow.functions.records import file_day
 from gantryflow.operators.day_lines import judge_raw_lines, kept_lines
 from gantryflow.operators.passages import passages
 from gantryflow.operators.traffic import daily_totals
-from gantryflow.sources.day_files import in_day_range, read_day_files
+from gantryflow.sources.day_files import read_day_files
 from gantryflow.sources.day_tables import store_days
 
 

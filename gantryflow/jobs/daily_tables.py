@@ -1,7 +1,7 @@
 """Tables derived from whole days of sightings.
 
-Pairs and sketches are split by day, and a rerun replaces the days that it is given. Outputs
-that describe the input as a whole are stored as numbered editions instead.
+Sightings, pairs and sketches are split by day, and a rerun replaces the days that it is given.
+Outputs that describe the input as a whole are stored as numbered editions instead.
 """
 
 import datetime as dt
@@ -15,6 +15,11 @@ from gantryflow.sources.day_tables import store_days
 from gantryflow.sources.tables import read_path
 
 
+def store_sightings(sightings: DataFrame, table: str) -> DataFrame:
+    """Copy days of sightings, such as the archive's many small batches, into few large files."""
+    return _store(sightings.withColumn("seen_day", utc_day("seen_at")), sightings, table)
+
+
 def store_daily_pairs(sightings: DataFrame, segments: DataFrame, table: str) -> DataFrame:
     """Store each day's first and last sighting per plate and segment."""
     matched = pairs.on_segments(sightings, segments, keep_unmatched=True)

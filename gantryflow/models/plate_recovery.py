@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from gantryflow.functions.countries import country_code
 from gantryflow.functions.speed import MAX_PLAUSIBLE_KMH, speed_kmh
 from gantryflow.operators.dimensions import broadcast_if_small
-from gantryflow.operators.network import in_both_directions, inner_gates
 from gantryflow.operators.plates import is_jump
 from gantryflow.operators.reads import BLOCK_S, READ, link_all, require
 from gantryflow.operators.routing import skipped_gates
@@ -86,9 +85,9 @@ def _as_events(reads: DataFrame, defect: Column) -> DataFrame:
 def _holes(steps: DataFrame, segments: DataFrame) -> DataFrame:
     second = F.unix_seconds("previous_at") + F.round("offset_s").cast("bigint")
     return (
-        require(skipped_gates(steps, in_both_directions(inner_gates(segments))), "offset_s")
+        require(skipped_gates(steps, segments, two_way=True), "offset_s")
         .where(speed_kmh(F.col("route_km"), F.col("gap_s")) <= MAX_PLAUSIBLE_KMH)
-        .select(F.col("inner_gate").alias("gate"), "country", second.alias("second"), "plate")
+        .select(F.col("missed_gate").alias("gate"), "country", second.alias("second"), "plate")
     )
 
 

@@ -69,30 +69,13 @@ def walks(segments: DataFrame) -> DataFrame:
 
 def routes(segments: DataFrame) -> DataFrame:
     """Every sequence of segments that visits no gate twice, with its ``hops`` and ``route_km``."""
-    return _routes_along(walks(segments)).drop("gates", "lengths")
-
-
-def inner_gates(segments: DataFrame) -> DataFrame:
-    """Each route once per ``inner_gate`` on it, with the ``inner_km`` driven up to that gate."""
-    inner = F.posexplode(F.slice("gates", 2, F.col("hops") - 1)).alias("index", "inner_gate")
+    route_km = F.aggregate(F.slice("lengths", 1, "hops"), F.lit(0.0), lambda total, km: total + km)
     return (
-        _routes_along(walks(segments))
-        .select("*", inner)
-        .withColumn("inner_km", _km_after(F.col("index") + 1))
-        .drop("gates", "lengths", "index")
-    )
-
-
-def in_both_directions(inner: DataFrame) -> DataFrame:
-    """``inner_gates``, and the way back along each route where no route is listed for that."""
-    back = inner.withColumns(
-        {
-            "from_gate": F.col("to_gate"),
-            "to_gate": F.col("from_gate"),
-            "inner_km": F.col("route_km") - F.col("inner_km"),
-        }
+        walks(segments)
+        .select("from_gate", "lengths", F.posexplode("gates").alias("hops", "to_gate"))
+        .where(F.col("hops") > 0)
+        .select("from_gate", "to_gate", "hops", route_km.alias("route_km"))
     )
-    return inner.unionByName(back.join(inner, ["from_gate", "to_gate"], "anti"))
 
 
 def corridors(segments: DataFrame) -> DataFrame:
@@ -109,19 +92,3 @@ def _cut_at_repeat(rows: DataFrame, gates: Column, lengths: Column) -> DataFrame
         gates.alias("gates"),
         F.slice(lengths, 1, F.size(gates) - 1).alias("lengths"),
     )
-
-
-def _routes_along(found: DataFrame) -> DataFrame:
-    stops = found.select("*", F.posexplode("gates").alias("hops", "to_gate"))
-    return stops.where(F.col("hops") > 0).select(
-        "from_gate",
-        "to_gate",
-        "hops",
-        _km_after(F.col("hops")).alias("route_km"),
-        "gates",
-        "lengths",
-    )
-
-
-def _km_after(hops: Column) -> Column:
-    return F.aggregate(F.slice("lengths", 1, hops), F.lit(0.0), lambda total, km: total + km)

@@ -49,26 +49,40 @@ def route_travel_times(passages: DataFrame, segments: DataFrame) -> DataFrame:
 def missed_gates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     """The gates that a plate must have passed unread, and when, assuming constant speed."""
     steps = link_all(distinct_reads(sightings))
-    return skipped_gates(steps, network.inner_gates(segments)).select(
+    return skipped_gates(steps, segments).select(
         "plate",
         "from_gate",
         F.col("previous_at").alias("from_seen_at"),
         "to_gate",
-        F.col("inner_gate").alias("missed_gate"),
+        "missed_gate",
         "offset_s",
     )
 
 
-def skipped_gates(steps: DataFrame, inner_gates: DataFrame) -> DataFrame:
-    """Each linked read once per inner gate of the route from the read before, with ``offset_s``.
+def skipped_gates(steps: DataFrame, segments: DataFrame, two_way: bool = False) -> DataFrame:
+    """Each linked read once per ``missed_gate`` on the route from the read before.
 
-    Steps of twenty minutes per segment or more left the road in between and skip nothing.
+    ``offset_s`` is the time from that read to the missed gate. Steps of twenty minutes per segment
+    or more left the road in between and skip nothing. With ``two_way``, a route may also be driven
+    backwards where none is listed for that direction.
     """
-    on_route = (F.col("previous_gate") == F.col("from_gate")) & (F.col("gate") == F.col("to_gate"))
+    routes, ends = network.routes(segments), ["previous_gate", "gate"]
+    ways = routes.select("*", "from_gate", "to_gate").toDF(*routes.columns, *ends)
+    if two_way:
+        back = routes.select("*", "to_gate", "from_gate").toDF(*ways.columns)
+        ways = ways.unionByName(back.join(ways.select(ends), ends, "anti"))
+    # The gates on a route are the ends of the shorter routes from the same gate.
+    stops = routes.toDF("from_gate", "missed_gate", "stop_no", "stop_km")
+
+    gap_s, hops, stop_km = F.col("gap_s"), F.col("hops"), F.col("stop_km")
+    forwards = F.col("previous_gate") == F.col("from_gate")
+    driven_km = F.when(forwards, stop_km).otherwise(F.col("route_km") - stop_km)
     return (
-        steps.join(broadcast_if_small(inner_gates), on_route)
-        .where((F.col("gap_s") > 0) & (F.col("gap_s") < F.col("hops") * (MAX_TRAVEL_S + 1)))
-        .withColumn("offset_s", F.try_divide(F.col("gap_s") * F.col("inner_km"), "route_km"))
+        steps.join(broadcast_if_small(ways.where(hops > 1)), ends)
+        .where((gap_s > 0) & (gap_s < hops * (MAX_TRAVEL_S + 1)))
+        .withColumn("stop_no", F.explode(F.sequence(F.lit(1), hops - 1)))
+        .join(broadcast_if_small(stops), ["from_gate", "stop_no"])
+        .withColumn("offset_s", F.try_divide(gap_s * driven_km, "route_km"))
     )
 
 

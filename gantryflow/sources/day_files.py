@@ -5,19 +5,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gantryflow.functions.clock import in_day_range
 from gantryflow.functions.records import file_day
 
 # A day too large for one task is written as a folder ``out_file=<file name>`` of parts.
 _PART_OF_FILE = r"/out_file=([^/]+)/part-([0-9]+)[^/]*\z"
 
 
-def in_day_range(day: Column, first_day: dt.date | None, last_day: dt.date | None) -> Column:
-    """Whether ``day`` lies in a range that includes both ends; a missing end is open."""
-    after_start = F.lit(True) if first_day is None else day >= F.lit(first_day)
-    before_end = F.lit(True) if last_day is None else day <= F.lit(last_day)
-    return after_start & before_end
-
-
 def read_day_files(
     spark: SparkSession,
     folder: str,

@@ -1,9 +1,12 @@
 """Stored Parquet tables, read with their declared schemas."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gantryflow import schemas
+from gantryflow.functions.clock import in_day_range, utc_day
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.literals import literal_table
 
@@ -34,7 +37,7 @@ BUILT_IN_SEGMENTS = (
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_path(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +48,20 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_path(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table at any location: CSV with a header if the path ends in ``.csv``, else Parquet."""
-    reader = spark.read.schema(schema)
-    rows = reader.csv(path, header=True) if path.endswith(".csv") else reader.parquet(path)
-    return rows.select(StructType.fromDDL(schema).names)
+    return _scan(spark, path, schema).select(StructType.fromDDL(schema).names)
+
+
+def read_sightings(
+    spark: SparkSession,
+    path: str,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+) -> DataFrame:
+    """The sightings of a range of days. In a table split by ``seen_day`` no others are opened."""
+    rows = _scan(spark, path, schemas.SIGHTINGS)
+    day = rows["seen_day"] if "seen_day" in rows.columns else utc_day("seen_at")
+    in_range = rows.where(in_day_range(day, first_day, last_day))
+    return in_range.select(StructType.fromDDL(schemas.SIGHTINGS).names)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
@@ -58,3 +72,9 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     if editions.batches():
         return editions.read_last(schemas.SEGMENTS)
     return read_path(spark, path, schemas.SEGMENTS)
+
+
+def _scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns, followed by those that the table's folders are split by."""
+    reader = spark.read.schema(schema)
+    return reader.csv(path, header=True) if path.endswith(".csv") else reader.parquet(path)

@@ -1,11 +1,13 @@
 """The command line, followed from raw day files to live speeds on a sample worked out by hand."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from gantryflow import cli
 from gantryflow.schemas import RAW_DAY_RECORD
+from gantryflow.sources.tables import read_sightings
 from tests.builders import write_lines
 from tests.compare import tuples
 
@@ -91,10 +93,21 @@ def test_the_archive_serves_as_stored_sightings(folder, locations, capsys):
     assert capsys.readouterr().out.count("|   12|") == len(ROUTES[12])
 
 
-def test_a_named_query_is_stored(spark, small_dir, tmp_path):
-    run("query", "top_plates_daily", data_dir=small_dir, output=tmp_path / "top")
-    ranks = tuples(spark.read.parquet(str(tmp_path / "top")).select("rank_no").distinct())
-    assert ranks == [(rank,) for rank in range(1, 11)]
+def test_a_range_of_days_is_compacted_and_queried(spark, small_dir, tmp_path):
+    recorded, table = f"{small_dir}/sightings.parquet", f"{tmp_path}/sightings.parquet"
+    first_day, last_day = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
+    run("compact", sightings=recorded, table=table, first_day=first_day, last_day=last_day)
+    run("query", "sightings_time_order", data_dir=tmp_path, output=tmp_path / "ordered")
+
+    def of_days(*days: dt.date) -> list[tuple]:
+        rows = tuples(spark.read.parquet(recorded))
+        return [row for row in rows if row[3] is not None and row[3].date() in days]
+
+    ordered = spark.read.parquet(str(tmp_path / "ordered"))
+    assert tuples(ordered.drop("row_no")) == of_days(first_day, last_day)
+
+    Path(table, f"seen_day={first_day}", "damaged.parquet").write_text("made up: not Parquet")
+    assert tuples(read_sightings(spark, table, first_day=last_day)) == of_days(last_day)
 
 
 def test_a_command_leaves_the_settings_of_a_running_session_alone(spark, folder):

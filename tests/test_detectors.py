@@ -106,6 +106,12 @@ def test_recovered_reads_make_broken_passages_whole(tables):
     assert tuples(repaired, "plate", "entry_gate", "travel_s") == [(7, 1, 302), (7, 2, 298)]
 
 
+def test_a_hole_is_also_found_on_the_way_back(tables):
+    sightings = tables.sightings([*drive(7, 0, (3, 1), 600), sighting(None, 2, 450)])
+    recovered = recover_plates(sightings, tables.segments([(1, 2, 5.0), (2, 3, 15.0)]))
+    assert tuples(recovered, "plate", "gate", "error_s") == [(7, 2, 0)]
+
+
 def test_a_rival_vehicle_lowers_the_confidence(tables):
     alone = [*drive(1, 0, (1, 3), 600), sighting(None, 2, 300)]
     rivals = drive(2, 5000, (1, 3), 600) + drive(3, 5001, (1, 3), 600)

@@ -6,8 +6,8 @@ from collections import defaultdict
 
 import pytest
 
-from gantryflow.operators import convoys, graphs, network
-from tests.builders import at
+from gantryflow.operators import convoys, graphs, network, routing
+from tests.builders import at, drive
 from tests.compare import tuples
 
 PASSAGES = "plate bigint, entry_gate bigint, entered_at timestamp, exited_at timestamp"
@@ -80,3 +80,9 @@ def test_routes_follow_a_long_ring_once_round(tables):
         for hops in range(1, size)
     ]
     assert tuples(network.routes(ring)) == sorted(expected)
+
+
+def test_all_gates_missed_on_a_long_road_are_filled_in(tables):
+    road = tables.segments([(gate, gate + 1, 2.0) for gate in range(400)])
+    missed = routing.missed_gates(tables.sightings(drive(7, 0, (0, 400), each_s=24_000)), road)
+    assert tuples(missed, "missed_gate", "offset_s") == [(n, 60.0 * n) for n in range(1, 400)]
