@@ -25,8 +25,8 @@ from gantryflow.operators.passages import passages
 from gantryflow.operators.plates import plate_trace
 from gantryflow.plans.catalog import named_queries, run_query
 from gantryflow.session import build_session
-from gantryflow.sources.keyed_table import export_table
-from gantryflow.sources.tables import read_path, read_segments, read_sightings
+from gantryflow.sources.keyed_table import read_keyed_table
+from gantryflow.sources.tables import read_path, read_segments, read_sightings, write_table
 from gantryflow.streaming import (
     chains,
     gates,
@@ -55,7 +55,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "count-plates": daily_tables.count_plates,
     "unmatched": daily_tables.store_unmatched,
     "dashboard-totals": daily_tables.store_dashboard_totals,
-    "export-table": export_table,
+    "export-table": read_keyed_table,
     "plate-trace": plate_trace,
     "gate-lanes": gate_lanes,
     "offences": speeding_offences,
@@ -144,6 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter, default)
         if name in STREAM_COMMANDS:
             _add_stream_options(command)
+        else:
+            _add_result_options(command, has_output="output" in _option_defaults(function))
     return parser
 
 
@@ -157,8 +159,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     outcome = function(**_arguments(spark, function, vars(options)))
     if isinstance(outcome, StreamJob):
         _run_stream(spark, outcome, options)
+    elif options.save_to is None:
+        _show(outcome, options.rows)
     else:
-        _show(outcome)
+        _show(write_table(outcome, options.save_to), options.rows)
 
 
 def _option_defaults(function: Callable) -> dict[str, object]:
@@ -187,6 +191,15 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=parse, default=default, help=meaning + suffix)
 
 
+def _add_result_options(command: argparse.ArgumentParser, has_output: bool) -> None:
+    command.add_argument("--rows", type=int, default=20, help="rows of the result to print")
+    command.set_defaults(save_to=None)
+    if not has_output:
+        command.add_argument(
+            "--output", dest="save_to", metavar="OUTPUT", help="new folder to store the result in"
+        )
+
+
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--stage", type=int, help="run only this stage of a chain, from 1")
     mode = command.add_mutually_exclusive_group()
@@ -227,10 +240,11 @@ def _run_stream(spark: SparkSession, job: StreamJob, options: argparse.Namespace
         spark.streams.awaitAnyTermination()
 
 
-def _show(outcome: DataFrame | Mapping[str, DataFrame] | tuple) -> None:
+def _show(outcome: DataFrame | Mapping[str, DataFrame] | tuple, rows: int) -> None:
     if isinstance(outcome, DataFrame):
-        outcome.show(truncate=40)
+        outcome.printSchema()
+        outcome.show(rows, truncate=80)
         return
-    for name, rows in (outcome if isinstance(outcome, Mapping) else outcome._asdict()).items():
+    for name, part in (outcome if isinstance(outcome, Mapping) else outcome._asdict()).items():
         print(name)
-        _show(rows)
+        _show(part, rows)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gantryflow.sources.scratch import pin_partitions
+from gantryflow.sources.scratch import materialize, pin_partitions
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -42,6 +42,6 @@ def number_rows(
         .select(*days, "_part", (F.sum("size").over(so_far) - F.col("last_id")).alias("_shift"))
     )
     # Partitions are ranges, so there are fewer shifts than partitions and days together.
-    return pinned.join(F.broadcast(shifts), [*days, "_part"]).select(
+    return pinned.join(F.broadcast(materialize(shifts, "shifts")), [*days, "_part"]).select(
         (F.col("_id") + F.col("_shift")).alias(name), *rows.columns
     )

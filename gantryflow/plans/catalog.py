@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.plans import gates, ingest, learning, live, pairing, roads, vehicles
-from gantryflow.sources.tables import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,9 +20,6 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def run_query(
-    spark: SparkSession, name: str, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Run a named query over a folder of tables, and store its result in a new folder if asked."""
-    result = named_queries()[name](spark, data_dir)
-    return result if output is None else write_table(result, output)
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a named query over a folder of tables."""
+    return named_queries()[name](spark, data_dir)

@@ -29,6 +29,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's settings for the length of a ``with`` block."""

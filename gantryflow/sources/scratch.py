@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from gantryflow.session import runs_on_one_machine
 from gantryflow.sources.filesystem import OwnFolder
 from gantryflow.sources.tables import write_table
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own = OwnFolder(spark, f"file://{tempfile.gettempdir()}", "gantryflow")
     spark.sparkContext.setCheckpointDir(own.path)

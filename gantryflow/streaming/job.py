@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gantryflow.session import changed_settings
+from gantryflow.session import changed_settings, runs_on_one_machine
 from gantryflow.sources import filesystem
 from gantryflow.streaming.event_time import FeedEnd
 
@@ -23,6 +23,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 _STREAMING = "spark.sql.streaming"
 CHANGE_LOGS_SETTING = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
 
+MIN_CLUSTER_PARTITIONS = 200
+
 # Used unless the session sets them.
 STREAM_DEFAULTS = {
     # State has a row per plate or more, far too much for the executors' heaps.
@@ -143,7 +145,9 @@ def _missing_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     defaults = dict(STREAM_DEFAULTS)
     if filesystem.is_local(spark, progress):
         defaults.update(LOCAL_PROGRESS_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # Streams cannot coalesce partitions, and one machine has no use for 200 state stores.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A stream keeps its first number of partitions for good. A cluster may yet grow; one machine
+    # has no use for more state stores than cores.
+    least = 1 if runs_on_one_machine(spark) else MIN_CLUSTER_PARTITIONS
+    partitions = max(least, spark.sparkContext.defaultParallelism)
+    defaults["spark.sql.shuffle.partitions"] = str(partitions)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

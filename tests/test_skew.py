@@ -1,9 +1,12 @@
 """One plate or one flood of copies with a third of the rows is spread out, and loses nothing."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.operators.dimensions import broadcast_if_small
+from gantryflow.operators.numbering import number_rows
 from gantryflow.operators.reads import BLOCK_S
 from tests.builders import DAY_S, drive, sighting, write_tables
 from tests.compare import assert_matches_sql, tuples
@@ -51,6 +54,16 @@ def test_a_history_over_many_blocks_is_whole(spark, skewed_dir, name):
     assert_matches_sql(QUERIES[name](spark, skewed_dir), sql_of(name), skewed_dir)
 
 
+def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", "8")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = spark.range(THIRD, numPartitions=16).select(F.lit(7).alias("plate"))
+    numbered = number_rows(flood, ["plate"], "row_no")
+    numbers, parts = zip(*tuples(numbered.select("row_no", F.spark_partition_id())), strict=True)
+    assert numbers == tuple(range(1, THIRD + 1))
+    assert max(Counter(parts).values()) < THIRD / 4
+
+
 def test_a_vehicle_parked_under_a_camera_is_one_crossing(spark, tmp_path):
     parked = [sighting(7, 1, second) for second in range(100, 3 * BLOCK_S, 3)]
     crossings = QUERIES["double_reads_collapse"](spark, write_tables(tmp_path, sightings=parked))

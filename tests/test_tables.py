@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -62,6 +63,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(name.startswith(shared.as_uri()) for name in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_kafka_location_names_brokers_topic_and_options(spark):
     feed = feeds.open_feed(spark, "kafka://a.invalid:1,b.invalid:1/pairs?startingOffsets=latest")
     assert feed.reader_options() == {
