@@ -28,7 +28,39 @@ def convoy_pairs(
     passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Each two plates with joint passages on at least ``min_segments`` different segments."""
+    return _linked_plates(_on_grid(passages), min_segments, crowd_size)
+
+
+def convoy_links(passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS) -> DataFrame:
+    """Enough of the ``convoy_pairs`` to connect every convoy.
+
+    Plates with the very same passages have the same partners. One of them stands in for all and
+    the others are linked to it alone, so such a fleet costs a link per plate.
+    """
     points = _on_grid(passages)
+    doubles = materialize(_doubles(points, min_segments), "doubles")
+    stand_ins = points.join(broadcast_if_small(doubles.select("plate")), "plate", "anti")
+    links = _linked_plates(stand_ins, min_segments, CROWD_SIZE).select(_PLATES)
+    return links.union(doubles.select("stand_in", "plate"))
+
+
+def convoy_groups(links: DataFrame) -> DataFrame:
+    """The linked plates, each with the least plate and the size of its convoy."""
+    edges = materialize(links.select(_PLATES).toDF("a", "b"), "convoy-links")
+    members = connected_components(edges)
+    # Stored, so that adaptive execution can split a giant convoy's side of the join.
+    convoys = materialize(
+        members.groupBy("component").agg(
+            F.min("node").alias("convoy_id"), F.count("*").alias("convoy_size")
+        ),
+        "convoys",
+    )
+    return members.join(convoys, "component").select(
+        F.col("node").alias("plate"), "convoy_id", "convoy_size"
+    )
+
+
+def _linked_plates(points: DataFrame, min_segments: int, crowd_size: int) -> DataFrame:
     crowds, found = materialize_with(
         points.groupBy(_CELL).count().where(F.col("count") > crowd_size), "crowds", n=F.count("*")
     )
@@ -48,20 +80,29 @@ def convoy_pairs(
     )
 
 
-def convoy_groups(pairs: DataFrame) -> DataFrame:
-    """The plates of ``convoy_pairs``, each with the least plate and the size of its convoy."""
-    edges = materialize(pairs.select(_PLATES).toDF("a", "b"), "convoy-links")
-    members = connected_components(edges)
-    # Stored, so that adaptive execution can split a giant convoy's side of the join.
-    convoys = materialize(
-        members.groupBy("component").agg(
-            F.min("node").alias("convoy_id"), F.count("*").alias("convoy_size")
-        ),
-        "convoys",
+def _doubles(points: DataFrame, min_segments: int) -> DataFrame:
+    """Each ``plate`` that drove enough segments exactly as a lesser ``stand_in`` did.
+
+    Sets of passages are compared by a 128-bit fingerprint, so no plate's are ever gathered.
+    """
+    halves = [
+        F.bit_xor(F.xxhash64(F.lit(half), "entry_gate", "entered", "exited")).alias(half)
+        for half in ("high", "low")
+    ]
+    prints = materialize(
+        points.groupBy("plate")
+        .agg(F.countDistinct("entry_gate").alias("segments"), *halves)
+        .where(F.col("segments") >= min_segments),
+        "fingerprints",
     )
-    return members.join(convoys, "component").select(
-        F.col("node").alias("plate"), "convoy_id", "convoy_size"
+    fleets = materialize(
+        prints.groupBy("high", "low")
+        .agg(F.min("plate").alias("stand_in"), F.count("*").alias("plates"))
+        .where(F.col("plates") > 1),
+        "fleets",
     )
+    members = prints.join(fleets, ["high", "low"]).select("plate", "stand_in")
+    return members.where(F.col("plate") != F.col("stand_in"))
 
 
 def _cell_of(seconds: Column) -> Column:

@@ -30,6 +30,11 @@ def pair_seconds() -> Column:
     return seconds_between("first_seen", "last_seen")
 
 
+def is_timed() -> Column:
+    """Whether a pair is complete and took a positive time, and so has a speed."""
+    return is_complete() & (pair_seconds() > 0)
+
+
 def presence_sign() -> Column:
     """-1 for a complete pair, whose vehicle has left the segment; +1 for any other."""
     return F.when(is_complete(), -1).otherwise(1)

@@ -54,4 +54,4 @@ def convoy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plates that drive together, directly or through others, grouped into convoys."""
-    return convoys.convoy_groups(convoy_pairs(spark, data_dir))
+    return convoys.convoy_groups(convoys.convoy_links(passages_in(spark, data_dir)))

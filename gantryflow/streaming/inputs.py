@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gantryflow import schemas
 from gantryflow.operators.messages import decode_pairs, decode_sightings
-from gantryflow.operators.pairs import is_complete, pair_seconds
+from gantryflow.operators.pairs import is_timed
 from gantryflow.sources.feeds import FolderFeed, open_feed
 
 
@@ -22,7 +22,7 @@ def pair_stream(spark: SparkSession, source: str) -> DataFrame:
 def timed_pair_stream(spark: SparkSession, source: str) -> DataFrame:
     """The complete pairs of a pair feed that took a positive time, repeats included."""
     pairs = pair_stream(spark, source).select(*schemas.PAIR_RECORD.fields)
-    return pairs.where(is_complete() & (pair_seconds() > 0))
+    return pairs.where(is_timed())
 
 
 def sighting_stream(spark: SparkSession, source: str) -> DataFrame:

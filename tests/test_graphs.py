@@ -45,6 +45,17 @@ def test_a_crowd_behind_stuck_clocks_is_not_paired_up(tables):
     assert tuples(found) == [(7, 8, 3, 3, at(0), at(1100))]
 
 
+def test_a_fleet_with_the_same_passages_costs_a_link_per_plate(tables):
+    def driven(plate: int, delay: int, segments: int) -> list[tuple]:
+        return [(plate, n, 300 * n + delay, 300 * (n + 1) + delay) for n in range(segments)]
+
+    fleet = [passage for plate in range(10, 20_010) for passage in driven(plate, 0, 3)]
+    escort, too_short = driven(1, 2, 3), driven(2, 0, 2) + driven(3, 0, 2)
+    links = convoys.convoy_links(passage_table(tables, fleet + escort + too_short))
+    assert links.count() == 20_000
+    assert set(tuples(convoys.convoy_groups(links), "convoy_id", "convoy_size")) == {(1, 20_001)}
+
+
 def test_convoys_of_a_long_chain_a_hub_and_a_couple(tables):
     chain = random.Random(1).sample(range(300), 300)
     hub = [(1500, plate) for plate in range(1000, 1400)]
