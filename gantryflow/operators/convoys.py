@@ -28,19 +28,23 @@ def convoy_pairs(
     passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Each two plates with joint passages on at least ``min_segments`` different segments."""
-    return _linked_plates(_on_grid(passages), min_segments, crowd_size)
+    points = _on_grid(passages)
+    return _linked_plates(points, _crowds(points, crowd_size), min_segments)
 
 
 def convoy_links(passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS) -> DataFrame:
     """Enough of the ``convoy_pairs`` to connect every convoy.
 
-    Plates with the very same passages have the same partners. One of them stands in for all and
-    the others are linked to it alone, so such a fleet costs a link per plate.
+    Plates with the very same passages have the same partners. Where there are crowds, one of them
+    stands in for all and the others are linked to it alone, so a fleet costs a link per plate.
     """
     points = _on_grid(passages)
+    crowds = _crowds(points, CROWD_SIZE)
+    if crowds is None:
+        return _linked_plates(points, crowds, min_segments).select(_PLATES)
     doubles = materialize(_doubles(points, min_segments), "doubles")
     stand_ins = points.join(broadcast_if_small(doubles.select("plate")), "plate", "anti")
-    links = _linked_plates(stand_ins, min_segments, CROWD_SIZE).select(_PLATES)
+    links = _linked_plates(stand_ins, crowds, min_segments).select(_PLATES)
     return links.union(doubles.select("stand_in", "plate"))
 
 
@@ -60,14 +64,19 @@ def convoy_groups(links: DataFrame) -> DataFrame:
     )
 
 
-def _linked_plates(points: DataFrame, min_segments: int, crowd_size: int) -> DataFrame:
+def _crowds(points: DataFrame, crowd_size: int) -> DataFrame | None:
+    """The crowded cells with their ``count`` of passages; ``None`` if there are none."""
     crowds, found = materialize_with(
         points.groupBy(_CELL).count().where(F.col("count") > crowd_size), "crowds", n=F.count("*")
     )
-    if found["n"]:
-        joint = _joint_around_crowds(points, crowds, min_segments)
-    else:
+    return crowds if found["n"] else None
+
+
+def _linked_plates(points: DataFrame, crowds: DataFrame | None, min_segments: int) -> DataFrame:
+    if crowds is None:
         joint = _joint(points, points, F.col("a.plate") < F.col("b.plate"))
+    else:
+        joint = _joint_around_crowds(points, crowds, min_segments)
     return (
         joint.groupBy(_PLATES)
         .agg(
