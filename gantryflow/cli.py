@@ -37,7 +37,7 @@ from gantryflow.streaming import (
     styles,
     vehicles,
 )
-from gantryflow.streaming.job import StreamJob
+from gantryflow.streaming.job import StreamJob, check_locations
 
 BATCH_COMMANDS: dict[str, Callable] = {
     "query": run_query,
@@ -155,6 +155,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession()
     if spark is None:
         spark = build_session(f"gantryflow {options.command}", options.master)
+    if options.command in STREAM_COMMANDS:
+        check_locations(spark, options.output, options.progress)
     function = {**BATCH_COMMANDS, **STREAM_COMMANDS}[options.command]
     outcome = function(**_arguments(spark, function, vars(options)))
     if isinstance(outcome, StreamJob):

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import (
@@ -184,7 +184,7 @@ def _road_conditions(rated: DataFrame) -> DataFrame:
         .agg(F.sum("slowness").alias("total"), F.count("slowness").alias("exits"))
     )
 
-    def mean_over(window, doubt: int) -> Column:
+    def mean_over(window: WindowSpec, doubt: int) -> Column:
         # As if ``doubt`` more vehicles had taken the usual time: one slow lorry is no jam.
         mean = F.sum("total").over(window) / (F.sum("exits").over(window) + doubt)
         return F.coalesce(mean, F.lit(0.0))

@@ -1,6 +1,6 @@
 """How well the cameras work: missed reads and wrong clocks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import seconds_between, utc_day
@@ -16,7 +16,7 @@ MAX_TWO_SEGMENTS_S = 2 * MAX_TRAVEL_S + 1
 def miss_rates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     """Of the vehicles read just before and just after each gate, the share that it missed."""
 
-    def run(first_gate: str, first_at: str, via):
+    def run(first_gate: str, first_at: str, via: Column) -> Column:
         return F.struct(
             F.col(first_gate).alias("from_gate"),
             via.alias("via"),

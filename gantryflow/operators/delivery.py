@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import MINUTE_S, SLOT_S, period_no, seconds_between, utc_day
@@ -100,7 +100,7 @@ def _fronts(arrivals: DataFrame) -> DataFrame:
     runs over one row per slot.
     """
 
-    def latest_before(window) -> Column:
+    def latest_before(window: WindowSpec) -> Column:
         return F.max("latest").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     slot, latest = period_no("received_at", SLOT_S).alias("slot"), F.max("seen_at").alias("latest")

@@ -7,7 +7,7 @@ blocks of time. A block then has at most one read per gate and second, at any vo
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import HOUR_S, add_seconds, period_no, seconds_between
@@ -106,7 +106,7 @@ def timelines(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _in_read_order(*partition: str):
+def _in_read_order(*partition: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy("seen_at", "gate")
 
 

@@ -1,6 +1,6 @@
 """How traffic moves on each segment. Every function starts from passages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import (
@@ -95,7 +95,7 @@ def peak_load(passages: DataFrame) -> DataFrame:
     most 86,400 rows. A vehicle inside at midnight is counted in again on the new day.
     """
 
-    def event(time, change: int, entries: int):
+    def event(time: Column, change: int, entries: int) -> Column:
         return F.struct(
             time.alias("at"), F.lit(change).alias("change"), F.lit(entries).alias("entries")
         )

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.session import changed_settings, runs_on_one_machine
 from gantryflow.sources import filesystem
+from gantryflow.sources.feeds import FolderFeed, open_feed
 from gantryflow.streaming.event_time import FeedEnd
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -141,6 +142,17 @@ class StreamJob:
         return self.drain()
 
 
+def check_locations(spark: SparkSession, output: str, progress: str) -> None:
+    """Refuse to begin a job anew over the output of an earlier one.
+
+    It would number its batches from zero again, and the output would take them for repeats.
+    """
+    is_folder = isinstance(open_feed(spark, output), FolderFeed)
+    is_new = not filesystem.list_names(spark, progress)
+    if is_folder and is_new and filesystem.list_names(spark, output):
+        raise FileExistsError(f"{output} is not empty, and {progress} holds no job to resume")
+
+
 def _missing_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     defaults = dict(STREAM_DEFAULTS)
     if filesystem.is_local(spark, progress):

@@ -80,6 +80,16 @@ def test_the_presence_chain_counts_row_by_row(spark, folder, locations, tmp_path
     assert sums == sorted(2 * list(PRESENCE_ROW_BY_ROW.items()))
 
 
+def test_an_output_is_continued_only_with_its_own_progress(spark, folder, locations, tmp_path):
+    for _ in range(2):
+        run("stream-decode", "--once", source=folder / "sightings", **locations)
+    assert spark.read.parquet(locations["output"]).count() == 16
+
+    locations["progress"] = tmp_path / "other-progress"
+    with pytest.raises(FileExistsError, match="no job to resume"):
+        run("stream-decode", "--once", source=folder / "sightings", **locations)
+
+
 def test_closing_a_feed_releases_its_trips(spark, folder, locations):
     run("stream-trips", source=folder / "sightings", close_at="2016-02-01T00:02:00", **locations)
     trips = spark.read.parquet(locations["output"])
