@@ -1,5 +1,6 @@
 """The Spark session and the data folders shared by all tests."""
 
+import datetime as dt
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gantryflow.session import build_session, changed_settings
-from tests import awkward
+from tests import awkward, builders
 from tests.builders import Tables, write_tables
 
 
@@ -67,6 +68,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def epoch_dir(tmp_path_factory) -> str:
+    """Awkward tables around the start of 1970, where the clocks of reset cameras land."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(builders, "MONDAY", dt.datetime(1969, 12, 29))
+        return write_tables(tmp_path_factory.mktemp("epoch"), **awkward.tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -61,6 +61,12 @@ def test_equals_sql_on_awkward_rows(run, name):
     assert assert_matches_sql(run.rows, sql_of(name), run.data_dir) > 0
 
 
+@pytest.mark.parametrize("data", ["epoch_dir"])
+@pytest.mark.parametrize("name", [name for name in EXACT if name.startswith("stream_")])
+def test_replays_lose_nothing_before_1970(run, name):
+    assert assert_matches_sql(run.rows, sql_of(name), run.data_dir) > 0
+
+
 @pytest.mark.parametrize("data", ["awkward_dir"])
 @pytest.mark.parametrize("name", INEXACT)
 def test_inexact_queries_cope_with_awkward_rows(run):

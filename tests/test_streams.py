@@ -1,6 +1,7 @@
 """Stream jobs as they run live: what each batch publishes, lateness, restarts and crashes."""
 
 import datetime as dt
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -171,6 +172,22 @@ def test_either_stage_of_a_chain_resumes_alone(spark, tables, feed):
     assert tuples(job.result(), "entry_gate", "presence") == [(1, 0), (1, 0), (2, 1), (2, 1)]
 
 
+def test_both_stages_of_a_chain_run_side_by_side(spark, tables, feed):
+    job = chains.speed_chain(spark, *feed.locations, tables.segments([(1, 2, 10.0)]))
+    queries = job.start()
+    try:
+        for second, gate in [(0, 1), (300, 2), (9000, 1)]:
+            feed.send(sighting_payload(7, gate, second))
+        deadline = time.monotonic() + 120
+        while job.result().isEmpty() and time.monotonic() < deadline:
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert tuples(job.result()) == [(7, at(300), 1, 2, 300, 120.0)]
+
+
 def test_a_flood_of_copies_is_counted_in_full(spark, tables, feed):
     job = chains.presence_chain(spark, *feed.locations, tables.segments())
     feed.send(*[sighting_payload(7, 1, 0)] * 5000)
