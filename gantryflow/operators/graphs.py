@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.sources.scratch import materialize, materialize_with
+from gantryflow.sources.scratch import Workspace, materialize
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -13,31 +13,22 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     A best path of more than n hops starts with a best path of exactly n, so extending only
     those doubles the reach with each join.
     """
-    paths = links.select("source", "target", "cost", F.lit(1).alias("hops"))
+    paths = best = links.select("source", "target", "cost", F.lit(1).alias("hops"))
     reach = 1
-    while True:
-        paths, counts = materialize_with(paths, "paths", open=F.count_if(F.col("hops") == reach))
-        if not counts["open"]:
-            return paths
-        longer = (
-            paths.where(F.col("hops") == reach)
-            .alias("head")
-            .join(paths.alias("tail"), F.col("head.target") == F.col("tail.source"))
-            .select(
-                "head.source",
-                "tail.target",
-                (F.col("head.cost") + F.col("tail.cost")).alias("cost"),
-                (F.col("head.hops") + F.col("tail.hops")).alias("hops"),
+    with Workspace(links.sparkSession) as work:
+        while True:
+            shorter = paths
+            paths, counts = work.store_with(best, "paths", open=F.count_if(F.col("hops") == reach))
+            work.release(shorter)
+            if not counts["open"]:
+                return materialize(paths, "paths")
+            best = (
+                paths.unionByName(_extended(paths, reach))
+                .groupBy("source", "target")
+                .agg(F.min(F.struct("cost", "hops")).alias("best"))
+                .select("source", "target", "best.*")
             )
-            .where(F.col("source") != F.col("target"))
-        )
-        paths = (
-            paths.unionByName(longer)
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("cost", "hops")).alias("best"))
-            .select("source", "target", "best.*")
-        )
-        reach *= 2
+            reach *= 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,34 +38,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the neighbour with the least hash, which shrinks any graph by a constant share on average.
     Neighbours are reduced by aggregation and never gathered, so a hub costs no more per edge.
     """
-    merges: list[DataFrame] = []
-    while True:
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        hashed = [
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        ]
-        merge = materialize(
-            ends.groupBy("node").agg(F.min(F.least(*hashed))["node"].alias("component")), "merge"
-        )
-        merges.append(merge)
-        contracted = (
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where(F.col("new_a") != F.col("new_b"))
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct()
-        )
-        edges, counts = materialize_with(contracted, "edges", left=F.count("*"))
-        if not counts["left"]:
-            break
+    with Workspace(edges.sparkSession) as work:
+        merges: list[DataFrame] = []
+        while True:
+            merges.append(work.store(_merges(edges, seed=len(merges)), "merge"))
+            contracted, counts = work.store_with(
+                _contracted(edges, merges[-1]), "edges", left=F.count("*")
+            )
+            work.release(edges)
+            edges = contracted
+            if not counts["left"]:
+                break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialize(
-            merge.join(labels.toDF("component", "later"), "component", "left").select(
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
                 "node", F.coalesce("later", "component").alias("component")
-            ),
-            "labels",
+            )
+        return materialize(labels, "labels")
+
+
+def _extended(paths: DataFrame, hops: int) -> DataFrame:
+    """Each path of exactly ``hops`` hops, continued by each path from its end."""
+    return (
+        paths.where(F.col("hops") == hops)
+        .alias("head")
+        .join(paths.alias("tail"), F.col("head.target") == F.col("tail.source"))
+        .select(
+            "head.source",
+            "tail.target",
+            (F.col("head.cost") + F.col("tail.cost")).alias("cost"),
+            (F.col("head.hops") + F.col("tail.hops")).alias("hops"),
         )
-    return labels
+        .where(F.col("source") != F.col("target"))
+    )
+
+
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one with the least hash among itself and its neighbours."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    hashed = [
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
+    return ends.groupBy("node").agg(F.min(F.least(*hashed))["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that are left between merged nodes."""
+    return (
+        edges.join(merges.toDF("a", "new_a"), "a")
+        .join(merges.toDF("b", "new_b"), "b")
+        .where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )

@@ -31,7 +31,7 @@ def build_session(
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -47,15 +47,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small text file; readers see all of it or nothing."""
     with pending_folder(spark, folder) as pending:
-        system, located = _locate(spark, f"{pending}/{name}")
-        stream = system.create(located, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        write_bytes(spark, f"{pending}/{name}", text.encode())
         rename(spark, f"{pending}/{name}", f"{folder}/{name}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file under a name that is not yet taken."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, located = _locate(spark, path)
@@ -82,6 +87,10 @@ class OwnFolder:
         return self.path
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
         self._system.delete(self._located, True)
         self._system.cancelDeleteOnExit(self._located)
 

@@ -6,15 +6,18 @@ machine may go without the setting.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from gantryflow.session import runs_on_one_machine
+from gantryflow.session import changed_settings, runs_on_one_machine
 from gantryflow.sources.filesystem import OwnFolder
 from gantryflow.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, shuffle files stay until the garbage collector happens to find their plan.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +48,54 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_with(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and aggregate the named metrics in the same pass."""
+    watched, observation = observed(rows, **metrics)
+    return materialize(watched, label), observation.get
+
+
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the metrics once the rows are written."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named), label)
-    return stored, observation.get
+    return rows.observe(observation, *named), observation
+
+
+class Workspace:
+    """Scratch tables for the steps of one computation, gone at the end of a ``with`` block.
+
+    Within the block, each step's shuffle files go as soon as the step has ended. The result of
+    the computation must be stored elsewhere, as by ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+        self._settings = ExitStack()
+
+    def __enter__(self) -> Self:
+        self._settings.enter_context(changed_settings(self._spark, _PROMPT_SHUFFLE_CLEANUP))
+        return self
+
+    def __exit__(self, *_) -> None:
+        with self._settings:
+            self.release(*self._folders)
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write rows to a table of this workspace and read them back."""
+        folder = scratch_folder(self._spark, label)
+        stored = write_table(rows, f"{folder.path}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def store_with(self, rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
+        """``store``, and aggregate the named metrics in the same pass."""
+        watched, observation = observed(rows, **metrics)
+        return self.store(watched, label), observation.get
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that are no longer needed. Those not stored here are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 @contextmanager
