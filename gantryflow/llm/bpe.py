@@ -19,9 +19,9 @@ import numpy as np
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from gantryflow.llm.text import text_of
+from gantryflow.llm.text import utf8_of
 from gantryflow.llm.tokens import WordEncoder, pack_ids, text_encoder
-from gantryflow.llm.workers import PerWorker, map_values
+from gantryflow.llm.workers import PerWorker, map_lists, map_values
 
 _CACHED_FRAGMENTS = 1 << 16
 _CACHED_FRAGMENT_BYTES = 32
@@ -41,7 +41,7 @@ def encode(path: str, text: Column | str = "text") -> Column:
     No special ids are added, but a special token written out in the text gets its id. Null and
     empty texts have no ids.
     """
-    return map_values(text_encoder(path, FragmentEncoder), "binary", text_of(text))
+    return map_lists(text_encoder(path, FragmentEncoder), "binary", utf8_of(text))
 
 
 def decode(path: str, ids: Column | str = "ids") -> Column:
@@ -87,12 +87,11 @@ class FragmentEncoder(WordEncoder):
         self._split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge_cached = lru_cache(_CACHED_FRAGMENTS)(self._merge)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word behind a space."""
-        return [self.encode_uncut(f" {word}") for word in words]
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The packed ids of each part, fragment by fragment."""
+        return list(map(self._encode_part, parts))
 
-    def encode_uncut(self, text: str) -> bytes:
-        """The packed ids of a text, fragment by fragment."""
+    def _encode_part(self, text: str) -> bytes:
         ids = []
         for section in self._special_pattern.split(text):
             if section in self._special:

@@ -4,6 +4,7 @@ Only the histogram of piece lengths leaves the cluster. The plan made from it ha
 every piece, and the n-th piece of a length takes the n-th slot for that length.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.llm.packing_plan import Layout, plan_layouts
-from gantryflow.llm.text import text_of
-from gantryflow.llm.tokens import ID_BYTES, pack_ids, text_encoder, token_count
-from gantryflow.llm.workers import PerWorker, expand_rows, map_values
+from gantryflow.llm.text import utf8_of
+from gantryflow.llm.tokens import ID_BYTES, encode_documents, text_encoder, token_count
+from gantryflow.llm.workers import BATCH_BYTES, PerWorker, in_bundles, map_partitions, map_values
 from gantryflow.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -31,15 +32,18 @@ def cut_pieces(
     ``ids``. A null or empty text is one piece with just the end id. Rows with a repeated or null
     id are documents of their own.
     """
-    encode, ending, size = text_encoder(tokenizer), pack_ids([end_id]), capacity * ID_BYTES
+    encode, size = text_encoder(tokenizer), capacity * ID_BYTES
 
-    def cut(text: str) -> tuple[np.ndarray, np.ndarray]:
-        ids = encode(text) + ending
-        pieces = [ids[first : first + size] for first in range(0, len(ids), size)]
-        return np.arange(len(pieces)), np.array(pieces, object)
+    def cut(texts: Iterator[dict]) -> Iterator[list[dict]]:
+        pieces = (
+            {"doc_id": doc_id, "piece": first // size, "ids": ids[first : first + size]}
+            for doc_id, ids in encode_documents(texts, encode, end_id)
+            for first in range(0, len(ids), size)
+        )
+        return in_bundles(pieces, lambda _: size, BATCH_BYTES)
 
-    texts = docs.select("doc_id", text_of().alias("text"))
-    return expand_rows(texts, cut, ["text"], "piece int, ids binary").select(
+    texts = docs.select("doc_id", utf8_of().alias("text"))
+    return map_partitions(texts, cut, "doc_id long, piece int, ids binary").select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

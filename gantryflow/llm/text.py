@@ -11,6 +11,11 @@ def text_of(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def utf8_of(column: Column | str = "text") -> Column:
+    """The bytes of ``text_of``."""
+    return text_of(column).cast("binary")
+
+
 def bytes_of(column: Column | str = "text") -> Column:
     """The bytes of a text as they are stored; none for a null."""
     return F.coalesce(column, F.lit("")).cast("binary")

@@ -14,7 +14,7 @@ A token folder holds:
 
 import json
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.llm.rans import Coder, scaled_frequencies
-from gantryflow.llm.text import text_of
-from gantryflow.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from gantryflow.llm.text import utf8_of
+from gantryflow.llm.tokens import ID_BYTES, Encode, encode_documents, text_encoder
 from gantryflow.llm.workers import LARGE_ROWS, PerWorker, in_bundles, map_partitions
 from gantryflow.sources.filesystem import read_text, write_text
 from gantryflow.sources.scratch import Workspace, pin_partitions
@@ -53,7 +53,7 @@ def write_token_files(
         _plain_blocks, encode=text_encoder(tokenizer), end_id=end_id, block_tokens=block_tokens
     )
     with Workspace(spark):
-        plain = map_partitions(ordered.withColumn("text", text_of()), tokenize, _PLAIN_BLOCKS)
+        plain = map_partitions(ordered.withColumn("text", utf8_of()), tokenize, _PLAIN_BLOCKS)
         # Range bounds are sampled; the counts and the files must come from the same partitions.
         plain = pin_partitions(plain.withColumn("part", F.spark_partition_id()))
 
@@ -104,11 +104,10 @@ def _token_counts(plain: DataFrame) -> np.ndarray:
 
 
 def _plain_blocks(
-    docs: Iterator[dict], encode: Callable[[str], bytes], end_id: int, block_tokens: int
+    docs: Iterator[dict], encode: Encode, end_id: int, block_tokens: int
 ) -> Iterator[list[dict]]:
     """Blocks placed within their partition, with ids no wider than their largest needs."""
-    ending = pack_ids([end_id])
-    encoded = ((doc["doc_id"], encode(doc["text"]) + ending) for doc in docs)
+    encoded = encode_documents(docs, encode, end_id)
     start = 0
     for bundle in in_bundles(encoded, lambda doc: len(doc[1]), block_tokens * ID_BYTES):
         doc_ids, packed = zip(*bundle)

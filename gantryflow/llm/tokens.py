@@ -1,84 +1,110 @@
 """Token ids from a tokenizer file, with each distinct word encoded once per worker.
 
-Text is cut at every lone space between two visible characters. Tokenizers that split at white
-space never join anything across such a cut, so a text's ids are those of its parts in a row.
+Texts are cut before a lone space and behind a lone line feed between two visible characters, and
+between a letter and a punctuation mark. Tokenizers that split text into words never join anything
+across such a cut, so a text's ids are those of its parts in a row.
 """
 
 import os
-import re
+import string
 import struct
-from collections.abc import Callable, Iterator
-from itertools import filterfalse
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gantryflow.llm.workers import PerWorker
+from gantryflow.llm.workers import BATCH_BYTES, PerWorker, in_bundles
 
 ID_BYTES = 4
-CACHE_BYTES = 96 << 20
-
-_CUT = re.compile(r" (?=\S)(?<=\S )")
-_CHARACTERS_AT_ONCE = 1 << 16
+CACHE_BYTES = 128 << 20
+
+# From texts in UTF-8 to their packed ids.
+Encode = Callable[[Sequence[bytes]], list[bytes]]
+
+_BLANK, _SPACE, _LINE_FEED, _VISIBLE, _LETTER, _MARK = range(6)
+_NAMED_KINDS = {
+    " ": _SPACE,
+    "\n": _LINE_FEED,
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+    **dict.fromkeys(".,;:!?", _MARK),
+}
+_KINDS = bytes(_NAMED_KINDS.get(chr(n), _VISIBLE if n > ord(" ") else _BLANK) for n in range(256))
+_WIDE_BLANKS = [blank.encode() for blank in map(chr, range(0x80, 0x3001)) if blank.isspace()]
 _BYTES_PER_ENTRY = 120
+_CHARACTERS_AT_ONCE = 1 << 11
 _SEPARATOR = " ~"
-_TRIAL = "It's a  trial, of 12 345 cuts . \n Ünder\tit, the end "
+_TRIAL = "It's a  trial, of 12 345 cuts.\nSo . \n\n Ünder\tit: the end "
 
 
 class WordEncoder:
     """Encodes texts as the tokenizers library does, without special ids, padding or truncation."""
 
     def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
-        self._separator = WordEncoder.encode_uncut(self, _SEPARATOR)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text."""
-        ids = []
-        for part in _parts(text):
-            words = _CUT.split(part)
-            if not ids:
-                ids.append(self.encode_uncut(words.pop(0)))
-            self._learn(list(set(filterfalse(self._known.__contains__, words))))
-            ids.append(b"".join(map(self._known.__getitem__, words)))
-            self._make_room()
-        return b"".join(ids)
-
-    def encode_uncut(self, text: str) -> bytes:
-        """The packed ids of a text that is taken in one piece."""
-        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word behind a space.
-
-        One call for all words costs much less than a call for each, so they are joined by a
-        separator and its ids mark where to split, unless the words hold those ids themselves.
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of whole texts in UTF-8."""
+        content, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _cuts(content, edges)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = pa.array(self._recall(parts.dictionary), pa.large_binary()).take(parts.indices)
+        _, offsets, packed = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, edges)]
+        by_text = [None, pa.py_buffer(ends), packed]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), by_text).to_pylist()
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The packed ids of parts that are not cached."""
+        words = [part for part in parts if part[:1] == " " != part and part[1:] == part.strip()]
+        ids = dict(zip(words, self._encode_joined(words)))
+        others = [part for part in parts if part not in ids]
+        ids.update(zip(others, self.encode_uncut(others)))
+        return [ids[part] for part in parts]
+
+    def encode_uncut(self, texts: list[str]) -> list[bytes]:
+        """The packed ids that the library gives for each text in one piece."""
+        return [
+            pack_ids(encoding.ids)
+            for bundle in in_bundles(texts, len, _CHARACTERS_AT_ONCE)
+            for encoding in self.tokenizer.encode_batch_fast(bundle, add_special_tokens=False)
+        ]
+
+    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
+        """Many words cost the library half as much in one text as in a text each.
+
+        A separator's ids mark where to split, unless the words hold those ids themselves.
         """
-        joined = self.encode_uncut(" " + f"{_SEPARATOR} ".join(words))
-        if self._separator and joined.count(self._separator[-ID_BYTES:]) == len(words) - 1:
-            parts = joined.split(self._separator)
-            if len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts):
-                return parts
-        return [self.encode_uncut(f" {word}") for word in words]
-
-    def _learn(self, words: list[str]) -> None:
-        if words:
-            ids = self.encode_words(words)
-            self._known.update(zip(words, ids))
-            self._known_bytes += _BYTES_PER_ENTRY * len(words) + sum(map(len, words + ids))
-
-    def _make_room(self) -> None:
-        """Forget the newest words of a full cache: frequent ones tend to have come early."""
+        (separator,) = self.encode_uncut([_SEPARATOR])
+        for bundle in in_bundles(words, len, _CHARACTERS_AT_ONCE):
+            (joined,) = self.encode_uncut([_SEPARATOR.join(bundle)])
+            is_clear = separator and joined.count(separator[-ID_BYTES:]) == len(bundle) - 1
+            ids = joined.split(separator) if is_clear else []
+            is_whole = len(ids) == len(bundle) and not any(len(part) % ID_BYTES for part in ids)
+            yield from ids if is_whole else self.encode_uncut(bundle)
+
+    def _recall(self, distinct: pa.Array) -> list[bytes]:
+        parts = distinct.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, parts))
+        new = [at for at, known in enumerate(ids) if known is None]
+        for at, packed in zip(new, self.encode_parts([parts[at].decode() for at in new])):
+            ids[at] = self._known[parts[at]] = packed
+            self._known_bytes += _BYTES_PER_ENTRY + len(parts[at]) + len(packed)
         if self._known_bytes > CACHE_BYTES:
+            # The newest go first: frequent words tend to have come early.
             while self._known_bytes > CACHE_BYTES * 0.75:
-                word, ids = self._known.popitem()
-                self._known_bytes -= _BYTES_PER_ENTRY + len(word) + len(ids)
+                self._known_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._known.popitem()))
+        return ids
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,17 +112,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> Callable[[str], bytes]:
-    """A function from text to packed ids that can be sent to executors.
+def text_encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> Encode:
+    """An encoder that can be sent to executors; only this machine needs the tokenizer file.
 
-    Only this machine needs the tokenizer file. A tokenizer whose tokens span words is refused.
+    A tokenizer whose tokens span the cuts in a trial text is refused.
     """
     definition = Path(path).read_text(encoding="utf-8")
-    trial = kind(definition)
-    if trial.encode(_TRIAL) != WordEncoder.encode_uncut(trial, _TRIAL):
+    local = kind(definition)
+    added = local.tokenizer.get_added_tokens_decoder().values()
+    trial = [_TRIAL, *(f"a {token.content} b" for token in added)]
+    if local.encode([text.encode() for text in trial]) != local.encode_uncut(trial):
         raise ValueError(f"{path} does not encode words independently of each other")
     encoder = PerWorker(kind, definition)
-    return lambda text: encoder.get().encode(text)
+    return lambda texts: encoder.get().encode(texts)
+
+
+def encode_documents(docs: Iterable[dict], encode: Encode, end_id: int) -> Iterator[tuple]:
+    """The ``doc_id`` and the ids, followed by ``end_id``, of rows whose ``text`` is in UTF-8."""
+    ending = pack_ids([end_id])
+    for bundle in in_bundles(docs, lambda doc: _BYTES_PER_ENTRY + len(doc["text"]), BATCH_BYTES):
+        for doc, ids in zip(bundle, encode([doc["text"] for doc in bundle])):
+            yield doc["doc_id"], ids + ending
 
 
 def token_count(ids: Column | str = "ids") -> Column:
@@ -109,10 +145,25 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _parts(text: str) -> Iterator[str]:
-    """A text in parts of moderate length, without the space at each cut."""
-    start = 0
-    while cut := _CUT.search(text, start + _CHARACTERS_AT_ONCE):
-        yield text[start : cut.start()]
-        start = cut.end()
-    yield text[start:]
+def _cuts(content: bytes, edges: np.ndarray) -> np.ndarray:
+    """The offsets at which texts in a row can be cut, the ``edges`` between them included."""
+    data = np.frombuffer(content, np.uint8)
+    kinds = np.frombuffer(bytearray(content.translate(_KINDS)), np.uint8)
+    leads = np.flatnonzero(data >= _WIDE_BLANKS[0][0])
+    leads = leads[np.isin(data[leads], [blank[0] for blank in _WIDE_BLANKS])]
+    for blank in _WIDE_BLANKS:
+        starts = leads
+        for shift, byte in enumerate(blank):
+            starts = starts[data[starts + shift] == byte]
+        kinds[starts[:, None] + np.arange(len(blank))] = _BLANK
+
+    visible = kinds >= _VISIBLE
+    lone = visible[:-2] & visible[2:]
+    is_cut = np.zeros(len(content) + 2, bool)
+    is_cut[1:-3] |= lone & (kinds[1:-1] == _SPACE)
+    is_cut[2:-2] |= lone & (kinds[1:-1] == _LINE_FEED)
+    is_cut[1:-2] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    # A space at the end of a text is not lone, whatever the next text starts with.
+    is_cut[edges - 1] = False
+    is_cut[edges] = True
+    return np.flatnonzero(is_cut)

@@ -63,13 +63,17 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def map_values(function: Callable, result_type: str, *inputs: Column | str) -> Column:
     """The column of what ``function`` returns for each row's inputs."""
+    return map_lists(lambda *lists: list(map(function, *lists)), result_type, *inputs)
+
+
+def map_lists(function: Callable[..., list], result_type: str, *inputs: Column | str) -> Column:
+    """``map_values`` for a function that takes and returns the values of many rows at once."""
     prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        values = (column.to_pylist() for column in columns)
-        return pa.array(list(map(function, *values)), arrow_type)
+        return pa.array(function(*(column.to_pylist() for column in columns)), arrow_type)
 
     # The mark keeps the optimizer from repeating the call wherever its result is used.
     return F.arrow_udf(over_batch, spark_type).asNondeterministic()(*inputs)
