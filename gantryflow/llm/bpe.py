@@ -72,7 +72,6 @@ class FragmentEncoder(WordEncoder):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
 
         self._ids = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = {
             (ids[left], ids[right]): (rank, ids[left + right])
@@ -100,7 +99,7 @@ class FragmentEncoder(WordEncoder):
             for word, _ in self._split(self._normalize(section)):
                 *inner, last = self.fragments(word)
                 ids += [self._encode_fragment(fragment, "") for fragment in inner]
-                ids.append(self._encode_fragment(last, self._word_end))
+                ids.append(self._encode_fragment(last, self.word_end))
         return b"".join(ids)
 
     def fragments(self, word: str) -> list[str]:

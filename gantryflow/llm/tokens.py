@@ -9,6 +9,7 @@ import os
 import string
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gantryflow.llm.workers import BATCH_BYTES, PerWorker, in_bundles
+from gantryflow.llm.workers import PerWorker, in_bundles
 
 ID_BYTES = 4
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 160 << 20
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+BUNDLE_BYTES = 6 << 20
 
 # From texts in UTF-8 to their packed ids.
 Encode = Callable[[Sequence[bytes]], list[bytes]]
@@ -30,13 +33,14 @@ _NAMED_KINDS = {
     " ": _SPACE,
     "\n": _LINE_FEED,
     **dict.fromkeys(string.ascii_letters, _LETTER),
-    **dict.fromkeys(".,;:!?", _MARK),
+    **dict.fromkeys('.,;:!?"()/*#$%&', _MARK),
 }
 _KINDS = bytes(_NAMED_KINDS.get(chr(n), _VISIBLE if n > ord(" ") else _BLANK) for n in range(256))
 _WIDE_BLANKS = [blank.encode() for blank in map(chr, range(0x80, 0x3001)) if blank.isspace()]
 _BYTES_PER_ENTRY = 120
 _CHARACTERS_AT_ONCE = 1 << 11
-_SEPARATOR = " ~"
+# How byte-level vocabularies spell a space.
+_SPACE_SYMBOL = "Ġ"
 _TRIAL = "It's a  trial, of 12 345 cuts.\nSo . \n\n Ünder\tit: the end "
 
 
@@ -52,6 +56,14 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
+        self.word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_word[list(vocabulary.values())] = [
+            token.endswith(self.word_end) if self.word_end else token.startswith(_SPACE_SYMBOL)
+            for token in vocabulary
+        ]
+
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of whole texts in UTF-8."""
         content, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
@@ -66,7 +78,7 @@ class WordEncoder:
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         """The packed ids of parts that are not cached."""
-        words = [part for part in parts if part[:1] == " " != part and part[1:] == part.strip()]
+        words = [part for part in parts if part[0] == " " and part[1:].isalpha()]
         ids = dict(zip(words, self._encode_joined(words)))
         others = [part for part in parts if part not in ids]
         ids.update(zip(others, self.encode_uncut(others)))
@@ -83,15 +95,14 @@ class WordEncoder:
     def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
         """Many words cost the library half as much in one text as in a text each.
 
-        A separator's ids mark where to split, unless the words hold those ids themselves.
+        The tokens that open or close a word tell where to split, if there is one for each word.
         """
-        (separator,) = self.encode_uncut([_SEPARATOR])
         for bundle in in_bundles(words, len, _CHARACTERS_AT_ONCE):
-            (joined,) = self.encode_uncut([_SEPARATOR.join(bundle)])
-            is_clear = separator and joined.count(separator[-ID_BYTES:]) == len(bundle) - 1
-            ids = joined.split(separator) if is_clear else []
-            is_whole = len(ids) == len(bundle) and not any(len(part) % ID_BYTES for part in ids)
-            yield from ids if is_whole else self.encode_uncut(bundle)
+            (ids,) = self.encode_uncut(["".join(bundle)])
+            marks = ID_BYTES * np.flatnonzero(self._marks_word[np.frombuffer(ids, "<u4")])
+            bounds = np.append(0, marks + ID_BYTES) if self.word_end else np.append(marks, len(ids))
+            split = [ids[start:end] for start, end in pairwise(bounds.tolist())]
+            yield from split if len(split) == len(bundle) else self.encode_uncut(bundle)
 
     def _recall(self, distinct: pa.Array) -> list[bytes]:
         parts = distinct.to_numpy(zero_copy_only=False).tolist()
@@ -130,7 +141,7 @@ def text_encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> Encode:
 def encode_documents(docs: Iterable[dict], encode: Encode, end_id: int) -> Iterator[tuple]:
     """The ``doc_id`` and the ids, followed by ``end_id``, of rows whose ``text`` is in UTF-8."""
     ending = pack_ids([end_id])
-    for bundle in in_bundles(docs, lambda doc: _BYTES_PER_ENTRY + len(doc["text"]), BATCH_BYTES):
+    for bundle in in_bundles(docs, lambda doc: _BYTES_PER_ENTRY + len(doc["text"]), BUNDLE_BYTES):
         for doc, ids in zip(bundle, encode([doc["text"] for doc in bundle])):
             yield doc["doc_id"], ids + ending
 
