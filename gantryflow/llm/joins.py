@@ -1,11 +1,16 @@
 """Joins that stay even when one key holds much of the data."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
+from gantryflow.session import changed_settings
+
 BROADCAST_BYTES = 2 << 20
 _BYTES_PER_FIELD = 16
+_HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -43,6 +48,12 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -
     return packed.join(named, same, how).drop("_key", "_id")
 
 
+def hashing_small_sides(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a join skips sorting if every partition of one side turns out small."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return changed_settings(spark, {_HASH_JOIN_SETTING: small})
+
+
 def _size(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum(_size(value[field.name], field.dataType) for field in kind)

@@ -18,7 +18,7 @@ from gantryflow.llm.quality import judge_quality
 from gantryflow.llm.revisits import deduplicate, page_responses, resolve_revisits
 from gantryflow.llm.simhash import near_duplicate_groups
 from gantryflow.llm.substrings import cut_repeats
-from gantryflow.llm.text import words_of
+from gantryflow.llm.text import single_spaced
 from gantryflow.llm.token_files import read_token_files, write_token_files
 from gantryflow.llm.tokens import token_count, tokenizer_file
 from gantryflow.llm.warc import read_archives, write_archives
@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those it keeps."""
-    kept = F.sha2(F.concat_ws(" ", words_of()), 256)
+    kept = F.sha2(single_spaced(), 256)
     return cut_repeats(corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", kept.alias("kept_sha256")
     )

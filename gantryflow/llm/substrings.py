@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gantryflow.llm.joins import look_up, with_findings
+from gantryflow.llm.joins import hashing_small_sides, look_up, with_findings
 from gantryflow.llm.text import WORD, bytes_of, document_key, document_order
 from gantryflow.llm.workers import expand_rows, map_values
 from gantryflow.sources.scratch import Workspace, materialize
@@ -52,7 +52,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 2:
         raise ValueError("a window needs at least two words")
     node_words = window - 1
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession) as work, hashing_small_sides(docs.sparkSession):
         stretches = _stretches_that_may_repeat(docs, node_words, work)
         paths = _compacted_paths(stretches, node_words, work)
         place = document_order("start")

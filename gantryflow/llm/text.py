@@ -26,6 +26,12 @@ def words_of(column: Column | str = "text") -> Column:
     return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(WORD), 0)
 
 
+def single_spaced(column: Column | str = "text") -> Column:
+    """The words of a text joined by single spaces."""
+    gaps = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<! ))"
+    return F.trim(F.regexp_replace(F.coalesce(column, F.lit("")), gaps, " "))
+
+
 def document_key() -> Column:
     """A hash of id and text, which tells apart documents whose ids are equal or null."""
     return F.xxhash64("doc_id", "text").alias("doc_key")
