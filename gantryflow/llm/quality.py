@@ -4,6 +4,10 @@ What is normal differs: German words are longer than English ones, and a source
 full of symbols. So each measure is summarised in a mergeable quantile sketch per language and
 source, and a document goes if it lies far outside the quartiles of its group. Unlike a cut at a
 percentile, such fences take nothing from a group that is clean.
+
+The sketch is a DDSketch (Masson, Rim and Lee, 2019) kept as rows: counts in buckets that grow by
+a constant factor. Sketches merge by adding counts, so a large source is spread over many keys,
+and the fences do not depend on how the documents are partitioned.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.llm.joins import look_up, with_findings
 from gantryflow.llm.text import WORD, words_of
+from gantryflow.operators.histograms import WEIGHT, histogram, weighted_percentile
 from gantryflow.sources.scratch import Workspace, materialize
 
 MIN_WORDS = 50
@@ -25,9 +30,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 
 _SYMBOLS = "[#*$%&|<>]+"
 _REPEAT_WORDS = 3
-_SKETCH_ACCURACY = 2_000
+_BUCKET_GROWTH = 1.01
 _POSITION_MASK = (1 << 31) - 1
-# The grouping ids of a rollup by language and source.
+# The grouping ids of sketches that are merged over nothing, over sources, and over both.
 _BY_SOURCE, _BY_LANGUAGE, _OVERALL = 0, 1, 3
 
 
@@ -71,10 +76,13 @@ def judge_quality(
     applies. A value on a fence is inside. A null ``lang`` or ``source`` is a group like any
     other, and repeated rows get the same verdict.
     """
-    counted = docs.select("doc_id", _key(), "lang", "source", text_counts().alias("counts"))
+    content, counts = F.xxhash64("text").alias("content"), text_counts().alias("counts")
+    counted = docs.select("doc_id", _key(), "lang", "source", content, counts)
     measured = materialize(counted.select("*", "counts.*").drop("counts"), "measures")
     judged = look_up(
-        measured.withColumn("group", _group()), fences(measured, rules, spreads, min_group), "group"
+        measured.drop("content").withColumn("group", _group()),
+        fences(measured, rules, spreads, min_group),
+        "group",
     )
     outside = [
         F.when(~rule.ratio().between(F.col(rule.name)["low"], F.col(rule.name)["high"]), rule.name)
@@ -95,18 +103,37 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     return with_findings(docs, _key(), rejected, "left_anti").select("doc.*")
 
 
+def sketches(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per ``lang``, ``source`` and ``rule``, the ``weight`` of each bucket's middle ``value``.
+
+    They cover every text that passes the base check, once per group, so that a flood of copies
+    cannot make itself the norm. Quantiles from them are within half a percent of the true ones.
+    """
+
+    def bucket(rule: Rule) -> Column:
+        number = F.round(F.log(_BUCKET_GROWTH, rule.ratio()))
+        value = F.coalesce(F.pow(_BUCKET_GROWTH, number), F.lit(0.0))
+        return F.struct(F.lit(rule.name).alias("rule"), value.alias("value"))
+
+    texts = measured.where(~_base_failed()).select("lang", "source", "content", *COUNTS).distinct()
+    buckets = texts.select("lang", "source", F.inline(F.array(*map(bucket, rules))))
+    return histogram(buckets, *buckets.columns)
+
+
 def fences(measured: DataFrame, rules: Sequence[Rule], spreads: float, min_group: int) -> DataFrame:
     """For each ``group`` of language and source, a ``low`` and ``high`` fence per rule.
 
-    Fences stand ``spreads`` interquartile ranges outside the quartiles. The sketches cover all
-    documents that pass the base check, with those equal in every count taken once, so that a
-    flood of copies cannot make itself the norm. A group with fewer than ``min_group`` of them
-    takes the fences of its language, or failing that of the whole corpus.
+    Fences stand ``spreads`` interquartile ranges outside the quartiles. A group with fewer than
+    ``min_group`` texts takes the merged sketches of its language, or failing that of the corpus.
     """
-    profiles = measured.where(~_base_failed()).select("lang", "source", *COUNTS).distinct()
-    sketched = profiles.rollup("lang", "source").agg(
-        F.grouping_id().alias("level"),
-        F.count("*").alias("size"),
+    wider = [["lang", "source"], ["lang"], []]
+    merged = (
+        sketches(measured, rules)
+        .groupingSets([["rule", "value", *keys] for keys in wider], "rule", "value", *wider[0])
+        .agg(F.grouping_id().alias("level"), F.sum(WEIGHT).alias(WEIGHT))
+    )
+    sketched = merged.groupBy("level", "lang", "source").agg(
+        (F.sum(WEIGHT) / len(rules)).alias("size"),
         F.struct(*(_fence(rule, spreads).alias(rule.name) for rule in rules)).alias("fences"),
     )
     level, large = F.col("level"), F.col("size") >= min_group
@@ -190,7 +217,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _fence(rule: Rule, spreads: float) -> Column:
-    quartiles = F.percentile_approx(rule.ratio(), [0.25, 0.75], _SKETCH_ACCURACY)
+    value = F.when(F.col("rule") == rule.name, F.col("value"))
+    quartiles = weighted_percentile(value, [0.25, 0.75])
     margin = spreads * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.least_spread))
     low = quartiles[0] - margin if rule.two_sided else F.lit(0.0)
     return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high"))
