@@ -160,6 +160,8 @@ def _meetings(
             F.col("free").bitwiseXOR(F.col("segment")).alias("free"),
         )
     )
+    # A variant meets at most one bucket's partners. Where many variants share a bucket, adaptive
+    # execution splits their side of the join.
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("partner")))
     return (
         variants.join(partners, "bucket")
