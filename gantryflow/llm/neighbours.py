@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from gantryflow.llm.hnsw import build_graph, search_graph
 from gantryflow.llm.workers import LARGE_ROWS, expand_rows, prepare_workers
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 16_384
 BLOCK_ROWS = 4096
-LINKS = 16
+LINKS = 24
 BUILD_CANDIDATES = 96
-BEAM = 96
+BEAM = 128
+# Long vectors make shards and blocks smaller, so that one holds about this many numbers at most.
+SHARD_VALUES = 1 << 22
 
-# Equal vectors are one node. Node n has the ids from id_starts[n] to id_starts[n + 1].
+# Equal vectors are one node. Node n has the ids from id_starts[n] to id_starts[n + 1]. Vectors are
+# stored in single precision where that loses nothing.
 INDEX = (
     "dimension int, shard long, links long, "
     "vectors binary, ids binary, id_starts binary, neighbours binary"
@@ -54,7 +57,7 @@ def write_index(
         return _packed(
             rows,
             links=links,
-            vectors=distinct[order].tobytes(),
+            vectors=_stored(distinct[order]),
             ids=ids[by_node].tobytes(),
             id_starts=np.searchsorted(nodes[by_node], np.arange(len(order) + 1)).tobytes(),
             neighbours=build_graph(_unit(distinct[order]), links, candidates).tobytes(),
@@ -82,7 +85,7 @@ def nearest_neighbours(
 
     def pack_block(rows: pa.Table) -> pa.Table:
         ids, vectors = _arrays(rows)
-        return _packed(rows, query_ids=ids.tobytes(), queries=vectors.tobytes())
+        return _packed(rows, query_ids=ids.tobytes(), queries=_stored(vectors))
 
     dealt, block_count = _dealt(queries, block_rows)
     blocks = (
@@ -113,7 +116,8 @@ def _dealt(embeddings: DataFrame, size: int) -> tuple[DataFrame, int]:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    count = max(1, -(-embeddings.count() // size))
+    needed = F.greatest(F.lit(1), F.count("*") / size, F.sum(F.size(vector)) / SHARD_VALUES)
+    (count,) = embeddings.agg(F.ceil(needed)).first()
     distinct = embeddings.where(usable).groupBy("vec_id").agg(F.min(vector).alias("embedding"))
     dealt = distinct.select(
         F.size(vector).alias("dimension"),
@@ -132,9 +136,10 @@ def _search_tile(
     dimension: int, links: int, *arrays: bytes, k: int, beam: int
 ) -> tuple[np.ndarray, ...]:
     """The best ``k`` ids of one shard for each query of one block."""
-    kinds = ("<f8", "<i8", "<i8", "<i4", "<i8", "<f8")
+    kinds = ("u1", "<i8", "<i8", "<i4", "<i8", "u1")
     vectors, ids, id_starts, graph, query_ids, queries = map(np.frombuffer, arrays, kinds)
-    vectors, queries = vectors.reshape(-1, dimension), queries.reshape(-1, dimension)
+    vectors = _restored(vectors, len(id_starts) - 1, dimension)
+    queries = _restored(queries, len(query_ids), dimension)
     unit, norms = _unit(vectors), np.linalg.norm(vectors, axis=1)
     step = max(1, min(_QUERIES_AT_ONCE, _VALUES_AT_ONCE // (beam * max(dimension, k))))
     results = []
@@ -165,6 +170,16 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), np.ldexp(vectors, -exponents)
 
 
+def _stored(vectors: np.ndarray) -> bytes:
+    single = vectors.astype("<f4")
+    return (single if np.array_equal(single, vectors) else vectors).tobytes()
+
+
+def _restored(content: np.ndarray, count: int, dimension: int) -> np.ndarray:
+    values = content.view(f"<f{len(content) // (count * dimension)}")
+    return values.astype(np.float64).reshape(count, dimension)
+
+
 def _packed(rows: pa.Table, **values) -> pa.Table:
     """One row with the key of a group of rows and the given values."""
     key = {name: rows[name][:1] for name in ("dimension", "shard")}
