@@ -103,10 +103,14 @@ def cleaned_file_name(day: Column) -> Column:
 
 @dataclass(frozen=True)
 class RecordLayout:
-    """The declared schema of a kind of record: its separator and its typed fields, in order."""
+    """The declared schema of a kind of record: its separator and its typed fields, in order.
+
+    ``first_title`` is what headers call the first field, if not by its name.
+    """
 
     separator: str
     fields: Mapping[str, FieldType]
+    first_title: str | None = None
 
     @property
     def header(self) -> str:
@@ -114,8 +118,9 @@ class RecordLayout:
         return self.separator.join(self.fields)
 
     def is_header(self, record: Column) -> Column:
-        """Whether a record's first field is the name of the first field."""
-        return F.substring_index(record, self.separator, 1) == next(iter(self.fields))
+        """Whether a record's first field is the title of the first field."""
+        title = self.first_title or next(iter(self.fields))
+        return F.substring_index(record, self.separator, 1) == title
 
     def split(self, record: Column) -> Column:
         """The fields of a record as text; all surplus fields stay together in one last element."""
@@ -125,6 +130,10 @@ class RecordLayout:
         """One element of ``split``; null if the record ends before it."""
         return F.get(texts, list(self.fields).index(name))
 
+    def field(self, raw: str, name: str) -> Column:
+        """One typed field of the payload or line in column ``raw``."""
+        return self.fields[name].parse(self.field_text(self.split(record_text(raw)), name))
+
     def decode(self, rows: DataFrame, raw: str, names: Sequence[str] | None = None) -> DataFrame:
         """Add the typed fields (all, or ``names``) of the payload or line in column ``raw``."""
         typed = [

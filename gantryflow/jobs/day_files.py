@@ -5,19 +5,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.functions.records import cleaned_file_name
+from gantryflow.functions.records import RecordLayout, cleaned_file_name
 from gantryflow.operators import day_lines
-from gantryflow.operators.numbering import number_rows, opens_partition
-from gantryflow.schemas import DAY_RECORD
+from gantryflow.operators.layouts import layout_of
+from gantryflow.operators.numbering import opens_partition
+from gantryflow.schemas import DAY_RECORD, RAW_DAY_RECORD
 from gantryflow.sources.day_files import read_day_files
 from gantryflow.sources.day_tables import replace_days
 from gantryflow.sources.feeds import FolderFeed, open_feed
 from gantryflow.sources.scratch import materialize
 
 
-def profile_day_files(spark: SparkSession, raw_folder: str) -> DataFrame:
+def profile_day_files(
+    spark: SparkSession, raw_folder: str, header: str = RAW_DAY_RECORD.header
+) -> DataFrame:
     """Describe each raw day file: size, filled fields, plates, time range and stray lines."""
-    return day_lines.profile_files(day_lines.judge_raw_lines(read_day_files(spark, raw_folder)))
+    judged = day_lines.judge_raw_lines(read_day_files(spark, raw_folder), layout_of(header))
+    return day_lines.profile_files(judged)
 
 
 def clean_day_files(
@@ -26,18 +30,22 @@ def clean_day_files(
     output: str,
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
+    header: str = RAW_DAY_RECORD.header,
 ) -> DataFrame:
     """Merge, filter and sort raw day files into one cleaned file per day."""
-    return write_cleaned(read_day_files(spark, raw_folder, first_day, last_day), output)
+    lines = read_day_files(spark, raw_folder, first_day, last_day)
+    return write_cleaned(lines, output, layout_of(header))
 
 
-def write_cleaned(lines: DataFrame, output: str) -> DataFrame:
+def write_cleaned(
+    lines: DataFrame, output: str, layout: RecordLayout = RAW_DAY_RECORD
+) -> DataFrame:
     """Write raw lines to ``<output>/cleaned`` and ``<output>/rejected``; return those kept.
 
     A day's file is a folder ``out_file=dd.MM.yyyy_cleaned.csv`` of parts, each with a header,
     that follow each other in time. A rerun replaces the days it reads and no others.
     """
-    judged = day_lines.judge_raw_lines(lines)
+    judged = day_lines.judge_raw_lines(lines, layout)
     needed_text = F.when(F.col("verdict") != day_lines.KEPT, F.col("line_text"))
     judged = materialize(judged.withColumn("line_text", needed_text), "judged-lines")
     days = judged.select("file_day", cleaned_file_name(F.col("file_day")).alias("out_file"))
@@ -53,21 +61,25 @@ def write_cleaned(lines: DataFrame, output: str) -> DataFrame:
 
 
 def replay_day_files(
-    spark: SparkSession, day_folder: str, new_start: dt.datetime, output: str
+    spark: SparkSession,
+    day_folder: str,
+    new_start: dt.datetime,
+    output: str,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
 ) -> DataFrame:
     """Publish cleaned day files as sighting messages that begin at a new time."""
-    return publish_replay(read_day_files(spark, day_folder), new_start, output)
+    return publish_replay(read_day_files(spark, day_folder, first_day, last_day), new_start, output)
 
 
 def publish_replay(lines: DataFrame, new_start: dt.datetime, output: str) -> DataFrame:
     """Publish shifted lines to the feed ``output`` as one batch, and return them.
 
-    The messages are numbered and written in time order, each as if received when it was seen.
+    The messages are numbered and delivered in time order, each as if received when it was seen.
     """
     shifted = day_lines.shift_lines(lines, new_start)
-    ordered = number_rows(shifted, ["replay_at", "line_id"], "msg_id")
     feed = open_feed(lines.sparkSession, output)
     batch = feed.folder.next_batch() if isinstance(feed, FolderFeed) else 0
-    messages = ordered.select("msg_id", "payload", F.col("replay_at").alias("received_at"))
-    feed.publish(messages, batch)
-    return ordered.drop("msg_id")
+    messages = shifted.select("payload", F.col("replay_at").alias("received_at"), "line_id")
+    feed.publish(messages, batch, ["received_at", "line_id"])
+    return shifted

@@ -1,6 +1,6 @@
 """Clusters of vehicles by driving style, and of gate-days by the shape of their traffic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import is_weekend
@@ -16,13 +16,11 @@ DAY_SHAPES = 4
 HOUR_SHARES = tuple(f"share_{hour:02d}" for hour in range(24))
 
 
-def style_features(passages: DataFrame) -> DataFrame:
-    """Each plate's mean speed and mean travel time, without impossible speeds."""
-    return (
-        passages.where(F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH)
-        .groupBy("plate")
-        .agg(F.avg("speed_kmh").alias("mean_speed_kmh"), F.avg("travel_s").alias("mean_travel_s"))
-    )
+def style_features(passages: DataFrame, *more: Column) -> DataFrame:
+    """Each plate's mean speed, mean travel time and ``more`` figures, without impossible speeds."""
+    means = F.avg("speed_kmh").alias("mean_speed_kmh"), F.avg("travel_s").alias("mean_travel_s")
+    plausible = passages.where(F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH)
+    return plausible.groupBy("plate").agg(*means, *more)
 
 
 def cluster_driving_styles(passages: DataFrame, output: str) -> DataFrame:

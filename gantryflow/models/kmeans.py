@@ -111,11 +111,17 @@ class Clustering:
                 break
         return min(attempts, key=lambda attempt: attempt[:2])[-1]
 
-    def update(self, points: DataFrame, decay: float) -> "Clustering":
-        """Move centres and scaling towards new points, after weighting the past by ``decay``."""
-        sums = F.array(*map(F.sum, self.features))
-        squares = F.array(*[F.sum(F.col(name) ** 2) for name in self.features])
-        found = points.groupBy(self.nearest()).agg(F.count("*"), sums, squares).collect()
+    def update(self, points: DataFrame, weight: Column, decay: float) -> "Clustering":
+        """Move centres and scaling towards weighted points, after weighting the past by ``decay``.
+
+        The clusters keep their numbers.
+        """
+        sums, squares = (
+            F.array(*[F.sum(weight * F.col(name) ** power) for name in self.features])
+            for power in (1, 2)
+        )
+        by_cluster = points.where(weight > 0).groupBy(self.nearest())
+        found = by_cluster.agg(F.sum(weight), sums, squares).collect()
         if not found:
             return self
         sizes = self.sizes * decay
@@ -129,7 +135,7 @@ class Clustering:
             total_squares += new_squares
         means = total / sizes.sum()
         deviations = np.sqrt(np.maximum(total_squares / sizes.sum() - means**2, 0))
-        return Clustering(self.features, means, deviations, centres, sizes).ordered()
+        return Clustering(self.features, means, deviations, centres, sizes)
 
     @property
     def _factors(self) -> np.ndarray:

@@ -1,17 +1,24 @@
 """Helpers for tables whose size follows the road network or the calendar, not the traffic."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
+_is_small: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast after counting the rows; a larger table is left to a shuffle join.
 
-    The count runs the plan, so pass stored tables of narrow rows.
+    The count runs the plan, once for each DataFrame, so pass stored tables of narrow rows.
     """
-    return F.broadcast(rows) if rows.select().offset(max_rows).isEmpty() else rows
+    known = _is_small.setdefault(rows, {})
+    if max_rows not in known:
+        known[max_rows] = rows.select().offset(max_rows).isEmpty()
+    return F.broadcast(rows) if known[max_rows] else rows
 
 
 def for_each_period(rows: DataFrame, calendar: DataFrame, column: str) -> DataFrame:

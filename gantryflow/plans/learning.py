@@ -6,7 +6,7 @@ from gantryflow.models import clusters, gate_flow, incidents, plate_recovery, tr
 from gantryflow.plans.inputs import new_output, passages_in, segments_in, sightings_in
 
 
-def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates in three clusters by mean speed and mean travel time, the slowest first."""
     output = new_output(spark, "driving-styles")
     return clusters.cluster_driving_styles(passages_in(spark, data_dir), output)

@@ -101,7 +101,7 @@ def stream_slowdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_pair_feed(spark, data_dir, speeds.slowdown_alerts_job, passages=passages)
 
 
-def stream_driving_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_driver_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's running means and its style among three that follow the pair feed."""
     return _on_pair_feed(spark, data_dir, driving_styles_job)
 

@@ -54,7 +54,7 @@ WITH {DECODED_SIGHTINGS} SELECT msg_id, plate, gate, lane, seen_at, country FROM
 STREAM_SIGHTINGS_SCREEN = f"""
 WITH {DECODED_SIGHTINGS}
 SELECT msg_id, coalesce(reason, 'future') AS reason, decoded.received_at
-FROM decoded LEFT JOIN ({MESSAGE_QUARANTINE}) USING (msg_id)
+FROM decoded LEFT JOIN (FROM ({MESSAGE_QUARANTINE}) WHERE reason <> 'unknown_gate') USING (msg_id)
 WHERE reason IS NOT NULL OR seen_at > decoded.received_at + INTERVAL 20 MINUTES
 """
 

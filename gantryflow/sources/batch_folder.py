@@ -1,15 +1,19 @@
 """An append-only Parquet output that takes each numbered batch exactly once."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gantryflow.sources import filesystem
 from gantryflow.sources.literals import literal_table
 
 _PREFIX = "batch="
+# Spark names a file after its partition and its number within that.
+_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
 def write_once(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> None:
@@ -18,12 +22,7 @@ def write_once(rows: DataFrame, folder: str, name: str, split_by: Sequence[str]
     The rows are written under a hidden name and renamed, so this relies on the atomic rename
     that Spark's own streaming checkpoints need.
     """
-    spark = rows.sparkSession
-    target = f"{folder}/{name}"
-    if not filesystem.exists(spark, target):
-        with filesystem.pending_folder(spark, folder) as pending:
-            rows.write.partitionBy(*split_by).parquet(f"{pending}/rows")
-            filesystem.rename(spark, f"{pending}/rows", target)
+    _create_once(rows.sparkSession, folder, name, rows.write.partitionBy(*split_by).parquet)
 
 
 def read_folders(spark: SparkSession, schema: StructType | str, folders: list[str]) -> DataFrame:
@@ -53,6 +52,27 @@ class BatchFolder:
         """Add a batch. A number that is already there changes nothing."""
         write_once(rows, self.path, f"{_PREFIX}{batch}", split_by)
 
+    def append_in_order(
+        self, rows: DataFrame, batch: int, order: Sequence[str], file_rows: int = 0
+    ) -> None:
+        """``append``, so that a stream meets the rows in ``order`` however few files it takes.
+
+        A stream takes files by modification time. Left as parallel tasks wrote them, a file of
+        later rows could move the watermark, and the earlier rows would be dropped as late. Rows
+        without a ``msg_id`` get one that rises in this order. ``file_rows`` limits each file.
+        """
+        ordered = rows.orderBy(*order) if order else rows
+        if "msg_id" not in rows.columns:
+            ordered = ordered.withColumn("msg_id", F.monotonically_increasing_id() + 1)
+
+        def write(folder: str) -> None:
+            ordered.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+            names = filesystem.list_names(self.spark, folder, "part-") if order else []
+            names.sort(key=lambda name: tuple(map(int, _PART_NAME.match(name).groups())))
+            filesystem.stamp_in_order(self.spark, (f"{folder}/{name}" for name in names))
+
+        _create_once(self.spark, self.path, f"{_PREFIX}{batch}", write)
+
     def read(self, schema: str) -> DataFrame:
         """The rows of all batches, followed by a column ``batch``."""
         filesystem.make_folder(self.spark, self.path)
@@ -61,7 +81,11 @@ class BatchFolder:
 
     def read_last(self, schema: StructType | str, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one numbered below ``before``."""
-        last = [batch for batch in self.batches() if before is None or batch < before][-1:]
+        # A stream asks for its previous batch, and should not have to list all of them for that.
+        if before and filesystem.exists(self.spark, f"{self.path}/{_PREFIX}{before - 1}"):
+            last = [before - 1]
+        else:
+            last = [batch for batch in self.batches() if before is None or batch < before][-1:]
         return read_folders(self.spark, schema, [f"{self.path}/{_PREFIX}{n}" for n in last])
 
     def save(self, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
@@ -74,3 +98,11 @@ class BatchFolder:
         filesystem.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(schema).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
+
+
+def _create_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    target = f"{folder}/{name}"
+    if not filesystem.exists(spark, target):
+        with filesystem.pending_folder(spark, folder) as pending:
+            write(f"{pending}/rows")
+            filesystem.rename(spark, f"{pending}/rows", target)

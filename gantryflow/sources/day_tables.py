@@ -65,10 +65,17 @@ def append_to_days(rows: DataFrame, path: str, day_column: str, batch: int) -> N
 
     A batch that runs again adds only the days that it did not reach before.
     """
+    append_batches(rows.withColumn("batch", F.lit(batch)), path, day_column)
+
+
+def append_batches(rows: DataFrame, path: str, day_column: str) -> None:
+    """``append_to_days`` for rows that name their own ``batch``."""
     spark = rows.sparkSession
     with filesystem.pending_folder(spark, path) as pending:
-        in_few_files(rows, day_column).write.partitionBy(day_column).parquet(f"{pending}/days")
-        for name in filesystem.list_names(spark, f"{pending}/days", f"{day_column}="):
-            target = f"{path}/{name}/batch={batch}"
-            if not filesystem.exists(spark, target):
-                filesystem.rename(spark, f"{pending}/days/{name}", target)
+        writer = in_few_files(rows, day_column).write
+        writer.partitionBy(day_column, "batch").parquet(f"{pending}/days")
+        for day in filesystem.list_names(spark, f"{pending}/days", f"{day_column}="):
+            for batch in filesystem.list_names(spark, f"{pending}/days/{day}", "batch="):
+                target = f"{path}/{day}/{batch}"
+                if not filesystem.exists(spark, target):
+                    filesystem.rename(spark, f"{pending}/days/{day}/{batch}", target)

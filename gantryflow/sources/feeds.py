@@ -3,8 +3,12 @@
 A location names a feed: ``kafka://<brokers>/<topic>``, ``console``, or any folder. A feed is
 read as ``msg_id``, ``payload`` and ``received_at``; arrival order is ``received_at``, then
 ``msg_id``. What is published is keyed by the number of its batch.
+
+One batch may span days, as when a job works off a backlog. It can be published in an ``order``
+that starts with its event time, so that a reader who takes it in portions finds nothing late.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow import schemas
+from gantryflow.functions.clock import SLOT_S, period_no
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.scratch import cached
 
@@ -33,21 +38,23 @@ class FolderFeed:
         """The messages, or other columns of the same files, as a stream."""
         return self.folder.stream(schema, **self.options)
 
-    def publish(self, rows: DataFrame, batch: int) -> None:
+    def publish(
+        self, rows: DataFrame, batch: int, order: Sequence[str] = (), file_rows: int = 0
+    ) -> None:
         """Publish the column ``payload``; other columns are stored beside it, still typed.
 
         Rows keep their ``msg_id`` and ``received_at``. Without them they get an id that is
         unique within the batch and the time of publishing.
         """
-        defaults = {"msg_id": F.monotonically_increasing_id(), "received_at": F.current_timestamp()}
+        received_at = F.col("received_at") if "received_at" in rows.columns else F.now()
         messages = rows.withColumns(
             {
-                **{name: value for name, value in defaults.items() if name not in rows.columns},
+                "received_at": received_at,
                 "batch_key": F.lit(str(batch)),
                 "payload": F.col("payload").cast("binary"),
             }
         )
-        self.folder.append(messages, batch)
+        self.folder.append_in_order(messages, batch, order, file_rows)
 
 
 @dataclass(frozen=True)
@@ -87,8 +94,17 @@ class KafkaFeed:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options())
         return from_kafka_rows(reader.load())
 
-    def publish(self, rows: DataFrame, batch: int) -> None:
-        """Publish the column ``payload``."""
+    def publish(self, rows: DataFrame, batch: int, order: Sequence[str] = ()) -> None:
+        """Publish the column ``payload``; if in order, ten minutes of events at a time."""
+        if not order:
+            self._send(rows, batch)
+            return
+        slotted = rows.withColumn("_slot", period_no(order[0], SLOT_S))
+        with cached(slotted.orderBy(*order)) as slotted:
+            for (slot,) in slotted.select("_slot").distinct().orderBy("_slot").collect():
+                self._send(slotted.where(F.col("_slot").eqNullSafe(slot)), batch)
+
+    def _send(self, rows: DataFrame, batch: int) -> None:
         writer = to_kafka_rows(rows, batch).write.format("kafka").mode("append")
         writer.options(**self.writer_options()).save()
 
@@ -96,11 +112,15 @@ class KafkaFeed:
 class ConsoleFeed:
     """Prints the start of each batch, to watch a job by eye."""
 
-    def publish(self, rows: DataFrame, batch: int) -> None:
+    def stream(self) -> DataFrame:
+        """Refuse: the console is no source."""
+        raise ValueError(f"{CONSOLE} can only be an output")
+
+    def publish(self, rows: DataFrame, batch: int, order: Sequence[str] = ()) -> None:
         """Show the batch."""
         with cached(rows):
             print(f"Batch {batch}: {rows.count()} rows")
-            rows.show(truncate=False)
+            (rows.orderBy(*order) if order else rows).show(truncate=False)
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -119,6 +139,12 @@ def to_kafka_rows(rows: DataFrame, batch: int) -> DataFrame:
     )
 
 
+def require_folder(location: str) -> None:
+    """Refuse the console or a topic as the output of a job that keeps tables."""
+    if location == CONSOLE or location.startswith(_KAFKA):
+        raise ValueError(f"this job keeps a table, so its output must be a folder, not {location}")
+
+
 def open_feed(spark: SparkSession, location: str) -> FolderFeed | KafkaFeed | ConsoleFeed:
     """The feed at a location, which may end in options for Spark: ``?option=value&...``."""
     if location == CONSOLE:

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def stamp_in_order(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Give files strictly rising modification times, none of them in the future."""
+    for path in paths:
+        time.sleep(0.001)
+        system, located = _locate(spark, path)
+        system.setTimes(located, time.time_ns() // 10**6, -1)
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small text file; readers see all of it or nothing."""
     with pending_folder(spark, folder) as pending:

@@ -11,6 +11,7 @@ from gantryflow.operators.delivery import LATE_AFTER_S
 from gantryflow.operators.reads import require
 from gantryflow.operators.runs import group_runs
 from gantryflow.sources.batch_folder import BatchFolder
+from gantryflow.sources.feeds import require_folder
 from gantryflow.sources.keyed_table import KeyedTable
 from gantryflow.streaming.inputs import sighting_stream
 from gantryflow.streaming.job import Stage, StreamJob
@@ -33,6 +34,7 @@ def gate_flow_job(
     The counts are kept in ``<output>/counts``. A sighting received more than ``late_after_s``
     after it was taken also goes to ``<output>/late``.
     """
+    require_folder(output)
     counts = KeyedTable(spark, f"{output}/counts", GATE_FLOW, ["slot_start", "gate", "lane"])
     late = BatchFolder(spark, f"{output}/late")
     slot_start = period_start("seen_at", SLOT_S).alias("slot_start")
@@ -45,7 +47,7 @@ def gate_flow_job(
         )
         accumulate(counts, new, batch, "slot_start", {"timely_rows": F.sum, "late_rows": F.sum})
 
-    located = require(sighting_stream(spark, source), "gate", "seen_at")
+    located = require(sighting_stream(spark, source), "gate", "seen_at").drop("msg_id")
     return StreamJob([Stage("gate-flow", located, "append", write_batch, progress)], counts.read)
 
 
@@ -57,6 +59,7 @@ def gate_silences_job(
     A silence is listed while it lasts and updated when the gate resumes. Late sightings can
     shorten, split or remove it. The state is each gate's periods of activity.
     """
+    require_folder(output)
     activity = BatchFolder(spark, f"{progress}/activity")
     table = KeyedTable(spark, output, SILENCES, ["gate", "silent_since"])
 

@@ -1,13 +1,18 @@
 """Source locations as typed streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow import schemas
-from gantryflow.operators.messages import decode_pairs, decode_sightings
+from gantryflow.operators.messages import ARRIVAL_ORDER, decode_pairs
 from gantryflow.operators.pairs import is_timed
 from gantryflow.sources.feeds import FolderFeed, open_feed
 
+_SIGHTING_FIELDS = tuple(schemas.SIGHTING_RECORD.fields)
+_MESSAGES_OR_SIGHTINGS = f"{schemas.SIGHTINGS}, msg_id bigint, payload binary"
+
 
 def message_stream(spark: SparkSession, source: str) -> DataFrame:
     """The undecoded messages of a feed."""
@@ -25,15 +30,31 @@ def timed_pair_stream(spark: SparkSession, source: str) -> DataFrame:
     return pairs.where(is_timed())
 
 
-def sighting_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Typed sightings, from a feed of messages or from a folder of rows that are typed already."""
-    feed = open_feed(spark, source)
+def sighting_stream(
+    spark: SparkSession, source: str, fields: Sequence[str] = _SIGHTING_FIELDS
+) -> DataFrame:
+    """Typed sightings, from a feed of messages or from a folder of rows that are typed already.
+
+    The ``fields`` are followed by ``received_at`` and ``msg_id``, which typed rows may lack.
+    """
+    feed, decode = open_feed(spark, source), schemas.SIGHTING_RECORD.decode
     if not isinstance(feed, FolderFeed):
-        return decode_sightings(feed.stream()).drop("msg_id")
-    fields = list(schemas.SIGHTING_RECORD.fields)
-    either = feed.stream(f"{schemas.SIGHTINGS}, payload binary").select(
-        F.struct(*fields).alias("typed"), "payload", "received_at"
+        return decode(feed.stream(), "payload", fields).select(*fields, *ARRIVAL_ORDER)
+    either = feed.stream(_MESSAGES_OR_SIGHTINGS).select(
+        F.struct(*fields).alias("typed"), "payload", *ARRIVAL_ORDER
+    )
+    return decode(either, "payload", fields).select(
+        *[F.coalesce(f"typed.{name}", name).alias(name) for name in fields], *ARRIVAL_ORDER
     )
-    return schemas.SIGHTING_RECORD.decode(either, "payload").select(
-        *[F.coalesce(f"typed.{name}", name).alias(name) for name in fields], "received_at"
+
+
+def sighting_message_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The undecoded messages of a sighting feed; rows that are typed already become records."""
+    feed = open_feed(spark, source)
+    if not isinstance(feed, FolderFeed):
+        return feed.stream()
+    is_typed = F.greatest(*map(F.isnotnull, _SIGHTING_FIELDS))
+    record = F.when(is_typed, schemas.SIGHTING_RECORD.encode().cast("binary"))
+    return feed.stream(_MESSAGES_OR_SIGHTINGS).select(
+        "msg_id", F.coalesce("payload", record).alias("payload"), "received_at"
     )

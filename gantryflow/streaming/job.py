@@ -9,7 +9,7 @@ at-least-once ``foreachBatch`` into exactly-once results.
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,9 @@ from gantryflow.streaming.event_time import FeedEnd
 BatchWriter = Callable[[DataFrame, int], None]
 
 _STREAMING = "spark.sql.streaming"
-CHANGE_LOGS_SETTING = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
+# By default a row is judged by the watermark of the batch before, which only a stage with several
+# stateful steps needs.
+PROMPT_WATERMARK = {f"{_STREAMING}.statefulOperator.allowMultiple": "false"}
 
 MIN_CLUSTER_PARTITIONS = 200
 
@@ -32,7 +34,7 @@ STREAM_DEFAULTS = {
     f"{_STREAMING}.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    CHANGE_LOGS_SETTING: "true",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge a hot plate's reads into sessions before they are shuffled to one task.
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -59,6 +61,7 @@ class Stage:
     write_batch: BatchWriter
     progress: str
     end: FeedEnd | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval_s: int = 0) -> StreamingQuery:
         """Run in the background, with a batch every ``interval_s`` seconds."""
@@ -71,13 +74,16 @@ class Stage:
         one more batch without input; without, it is the first batch of the next run.
         """
         wants_empty_batch = str(release and self.end is not None).lower()
-        query = self._start(
-            {f"{_STREAMING}.noDataMicroBatches.enabled": wants_empty_batch}, availableNow=True
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # The count needs the report of every batch, and Spark keeps only a hundred by default.
+        keep_reports = {f"{_STREAMING}.numRecentProgressUpdates": str(2**31 - 1)}
+        with changed_settings(self.rows.sparkSession, keep_reports):
+            query = self._start(
+                {f"{_STREAMING}.noDataMicroBatches.enabled": wants_empty_batch}, availableNow=True
+            )
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return sum(
             operator.numRowsDroppedByWatermark
             for progress in query.recentProgress
@@ -94,7 +100,8 @@ class Stage:
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with changed_settings(spark, {**_missing_defaults(spark, self.progress), **settings}):
+        defaults = _missing_defaults(spark, self.progress)
+        with changed_settings(spark, {**defaults, **self.settings, **settings}):
             return writer.start()
 
     def _write(self, rows: DataFrame, batch: int) -> None:

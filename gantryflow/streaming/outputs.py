@@ -1,14 +1,17 @@
 """The three ways in which a single query hands over its rows: append, upsert and publish."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gantryflow.sources.batch_folder import BatchFolder
-from gantryflow.sources.feeds import CONSOLE, ConsoleFeed, open_feed
+from gantryflow.sources.feeds import FolderFeed, open_feed, require_folder
 from gantryflow.sources.keyed_table import KeyedTable
+from gantryflow.sources.scratch import cached
 from gantryflow.streaming.event_time import FeedEnd
-from gantryflow.streaming.job import Stage, StreamJob
+from gantryflow.streaming.job import BatchWriter, Stage, StreamJob
 from gantryflow.streaming.state import latest_published
 
 
@@ -17,6 +20,28 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
+def in_order(publish: Callable, order: Sequence[str]) -> BatchWriter:
+    """Publish each batch in an order. Sorting reads the rows twice, so they are cached for it."""
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        with cached(rows) if order else nullcontext():
+            publish(rows, batch, order)
+
+    return write_batch
+
+
+def appender(
+    spark: SparkSession, output: str, order: Sequence[str] = (), payload: Column | None = None
+) -> BatchWriter:
+    """Append typed rows to a folder, or send their ``payload``, by default JSON, to a feed."""
+    feed = open_feed(spark, output)
+    if isinstance(feed, FolderFeed):
+        return in_order(feed.folder.append_in_order, order) if order else feed.folder.append
+    text = F.to_json(F.struct("*"), {"timeZone": "UTC"}) if payload is None else payload
+    publish = in_order(feed.publish, order)
+    return lambda rows, batch: publish(rows.withColumn("payload", text), batch)
+
+
 def appending_job(
     name: str,
     rows: DataFrame,
@@ -24,11 +49,13 @@ def appending_job(
     output: str,
     progress: str,
     end: FeedEnd | None = None,
+    order: Sequence[str] = (),
+    payload: Column | None = None,
 ) -> StreamJob:
-    """Append typed rows to a folder, each batch once, or print them."""
-    folder = BatchFolder(rows.sparkSession, output)
-    write_batch = ConsoleFeed().publish if output == CONSOLE else folder.append
-    stage = Stage(name, rows, output_mode, write_batch, progress, end)
+    """Hand each batch to an ``appender``."""
+    spark = rows.sparkSession
+    stage = Stage(name, rows, output_mode, appender(spark, output, order, payload), progress, end)
+    folder = BatchFolder(spark, output)
     return StreamJob([stage], lambda: folder.read(schema_of(rows)).drop("batch"))
 
 
@@ -36,6 +63,7 @@ def upserting_job(
     name: str, changes: DataFrame, keys: Sequence[str], output: str, progress: str
 ) -> StreamJob:
     """Upsert each batch's changed rows into a table with one row per key."""
+    require_folder(output)
     table = KeyedTable(changes.sparkSession, output, schema_of(changes), keys)
     return StreamJob([Stage(name, changes, "update", table.upsert, progress)], table.read)
 
@@ -47,6 +75,7 @@ def publishing_job(
     keys: Sequence[str] | None,
     output: str,
     progress: str,
+    order: Sequence[str] = (),
 ) -> StreamJob:
     """Publish each batch's changed rows to a feed as text records, keyed by the batch number.
 
@@ -62,5 +91,5 @@ def publishing_job(
             return published.withColumn("payload", published["payload"].cast("string"))
         return latest_published(folder.read(schema_of(changes)), keys)
 
-    stage = Stage(name, records, "update", open_feed(spark, output).publish, progress)
-    return StreamJob([stage], result)
+    publish = in_order(open_feed(spark, output).publish, order)
+    return StreamJob([Stage(name, records, "update", publish, progress)], result)

@@ -6,25 +6,28 @@ from pyspark.sql.types import StructType
 
 from gantryflow import schemas
 from gantryflow.functions.clock import seconds_between, utc_day
-from gantryflow.operators.messages import ARRIVAL_ORDER, decode_sightings, validate_sightings
+from gantryflow.operators.messages import ARRIVAL_ORDER, validate_sightings
 from gantryflow.operators.reads import READ, readable, require
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.day_tables import append_to_days, read_days
-from gantryflow.sources.feeds import open_feed
+from gantryflow.sources.feeds import open_feed, require_folder
 from gantryflow.sources.scratch import cached
 from gantryflow.streaming.event_time import DEFAULT_LATENESS_S
-from gantryflow.streaming.inputs import message_stream
+from gantryflow.streaming.inputs import sighting_message_stream, sighting_stream
 from gantryflow.streaming.job import Stage, StreamJob
 from gantryflow.streaming.outputs import appending_job, schema_of
 from gantryflow.streaming.state import first_copies
 
 ARCHIVE = f"msg_id bigint, {schemas.SIGHTINGS}, seen_day date, batch bigint"
 
+_FEED_ORDER = ("seen_at", *ARRIVAL_ORDER)
+
 
 def decode_job(spark: SparkSession, source: str, output: str, progress: str) -> StreamJob:
     """Append every sighting message as a typed row, however late, repeated or broken."""
-    rows = decode_sightings(message_stream(spark, source))
-    return appending_job("decode", rows, "append", output, progress)
+    fields = schemas.SIGHTING_RECORD.fields
+    rows = sighting_stream(spark, source).select("msg_id", *fields, "received_at")
+    return _sighting_feed_job("decode", rows, "append", output, progress)
 
 
 def screen_job(
@@ -35,24 +38,28 @@ def screen_job(
     segments: DataFrame,
     rejected: str,
     max_ahead_s: int = DEFAULT_LATENESS_S,
+    listed_gates_only: bool = False,
 ) -> StreamJob:
     """Pass valid sighting messages on to a feed, and set the others aside with a reason.
 
     Besides the reasons of the batch quarantine there is ``future``: a time more than
     ``max_ahead_s`` after the message's arrival. One such message would move the watermarks of
-    the jobs behind this one, and they would drop all that follows it as late.
+    the jobs behind this one, and they would drop all that follows it as late. Trips and silences
+    need the gates that are in no segment, so those are refused only with ``listed_gates_only``.
     """
+    require_folder(rejected)
     feed, quarantine = open_feed(spark, output), BatchFolder(spark, rejected)
-    messages = message_stream(spark, source)
+    messages = sighting_message_stream(spark, source)
+    reason = F.col("reason") if listed_gates_only else F.nullif("reason", F.lit("unknown_gate"))
     future = F.when(seconds_between("received_at", "seen_at") > max_ahead_s, "future")
     judged = validate_sightings(messages, segments).select(
-        *messages.columns, F.coalesce("reason", future).alias("reason")
+        *messages.columns, F.coalesce(reason, future).alias("reason"), "seen_at"
     )
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             quarantine.append(require(rows, "reason"), batch)
-            feed.publish(rows.where(F.isnull("reason")).drop("reason"), batch)
+            feed.publish(rows.where(F.isnull("reason")).drop("reason"), batch, _FEED_ORDER)
 
     stage = Stage("screen", judged, "append", write_batch, progress)
     return StreamJob([stage], lambda: quarantine.read(schema_of(judged)).drop("batch"))
@@ -66,10 +73,10 @@ def dedup_job(
     lateness_s: int | None = DEFAULT_LATENESS_S,
 ) -> StreamJob:
     """Append each sighting once: the first message to arrive for its plate, gate and time."""
-    sightings = readable(decode_sightings(message_stream(spark, source)))
+    sightings = readable(sighting_stream(spark, source))
     firsts = first_copies(sightings, READ, "seen_at", lateness_s, ARRIVAL_ORDER)
     rows = firsts.select(*READ, "msg_id", "lane", "country", "received_at")
-    return appending_job("dedup", rows, "update", output, progress)
+    return _sighting_feed_job("dedup", rows, "update", output, progress)
 
 
 def archive_job(spark: SparkSession, source: str, output: str, progress: str) -> StreamJob:
@@ -78,9 +85,10 @@ def archive_job(spark: SparkSession, source: str, output: str, progress: str) ->
     The table is ``<output>/sightings``. Within a day each batch has a folder of its own, so a
     batch that runs again adds nothing twice. Messages without a time go to ``<output>/untimed``.
     """
+    require_folder(output)
     table = f"{output}/sightings"
     untimed = BatchFolder(spark, f"{output}/untimed")
-    messages = message_stream(spark, source)
+    messages = sighting_message_stream(spark, source)
 
     def write_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -103,3 +111,11 @@ def archive_summary(archive: DataFrame) -> DataFrame:
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
     )
+
+
+def _sighting_feed_job(
+    name: str, rows: DataFrame, output_mode: str, output: str, progress: str
+) -> StreamJob:
+    """Append typed sightings so that the other jobs can take the output as their source."""
+    record = schemas.SIGHTING_RECORD.encode()
+    return appending_job(name, rows, output_mode, output, progress, None, _FEED_ORDER, record)

@@ -2,60 +2,54 @@
 
 import datetime as dt
 import inspect
-import math
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.functions.clock import seconds_between
-from gantryflow.operators.reads import readable
+from gantryflow.functions.clock import DAY_S, period_no, seconds_between
 from gantryflow.schemas import PAIR_RECORD, SIGHTING_RECORD
-from gantryflow.session import changed_settings
 from gantryflow.sources import filesystem
-from gantryflow.sources.scratch import scratch_folder
+from gantryflow.sources.scratch import observed, scratch_folder
 from gantryflow.streaming.event_time import lossless_lateness_s
-from gantryflow.streaming.job import CHANGE_LOGS_SETTING, StreamJob
+from gantryflow.streaming.job import StreamJob
 
-MIN_SLICES = 2
-ROWS_PER_CORE_AND_SLICE = 2_000_000
+SLICE_S = 10 * DAY_S
 
 _SLICE = "slice="
+_FILES_PER_CORE = 2
 
 
 @dataclass(frozen=True)
 class Recording:
-    """A stored feed. ``events`` has the ``received_at`` and the ``event_at`` of its records."""
+    """A stored feed, and the time at which the event in each of its rows took place, if any."""
 
     rows: DataFrame
-    events: DataFrame
+    event_at: Column
 
     @classmethod
     def of_sightings(cls, sightings: DataFrame) -> "Recording":
         """A recording of typed sightings."""
-        return cls(sightings, readable(sightings).withColumnRenamed("seen_at", "event_at"))
+        is_read = F.col("plate").isNotNull() & F.col("gate").isNotNull()
+        return cls(sightings, F.when(is_read, F.col("seen_at")))
 
     @classmethod
     def of_sighting_messages(cls, messages: DataFrame) -> "Recording":
         """A recording of the sighting feed."""
-        decoded = SIGHTING_RECORD.decode(messages, "payload", ["seen_at"])
-        return cls(messages, decoded.withColumnRenamed("seen_at", "event_at"))
+        return cls(messages, SIGHTING_RECORD.field("payload", "seen_at"))
 
     @classmethod
     def of_pair_messages(cls, messages: DataFrame) -> "Recording":
         """A recording of the pair feed."""
-        decoded = PAIR_RECORD.decode(messages, "payload", ["last_seen"])
-        return cls(messages.drop("batch_key"), decoded.withColumnRenamed("last_seen", "event_at"))
+        return cls(messages.drop("batch_key"), PAIR_RECORD.field("payload", "last_seen"))
 
 
 class _Extent(NamedTuple):
-    """How many rows a recording has, when they arrived and how far they are out of order."""
+    """When a recording's events took place, and how far they are out of order."""
 
-    rows: int
-    first_arrival_us: int
-    last_arrival_us: int
     first_event_s: int
     last_event_s: int
     disorder_s: int
@@ -65,37 +59,39 @@ def replay(
     recording: Recording,
     build_job: Callable[..., StreamJob],
     output: str,
-    slices: int | None = None,
+    slice_s: int = SLICE_S,
     **arguments,
 ) -> DataFrame:
     """Deliver a recording to a job in arrival order, close the job and return its result.
 
-    The recording is cut into ``slices`` by time of arrival, by default as many as keep a batch
-    within what the cluster's cores can take. The job stops after each slice and resumes from
-    its saved progress. If it takes a lateness limit and ``arguments`` give none, it gets one
-    under which it drops nothing.
+    Each ``slice_s`` seconds of arrivals are one batch, after which the job stops and resumes from
+    its saved progress. State is freed between batches, so a dense feed wants short slices. If the
+    job takes a lateness limit and ``arguments`` give none, it gets one that drops nothing.
     """
     spark = recording.rows.sparkSession
     may_drop = "lateness_s" in arguments
-    if "lateness_s" in inspect.signature(build_job).parameters:
-        extent = _measure(recording.events, "event_at")
-        lossless_s = lossless_lateness_s(extent.disorder_s, extent.first_event_s)
-        arguments.setdefault("lateness_s", lossless_s)
-    else:
-        extent = _measure(recording.rows, "received_at")
-
     with scratch_folder(spark, "replay") as folder:
+        names, extent = _write_slices(recording, f"{folder}/slices", slice_s)
+        if not may_drop and "lateness_s" in inspect.signature(build_job).parameters:
+            arguments["lateness_s"] = _lossless_limit_s(extent, slice_s)
         job = build_job(spark, f"{folder}/feed", output, f"{folder}/progress", **arguments)
-        names = _write_slices(recording.rows, extent, f"{folder}/slices", slices)
-        # A resumed job applies its change logs again, which a long replay cannot afford.
-        long_replay = {CHANGE_LOGS_SETTING: "false"} if len(names) > MIN_SLICES else {}
-        with changed_settings(spark, long_replay):
-            dropped = _deliver(spark, job, folder, names, extent)
+        dropped = _deliver(spark, job, folder, names, extent)
     if dropped and not may_drop:
         raise RuntimeError(f"{dropped} rows were dropped as late, so the result is not whole")
     return job.result()
 
 
+def _lossless_limit_s(extent: _Extent, slice_s: int) -> int:
+    limit_s = lossless_lateness_s(extent.disorder_s, extent.first_event_s)
+    if any(extent) and limit_s > max(slice_s, SLICE_S):
+        warnings.warn(
+            f"losing nothing takes a lateness limit of {limit_s // DAY_S} days, which hardly "
+            "bounds the state; screen the recording for wrong clocks, or give lateness_s",
+            stacklevel=3,
+        )
+    return limit_s
+
+
 def _deliver(
     spark: SparkSession, job: StreamJob, folder: str, names: list[str], extent: _Extent
 ) -> int:
@@ -108,33 +104,25 @@ def _deliver(
     return dropped
 
 
-def _measure(rows: DataFrame, event_time: str) -> _Extent:
+def _write_slices(recording: Recording, folder: str, slice_s: int) -> tuple[list[str], _Extent]:
+    """Write the rows by slice and measure them on the way; the folder names come in order."""
+    rows, spark = recording.rows, recording.rows.sparkSession
     # A row trails an earlier arrival by at most the difference of their delivery lags.
-    lag_s = seconds_between(event_time, "received_at")
-    figures = rows.agg(
-        F.count("*"),
-        F.unix_micros(F.min("received_at")),
-        F.unix_micros(F.max("received_at")),
-        F.unix_seconds(F.min(event_time)),
-        F.unix_seconds(F.max(event_time)),
-        F.max(lag_s) - F.min(lag_s),
-    ).first()
-    return _Extent(*(figure or 0 for figure in figures))
-
-
-def _write_slices(rows: DataFrame, extent: _Extent, folder: str, slices: int | None) -> list[str]:
-    """Write the rows in slices of equal length of time; return the folder names in order."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    slices = slices or max(MIN_SLICES, math.ceil(extent.rows / (cores * ROWS_PER_CORE_AND_SLICE)))
-    slice_us = (extent.last_arrival_us - extent.first_arrival_us) // slices + 1
-    number = F.floor((F.unix_micros("received_at") - extent.first_arrival_us) / slice_us)
+    lag_s = seconds_between("event_at", "received_at")
+    watched, figures = observed(
+        rows.withColumn("event_at", recording.event_at),
+        first_event_s=F.unix_seconds(F.min("event_at")),
+        last_event_s=F.unix_seconds(F.max("event_at")),
+        disorder_s=F.max(lag_s) - F.min(lag_s),
+    )
+    files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
     (
-        # Rows without an event were not measured and may lie outside the extent.
-        rows.withColumn("slice", F.greatest(F.lit(0), F.least(number, F.lit(slices - 1))))
+        watched.withColumn("slice", period_no("received_at", slice_s))
+        .drop("event_at")
         .write.partitionBy("slice")
-        .option("maxRecordsPerFile", math.ceil(extent.rows / (slices * cores)))
+        .option("maxRecordsPerFile", rows.count() // files + 1)
         .parquet(folder)
     )
     names = filesystem.list_names(spark, folder, _SLICE)
-    return sorted(names, key=lambda name: int(name.removeprefix(_SLICE)))
+    names.sort(key=lambda name: int(name.removeprefix(_SLICE)))
+    return names, _Extent(**{name: figure or 0 for name, figure in figures.get.items()})

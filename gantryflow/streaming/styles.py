@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gantryflow.functions.clock import DAY_S
 from gantryflow.functions.speed import speed_kmh
 from gantryflow.models.clusters import STYLE_FEATURES, STYLES, style_features
 from gantryflow.models.kmeans import CLUSTERING, Clustering
 from gantryflow.operators.pairs import PAIR, pair_seconds
 from gantryflow.sources.batch_folder import BatchFolder
+from gantryflow.sources.feeds import require_folder
 from gantryflow.sources.keyed_table import KeyedTable
 from gantryflow.sources.scratch import cached
 from gantryflow.streaming.event_time import DEFAULT_LATENESS_S
@@ -17,8 +19,9 @@ from gantryflow.streaming.outputs import schema_of
 from gantryflow.streaming.state import first_copies
 
 PLATE_STYLES = "plate bigint, mean_speed_kmh double, mean_travel_s double, cluster_id int"
+_MODEL = f"{CLUSTERING}, as_of_s bigint"
 
-# With each batch, all earlier ones lose a twentieth of their weight.
+# With each day of traffic, all earlier drives lose a twentieth of their weight.
 DECAY = 0.95
 
 
@@ -33,41 +36,52 @@ def driving_styles_job(
     """Keep three driving styles up to date, and each plate's place among them.
 
     The first stage passes on each complete pair once. The second keeps every plate's running
-    means; the plates that a batch changed move the centres by one step of streaming k-means and
-    are upserted into ``<output>/plates`` with their style. ``<output>/model`` has the centres
-    after each batch. The job's result places all plates, idle ones too, by the latest centres.
+    means, and the plates that a batch changed move the centres by one step of streaming k-means.
+    They are upserted into ``<output>/plates`` with their style, and so is every other plate that
+    is now nearer to another centre. ``<output>/model`` has the centres after each batch. Styles
+    are numbered from the slowest when they are first found, and keep their numbers.
     """
+    require_folder(output)
     drives = BatchFolder(spark, f"{progress}/drives")
     models = BatchFolder(spark, f"{output}/model")
     table = KeyedTable(spark, f"{output}/plates", PLATE_STYLES, ["plate"])
 
-    def saved_styles(before: int | None = None) -> Clustering:
-        saved = Clustering.from_table(models.read_last(CLUSTERING, before))
-        return saved or Clustering.unfitted(STYLE_FEATURES)
-
     def write_batch(plates: DataFrame, batch: int) -> None:
         with cached(plates):
-            styles = saved_styles(before=batch)
-            if len(styles.centres) == STYLES:
-                styles = styles.update(plates, decay)
-            else:
-                so_far = plates.unionByName(table.read(before=batch).select(plates.columns))
-                styles = Clustering.unfitted(STYLE_FEATURES, so_far).fit(so_far, STYLES)
-            models.append(styles.to_table(spark), batch)
-            table.upsert(plates.withColumn("cluster_id", styles.nearest()), batch)
-
-    def result() -> DataFrame:
-        return table.read().withColumn("cluster_id", saved_styles().nearest())
+            saved = models.read_last(_MODEL, before=batch)
+            idle = table.read(before=batch).join(plates, "plate", "anti")
+            styles, as_of_s = _learn(saved, plates, idle, decay)
+            model = styles.to_table(spark).withColumn("as_of_s", F.lit(as_of_s).cast("bigint"))
+            models.append(model, batch)
+            moved = idle.where(F.col("cluster_id") != styles.nearest())
+            changed = plates.unionByName(moved, allowMissingColumns=True)
+            table.upsert(changed.withColumn("cluster_id", styles.nearest()), batch)
 
     pairs = first_copies(timed_pair_stream(spark, source), PAIR, "last_seen", lateness_s)
     new_drives = pairs.select(
         "plate",
         pair_seconds().alias("travel_s"),
         speed_kmh(F.col("length_km"), pair_seconds()).alias("speed_kmh"),
+        F.unix_seconds("last_seen").alias("as_of_s"),
     )
-    features = style_features(drives.stream(schema_of(new_drives)))
+    latest = F.max("as_of_s").alias("as_of_s")
+    features = style_features(drives.stream(schema_of(new_drives)), latest)
     stages = [
         Stage("distinct-drives", new_drives, "update", drives.append, f"{progress}/distinct"),
         Stage("driving-styles", features, "update", write_batch, f"{progress}/styles"),
     ]
-    return StreamJob(stages, result)
+    return StreamJob(stages, table.read)
+
+
+def _learn(
+    saved: DataFrame, plates: DataFrame, idle: DataFrame, decay: float
+) -> tuple[Clustering, int | None]:
+    """The styles after a batch's ``plates``, and the time of the latest drive behind them."""
+    styles = Clustering.from_table(saved)
+    then_s = saved.agg(F.max("as_of_s")).first()[0]
+    now_s = plates.agg(F.greatest(F.max("as_of_s"), F.lit(then_s))).first()[0]
+    if styles is None or len(styles.centres) < STYLES:
+        so_far = plates.unionByName(idle, allowMissingColumns=True)
+        return Clustering.unfitted(STYLE_FEATURES, so_far).fit(so_far, STYLES), now_s
+    weight = F.pow(F.lit(decay), (now_s - F.col("as_of_s")) / DAY_S)
+    return styles.update(plates, weight, decay ** ((now_s - then_s) / DAY_S)), now_s

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gantryflow.functions.clock import add_seconds, seconds_between
 from gantryflow.functions.speed import SPEED_LIMIT_KMH
 from gantryflow.operators.dimensions import broadcast_if_small
-from gantryflow.operators.messages import decode_sightings
 from gantryflow.operators.network import SEGMENT
 from gantryflow.operators.passages import MAX_TRAVEL_S, steps_on_segments
 from gantryflow.operators.reads import READ, readable
@@ -20,9 +19,9 @@ from gantryflow.operators.trips import outer_reads, trip_ends
 from gantryflow.schemas import SIGHTING_RECORD
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.streaming.event_time import DEFAULT_LATENESS_S, FeedEnd
-from gantryflow.streaming.inputs import message_stream, sighting_stream
+from gantryflow.streaming.inputs import sighting_stream
 from gantryflow.streaming.job import Stage, StreamJob
-from gantryflow.streaming.outputs import appending_job, schema_of, upserting_job
+from gantryflow.streaming.outputs import appender, appending_job, schema_of, upserting_job
 from gantryflow.streaming.state import new_greatest, settled_distinct
 
 # Two reads of one passage lie in the same or in neighbouring periods of this length.
@@ -33,7 +32,7 @@ def last_position_job(
     spark: SparkSession, source: str, output: str, progress: str, segments: DataFrame
 ) -> StreamJob:
     """Keep a table of every plate's last known gate and the gate that lies ahead of it."""
-    sightings = readable(decode_sightings(message_stream(spark, source))).drop("received_at")
+    sightings = readable(sighting_stream(spark, source)).drop("received_at")
     ahead = broadcast_if_small(segments).select(*SEGMENT).toDF("gate", "next_gate")
     positions = (
         new_greatest(sightings, "plate", ["seen_at", "gate", "msg_id"])
@@ -87,16 +86,17 @@ def overdue_vehicles_job(
     end, folder = FeedEnd(spark, progress), BatchFolder(spark, output)
     uncleared = partial(_uncleared_entries, segments=segments)
     overdue = end.limit_lateness(uncleared, _reads(spark, source), "seen_at", lateness_s)
+    append = appender(spark, output)
 
     def write_batch(reports: DataFrame, batch: int) -> None:
-        folder.append(reports.where(end.covers(F.col("due_at"))), batch)
+        append(reports.where(end.covers(F.col("due_at"))), batch)
 
     stage = Stage("overdue", overdue, "append", write_batch, progress, end)
     return StreamJob([stage], lambda: folder.read(schema_of(overdue)).drop("batch"))
 
 
 def _reads(spark: SparkSession, source: str) -> DataFrame:
-    return readable(sighting_stream(spark, source)).select(*READ)
+    return readable(sighting_stream(spark, source, READ)).select(*READ)
 
 
 def _closed_trips(reads: DataFrame) -> DataFrame:

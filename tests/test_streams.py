@@ -15,7 +15,16 @@ from gantryflow.plans import live_sql
 from gantryflow.plans.inputs import segments_in
 from gantryflow.sources.keyed_table import KeyedTable
 from gantryflow.sources.tables import read_table
-from gantryflow.streaming import chains, gates, pairing, presence, reception, speeds, vehicles
+from gantryflow.streaming import (
+    chains,
+    gates,
+    pairing,
+    presence,
+    reception,
+    speeds,
+    styles,
+    vehicles,
+)
 from gantryflow.streaming.job import Stage
 from gantryflow.streaming.replay import Recording, replay
 from tests.builders import DAY_S, LiveFeed, at, drive, pair_payload, sighting, sighting_payload
@@ -196,6 +205,69 @@ def test_a_flood_of_copies_is_counted_in_full(spark, tables, feed):
     assert updates == {pair_payload(7, 0, 0, count) for count in (1, 2, 5000)}
 
 
+def test_every_published_count_is_the_count_so_far(spark, tables, feed):
+    pairs = chains.presence_chain(spark, *feed.locations, tables.segments([(1, 2, 10.0)])).stages[0]
+    a, b = sighting_payload(7, 1, 10), sighting_payload(7, 2, 300)
+    for payloads in [(a, a, a, b, a), (sighting_payload(7, 1, 0),)]:
+        feed.send(*payloads)
+        pairs.drain()
+    expected = [(10, 10, 1), (10, 10, 2), (10, 10, 3), (10, 300, 4), (10, 300, 5), (0, 300, 6)]
+    updates = [text for _, text in published(spark, f"{feed.output}/pairs")]
+    assert sorted(updates) == sorted(2 * [pair_payload(7, *update) for update in expected])
+
+
+def test_running_pairs_drop_and_report_late_rows_and_free_their_state(spark, tables, feed):
+    pairs = chains.presence_chain(spark, *feed.locations, tables.segments([(1, 2, 10.0)])).stages[0]
+    dropped = []
+    for plate, second in enumerate((9000, 0, 0, 20_000, 20_001)):
+        feed.send(sighting_payload(plate, 1, second))
+        dropped.append(pairs.drain())
+    assert dropped == [0, 2, 2, 0, 0]
+    assert {text[0] for _, text in published(spark, f"{feed.output}/pairs")} == {"0", "3", "4"}
+    state = spark.read.format("statestore").load(f"{pairs.progress}/checkpoint")
+    assert set(tuples(state, "key.plate")) == {(3,), (4,)}
+
+
+def test_drops_are_counted_beyond_the_reports_that_spark_keeps(spark, configure, feed):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "2")
+    for plate, second in enumerate((9000, 9001, 0, 0, 9002, 9003, 9004)):
+        feed.send(sighting_payload(plate, 1, second))
+        time.sleep(0.01)
+    source = f"{feed.source}?maxFilesPerTrigger=1"
+    assert reception.dedup_job(spark, source, feed.output, feed.progress).drain() == 2
+
+
+def test_presence_records_carry_their_processing_time(spark, feed):
+    feed.send(pair_payload(7, 0, 0, 1))
+    before = dt.datetime.now(dt.UTC).replace(microsecond=0)
+    presence.segment_presence_job(spark, *feed.locations).drain()
+    (stamp,) = {text.split(",")[3] for _, text in published(spark, feed.output)}
+    assert before <= dt.datetime.fromisoformat(f"{stamp}Z") <= dt.datetime.now(dt.UTC)
+
+
+@pytest.mark.parametrize(("listed_only", "reasons"), [(False, []), (True, [("unknown_gate",)])])
+def test_screening_lets_unlisted_gates_pass_by_default(spark, tables, feed, listed_only, reasons):
+    feed.send(sighting_payload(7, 99, 0))
+    inputs = tables.segments(), f"{feed.output}-rejected"
+    job = reception.screen_job(spark, *feed.locations, *inputs, listed_gates_only=listed_only)
+    job.drain()
+    assert tuples(job.result(), "reason") == reasons
+
+
+def test_an_idle_plate_is_published_again_when_its_style_moves(spark, feed):
+    job = styles.driving_styles_job(spark, *feed.locations)
+
+    def styles_after(seconds_by_plate: dict[int, int]) -> dict[int, int]:
+        feed.send(*(pair_payload(plate, 0, took, 2) for plate, took in seconds_by_plate.items()))
+        job.drain()
+        stored = KeyedTable.open(spark, f"{feed.output}/plates").read()
+        assert tuples(job.result()) == tuples(stored)
+        return dict(tuples(stored.where("plate < 10"), "plate", "cluster_id"))
+
+    assert styles_after({1: 400, 2: 360, 3: 200}) == {1: 0, 2: 1, 3: 2}
+    assert styles_after(dict.fromkeys(range(10, 40), 1000)) == {1: 1, 2: 1, 3: 2}
+
+
 def test_a_chain_waits_until_a_count_of_two_is_final(spark, tables, feed):
     job = chains.speed_chain(spark, *feed.locations, tables.segments([(1, 2, 10.0)]))
     feed.send(*[sighting_payload(plate, gate, 200 * gate) for plate in (7, 8) for gate in (1, 2)])
@@ -288,11 +360,11 @@ def test_a_running_job_prints_to_the_console(spark, feed, capsys):
     assert "123456" in printed
 
 
-@pytest.mark.parametrize("slices", [1, 5])
-def test_batch_boundaries_do_not_change_presence(spark, awkward_dir, tmp_path, slices):
+@pytest.mark.parametrize("slice_s", [1000 * DAY_S, 3 * DAY_S])
+def test_batch_boundaries_do_not_change_presence(spark, awkward_dir, tmp_path, slice_s):
     recording = Recording.of_sighting_messages(read_table(spark, awkward_dir, "sighting_messages"))
     segments = segments_in(spark, awkward_dir)
-    result = replay(recording, chains.presence_chain, str(tmp_path), slices, segments=segments)
+    result = replay(recording, chains.presence_chain, str(tmp_path), slice_s, segments=segments)
     assert_matches_sql(result, live_sql.STREAM_CHAIN_PRESENCE, awkward_dir)
 
 
@@ -301,7 +373,8 @@ def test_a_replay_keeps_the_rows_of_a_reset_clock(tables, tmp_path, reset_to):
     sent = [(1, f"7,1,1.0,{reset_to},T", at(0)), (2, sighting_payload(7, 2, 60), at(60))]
     recording = Recording.of_sighting_messages(tables.of(schemas.MESSAGES, sent))
 
-    firsts = replay(recording, reception.dedup_job, str(tmp_path / "firsts"))
+    with pytest.warns(UserWarning, match="hardly bounds the state"):
+        firsts = replay(recording, reception.dedup_job, str(tmp_path / "firsts"))
+        trips = replay(recording, vehicles.trips_job, str(tmp_path / "trips"))
     assert tuples(firsts, "msg_id", "seen_at") == [(1, reset_to), (2, at(60))]
-    trips = replay(recording, vehicles.trips_job, str(tmp_path / "trips"))
     assert tuples(trips, "started_at", "origin_gate") == [(reset_to, 1), (at(60), 2)]
