@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.graphs import connected_components
-from gantryflow.sources.scratch import materialize, materialize_with
+from gantryflow.operators.passages import MAX_TRAVEL_S
+from gantryflow.operators.reads import BLOCK_S
+from gantryflow.sources.scratch import Workspace, materialize
 
 JOINT_WITHIN_S = 2
 MIN_SHARED_SEGMENTS = 3
-# More passages than this in one cell are a crowd, as when stuck clocks give a whole day's
-# vehicles the same times. The value affects only the speed of the search, not its result.
+# A cell with more passages than this is a crowd, as when stuck clocks give a whole day's vehicles
+# the same times, and is split into shares of this size. The value never affects the result.
 CROWD_SIZE = 200
 
 _CELL_S = 8
@@ -28,30 +30,32 @@ def convoy_pairs(
     passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Each two plates with joint passages on at least ``min_segments`` different segments."""
-    points = _on_grid(passages)
-    return _linked_plates(points, _crowds(points, crowd_size), min_segments)
+    with Workspace(passages.sparkSession) as work:
+        points = _on_grid(passages, min_segments, work).withColumn("team", F.col("plate"))
+        return materialize(_linked_plates(points, min_segments, crowd_size, work), "convoy-pairs")
 
 
-def convoy_links(passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS) -> DataFrame:
-    """Enough of the ``convoy_pairs`` to connect every convoy.
+def convoy_links(
+    passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Links that connect exactly the plates that ``convoy_pairs`` connects, but far fewer.
 
-    Plates with the very same passages have the same partners. Where there are crowds, one of them
-    stands in for all and the others are linked to it alone, so a fleet costs a link per plate.
+    Plates that plainly drive together are first gathered into teams, at one link per plate. Then
+    only plates of different teams are compared, so a fleet is never paired with itself.
     """
-    points = _on_grid(passages)
-    crowds = _crowds(points, CROWD_SIZE)
-    if crowds is None:
-        return _linked_plates(points, crowds, min_segments).select(_PLATES)
-    doubles = materialize(_doubles(points, min_segments), "doubles")
-    stand_ins = points.join(broadcast_if_small(doubles.select("plate")), "plate", "anti")
-    links = _linked_plates(stand_ins, crowds, min_segments).select(_PLATES)
-    return links.union(doubles.select("stand_in", "plate"))
+    with Workspace(passages.sparkSession) as work:
+        points = _on_grid(passages, min_segments, work)
+        teams = connected_components(_plain_links(points, min_segments, work)).toDF("plate", "team")
+        teamed = points.join(broadcast_if_small(teams), "plate", "left")
+        teamed = teamed.withColumn("team", F.coalesce("team", "plate"))
+        across = _linked_plates(teamed, min_segments, crowd_size, work).select(_PLATES)
+        within = teams.where(F.col("plate") != F.col("team"))
+        return materialize(across.union(within), "convoy-links")
 
 
 def convoy_groups(links: DataFrame) -> DataFrame:
     """The linked plates, each with the least plate and the size of its convoy."""
-    edges = materialize(links.select(_PLATES).toDF("a", "b"), "convoy-links")
-    members = connected_components(edges)
+    members = connected_components(links.select(_PLATES).toDF("a", "b"))
     # Stored, so that adaptive execution can split a giant convoy's side of the join.
     convoys = materialize(
         members.groupBy("component").agg(
@@ -64,21 +68,41 @@ def convoy_groups(links: DataFrame) -> DataFrame:
     )
 
 
-def _crowds(points: DataFrame, crowd_size: int) -> DataFrame | None:
-    """The crowded cells with their ``count`` of passages; ``None`` if there are none."""
-    crowds, found = materialize_with(
-        points.groupBy(_CELL).count().where(F.col("count") > crowd_size), "crowds", n=F.count("*")
+def _meetings(marked: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The joint passages of different teams of which at least one is not deferred.
+
+    A crowd's passages lie in shares that go to different tasks, and a passage nearby visits them
+    all. The crowd's largest team has shares of its own, which its members need not visit.
+    """
+    is_main = F.col("team") == F.col("main_team")
+    lot, others = F.xxhash64("plate"), F.coalesce("other_shares", F.lit(1))
+    share = F.when(is_main, -1 - F.pmod(lot, "main_shares")).otherwise(F.pmod(lot, others))
+    first = F.when(~is_main, -F.col("main_shares")).otherwise(0)
+    visitors = (
+        _to_cells_in_reach(marked.where(~F.col("deferred")).drop(*crowds.drop(*_CELL).columns))
+        .join(broadcast_if_small(crowds), _CELL, "left")
+        .withColumn("share", F.explode(F.sequence(first, others - 1)))
     )
-    return crowds if found["n"] else None
+    once = F.col("b.deferred") | (F.col("a.plate") < F.col("b.plate"))
+    wanted = once & (F.col("a.team") != F.col("b.team"))
+    return _joint(visitors, marked.withColumn("share", share), [*_CELL, "share"], wanted)
+
 
+def _linked_plates(
+    points: DataFrame, min_segments: int, crowd_size: int, work: Workspace
+) -> DataFrame:
+    """The plates of different teams that share enough segments, without pairing up mere crowds.
 
-def _linked_plates(points: DataFrame, crowds: DataFrame | None, min_segments: int) -> DataFrame:
-    if crowds is None:
-        joint = _joint(points, points, F.col("a.plate") < F.col("b.plate"))
-    else:
-        joint = _joint_around_crowds(points, crowds, min_segments)
+    Each plate defers its crowded passages on one segment fewer than it must share. Plates that
+    qualify therefore also meet with a passage that is not deferred, and only for plates that met
+    there are the deferred passages compared.
+    """
+    crowds = work.store(_crowds(points, crowd_size), "crowds")
+    marked = work.store(_defer_crowded(points, crowds, min_segments - 1), "marked-passages")
+    met = work.store(_meetings(marked, crowds), "met")
     return (
-        joint.groupBy(_PLATES)
+        met.unionByName(_deferred_meetings(met, marked.where("deferred")))
+        .groupBy(_PLATES)
         .agg(
             F.countDistinct("entry_gate").alias("shared_segments"),
             F.count("*").alias("joint_passages"),
@@ -89,56 +113,89 @@ def _linked_plates(points: DataFrame, crowds: DataFrame | None, min_segments: in
     )
 
 
-def _doubles(points: DataFrame, min_segments: int) -> DataFrame:
-    """Each ``plate`` that drove enough segments exactly as a lesser ``stand_in`` did.
+def _plain_links(points: DataFrame, min_segments: int, work: Workspace) -> DataFrame:
+    """A spanning set of links for each clique of plates that can be read off a grid.
 
-    Sets of passages are compared by a 128-bit fingerprint, so no plate's are ever gathered.
+    Passages in one box of three by three seconds are all joint. So plates whose consecutive
+    passages on enough segments fall into the same boxes are all linked, and a link from each to
+    the least will do. The grid is tried in every position, lest its lines cut a fleet apart.
     """
-    halves = [
-        F.bit_xor(F.xxhash64(F.lit(half), "entry_gate", "entered", "exited")).alias(half)
-        for half in ("high", "low")
-    ]
-    prints = materialize(
-        points.groupBy("plate")
-        .agg(F.countDistinct("entry_gate").alias("segments"), *halves)
-        .where(F.col("segments") >= min_segments),
-        "fingerprints",
-    )
-    fleets = materialize(
-        prints.groupBy("high", "low")
-        .agg(F.min("plate").alias("stand_in"), F.count("*").alias("plates"))
-        .where(F.col("plates") > 1),
-        "fleets",
+    box_s, entered = JOINT_WITHIN_S + 1, F.col("entered")
+    blocks = (F.floor(at / BLOCK_S) for at in (entered, entered + min_segments * MAX_TRAVEL_S))
+    in_order = Window.partitionBy("plate", "block").orderBy("entered")
+    passage = F.struct("entry_gate", "entered", "exited")
+    run = F.array(*(F.lag(passage, back).over(in_order) for back in range(min_segments)))
+
+    def box(point: Column) -> Column:
+        times = (F.floor((point[name] + F.col("shift")) / box_s) for name in ("entered", "exited"))
+        return F.array("shift", point["entry_gate"], *times)
+
+    runs = work.store(
+        points.withColumn("block", F.explode(F.sequence(*blocks)))
+        .withColumn("run", run)
+        .where(F.size(F.array_distinct(F.array_compact("run.entry_gate"))) == min_segments)
+        .withColumn("shift", F.explode(F.lit(list(range(box_s)))))
+        .select("plate", F.flatten(F.transform("run", box)).alias("boxes")),
+        "runs",
     )
-    members = prints.join(fleets, ["high", "low"]).select("plate", "stand_in")
-    return members.where(F.col("plate") != F.col("stand_in"))
+    cliques = runs.groupBy("boxes").agg(F.min("plate").alias("a"), F.max("plate").alias("most"))
+    cliques = work.store(cliques.where(F.col("a") != F.col("most")), "cliques")
+    links = runs.join(cliques, "boxes").select("a", F.col("plate").alias("b"))
+    return work.store(links.where(F.col("a") != F.col("b")).distinct(), "plain-links")
 
 
 def _cell_of(seconds: Column) -> Column:
     return F.floor(seconds / _CELL_S)
 
 
-def _on_grid(passages: DataFrame) -> DataFrame:
+def _on_grid(passages: DataFrame, min_segments: int, work: Workspace) -> DataFrame:
+    """The passages of plates that drove enough different segments, with their cells."""
     points = passages.select(
         "plate",
         "entry_gate",
         F.unix_seconds("entered_at").alias("entered"),
         F.unix_seconds("exited_at").alias("exited"),
     )
-    return materialize(points, "passages").withColumns(
+    points = work.store(points, "passages")
+    driven = points.groupBy("plate").agg(F.countDistinct("entry_gate").alias("segments"))
+    plates = work.store(driven.where(F.col("segments") >= min_segments), "plates")
+    return work.store(points.join(plates, "plate", "semi"), "points").withColumns(
         {"entry_cell": _cell_of(F.col("entered")), "exit_cell": _cell_of(F.col("exited"))}
     )
 
 
-def _joint(a: DataFrame, b: DataFrame, wanted: Column) -> DataFrame:
-    """The joint passages, one from ``a`` and one from ``b``, that meet a further condition."""
+def _crowds(points: DataFrame, crowd_size: int) -> DataFrame:
+    """The crowded cells with their ``count`` of passages, their largest team and their shares."""
+    largest = F.max(F.struct("count", "team"))
+    rest = F.sum("count") - largest["count"]
+    return (
+        points.groupBy(*_CELL, "team")
+        .count()
+        .groupBy(_CELL)
+        .agg(
+            F.sum("count").alias("count"),
+            largest["team"].alias("main_team"),
+            F.ceil(largest["count"] / (crowd_size + 1)).alias("main_shares"),
+            F.ceil((rest + 1) / (crowd_size + 1)).alias("other_shares"),
+        )
+        .where(F.col("count") > crowd_size)
+    )
+
+
+def _to_cells_in_reach(points: DataFrame) -> DataFrame:
     for cell, time in (("entry_cell", "entered"), ("exit_cell", "exited")):
         reach = (_cell_of(F.col(time) + side) for side in (-JOINT_WITHIN_S, JOINT_WITHIN_S))
-        a = a.withColumn(cell, F.explode(F.sequence(*reach)))
+        points = points.withColumn(cell, F.explode(F.sequence(*reach)))
+    return points
+
+
+def _joint(a: DataFrame, b: DataFrame, keys: list[str], wanted: Column) -> DataFrame:
+    """The joint passages, one from ``a`` and one from ``b``, that meet a further condition."""
+    for time in ("entered", "exited"):
         wanted &= F.abs(F.col(f"a.{time}") - F.col(f"b.{time}")) <= JOINT_WITHIN_S
     return (
         a.alias("a")
-        .join(b.alias("b"), _CELL)
+        .join(b.alias("b"), keys)
         .where(wanted)
         .select(
             F.least("a.plate", "b.plate").alias("plate_a"),
@@ -150,21 +207,8 @@ def _joint(a: DataFrame, b: DataFrame, wanted: Column) -> DataFrame:
     )
 
 
-def _joint_around_crowds(points: DataFrame, crowds: DataFrame, min_segments: int) -> DataFrame:
-    """All joint passages of plates that share enough segments, without pairing up the crowds.
-
-    Each plate defers its crowded passages on one segment fewer than it must share. Plates that
-    qualify therefore also meet with a passage that is not deferred, and only for plates that met
-    there are the deferred passages compared.
-    """
-    marked = materialize(_defer_crowded(points, crowds, min_segments - 1), "marked-passages")
-    once = F.col("b.deferred") | (F.col("a.plate") < F.col("b.plate"))
-    met = materialize(
-        _joint(marked.where(~F.col("deferred")), marked, once).where("plate_a != plate_b"), "met"
-    )
-
-    # Of two plates, the one with fewer deferred passages looks for the other.
-    deferred = marked.where("deferred")
+def _deferred_meetings(met: DataFrame, deferred: DataFrame) -> DataFrame:
+    """Of two plates that met, the one with fewer deferred passages looks for the other's."""
     loads = deferred.groupBy("plate").agg(F.struct(F.count("*"), "plate").alias("load"))
     searches = (
         met.select(_PLATES)
@@ -177,7 +221,8 @@ def _joint_around_crowds(points: DataFrame, crowds: DataFrame, min_segments: int
         )
         .join(deferred, "plate")
     )
-    return met.unionByName(_joint(searches, deferred, F.col("a.partner") == F.col("b.plate")))
+    is_partner = F.col("a.partner") == F.col("b.plate")
+    return _joint(_to_cells_in_reach(searches), deferred, _CELL, is_partner)
 
 
 def _defer_crowded(points: DataFrame, crowds: DataFrame, segments_per_plate: int) -> DataFrame:
@@ -193,5 +238,5 @@ def _defer_crowded(points: DataFrame, crowds: DataFrame, segments_per_plate: int
         .where(F.col("rank") <= segments_per_plate)
     )
     return sized.join(worst, ["plate", "entry_gate"], "left").select(
-        *points.columns, (in_crowd & F.col("rank").isNotNull()).alias("deferred")
+        *sized.columns, (in_crowd & F.col("rank").isNotNull()).alias("deferred")
     )

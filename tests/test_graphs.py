@@ -56,6 +56,33 @@ def test_a_fleet_with_the_same_passages_costs_a_link_per_plate(tables):
     assert set(tuples(convoys.convoy_groups(links), "convoy_id", "convoy_size")) == {(1, 20_001)}
 
 
+def test_a_fleet_with_jitter_costs_a_link_per_plate(tables):
+    rng = random.Random(1)
+    fleet = [
+        (plate, gate, times[gate], times[gate + 1])
+        for plate in range(20_000)
+        for times in [[301 * gate + rng.randint(0, 1) for gate in range(6)]]
+        for gate in range(5)
+    ]
+    assert convoys.convoy_links(passage_table(tables, fleet)).count() == 19_999
+
+
+@pytest.mark.parametrize("crowd_size", [2, convoys.CROWD_SIZE])
+def test_few_links_make_the_same_convoys_as_all_pairs(tables, crowd_size):
+    rng = random.Random(2)
+    driven = [
+        (plate, gate, start + rng.randint(0, 3), start + 300 + rng.randint(0, 3))
+        for plate, gate in itertools.product(range(120), range(4))
+        for start in [400 * gate + 3 * (plate // 8)]
+        if rng.random() < 0.85
+    ]
+    table = passage_table(tables, driven)
+    expected = tuples(convoys.convoy_groups(convoys.convoy_pairs(table)))
+    links = convoys.convoy_links(table, crowd_size=crowd_size)
+    assert tuples(convoys.convoy_groups(links)) == expected
+    assert len({convoy for _, convoy, _ in expected}) > 5
+
+
 def test_convoys_of_a_long_chain_a_hub_and_a_couple(tables):
     chain = random.Random(1).sample(range(300), 300)
     hub = [(1500, plate) for plate in range(1000, 1400)]
