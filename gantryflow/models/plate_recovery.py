@@ -2,11 +2,12 @@
 
 A vehicle that is read before and after a gate, but not at it, leaves a hole with a well
 predictable time. A doubtful sighting at that gate fills the hole if each is the other's nearest
-in time and their countries do not disagree. Plate codes are anonymised, so the digits of a
-misread say nothing about the true plate.
+in time and their countries do not disagree; then those that are left are matched likewise.
+Plate codes are anonymised, so the digits of a misread say nothing about the true plate.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.plates import is_jump
 from gantryflow.operators.reads import BLOCK_S, READ, link_all, require
 from gantryflow.operators.routing import skipped_gates
-from gantryflow.sources.scratch import materialize
+from gantryflow.sources.scratch import Workspace, materialize
 
 # The time of a hole is typically this far off, and is never trusted beyond the tolerance.
 TYPICAL_ERROR_S = 6.0
@@ -27,6 +28,8 @@ TOLERANCE_S = 30
 PLACEHOLDER_MIN_JUMPS = 10
 PLACEHOLDER_JUMP_SHARE = 0.03
 
+_EVENT = ("event", "second", "is_hole", "plate", "defect")
+
 
 def recover_plates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     """One row per doubtful read that a vehicle was found for.
@@ -34,27 +37,17 @@ def recover_plates(sightings: DataFrame, segments: DataFrame) -> DataFrame:
     ``read_as`` is the code that the camera gave and ``defect`` why it is doubted: ``no_plate``,
     ``placeholder`` or ``seen_once``. ``plate`` is the vehicle, ``error_s`` the distance from its
     predicted time, and ``confidence`` (0 to 1) falls as other explanations come close.
+    Sightings of one code, gate and second are different reads if their lane or country differs.
     """
-    plateless = _reads_with_country(sightings.where(F.isnull("plate")))
-    steps = materialize(link_all(_reads_with_country(require(sightings, "plate"))), "steps")
-    codes = materialize(_doubtful_codes(steps), "doubtful-codes")
-    placeholders = broadcast_if_small(codes.where(F.col("defect") == "placeholder").select("plate"))
-    # Null and placeholder plates are the hot keys; they stay out of the join that shuffles.
-    ordinary = steps.join(placeholders, "plate", "anti")
-    doubtful = (
-        _as_events(plateless, F.lit("no_plate"))
-        .unionByName(_as_events(steps.join(placeholders, "plate"), F.lit("placeholder")))
-        .unionByName(_as_events(ordinary.join(codes, "plate"), F.col("defect")))
-    )
-    holes = _holes(ordinary, segments)
-    events = materialize(doubtful.unionByName(holes, allowMissingColumns=True), "reads-and-holes")
-
-    same_country = materialize(_match(require(events, "country"), ["gate", "country"]), "matches")
-    filled = same_country.select("gate", "plate", F.col("expected_s").alias("second"))
-    open_holes = events.where(F.isnull("defect")).join(filled, filled.columns, "anti")
-    countryless = events.where(F.isnotnull("defect") & F.isnull("country"))
-    any_country = _match(countryless.unionByName(open_holes), ["gate"])
-    return same_country.unionByName(any_country).drop("expected_s")
+    with Workspace(sightings.sparkSession) as work:
+        events = _reads_and_holes(sightings, segments, work)
+        same_country, left = _match_all(require(events, "country"), ["gate", "country"], work)
+        any_country, _ = _match_all(
+            left.where(F.isnull("defect")).unionByName(events.where(F.isnull("country"))),
+            ["gate"],
+            work,
+        )
+        return materialize(same_country.unionByName(any_country).drop("events"), "recovered")
 
 
 def repaired_reads(sightings: DataFrame, recovered: DataFrame, min_confidence: float) -> DataFrame:
@@ -72,14 +65,27 @@ def _doubtful_codes(steps: DataFrame) -> DataFrame:
     return require(steps.groupBy("plate").agg(defect.alias("defect")), "defect")
 
 
-def _reads_with_country(sightings: DataFrame) -> DataFrame:
-    located = require(sightings, "gate", "seen_at")
-    return located.groupBy(*READ).agg(F.min(country_code("country")).alias("country"))
+def _reads_and_holes(sightings: DataFrame, segments: DataFrame, work: Workspace) -> DataFrame:
+    """Each doubtful read, which has a ``defect``, and each hole, as a numbered ``event``."""
+    located = require(sightings, "gate", "seen_at").withColumn("country", country_code("country"))
+    reads = require(located, "plate").groupBy(*READ).agg(F.min("country").alias("country"))
+    steps = work.store(link_all(reads), "steps")
+    codes = work.store(_doubtful_codes(steps), "doubtful-codes")
+    placeholders = broadcast_if_small(codes.where(F.col("defect") == "placeholder"))
+    # Null and placeholder plates are the hot keys; they stay out of the join that shuffles.
+    ordinary = steps.join(placeholders, "plate", "anti")
+    unreadable = located.join(placeholders, "plate", "left").withColumn(
+        "defect", F.when(F.isnull("plate"), "no_plate").otherwise(F.col("defect"))
+    )
+    vehicles = require(unreadable, "defect").select(*READ, "lane", "country", "defect").distinct()
+    doubtful = _as_events(vehicles).unionByName(_as_events(ordinary.join(codes, "plate")))
+    events = doubtful.unionByName(_holes(ordinary, segments), allowMissingColumns=True)
+    return work.store(events.withColumn("event", F.monotonically_increasing_id()), "events")
 
 
-def _as_events(reads: DataFrame, defect: Column) -> DataFrame:
+def _as_events(reads: DataFrame) -> DataFrame:
     second = F.unix_seconds("seen_at").alias("second")
-    return reads.select("gate", "country", second, "plate", defect.alias("defect"))
+    return reads.select("gate", "country", second, "plate", "defect")
 
 
 def _holes(steps: DataFrame, segments: DataFrame) -> DataFrame:
@@ -91,6 +97,20 @@ def _holes(steps: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def _match_all(
+    events: DataFrame, keys: Sequence[str], work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Match until no read has a hole within the tolerance; the matches and the events left."""
+    found = []
+    while True:
+        matches, counts = work.store_with(_match(events, keys), "matches", pairs=F.count("*"))
+        found.append(matches)
+        if not counts["pairs"]:
+            return reduce(DataFrame.unionByName, found), events
+        matched = matches.select(F.explode("events").alias("event"))
+        events = work.store(events.join(matched, "event", "anti"), "unmatched")
+
+
 def _match(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair the doubtful reads and holes that are each other's nearest within ``keys``.
 
@@ -123,7 +143,7 @@ def _match(events: DataFrame, keys: Sequence[str]) -> DataFrame:
             hole["plate"].alias("plate"),
             error_s.alias("error_s"),
             (_likelihood(error_s) / explanations).alias("confidence"),
-            hole["second"].alias("expected_s"),
+            F.array(read["event"], hole["event"]).alias("events"),
         )
     )
 
@@ -131,14 +151,16 @@ def _match(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _time_line(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each four events in a row: ``before``, ``this``, ``following`` and ``after``.
 
-    An event knows how far it is from one of the other kind, ``back_s`` and ``ahead_s``. The line
-    has at most one event per second and kind, and is cut into blocks that overlap.
+    An event knows how far it is from one of the other kind, ``back_s`` and ``ahead_s``. The n-th
+    events of each second and kind form a line of their own, which is cut into blocks that overlap.
     """
     second, is_hole = F.col("second"), F.col("is_hole")
     margin = 2 * TOLERANCE_S
     blocks = F.sequence(F.floor((second - margin) / BLOCK_S), F.floor((second + margin) / BLOCK_S))
-    forwards = Window.partitionBy(*keys, "block").orderBy("second", "is_hole")
-    backwards = Window.partitionBy(*keys, "block").orderBy(F.desc("second"), F.desc("is_hole"))
+    tied = Window.partitionBy(*keys, "second", "is_hole")
+    line = Window.partitionBy(*keys, "line", "block")
+    forwards = line.orderBy("second", "is_hole")
+    backwards = line.orderBy(F.desc("second"), F.desc("is_hole"))
 
     def seconds_since_other_kind(direction: WindowSpec) -> Column:
         def last_of(kind: Column) -> Column:
@@ -152,12 +174,13 @@ def _time_line(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         "after": F.lead("this", 2).over(forwards),
     }
     return (
-        events.groupBy(*keys, "second", F.isnull("defect").alias("is_hole"))
-        .agg(F.min(F.struct("plate", "defect")).alias("who"), F.count("*").alias("ties"))
+        events.withColumn("is_hole", F.isnull("defect"))
+        .withColumn("line", F.row_number().over(tied.orderBy("plate", "defect")))
+        .withColumn("ties", F.count("*").over(tied))
         .withColumn("block", F.explode(blocks))
         .withColumn("ahead_s", seconds_since_other_kind(backwards))
         .withColumn("back_s", seconds_since_other_kind(forwards))
-        .withColumn("this", F.struct("second", "is_hole", "who.*", "ties", "back_s", "ahead_s"))
+        .withColumn("this", F.struct(*_EVENT, "ties", "back_s", "ahead_s"))
         .withColumns(neighbours)
         .where(F.col("block") == F.floor(second / BLOCK_S))
     )

@@ -99,6 +99,17 @@ def test_each_kind_of_doubtful_read_fills_its_hole(tables):
     ]
 
 
+def test_all_unreadable_vehicles_of_one_second_are_recovered(tables):
+    vehicles = [(1, 1.0, "T", 0), (2, 2.0, "KV", 0), (3, 2.0, "T", 0), (4, 3.0, "T", 2)]
+    rows = [
+        sighting(code, gate, second, lane, country)
+        for plate, lane, country, delay in vehicles
+        for code, gate, second in [(plate, 1, delay), (None, 2, 300), (plate, 3, 600 + delay)]
+    ]
+    recovered = recover_plates(tables.sightings(rows), tables.segments())
+    assert tuples(recovered, "plate", "seen_at") == [(plate, at(300)) for plate in (1, 2, 3, 4)]
+
+
 def test_recovered_reads_make_broken_passages_whole(tables):
     sightings = tables.sightings([*drive(7, 0, (1, 3), 600), sighting(None, 2, 302)])
     recovered = recover_plates(sightings, tables.segments())
