@@ -12,6 +12,7 @@ from gantryflow.operators.histograms import WEIGHT, histogram, weighted_count
 from gantryflow.operators.numbering import number_rows
 from gantryflow.operators.reads import require
 from gantryflow.schemas import PAIR_RECORD
+from gantryflow.sources.scratch import materialize
 
 LATE_AFTER_S = 20 * MINUTE_S
 AUDITED_LIMITS_MINUTES = (1, 5, 10, 20, 60)
@@ -78,13 +79,13 @@ def watermark_losses(
     rows received before it. Rows are counted per gate and second first, so a bulk delivery with
     one time of arrival is small by the time it meets its front.
     """
-    arrivals = require(sightings, "gate", "seen_at")
+    located = require(sightings, "gate", "seen_at")
+    arrivals = materialize(histogram(located, "gate", "seen_at", "received_at"), "arrivals")
     behind_s = seconds_between("seen_at", "front")
     late_rows = [weighted_count(behind_s > limit * MINUTE_S) for limit in limits_minutes]
     per_limit = F.map_from_arrays(F.lit(list(limits_minutes)), F.array(*late_rows))
     return (
-        histogram(arrivals, "gate", "seen_at", "received_at")
-        .join(_fronts(arrivals), "received_at")
+        arrivals.join(_fronts(arrivals), "received_at")
         .groupBy("gate")
         .agg(F.sum(WEIGHT).alias("sightings"), per_limit.alias("per_limit"))
         .select("gate", "sightings", F.explode("per_limit").alias("limit_minutes", "late_rows"))

@@ -4,10 +4,12 @@ An average speed is a listed length over the difference of two clocks, for two r
 taken to be one vehicle. Each of the three can be wrong, and each leaves its own trace in traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.functions.clock import HOUR_S, utc_day
+from gantryflow.functions.clock import HOUR_S, in_day_range, utc_day
 from gantryflow.functions.speed import MAX_PLAUSIBLE_KMH, SPEED_LIMIT_KMH, speed_kmh
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.histograms import WEIGHT, histogram, weighted_median
@@ -19,51 +21,72 @@ from gantryflow.sources.scratch import materialize
 # Taken off a measured speed in the vehicle's favour: five percent, and at least 5 km/h.
 TOLERANCE_SHARE = 0.05
 MIN_TOLERANCE_KMH = 5.0
-# Traffic never makes a whole day this much quicker than usual; a wrong clock does.
-QUICK_DAY_FACTOR = 0.85
+# A day's travel times are compared with those of this many days before and after it.
+USUAL_DAYS = 7
+# A day's offences follow from the sightings of this many days around it: a passage across
+# midnight brings in the day before, and so do the passages that this day is compared with.
+EVIDENCE_DAYS = USUAL_DAYS + 2
 # A listed length this far from the one that traffic implies should be looked at.
 SUSPECT_LENGTH_SHARE = 0.15
 
+_ENTRY = ["entry_gate", "entry_day"]
+_EXIT = ["entry_gate", "exit_day"]
+
 
 def speeding_offences(
-    sightings: DataFrame, segments: DataFrame, limit_kmh: float = SPEED_LIMIT_KMH
+    sightings: DataFrame,
+    segments: DataFrame,
+    limit_kmh: float = SPEED_LIMIT_KMH,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
 ) -> DataFrame:
     """List each plate's worst speeding of each day, where the evidence holds up.
 
-    A passage counts if its speed less the tolerance, ``charged_kmh``, is above the limit. It does
-    not if the speed is impossible, if everyone seemed fast on that segment that day, or if the
-    plate was in two places at once that day, as clones and placeholders are.
+    A wrong clock makes everyone seem quicker, so whatever a segment's median time on a day falls
+    short of its usual one is added to each vehicle's time. A passage counts if the speed that
+    this leaves, less the tolerance, is above the limit; that is ``charged_kmh``. It does not if
+    its speed is impossible, or if the plate was in two places at once that day, as clones and
+    placeholders are. To judge a range of days, pass the ``EVIDENCE_DAYS`` around it too.
     """
     steps = materialize(short_steps(sightings, min_s=0), "steps")
     shared_codes = steps.where(is_jump()).select("plate", utc_day("seen_at").alias("exit_day"))
-    driven = steps_on_segments(steps.where(F.col("gap_s") > 0), segments).withColumn(
-        "exit_day", utc_day("exited_at")
+    driven = steps_on_segments(steps.where(F.col("gap_s") > 0), segments).withColumns(
+        {"entry_day": utc_day("entered_at"), "exit_day": utc_day("exited_at")}
     )
-    quick_days = broadcast_if_small(materialize(_quick_days(driven), "quick-days"))
+    shortfalls = broadcast_if_small(materialize(_shortfalls(driven), "shortfalls"))
 
-    speed = F.col("speed_kmh")
+    granted_s = F.greatest("on_entry_s", "on_exit_s", F.lit(0.0))
+    speed = speed_kmh(F.col("length_km"), F.col("travel_s") + granted_s)
     charged = speed - F.greatest(speed * TOLERANCE_SHARE, F.lit(MIN_TOLERANCE_KMH))
-    worst = F.max(F.struct("speed_kmh", charged.alias("charged_kmh"), "exited_at", *SEGMENT))
+    worst = F.max(F.struct("charged_kmh", "exited_at", "speed_kmh", *SEGMENT))
     return (
-        driven.where((charged > limit_kmh) & (speed <= MAX_PLAUSIBLE_KMH))
-        .join(quick_days, ["entry_gate", "exit_day"], "anti")
+        driven.where(in_day_range(F.col("exit_day"), first_day, last_day))
+        .join(shortfalls.toDF(*_ENTRY, "on_entry_s"), _ENTRY, "left")
+        .join(shortfalls.toDF(*_EXIT, "on_exit_s"), _EXIT, "left")
+        .withColumn("charged_kmh", charged)
+        .where((F.col("charged_kmh") > limit_kmh) & (F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH))
         .groupBy("plate", "exit_day")
         .agg(F.count("*").alias("offences"), worst.alias("worst"))
         .join(shared_codes.distinct(), ["plate", "exit_day"], "anti")
-        .select("plate", "exit_day", "offences", "worst.*")
+        .select("*", "worst.*")
+        .select("plate", "exit_day", "offences", "speed_kmh", "charged_kmh", "exited_at", *SEGMENT)
     )
 
 
-def check_lengths(passages: DataFrame) -> DataFrame:
-    """Compare each driven segment's listed length with the one that its traffic implies.
+def check_lengths(passages: DataFrame, segments: DataFrame) -> DataFrame:
+    """Compare each segment's listed length with the one that its traffic implies, if it has any.
 
     That is the distance covered in the segment's median time at the network's typical speed, the
     median over segments. A slip in the hand-typed length stands out; so does a lower speed limit.
     """
-    medians = (
-        histogram(passages, *SEGMENT, "length_km", "travel_s")
-        .groupBy(*SEGMENT, "length_km")
+    driven = (
+        histogram(passages, *SEGMENT, "travel_s")
+        .groupBy(*SEGMENT)
         .agg(F.sum(WEIGHT).alias("passages"), weighted_median("travel_s").alias("median_s"))
+    )
+    medians = (
+        segments.join(driven, list(SEGMENT), "left")
+        .fillna({"passages": 0})
         .withColumn("speed_kmh", speed_kmh(F.col("length_km"), F.col("median_s")))
     )
     medians = materialize(medians, "segment-medians")
@@ -74,14 +97,14 @@ def check_lengths(passages: DataFrame) -> DataFrame:
     )
 
 
-def _quick_days(driven: DataFrame) -> DataFrame:
-    """The segments and days whose median travel time is too far below the segment's usual one."""
-    of_all_days = F.when(F.isnull("exit_day"), F.col("median_s"))
+def _shortfalls(driven: DataFrame) -> DataFrame:
+    """Per segment and day, how far the median time is below that of the days around."""
+    around = F.sequence(F.date_sub("exit_day", USUAL_DAYS), F.date_add("exit_day", USUAL_DAYS))
+    that_day = F.when(F.col("day") == F.col("exit_day"), F.col("travel_s"))
     return (
-        histogram(driven, "entry_gate", "exit_day", "travel_s")
-        .groupingSets([["entry_gate", "exit_day"], ["entry_gate"]], "entry_gate", "exit_day")
-        .agg(weighted_median("travel_s").alias("median_s"))
-        .withColumn("usual_s", F.max(of_all_days).over(Window.partitionBy("entry_gate")))
-        .where(F.col("median_s") < QUICK_DAY_FACTOR * F.col("usual_s"))
-        .select("entry_gate", "exit_day")
+        histogram(driven, *_EXIT, "travel_s")
+        .withColumn("day", F.explode(around))
+        .groupBy("entry_gate", "day")
+        .agg((weighted_median("travel_s") - weighted_median(that_day)).alias("shortfall_s"))
+        .where(F.col("shortfall_s") > 0)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import (
-    HOUR_S,
     MINUTE_S,
     SLOT_S,
     add_seconds,
@@ -22,8 +21,6 @@ from gantryflow.operators.reads import distinct_reads, link_all, link_nearby, re
 
 # After twenty minutes between two reads the vehicle has stopped or left the road.
 MAX_TRAVEL_S = 1199
-# Even with a jam or a rest, two reads further apart than this belong to different journeys.
-MAX_DELAYED_TRAVEL_S = 2 * HOUR_S
 
 AUDITED_WINDOWS_MINUTES = (10, 20, 30, 60)
 
@@ -105,8 +102,7 @@ def window_catches(
         )
 
     return (
-        drives.where(F.col("travel_s").between(1, MAX_DELAYED_TRAVEL_S))
-        .groupBy(*SEGMENT)
+        drives.groupBy(*SEGMENT)
         .agg(F.array(*map(caught, windows_minutes)).alias("windows"))
         .select(*SEGMENT, F.inline("windows"))
         .withColumn("caught_share", F.col("caught") / F.col("drives"))

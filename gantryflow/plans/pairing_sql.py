@@ -83,11 +83,7 @@ PAIRS_STRICT = f"WITH {SEEN}, {PASSAGES} SELECT * EXCLUDE (length_km, step_no) F
 
 PAIR_WINDOW_AUDIT = f"""
 WITH {SEEN}, {PASSAGES},
-tried AS (
-    SELECT *, unnest([10, 20, 30, 60]) AS window_minutes
-    FROM strict_pairs
-    WHERE travel_s BETWEEN 1 AND 7200
-)
+tried AS (SELECT *, unnest([10, 20, 30, 60]) AS window_minutes FROM strict_pairs)
 SELECT entry_gate, exit_gate, window_minutes, count(*) AS drives,
        count(*) FILTER (
            exited_at < time_bucket(to_minutes(window_minutes // 2), entered_at)

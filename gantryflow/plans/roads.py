@@ -38,7 +38,7 @@ def segment_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's listed length beside the one that its travel times imply."""
-    return enforcement.check_lengths(passages_in(spark, data_dir))
+    return enforcement.check_lengths(passages_in(spark, data_dir), segments_in(spark, data_dir))
 
 
 def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,9 +94,9 @@ FROM links
 SEGMENT_LENGTH_CHECK = f"""
 WITH {SEEN}, {PASSAGES},
 medians AS (
-    SELECT entry_gate, exit_gate, length_km, count(*) AS passages, median(travel_s) AS median_s,
+    SELECT entry_gate, exit_gate, length_km, count(plate) AS passages, median(travel_s) AS median_s,
            length_km * 1000 / median_s * 3.6 AS speed_kmh
-    FROM passages
+    FROM segments LEFT JOIN passages USING (entry_gate, exit_gate, length_km)
     GROUP BY entry_gate, exit_gate, length_km
 )
 SELECT *, median(speed_kmh) OVER () * median_s / 3600 AS implied_km,

@@ -72,11 +72,25 @@ HAVING speeding_days >= 2
 
 SPEEDING_OFFENCES = f"""
 WITH {SEEN}, {PASSAGES},
+days AS (
+    SELECT entry_gate, exited_at::DATE AS day, median(travel_s) AS day_s FROM passages GROUP BY ALL
+),
+shortfalls AS (
+    SELECT entry_gate, day, greatest(median(travel_s) - day_s, 0) AS shortfall_s
+    FROM days JOIN passages USING (entry_gate)
+    WHERE abs(exited_at::DATE - day) <= 7
+    GROUP BY entry_gate, day, day_s
+),
+corrected AS (
+    SELECT passages.*, max(shortfall_s) AS granted_s
+    FROM passages JOIN shortfalls USING (entry_gate)
+    WHERE day IN (entered_at::DATE, exited_at::DATE)
+    GROUP BY ALL
+),
 judged AS (
-    SELECT *, exited_at::DATE AS exit_day, speed_kmh - greatest(speed_kmh * 0.05, 5) AS charged_kmh,
-           median(travel_s) OVER (PARTITION BY entry_gate, exited_at::DATE) AS day_s,
-           median(travel_s) OVER (PARTITION BY entry_gate) AS usual_s
-    FROM passages
+    SELECT *, exited_at::DATE AS exit_day, length_km * 1000 / (travel_s + granted_s) * 3.6 AS kmh,
+           kmh - greatest(kmh * 0.05, 5) AS charged_kmh
+    FROM corrected
 ),
 jumps AS (
     SELECT plate, seen_at::DATE AS exit_day FROM steps WHERE previous_gate <> gate AND gap_s < 60
@@ -84,9 +98,9 @@ jumps AS (
 SELECT plate, exit_day, count(*) OVER plate_day AS offences, speed_kmh, charged_kmh, exited_at,
        entry_gate, exit_gate
 FROM judged ANTI JOIN jumps USING (plate, exit_day)
-WHERE charged_kmh > 130 AND speed_kmh <= 250 AND day_s >= 0.85 * usual_s
+WHERE charged_kmh > 130 AND speed_kmh <= 250
 WINDOW plate_day AS (PARTITION BY plate, exit_day)
-QUALIFY row_number() OVER (plate_day ORDER BY speed_kmh DESC, exited_at DESC) = 1
+QUALIFY row_number() OVER (plate_day ORDER BY charged_kmh DESC, exited_at DESC) = 1
 """
 
 _LINKED_PLATES = f"""{SEEN}, {PASSAGES},

@@ -19,10 +19,19 @@ def test_only_sound_evidence_makes_an_offence(tables):
     assert tuples(offences) == [(4, at(0).date(), 2, 180.0, 171.0, at(450), 2, 3)]
 
 
+def test_a_small_clock_error_charges_nobody_who_kept_the_limit(tables):
+    usual = [row for n in range(30) for row in drive(100 + n, 1000 * n, (1, 2), 750)]
+    lawful = [row for n in range(5) for row in drive(200 + n, DAY_S + 1000 * n, (1, 2), 650)]
+    speeder = drive(7, DAY_S, (1, 2), 400)
+    sightings = tables.sightings(usual + lawful + speeder)
+    offences = enforcement.speeding_offences(sightings, tables.segments([(1, 2, 25.0)]))
+    assert tuples(offences, "plate", "speed_kmh", "charged_kmh") == [(7, 225.0, 171.0)]
+
+
 def test_a_mistyped_length_is_suspect(tables):
     mistyped = tables.segments([(1, 2, 10.0), (2, 3, 1.0), (3, 4, 10.0), (4, 5, 10.5)])
     driven = passages(tables.sightings(drive(7, 0, range(1, 6), 400)), mistyped)
-    checked = enforcement.check_lengths(driven)
+    checked = enforcement.check_lengths(driven, mistyped)
     assert tuples(checked.where("suspect"), "entry_gate", "implied_km") == [(2, 10.0)]
 
 
