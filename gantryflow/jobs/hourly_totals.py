@@ -1,38 +1,42 @@
 """Hourly segment totals that stay right as loads of sightings, late ones included, arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import HOUR_S, add_seconds, period_no, utc_day
+from gantryflow.jobs.loads import new_loads, received_between
 from gantryflow.operators.dimensions import broadcast_if_small
 from gantryflow.operators.passages import MAX_TRAVEL_S, passages
 from gantryflow.operators.reads import READ, readable
 from gantryflow.operators.traffic import hourly_totals
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.keyed_table import KeyedTable
-from gantryflow.sources.scratch import materialize_with
+from gantryflow.sources.scratch import Workspace
 
 TOTALS = (
     "entry_gate bigint, exit_gate bigint, hour_start timestamp, passages bigint, "
     "total_travel_s bigint, min_travel_s bigint"
 )
 _READS = "plate bigint, gate bigint, seen_at timestamp, seen_day date"
+_PASSAGES = (
+    "plate bigint, entry_gate bigint, exit_gate bigint, exited_at timestamp, travel_s bigint"
+)
 
 
 class HourlyTotals:
-    """The totals table in a folder, together with the reads that it was built from.
+    """The totals table in a folder, together with the reads and passages that it was built from.
 
-    A load is named by the time, in epoch microseconds, up to which it holds everything
-    received. That number is also the version of the table, so the table itself records which
-    loads are finished.
+    A load's name is also the version of the tables, so the totals themselves record which loads
+    are finished. Whatever a failed run stored beyond that is taken up by the next.
     """
 
     def __init__(self, segments: DataFrame, folder: str):
         spark = segments.sparkSession
         self.segments = segments
         self.reads = BatchFolder(spark, f"{folder}/reads")
+        self.passages = KeyedTable(
+            spark, f"{folder}/passages", _PASSAGES, ["plate", "entry_gate", "exited_at"]
+        )
         self.table = KeyedTable(spark, f"{folder}/totals", TOTALS, ["entry_gate", "hour_start"])
 
     def load(self, sightings: DataFrame, received_by_us: int) -> None:
@@ -40,39 +44,56 @@ class HourlyTotals:
         finished = self.table.last_version()
         if finished is not None and received_by_us <= finished:
             return
-        load = sightings.where(F.col("received_at") <= F.timestamp_micros(F.lit(received_by_us)))
-        if finished is not None:
-            load = load.where(F.col("received_at") > F.timestamp_micros(F.lit(finished)))
+        load = received_between(sightings, finished, received_by_us)
         dated = readable(load).select(*READ, utc_day("seen_at").alias("seen_day"))
         self.reads.append(dated, received_by_us, split_by=["seen_day"])
-        self._correct_hours(received_by_us, finished)
+        with Workspace(sightings.sparkSession) as work:
+            self._pair_again(received_by_us, finished, work)
+            self._sum_again(received_by_us, finished, work)
 
-    def _correct_hours(self, load: int, finished: int | None) -> None:
-        """Pair again the hours that a load can have changed, and store the differences.
+    def _pair_again(self, load: int, finished: int | None, work: Workspace) -> None:
+        """Correct the passages of the plates and hours that new reads can have changed.
 
-        A new read can make or break only passages that end within twenty minutes after it,
-        and those depend only on the reads of the twenty minutes before they end. Reads are new
-        if they were stored after the load ``finished``, also by a run that then failed.
+        A new read can make or break only passages of its plate that end within twenty minutes
+        after it, and those depend only on the reads of the twenty minutes before they end.
         """
         known = self.reads.read(_READS).where(F.col("batch") <= load)
-        new = known if finished is None else known.where(F.col("batch") > finished)
-        hours, span = materialize_with(
-            new.select(F.explode(_hours_reached()).alias("hour")).distinct(),
-            "changed-hours",
-            start_s=F.min("hour") * HOUR_S,
-            end_s=(F.max("hour") + 1) * HOUR_S,
+        reaching = known.withColumn("hour", F.explode(_hours_reached()))
+        new = reaching if finished is None else reaching.where(F.col("batch") > finished)
+        touched = _Hours(new.select("plate", "hour"), work)
+
+        first_day = utc_day(add_seconds(touched.start, -MAX_TRAVEL_S))
+        nearby = reaching.where(F.col("seen_day").between(first_day, utc_day(touched.end)))
+        fresh = passages(nearby.join(touched.rows, ["plate", "hour"], "semi"), self.segments)
+        stored = touched.select(self.passages.read(), "exited_at")
+        self.passages.replace(stored, touched.select(fresh, "exited_at"), load)
+
+    def _sum_again(self, load: int, finished: int | None, work: Workspace) -> None:
+        """Correct the totals of the segments and hours in which a passage has changed."""
+        hour = period_no("exited_at", HOUR_S).alias("hour")
+        touched = _Hours(self.passages.changed_keys(finished).select("entry_gate", hour), work)
+        fresh = hourly_totals(touched.select(self.passages.read(), "exited_at"))
+        self.table.replace(touched.select(self.table.read(), "hour_start"), fresh, load)
+
+
+class _Hours:
+    """Some values of ``hour``, each for one plate or segment, between ``start`` and ``end``."""
+
+    def __init__(self, rows: DataFrame, work: Workspace):
+        stored, span = work.store_with(
+            rows.distinct(), "hours", start=F.min("hour"), end=F.max("hour") + 1
+        )
+        self.rows = broadcast_if_small(stored)
+        self.start, self.end = (
+            F.timestamp_seconds(F.lit(span[name]).cast("bigint") * HOUR_S)
+            for name in ("start", "end")
         )
-        hours = broadcast_if_small(hours)
-        start, end = (F.timestamp_seconds(F.lit(span[name])) for name in ("start_s", "end_s"))
-
-        def in_changed_hours(totals: DataFrame) -> DataFrame:
-            in_span = totals.where(F.col("hour_start").between(start, end))
-            return in_span.join(hours, period_no("hour_start", HOUR_S) == F.col("hour"), "semi")
 
-        days = F.col("seen_day").between(utc_day(add_seconds(start, -MAX_TRAVEL_S)), utc_day(end))
-        needed = known.where(days).withColumn("hour", F.explode(_hours_reached()))
-        fresh = hourly_totals(passages(needed.join(hours, "hour", "semi"), self.segments))
-        self.table.replace(in_changed_hours(self.table.read()), in_changed_hours(fresh), load)
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows in these hours. The span comes first, since it lets the scan skip files."""
+        in_span = rows.where(F.col(time).between(self.start, self.end))
+        hourly = in_span.withColumn("hour", period_no(time, HOUR_S))
+        return hourly.join(self.rows, self.rows.columns, "semi").select(rows.columns)
 
 
 def merge_hourly_totals(
@@ -80,7 +101,8 @@ def merge_hourly_totals(
 ) -> DataFrame:
     """Bring the hourly segment totals up to date with what was received since the last run."""
     totals = HourlyTotals(segments, output)
-    for received_by_us in _load_ends(sightings, totals.table.last_version(), loads):
+    begun = totals.reads.batches()[-1:]
+    for received_by_us in [*begun, *new_loads(sightings, max(begun, default=None), loads)]:
         totals.load(sightings, received_by_us)
     return totals.table.read()
 
@@ -88,13 +110,3 @@ def merge_hourly_totals(
 def _hours_reached() -> Column:
     last = period_no(add_seconds("seen_at", MAX_TRAVEL_S), HOUR_S)
     return F.sequence(period_no("seen_at", HOUR_S), last)
-
-
-def _load_ends(sightings: DataFrame, finished_us: int | None, loads: int) -> Sequence[int]:
-    if finished_us is not None:
-        sightings = sightings.where(F.col("received_at") > F.timestamp_micros(F.lit(finished_us)))
-    received_us = F.unix_micros("received_at")
-    first, last = sightings.agg(F.min(received_us), F.max(received_us)).first()
-    if first is None:
-        return []
-    return [first + (last - first) * number // loads for number in range(1, loads + 1)]

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,11 +13,12 @@ from gantryflow import schemas
 from gantryflow.jobs.hourly_totals import HourlyTotals, merge_hourly_totals
 from gantryflow.jobs.quarantine import quarantine_messages
 from gantryflow.jobs.segment_table import merge_segment_sheet
+from gantryflow.operators.passages import passages
 from gantryflow.plans import ingest_sql
 from gantryflow.plans.inputs import segments_in, sightings_in
 from gantryflow.sources import feeds, scratch
 from gantryflow.sources.batch_folder import BatchFolder
-from gantryflow.sources.keyed_table import DELETED, KeyedTable
+from gantryflow.sources.keyed_table import DELETED, SUPERSEDED, KeyedTable
 from gantryflow.sources.tables import read_segments
 from tests.builders import at, drive, sighting, sighting_payload, write_lines
 from tests.compare import assert_matches_sql, tuples
@@ -52,9 +54,20 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tables, tmp_path):
 
     table.upsert(tables.of(KEY_VALUE, [(0, 99)]), 8)
     assert dict(tuples(table.read())) == expected
-    in_use = "".join(table.read().inputFiles() + table.read(before=8).inputFiles())
-    assert table.superseded_folders()
-    assert not any(f"{folder}/" in in_use for folder in table.superseded_folders())
+    assert len(list(tmp_path.glob("v*"))) <= 8 < len(list(tmp_path.glob("**/v*_m*")))
+    assert not any(SUPERSEDED in name for name in table.read().inputFiles())
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    def is_stored(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    foreign = scratch.materialize(spark.range(3), "foreign")
+    with scratch.Workspace(spark) as work:
+        early, late = work.store(foreign, "early"), work.store(foreign, "late")
+        work.release(early, foreign)
+        assert list(map(is_stored, (foreign, early, late))) == [True, False, True]
+    assert list(map(is_stored, (foreign, late))) == [True, False]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -138,6 +151,23 @@ def test_late_loads_insert_update_and_delete_hours(tables, tmp_path):
     assert totals_after(timely + late) == corrected
 
 
+def test_a_late_read_pairs_only_its_own_plate_again(tables, tmp_path, monkeypatch):
+    timely = [row for plate in range(50) for row in drive(plate, plate, (1, 2))]
+    merge_hourly_totals(tables.sightings(timely), tables.segments(), str(tmp_path))
+
+    paired = []
+
+    def watched(reads, segments):
+        paired.extend(tuples(reads, "plate"))
+        return passages(reads, segments)
+
+    monkeypatch.setattr("gantryflow.jobs.hourly_totals.passages", watched)
+    late = tables.sightings([sighting(7, 99, 100, received=9000)])
+    totals = merge_hourly_totals(late, tables.segments(), str(tmp_path))
+    assert tuples(totals, "passages") == [(49,)]
+    assert paired == [(7,)] * 3
+
+
 def test_a_load_that_failed_half_way_is_finished_by_the_next(tables, tmp_path, monkeypatch):
     def fail(*_) -> None:
         raise RuntimeError("planned crash")
