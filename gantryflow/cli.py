@@ -9,17 +9,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow import schemas
+from gantryflow.functions.clock import in_day_range, utc_day
 from gantryflow.jobs import (
     backfill,
     daily_tables,
     day_files,
+    day_import,
     day_reports,
     hourly_totals,
+    live_run,
+    passage_history,
     quarantine,
+    retention,
     segment_table,
 )
 from gantryflow.models import clusters, gate_flow, travel_time
-from gantryflow.operators.enforcement import speeding_offences
+from gantryflow.operators.enforcement import EVIDENCE_DAYS, speeding_offences
 from gantryflow.operators.gates import gate_lanes
 from gantryflow.operators.passages import passages
 from gantryflow.operators.plates import plate_trace
@@ -44,11 +49,15 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "profile-days": day_files.profile_day_files,
     "clean-days": day_files.clean_day_files,
     "replay-days": day_files.replay_day_files,
+    "import-days": day_import.import_day_files,
+    "run-days-live": live_run.run_days_live,
     "report-days": day_reports.report_day_files,
     "backfill": backfill.backfill_passages,
     "quarantine": quarantine.quarantine_messages,
     "merge-segments": segment_table.merge_segment_sheet,
     "hourly-totals": hourly_totals.merge_hourly_totals,
+    "restate-passages": passage_history.restate_passages,
+    "retain": retention.archive_sightings,
     "compact": daily_tables.store_sightings,
     "daily-pairs": daily_tables.store_daily_pairs,
     "plate-sketches": daily_tables.store_plate_sketches,
@@ -101,6 +110,8 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "data_dir": (str, "folder of the tables, each NAME.parquet"),
     "raw_folder": (str, "folder of semicolon-separated day files"),
     "day_folder": (str, "folder of cleaned, comma-separated day files"),
+    "folders": (lambda text: text.split(","), "folders of day files, separated by commas"),
+    "header": (str, "header line of the files, which gives their separator and columns"),
     "sightings": (str, "table of typed sightings"),
     "messages": (str, "table of sighting messages"),
     "sheet": (str, "hand-typed segment list, Parquet or .csv"),
@@ -109,6 +120,9 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "source": (str, _FEED),
     "output": (str, f"output folder; where a job publishes, 'console' or {_FEED}"),
     "table": (str, "folder of the table"),
+    "history": (str, "folder of the passage history"),
+    "archive": (str, "folder of the sightings that still have their plates"),
+    "counts": (str, "folder of the hourly counts of older sightings"),
     "rejected": (str, "folder for the messages that are set aside"),
     "progress": (str, "durable folder for the job's offsets and state"),
     "first_day": (dt.date.fromisoformat, "first day to process, YYYY-MM-DD"),
@@ -116,6 +130,8 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "day": (dt.date.fromisoformat, "YYYY-MM-DD"),
     "new_start": (dt.datetime.fromisoformat, "new time of the first sighting, ISO 8601, UTC"),
     "loads": (int, "number of loads to cut the new sightings into"),
+    "keep_days": (int, "days for which plates are kept, the latest included"),
+    "batch_lines": (int, "most lines to pair in one batch"),
     "plate": (int, "a plate; by default the most sighted one"),
     "gate": (int, "a gate; by default all"),
     "lateness_s": (int, "seconds that a row may trail the latest one and still count"),
@@ -125,7 +141,8 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "limit_kmh": (float, "speed limit"),
     "jam_factor": (float, "multiple of the usual travel time that raises an alert"),
     "share": (float, "share of a gate's sightings that makes a plate frequent"),
-    "decay": (float, "weight that earlier batches keep with each new one"),
+    "decay": (float, "weight that earlier drives keep with each day of traffic"),
+    "listed_gates_only": (bool, "also set aside the sightings of gates that are in no segment"),
     "complete": (bool, "publish all windows with every batch"),
 }
 
@@ -174,8 +191,8 @@ def _option_defaults(function: Callable) -> dict[str, object]:
             defaults.update(sightings=parameter.default, segments=parameter.default)
         elif name != "spark":
             defaults[name] = parameter.default
-    # Loads are cut by time of arrival; one without its late rows would lose them for good.
-    if "sightings" in defaults and "loads" not in defaults:
+    # A load or a history that was given only some days would lose the others for good.
+    if "sightings" in defaults and not defaults.keys() & {"loads", "history"}:
         defaults.update(first_day=None, last_day=None)
     return defaults
 
@@ -218,14 +235,19 @@ def _arguments(spark: SparkSession, function: Callable, options: Mapping) -> dic
     values = {name: options[name] for name in _option_defaults(function)}
     for name in values.keys() & _TABLE_SCHEMAS.keys():
         values[name] = read_path(spark, values[name], _TABLE_SCHEMAS[name])
+    wanted = inspect.signature(function).parameters
+    first_day, last_day = values.get("first_day"), values.get("last_day")
     if "sightings" in values:
-        days = values.get("first_day"), values.get("last_day")
+        # Passages begin the day before they end, and offences are judged against other days.
+        margin = EVIDENCE_DAYS if function is speeding_offences else int("passages" in wanted)
+        around = dt.timedelta(days=margin)
+        days = first_day and first_day - around, last_day and last_day + around
         values["sightings"] = read_sightings(spark, values["sightings"], *days)
     if "segments" in values:
         values["segments"] = read_segments(spark, values["segments"])
-    wanted = inspect.signature(function).parameters
     if "passages" in wanted:
-        values["passages"] = passages(values["sightings"], values["segments"])
+        driven = passages(values["sightings"], values["segments"])
+        values["passages"] = driven.where(in_day_range(utc_day("exited_at"), first_day, last_day))
     return {name: spark if name == "spark" else values[name] for name in wanted}
 
 

@@ -5,11 +5,16 @@ from gantryflow.plans.inputs_sql import (
     DAY_LINES,
     DECODED_PAIRS,
     DECODED_SIGHTINGS,
+    LINES_BY_HEADER,
+    MATCHED,
     PAIR_SPEED,
     PASSAGES,
     RAW_LINES,
     SEEN,
+    STEPS,
+    latest_speeds,
     on_file_day,
+    windowed,
 )
 
 DAY_FILES_PROFILE = f"""
@@ -57,6 +62,34 @@ SELECT line_id, original_at, replay_at,
 FROM shifted
 """
 
+DAY_FILES_IMPORT = f"""
+WITH {LINES_BY_HEADER}
+SELECT source, line_id, plate, gate, lane, seen_at, country FROM decoded WHERE seen_at IS NOT NULL
+"""
+
+DAY_REPLAY_LIVE_RUN = f"""
+WITH {DAY_LINES}, seen AS (FROM decoded), {MATCHED},
+updates AS (
+    SELECT plate, entry_gate, exit_gate, length_km, min(seen_at) OVER so_far AS first_seen,
+           max(seen_at) OVER so_far AS last_seen, count(*) OVER so_far AS sightings
+    FROM {windowed("matched", "seen_at")}
+    WHERE entry_gate IS NOT NULL
+    WINDOW so_far AS (PARTITION BY window_start, plate, entry_gate ORDER BY seen_at, line_id)
+),
+counted AS (SELECT * EXCLUDE (sightings), min(sightings) AS sightings FROM updates GROUP BY ALL),
+sums AS (
+    SELECT window_start, entry_gate, exit_gate, length_km,
+           sum(CASE WHEN sightings = 2 THEN -1 ELSE 1 END)::BIGINT AS presence
+    FROM {windowed("counted", "last_seen")}
+    GROUP BY ALL
+),
+speeds AS ({latest_speeds("updates")})
+SELECT window_start, entry_gate, exit_gate, presence, count(plate) AS plates,
+       length_km * 3600 / nullif(avg(travel_s), 0) AS speed_kmh
+FROM sums LEFT JOIN {windowed("speeds", "seen_at")} USING (window_start, entry_gate, exit_gate)
+GROUP BY window_start, entry_gate, exit_gate, presence, length_km
+"""
+
 DAY_FILES_BACKFILL = f"""
 WITH {RAW_LINES},
 seen AS (SELECT * FROM decoded WHERE seen_at::DATE = file_day), {PASSAGES}
@@ -145,3 +178,31 @@ SELECT entry_gate, exit_gate, date_trunc('hour', exited_at) AS hour_start, count
 FROM passages
 GROUP BY ALL
 """
+
+PASSAGE_HISTORY_RESTATE = f"""
+WITH {SEEN}, {STEPS},
+lists AS (
+    SELECT entry_gate, exit_gate, was.length_km AS old_km, now.length_km AS new_km
+    FROM segments was FULL JOIN ({SEGMENT_TABLE_MERGE}) now USING (entry_gate, exit_gate)
+)
+SELECT plate, entry_gate, exit_gate, previous_at AS entered_at, gap_s AS travel_s,
+       CASE WHEN old_km IS NULL THEN 'inserted' WHEN new_km IS NULL THEN 'deleted' ELSE 'updated'
+       END AS outcome,
+       old_km * 1000 / gap_s * 3.6 AS old_speed_kmh, new_km * 1000 / gap_s * 3.6 AS new_speed_kmh
+FROM steps JOIN lists ON previous_gate = entry_gate AND gate = exit_gate
+WHERE gap_s BETWEEN 1 AND 1199 AND old_km IS DISTINCT FROM new_km
+"""
+
+ARCHIVE_RETENTION = f"""
+WITH {SEEN},
+timed AS (
+    SELECT *, least(seen_at, received_at) AS time,
+           time >= max(received_at) OVER ()::DATE - 6 AS is_kept
+    FROM seen
+)
+SELECT date_trunc('hour', time) AS hour_start, gate, count(*) FILTER (is_kept) AS kept_rows,
+       count(DISTINCT plate) FILTER (is_kept) AS kept_plates,
+       count(*) FILTER (NOT is_kept) AS folded_rows
+FROM timed
+GROUP BY ALL
+"""

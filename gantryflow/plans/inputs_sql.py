@@ -172,6 +172,37 @@ decoded AS (
     SELECT *, {_sighting_fields(on_file_day("f[4]"))} FROM {_line_fields("day_lines", ",")}
 )"""
 
+
+def _titled(*titles: str) -> str:
+    return f"texts[list_position([title IN {titles} FOR title IN titles], true)]"
+
+
+LINES_BY_HEADER = f"""
+files AS (
+    SELECT source, line_id, file_day, record, first(record) OVER file AS header,
+           first(line_id) OVER file AS header_id
+    FROM (
+        SELECT 'raw_day_lines' AS source, * FROM {_line_fields("raw_day_lines", ";")}
+        UNION ALL SELECT 'day_lines', * FROM {_line_fields("day_lines", ",")}
+    )
+    WINDOW file AS (PARTITION BY source, file_path ORDER BY line_id)
+),
+split AS (
+    SELECT *, CASE WHEN contains(header, ';') THEN ';' ELSE ',' END AS separator,
+           string_split(record, separator) AS texts,
+           [trim(title, ' ') FOR title IN string_split(lower(header), separator)] AS titles
+    FROM files
+    WHERE line_id <> header_id
+),
+placed AS (
+    SELECT *, [{_titled("plate", "targa")}, {_titled("gate", "varco")}, {_titled("lane", "corsia")},
+               {_titled("seen_at", "timestamp")}, {_titled("country", "nazione")}] AS f
+    FROM split
+),
+decoded AS (
+    SELECT *, {_sighting_fields(f"coalesce({_time(4)}, {on_file_day('f[4]')})")} FROM placed
+)"""
+
 DECODED_PAIRS = f"""
 records AS (
     SELECT msg_id, received_at, {_integer(1)} AS plate, {_integer(2)} AS entry_gate,

@@ -4,6 +4,7 @@ Everything here, the corrupted records included, is made up for the tests.
 """
 
 import datetime as dt
+import itertools
 import random
 
 from gantryflow.functions.records import BYTE_ORDER_MARK
@@ -29,6 +30,13 @@ _GAPS = [
 ]
 _LAGS = [0, 0, 0.25, 2, -30, 60, 61, 1200, 1200.001, 1201, 4000, 2 * DAY_S]
 _COUNTRIES = ["T", "T", "t", " kv ", "KV", "", " ", "??", "Ž", "ＫＶ", "ABCD", "\tT", "😀", None]
+_HEADERS = [
+    "plate,gate,lane,seen_at,country",
+    f"{BYTE_ORDER_MARK}Varco, TARGA ,note,timestamp,nazione\r",
+    "gate,varco,plate,seen_at,seen_at",
+    "plate,gate,lane",
+    None,
+]
 _BAD_FIELDS = [
     *["", " 7", "+7", "-7", "7.", ".5", "1e3", "٧", "1" * 19, "007", "n/a", '"7"', "plate"],
     *["2024-02-30 10:00:00", "2024-3-4 1:2:3", "2024-03-04 24:00:00", "2024-03-04T10:00:00"],
@@ -158,6 +166,8 @@ def _lines(rng: random.Random, separator: str, time_field) -> list[tuple]:
         path = rng.choice(good * 20 + ["a/30.02.2024.csv", "4.03.2024/notes.txt", "a/2024-03-04"])
         fields = (plate, gate, lane, seen_at and time_field(seen_at), country)
         lines.append((path, _record(rng, fields, separator)))
+    paths = zip(sorted({path for path, _ in lines}), itertools.cycle(_HEADERS))
+    lines[:0] = [(path, titles.replace(",", separator)) for path, titles in paths if titles]
     return [(3 * number, path, text) for number, (path, text) in enumerate(lines)]
 
 

@@ -8,12 +8,12 @@ import pytest
 from gantryflow import cli
 from gantryflow.schemas import RAW_DAY_RECORD
 from gantryflow.sources.tables import read_sightings
-from tests.builders import write_lines
+from tests.builders import DAY_S, ROAD, at, drive, write_lines, write_tables
 from tests.compare import tuples
 
 START = dt.datetime(2016, 2, 1)
 
-# Four made-up vehicles on the built-in segments, a second apart and 30 seconds between gates.
+# The sample day: four vehicles on the built-in segments, a second apart, 30 seconds between gates.
 ROUTES = {11: (25, 20, 2, 16), 12: (27, 9, 26, 10), 13: (2, 16, 4, 21), 14: (2, 16, 4, 21)}
 LAST_SPEEDS = {11: 1692, 12: 720, 13: 3084, 14: 3084}
 MEAN_SPEEDS = {11: 1824, 12: 1276, 13: 2152, 14: 2152}
@@ -120,6 +120,26 @@ def test_a_range_of_days_is_compacted_and_queried(spark, small_dir, tmp_path):
     assert tuples(read_sightings(spark, table, first_day=last_day)) == of_days(last_day)
 
 
+def test_the_offences_of_one_day_are_those_of_a_full_run(spark, tmp_path):
+    usual = [row for n in range(100) for row in drive(100 + n, 3000 * n, (1, 2, 3))]
+    wrong_clock = [row for n in range(60) for row in drive(200 + n, DAY_S + n, (2, 3), 200)]
+    across_midnight = drive(7, DAY_S - 100, (1, 2), 200)
+    write_tables(tmp_path, sightings=usual + wrong_clock + across_midnight, segments=ROAD)
+    inputs = {name: tmp_path / f"{name}.parquet" for name in ("sightings", "segments")}
+
+    day = at(DAY_S).date()
+    run("offences", **inputs, output=tmp_path / "all")
+    run("offences", **inputs, output=tmp_path / "one", first_day=day, last_day=day)
+    everything, one_day = (tuples(spark.read.parquet(f"{tmp_path}/{n}")) for n in ("all", "one"))
+    assert one_day == everything == [(7, day, 1, 180.0, 171.0, at(DAY_S + 100), 1, 2)]
+
+
+def test_the_lanes_of_one_gate(spark, tmp_path):
+    write_tables(tmp_path, sightings=drive(7, 0, (1, 2, 3)))
+    run("gate-lanes", sightings=tmp_path / "sightings.parquet", gate=2, output=tmp_path / "lanes")
+    assert tuples(spark.read.parquet(f"{tmp_path}/lanes")) == [(2, 1.0, at(300), 7, "T", 1, 1.0)]
+
+
 def test_a_command_leaves_the_settings_of_a_running_session_alone(spark, folder):
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
 

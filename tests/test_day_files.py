@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.functions.records import BYTE_ORDER_MARK
-from gantryflow.jobs import backfill, day_files, day_reports
+from gantryflow.jobs import backfill, day_files, day_import, day_reports, live_run
 from gantryflow.schemas import DAY_RECORD, RAW_DAY_RECORD
 from gantryflow.sources.day_files import read_day_files
 from tests.builders import DAY_S, MONDAY, at, write_lines
@@ -142,3 +142,60 @@ def test_a_backfill_of_one_day_pairs_across_midnight(spark, tables, raw, tmp_pat
     write_lines(raw / "south side" / "04.03.2024.csv", raw_line(7, 1, 0))
     write_lines(raw / "north" / "5.03.2024.csv", raw_line(8, 2, DAY_S + 500))
     assert stored(TUESDAY, TUESDAY) == [(MONDAY.date(), 7, 300), (TUESDAY, 8, 600)]
+
+
+def test_a_replay_of_one_day_starts_with_that_day(spark, tmp_path):
+    write_lines(tmp_path / "days" / "04.03.2024_cleaned.csv", day_line(7, 1, 100))
+    write_lines(tmp_path / "days" / "05.03.2024_cleaned.csv", day_line(8, 1, 50))
+    locations = f"{tmp_path}/days", MONDAY, f"{tmp_path}/feed"
+    replayed = day_files.replay_day_files(spark, *locations, TUESDAY, TUESDAY)
+    assert tuples(replayed, "payload") == [(f"8,1,1.0,{MONDAY},T",)]
+
+
+def test_raw_files_with_another_header_are_profiled_and_cleaned(spark, tmp_path):
+    header, raw = "Timestamp;note;varco;targa", tmp_path / "raw"
+    write_lines(raw / "4.03.2024.csv", header, f"{at(5)};x;2;7;1.0;surplus", header)
+    profile = day_files.profile_day_files(spark, str(raw), header)
+    assert tuples(profile, "line_count", "plate_filled", "lane_filled") == [(1, 1, 0)]
+    day_files.clean_day_files(spark, str(raw), str(tmp_path), header=header)
+    assert cleaned_records(tmp_path, "04.03.2024") == ["7,2,,00:00:05,"]
+
+
+def test_files_of_any_layout_are_imported_and_replaced_one_by_one(spark, tmp_path):
+    north, south, output = tmp_path / "north", tmp_path / "south", f"{tmp_path}/table"
+    italian = f"{BYTE_ORDER_MARK} Nazione ;TIMESTAMP;x;Varco;targa;plate\r"
+    write_lines(north / "4.03.2024.csv", italian, " kv;0:0:5;;2;7;8", f";{at(DAY_S)}", italian)
+    write_lines(south / "04.03.2024.csv", DAY_RECORD.header, day_line(9, 1, 60))
+    write_lines(south / "notes.txt", "gate,seen_at", "3,10:00:00", f"3,{at(9)}")
+    fields = ("plate", "gate", "lane", "seen_at", "country")
+    southern = [(9, 1, 1.0, at(60), "T"), (None, 3, None, at(9), None)]
+
+    first = day_import.import_day_files(spark, [str(north), str(south)], output)
+    assert tuples(first.sightings, *fields) == [
+        (7, 2, None, at(5), " kv"),
+        *southern,
+        (None, None, None, at(DAY_S), None),
+    ]
+    assert tuples(first.untimed, "line_text") == [("3,10:00:00",), (italian,)]
+    assert tuples(first.unusable_files, "header") == [("gate,seen_at",)]
+
+    write_lines(north / "4.03.2024.csv", RAW_DAY_RECORD.header, raw_line(5, 1, 0))
+    second = day_import.import_day_files(spark, [str(north)], output)
+    assert tuples(second.sightings, *fields) == [(5, 1, 1.0, at(0), "T"), *southern]
+    assert tuples(second.untimed, "line_text") == [("3,10:00:00",)]
+
+
+@pytest.mark.parametrize(("batch_lines", "batches"), [(1, 4), (1000, 1)])
+def test_a_live_run_does_not_depend_on_its_rate(spark, tables, tmp_path, batch_lines, batches):
+    reads = [(8, 1, 9000), (7, 2, 400), (7, 1, 0), (7, 2, 401)]
+    write_lines(tmp_path / "days" / "04.03.2024.csv", *(day_line(*read) for read in reads), "7,1")
+    (tmp_path / "days" / "05.03.2024.csv.gz").write_bytes(b"made up: not a gzip file")
+    locations = f"{tmp_path}/days", tables.segments([(1, 2, 10.0)]), f"{tmp_path}/run"
+
+    run = live_run.run_days_live(spark, *locations, last_day=MONDAY.date(), batch_lines=batch_lines)
+    assert tuples(run.windows) == [
+        *[(at(start), 1, 2, 1, 1, 90.0) for start in (-600, 0)],
+        *[(at(start), 1, 2, 1, 0, None) for start in (8400, 9000)],
+    ]
+    assert dict(tuples(run.dropped)) == {"running-pairs": 0, "speeds": 0, "presence": 0}
+    assert len(list(tmp_path.glob("run/pairs/batch=*"))) == batches
