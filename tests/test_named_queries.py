@@ -13,30 +13,55 @@ from tests.named import QUERIES, sql_of
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 INEXACT = [name for name in QUERIES if name not in EXACT]
+SLOW_PATHS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+pytestmark = pytest.mark.filterwarnings("ignore:losing nothing takes a lateness limit")
 
 
 class Run(NamedTuple):
     data_dir: str
-    result: DataFrame
     rows: pa.Table
 
 
+def assert_no_slow_path(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not any(slow_path in plan for slow_path in SLOW_PATHS), plan
+
+
 @pytest.fixture(scope="module")
-def runs(spark, request) -> Iterator[dict[tuple[str, str], Future[Run]]]:
-    """Starts the queries of all selected tests side by side; alone, each leaves most cores idle."""
+def runs(spark, request, small_dir) -> Iterator[dict[tuple[str, str], Future[Run]]]:
+    """Starts the queries of all selected tests side by side; alone, each leaves most cores idle.
+
+    While any runs on recorded traffic, the plan of everything that is written is checked too.
+    """
+    frame, watched = type(spark.range(0)), set()
+    plain_write = frame.write
+
+    def checked_write(rows: DataFrame):
+        if watched:
+            assert_no_slow_path(rows)
+        return plain_write.fget(rows)
 
     def execute(name: str, data_dir: str) -> Run:
-        result = QUERIES[name](spark.newSession(), data_dir)
-        return Run(data_dir, result, as_table(result))
+        if data_dir == small_dir:
+            watched.add(name)
+        try:
+            result = QUERIES[name](spark.newSession(), data_dir)
+        finally:
+            watched.discard(name)
+        assert_no_slow_path(result)
+        return Run(data_dir, as_table(result))
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, data): pool.submit(execute, name, request.getfixturevalue(data))
-        for name, data in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checked_write))
+        yield {
+            (name, data): pool.submit(execute, name, request.getfixturevalue(data))
+            for name, data in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -46,14 +71,9 @@ def run(runs, name, data) -> Run:
 
 @pytest.mark.parametrize("data", ["small_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_equals_sql_on_recorded_traffic(run, name, capsys):
+def test_equals_sql_on_recorded_traffic(run, name):
     assert_matches_sql(run.rows, sql_of(name), run.data_dir)
 
-    run.result.explain()
-    plan = capsys.readouterr().out
-    for slow_path in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_path not in plan
-
 
 @pytest.mark.parametrize("data", ["awkward_dir"])
 @pytest.mark.parametrize("name", EXACT)
