@@ -3,7 +3,7 @@
 The subwords of a text are the runs of two to four letters in its words, word ends included,
 hashed into a fixed table of embeddings (Joulin and others, 2016). The model is trained by
 stochastic gradient descent on a bounded sample. Part of that sample is set aside to calibrate the
-probabilities for every length of text, and to find the one below which a guess is rejected.
+probabilities for every length of text, so that one threshold rejects the unsafe guesses of all.
 """
 
 import json
@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_SNIPPETS = 12_000
 MAX_LANGUAGES = 1_000
-TARGET_PRECISION = 0.99
+MIN_PROBABILITY = 0.65
 
 _DIMENSIONS = 16
 _BUCKET_BITS = 17
@@ -39,6 +39,7 @@ _LEAST_STEPS = 2_000
 _EMBEDDING_RATE = 0.4
 _SOFTMAX_RATE = 0.01
 _CALIBRATION_STRIDE = 5
+_NOISE_SHARES = (0.001, 0.01, 0.03, 0.1, 0.2)
 
 # The distinct embedding rows of a text, how often each occurs, and the number of its language.
 Example = tuple[np.ndarray, np.ndarray, int]
@@ -48,8 +49,7 @@ Example = tuple[np.ndarray, np.ndarray, int]
 class LanguageModel:
     """A trained classifier.
 
-    The logits of a text with n subwords are multiplied by ``sharpness * min(n, longest) **
-    growth``, and a guess with a probability below ``threshold`` is rejected.
+    Calibration scales the logits of n subwords by ``sharpness * min(n, longest) ** growth``.
     """
 
     languages: tuple[str, ...]
@@ -58,14 +58,12 @@ class LanguageModel:
     sharpness: float = 1.0
     growth: float = 0.0
     longest: int = 1
-    threshold: float = 0.6
 
 
 def train_language_model(
     docs: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
     sample_snippets: int = SAMPLE_SNIPPETS,
-    target_precision: float = TARGET_PRECISION,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows without a language or a letter.
 
@@ -84,19 +82,21 @@ def train_language_model(
                 if len(buckets := subwords(part)):
                     examples.append((*np.unique(buckets, return_counts=True), label))
     model = LanguageModel(languages, *_descend(training, len(languages)))
-    return _calibrated(model, set_aside, target_precision) if set_aside else model
+    return _calibrated(model, set_aside) if set_aside else model
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """Add the likeliest language ``lang_pred``, its probability ``score``, and ``rejected``.
 
-    A guess is rejected if its score is below the model's threshold. Texts that are null or have
+    A guess is rejected if its score is below ``min_probability``. Texts that are null or have
     no letter are ``und`` with score 0 and rejected, as are all texts if nothing was learned. Of
     equally likely languages the first by name is given.
     """
     classifier = PerWorker(_Classifier, model)
     guess = map_values(
-        lambda text: classifier.get().classify(text),
+        lambda text: classifier.get().classify(text, min_probability),
         "struct<lang_pred: string, score: double, rejected: boolean>",
         text_of(),
     )
@@ -125,7 +125,7 @@ class _Classifier:
         basis, self._weights = np.linalg.qr(model.weights)
         self._embeddings = model.embeddings @ basis
 
-    def classify(self, text: str) -> tuple[str, float, bool]:
+    def classify(self, text: str, min_probability: float) -> tuple[str, float, bool]:
         model = self._model
         if not model.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
@@ -137,7 +137,7 @@ class _Classifier:
         scale = model.sharpness * min(count, model.longest) ** model.growth
         chances = _softmax(total / count @ self._weights * scale)
         score = float(chances.max())
-        return model.languages[chances.argmax()], score, score < model.threshold
+        return model.languages[chances.argmax()], score, score < min_probability
 
 
 def _draw_snippets(docs: DataFrame, documents: int, snippets: int) -> dict[str, list[str]]:
@@ -187,29 +187,24 @@ def _descend(examples: list[Example], languages: int) -> tuple[np.ndarray, np.nd
     return embeddings, weights
 
 
-def _calibrated(model: LanguageModel, examples: list[Example], precision: float) -> LanguageModel:
-    """Choose the scale with the best log loss, then the least threshold with that precision."""
+def _calibrated(model: LanguageModel, examples: list[Example]) -> LanguageModel:
+    """Choose the scale under which the labels of unseen examples are likeliest.
+
+    A document may quote another language, so some snippets bear a wrong label. Their share is
+    fitted too; taken for errors, they would make every guess look unsafe.
+    """
     sizes = np.array([counts.sum() for _, counts, _ in examples])[:, None]
     sums = np.array([counts @ model.embeddings[buckets] for buckets, counts, _ in examples])
     labels = np.array([label for *_, label in examples])
     logits = sums / sizes @ model.weights
-    # Smoothed targets keep the scale finite when no example is misjudged (Platt, 1999).
-    doubt = 1 / (len(examples) + 2)
-    targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
-
-    def chances(scale: tuple[float, float]) -> np.ndarray:
-        return _softmax(logits * scale[0] * sizes ** scale[1])
-
-    scales = product(np.geomspace(0.02, 8, 40).tolist(), (0.0, 0.25, 0.5, 0.75))
-    best = max(scales, key=lambda scale: (targets * np.log(chances(scale) + 1e-300)).sum())
-    scores = chances(best).max(axis=1)
-    order = np.argsort(-scores)
-    right = np.cumsum((logits.argmax(axis=1) == labels)[order])
-    precise = scores[order][right >= precision * np.arange(1, len(order) + 1)]
-    threshold = max(float(precise.min(initial=precision)), model.threshold)
-    return replace(
-        model, sharpness=best[0], growth=best[1], longest=int(sizes.max()), threshold=threshold
-    )
+
+    def likelihood(scale: tuple[float, float]) -> float:
+        right = _softmax(logits * scale[0] * sizes ** scale[1])[np.arange(len(labels)), labels]
+        mixes = ((1 - noise) * right + noise / len(model.languages) for noise in _NOISE_SHARES)
+        return max(np.log(mix).sum() for mix in mixes)
+
+    best = max(product(np.geomspace(0.02, 8, 40).tolist(), (0.0, 0.25, 0.5)), key=likelihood)
+    return replace(model, sharpness=best[0], growth=best[1], longest=int(sizes.max()))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gantryflow.llm import language, queries
 from tests.llm.corpus import bag, documents, recorded, with_clashing_columns
@@ -28,6 +29,13 @@ def test_scores_of_single_words_are_calibrated(spark, model, medium_dir):
     assert right[rejected].mean() < 0.7 < 0.88 < right[~rejected].mean()
 
 
+def test_some_wrong_labels_do_not_get_everything_rejected(spark, medium_dir):
+    docs = queries.corpus_table(spark, medium_dir)
+    noisy = docs.withColumn("lang", F.when(F.col("doc_id") % 15 == 0, "es").otherwise(docs.lang))
+    guesses = language.identify_language(docs, language.train_language_model(noisy))
+    assert guesses.where("lang_pred = lang AND NOT rejected").count() > 0.97 * docs.count()
+
+
 def test_odd_texts_and_clashing_columns(spark, model, small_dir):
     german = next(row["text"] for row in recorded(small_dir) if row["lang"] == "de")
     texts = [None, "", "12 + 34 😀", "12 + 34 😀", "中文没有学过的句子", "0 " * 100_000 + german]
