@@ -4,11 +4,12 @@ Only the histogram of piece lengths leaves the cluster. The plan made from it ha
 every piece, and the n-th piece of a length takes the n-th slot for that length.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.llm.packing_plan import Layout, plan_layouts
@@ -19,8 +20,8 @@ from gantryflow.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
-_MIN_SALTS = 64
-_PIECES_PER_SALT = 20_000
+# A length with n pieces gets n to this power salts, which keeps both them and their shares small.
+_SALT_POWER = 2 / 3
 
 
 def cut_pieces(
@@ -60,13 +61,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = _histogram(pieces, capacity)
-    salt = F.pmod(F.xxhash64("*"), max(_MIN_SALTS, int(histogram.max()) // _PIECES_PER_SALT))
+    salt = F.pmod(F.xxhash64("*"), _by_length(np.ceil(histogram**_SALT_POWER)))
     salted = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))
 
     # Pieces are numbered by length, then salt, so that no task sorts all pieces of a length.
-    shorter = F.from_json(F.lit(str((np.cumsum(histogram) - histogram).tolist())), "array<long>")
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    base = F.get(shorter, F.col("length").cast("int")) + earlier
+    base = _by_length(np.cumsum(histogram) - histogram) + earlier
     bases = salted.groupBy("length", "salt").count().select("length", "salt", base.alias("base"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row")) - 1
     numbered = salted.join(materialize(bases, "bases"), ["length", "salt"]).select(
@@ -105,6 +105,12 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
+def _by_length(values: np.ndarray) -> Column:
+    """The entry of an array at a piece's length."""
+    table = F.from_json(F.lit(json.dumps(values.astype(np.int64).tolist())), "array<long>")
+    return F.get(table, F.col("length").cast("int"))
+
+
 def _slot_runs(layouts: list[Layout]) -> np.ndarray:
     """Runs of slots in order of length, as five rows with an entry per run.
 
