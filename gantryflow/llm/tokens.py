@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from gantryflow.llm.workers import PerWorker, in_bundles
 
 ID_BYTES = 4
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 112 << 20
 # The more text is encoded at once, the smaller the share of its words that are distinct.
 BUNDLE_BYTES = 6 << 20
 
