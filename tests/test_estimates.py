@@ -119,7 +119,7 @@ def test_travel_quantiles_of_crowded_segments(crowd):
 
 
 def test_frequent_plates_across_restarts(crowd, tmp_path):
-    listed = replay(Recording.of_sightings(crowd), frequent_plates_job, str(tmp_path), slices=3)
+    listed = replay(Recording.of_sightings(crowd), frequent_plates_job, str(tmp_path), 3 * DAY_S)
     counts = frame(crowd).dropna().groupby(["gate", "plate"]).size()
 
     rows = tuples(listed)

@@ -3,11 +3,16 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.operators import convoys
 from gantryflow.operators.dimensions import broadcast_if_small
+from gantryflow.operators.network import match_segments
 from gantryflow.operators.numbering import number_rows
 from gantryflow.operators.reads import BLOCK_S
+from gantryflow.sources.scratch import materialize
+from gantryflow.streaming import pairing
 from tests.builders import DAY_S, drive, sighting, write_tables
 from tests.compare import assert_matches_sql, tuples
 from tests.named import QUERIES, sql_of
@@ -64,6 +69,33 @@ def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark, configure):
     assert max(Counter(parts).values()) < THIRD / 4
 
 
+def largest_share(rows: DataFrame, weight: Column) -> float:
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).agg(F.sum(weight)))]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_flood_of_one_read_is_paired_by_many_tasks(spark, tables, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    configure("spark.sql.adaptive.enabled", "false")
+    read = tables.sightings([sighting(7, 1, 0)])
+    flood = read.withColumn("msg_id", F.explode(F.sequence(F.lit(1), F.lit(THIRD))))
+    arrivals = pairing._single_pairs(match_segments(flood, tables.segments(), False))
+    assert largest_share(pairing._thinned(arrivals), F.col("sightings")) < 0.25
+
+
+def test_a_crowded_cell_is_paired_by_many_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    place = {"entry_gate": 1, "entered": 4, "exited": 300, "entry_cell": 0, "exit_cell": 37}
+    crowd = spark.range(1000).selectExpr("id AS plate", "id AS team")
+    crowd = materialize(crowd.withColumns({k: F.lit(v) for k, v in place.items()}), "crowd")
+    cells = convoys._crowds(crowd, crowd_size=20)
+    met = convoys._meetings(convoys._defer_crowded(crowd, cells, 0), cells)
+    assert met.count() == 1000 * 999 // 2
+    assert largest_share(met, F.lit(1)) < 0.2
+
+
 def test_a_vehicle_parked_under_a_camera_is_one_crossing(spark, tmp_path):
     parked = [sighting(7, 1, second) for second in range(100, 3 * BLOCK_S, 3)]
     crossings = QUERIES["double_reads_collapse"](spark, write_tables(tmp_path, sightings=parked))
