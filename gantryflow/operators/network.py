@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.operators.dimensions import broadcast_if_small
-from gantryflow.sources.scratch import materialize_with
+from gantryflow.sources.scratch import Workspace, materialize
 
 SEGMENT = ("entry_gate", "exit_gate")
 
@@ -51,20 +51,17 @@ def walks(segments: DataFrame) -> DataFrame:
     """
     found = _cut_at_repeat(segments, F.array(*SEGMENT), F.array("length_km"))
     reach = 1
-    while True:
-        for _ in range(_DOUBLINGS_PER_PASS):
-            ahead = found.toDF("via", "more_gates", "more_lengths")
-            joined = found.join(ahead, F.element_at("gates", -1) == F.col("via"), "left")
-            found = _cut_at_repeat(
-                joined,
-                F.coalesce(F.concat("gates", "more_gates"), "gates"),
-                F.coalesce(F.concat("lengths", "more_lengths"), "lengths"),
-            )
-            reach *= 2
-        may_go_on = F.size("lengths") == reach
-        found, counts = materialize_with(found, "walks", open=F.count_if(may_go_on))
-        if not counts["open"]:
-            return found
+    with Workspace(segments.sparkSession) as work:
+        while True:
+            shorter = found
+            for _ in range(_DOUBLINGS_PER_PASS):
+                found = _doubled(found)
+                reach *= 2
+            may_go_on = F.size("lengths") == reach
+            found, counts = work.store_with(found, "walks", open=F.count_if(may_go_on))
+            work.release(shorter)
+            if not counts["open"]:
+                return materialize(found, "walks")
 
 
 def routes(segments: DataFrame) -> DataFrame:
@@ -84,6 +81,15 @@ def corridors(segments: DataFrame) -> DataFrame:
     return walks(segments).join(exits, "from_gate", "left_anti")
 
 
+def _doubled(found: DataFrame) -> DataFrame:
+    ahead = found.toDF("via", "more_gates", "more_lengths")
+    return _cut_at_repeat(
+        found.join(ahead, F.element_at("gates", -1) == F.col("via"), "left"),
+        F.coalesce(F.concat("gates", "more_gates"), "gates"),
+        F.coalesce(F.concat("lengths", "more_lengths"), "lengths"),
+    )
+
+
 def _cut_at_repeat(rows: DataFrame, gates: Column, lengths: Column) -> DataFrame:
     # Once a walk meets a gate again it only meets known gates, so the distinct ones are a prefix.
     gates = F.array_distinct(gates)

@@ -7,6 +7,7 @@ import pytest
 
 from gantryflow import cli
 from gantryflow.schemas import RAW_DAY_RECORD
+from gantryflow.sources.keyed_table import read_keyed_table
 from gantryflow.sources.tables import read_sightings
 from tests.builders import DAY_S, ROAD, at, drive, write_lines, write_tables
 from tests.compare import tuples
@@ -134,6 +135,24 @@ def test_the_offences_of_one_day_are_those_of_a_full_run(spark, tmp_path):
     assert one_day == everything == [(7, day, 1, 180.0, 171.0, at(DAY_S + 100), 1, 2)]
 
 
+def test_the_sample_day_runs_live_in_one_command(spark, folder, tmp_path):
+    run("run-days-live", day_folder=folder / "cleaned", segments="built-in", output=tmp_path)
+    speeds, sums = (read_keyed_table(spark, f"{tmp_path}/{n}") for n in ("speeds", "presence"))
+    assert dict(tuples(speeds, "plate", "speed_kmh")) == LAST_SPEEDS
+    assert dict(tuples(sums, "entry_gate", "presence")) == PRESENCE_ROW_BY_ROW
+
+
+def test_imported_days_feed_the_history_and_the_archive(spark, folder, locations, tmp_path):
+    run("import-days", folders=f"{folder}/raw,{folder}/cleaned", output=tmp_path)
+    history = tmp_path / "history"
+    run("restate-passages", sightings=tmp_path / "sightings", segments="built-in", history=history)
+    assert read_keyed_table(spark, f"{history}/passages").count() == 12
+
+    run("stream-decode", "--once", source=folder / "sightings", **locations)
+    run("retain", sightings=tmp_path / "output", archive=tmp_path / "kept", counts=tmp_path / "old")
+    assert spark.read.parquet(f"{tmp_path}/kept").count() == 16
+
+
 def test_the_lanes_of_one_gate(spark, tmp_path):
     write_tables(tmp_path, sightings=drive(7, 0, (1, 2, 3)))
     run("gate-lanes", sightings=tmp_path / "sightings.parquet", gate=2, output=tmp_path / "lanes")
