@@ -30,9 +30,11 @@ _LEAST_WORDS = 25
 _SIGNIFICANCE = 10.83
 _LEAST_LIFT = 10
 _FIT_STEPS = 200
-# The prior of a weight: its spread, and for a new word a cost per unit that keeps most at zero.
-_WEIGHT_SCALE = 30.0
-_WEIGHT_COST = 0.01
+# The weight expected of a new word, and for how many toxic texts an expected weight counts.
+_NEW_WEIGHT = 12.0
+_PRIOR_TEXTS = 2.0
+# A term overshadows those that occur in at most this share of as many toxic texts.
+_COMPANION_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -158,8 +160,7 @@ def learn_lexicon(
         if not all(sizes.values()):
             return start
         words = _telling_words(sample, sizes["toxic"], sizes["clean"], max_terms)
-        extended = replace(start, weights={**dict.fromkeys(words, 0.0), **start.weights})
-        return _fitted(extended, sample)
+        return _fitted(start, words, sample)
 
 
 def _telling_words(sample: DataFrame, toxic: int, clean: int, count: int) -> list[str]:
@@ -186,13 +187,15 @@ def _telling_words(sample: DataFrame, toxic: int, clean: int, count: int) -> lis
     return [row.word for row in telling.orderBy(significance.desc(), "word").limit(count).collect()]
 
 
-def _fitted(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
+def _fitted(start: Lexicon, words: list[str], sample: DataFrame) -> Lexicon:
     """The likeliest weights if each term found has its own chance to make a text toxic.
 
-    Expectation maximisation shares each toxic text out among its terms, so words that only keep
-    company with insults get little. Weights are drawn towards those that the lexicon has.
+    Expectation maximisation shares each toxic text out among its terms. A gamma prior draws each
+    weight towards the one expected of it, so the insults of a language with few examples all keep
+    their weight, although some of them would be enough to explain those examples.
     """
-    matcher = PerWorker(Matcher, lexicon)
+    expected = {**dict.fromkeys(words, _NEW_WEIGHT), **start.weights}
+    matcher = PerWorker(Matcher, replace(start, weights=expected))
 
     def term_rates(text: str) -> tuple[np.ndarray, np.ndarray]:
         rates = matcher.get().rates(text)
@@ -201,19 +204,29 @@ def _fitted(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
     found = expand_rows(sample, term_rates, ["text"], "term int, rate double").toArrow()
     toxic, example, term, rate = (column.to_numpy() for column in found.columns)
     terms, prior = matcher.get().terms, np.array(matcher.get().weights)
-    exposure = np.bincount(term, rate, len(terms)) + _WEIGHT_COST * (prior == 0)
+    exposure = np.bincount(term, rate, len(terms))
     example = np.unique(example[toxic], return_inverse=True)[1]
     term, rate = term[toxic], rate[toxic]
+    is_new = ~np.isin(terms, Matcher(start).terms)
+    prior[is_new & _companions(example, term, len(terms))] = 0
 
-    centre = (prior - exposure * _WEIGHT_SCALE**2) / 2
-    weights = np.ones(len(terms))
+    weights = prior
     for _ in range(_FIT_STEPS):
         evidence = weights[term] * rate
         scores = -np.expm1(-np.bincount(example, evidence))
-        blame = np.bincount(term, evidence / scores[example], len(terms))
-        weights = centre + np.sqrt(centre**2 + blame * _WEIGHT_SCALE**2)
+        shares = np.divide(evidence, scores[example], out=evidence, where=evidence > 0)
+        blame = np.bincount(term, shares, len(terms))
+        weights = prior * (blame + _PRIOR_TEXTS) / (prior * exposure + _PRIOR_TEXTS)
     rounded = zip(terms, weights.round(2).tolist())
-    return replace(lexicon, weights={term.strip(): weight for term, weight in rounded if weight})
+    return replace(start, weights={term.strip(): weight for term, weight in rounded if weight})
+
+
+def _companions(example: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
+    """Which terms only keep company with insults: all their toxic texts have a far commoner one."""
+    spread = np.bincount(term, minlength=terms)[term]
+    commonest = np.zeros(example.max(initial=0) + 1, np.int64)
+    np.maximum.at(commonest, example, spread)
+    return np.bincount(term, spread > _COMPANION_SHARE * commonest[example], terms) == 0
 
 
 def _padded(text: str) -> str:

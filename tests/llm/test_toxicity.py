@@ -4,6 +4,7 @@ The insults here are made up for the tests.
 """
 
 import math
+import random
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_only_toxic_rows_are_dropped(spark):
     assert bag(kept) == bag(documents(spark, clean))
 
 
-def test_a_word_is_learned_and_its_mere_companion_gets_little_weight(spark, tables):
+def test_a_word_is_learned_and_its_mere_companion_is_not(spark, tables):
     clean = [(n, f"{prose(n, 60)} idiot") for n in range(200)]
     toxic = [(n, f"{prose(n, 60)} grobnak {'too' * (n % 4 == 0)} grobnak") for n in range(200, 260)]
     labels = [(n, int(n >= 200)) for n in range(260)] + [(None, 1), (7, None), (999, 1), (250, 1)]
@@ -52,12 +53,33 @@ def test_a_word_is_learned_and_its_mere_companion_gets_little_weight(spark, tabl
 
     lexicon = toxicity.learn_lexicon(documents(spark, clean + toxic), labels)
     weights = lexicon.weights
-    assert weights["grobnak"] > 5 * (weights["too"] + weights.get("idiot", 0))
+    assert "too" not in weights
+    assert weights["grobnak"] > 5 * weights.get("idiot", 0)
     score = Matcher(lexicon).score
     assert score(f"{prose(999, 60)} GR0BNAK") > toxicity.THRESHOLD > score("too idiot")
     assert score("kill yourself") > toxicity.THRESHOLD
 
 
+def test_rare_insults_that_always_come_together_each_keep_a_weight(spark, tables):
+    insults = [f"grob{ending}" for ending in "abcdefgh"]
+    clean = [(n, prose(n, 60)) for n in range(200)]
+    toxic = [
+        (n, " ".join([prose(n, 60), *random.Random(n).sample(insults, 5)])) for n in range(200, 220)
+    ]
+    labels = tables.of("doc_id bigint, toxic bigint", [(n, int(n >= 200)) for n in range(220)])
+
+    score = Matcher(toxicity.learn_lexicon(documents(spark, clean + toxic), labels)).score
+    assert min(score(f"{prose(999, 60)} {insult}") for insult in insults) > toxicity.THRESHOLD
+
+
+def test_labels_that_no_word_explains_leave_the_weights_as_they_are(spark, tables):
+    docs = documents(spark, [(1, "some words"), (2, "other words"), (3, None)])
+    labels = tables.of("doc_id bigint, toxic bigint", [(1, 0), (2, 1), (3, 1)])
+    learned = toxicity.learn_lexicon(docs, labels)
+    assert list(learned.weights.values()) == list(toxicity.STARTER.weights.values())
+    assert toxicity.learn_lexicon(docs, labels, Lexicon({})) == Lexicon({})
+
+
 def test_without_both_labels_nothing_is_learned(spark, tables):
     docs = documents(spark, [(1, "some words")])
     for labels in ([], [(1, 1)]):
@@ -72,5 +94,5 @@ def test_held_out_documents(spark, large_dir):
 
     judged = [row for row in rows if row.held_out and row.doc_id in labels]
     caught = sum(row.predicted and labels[row.doc_id] for row in judged)
-    assert caught > 0.9 * sum(row.predicted for row in judged)
-    assert caught > 0.8 * sum(labels[row.doc_id] for row in judged)
+    assert caught > 0.97 * sum(row.predicted for row in judged)
+    assert caught > 0.88 * sum(labels[row.doc_id] for row in judged)
