@@ -2,36 +2,54 @@
 
 Nodes are unit vectors in random order, so each layer can simply be the first nodes of the one
 below. The graph is one flat array: for each layer from the bottom and each node in it, a fixed
-number of neighbours, padded with -1. Many nodes are linked, and many queries walk, at once.
+number of neighbours, padded with -1. A new node finds its neighbours by searching the graph built
+so far. Many nodes do so at once, in batches that grow with the graph (Manohar and others, 2024).
 """
 
 import numpy as np
 
 _NONE = -1
 _NODES_AT_ONCE = 256
+_EXPANDED_AT_ONCE = 8
+_VALUES_AT_ONCE = 1 << 17
+# The nodes of one batch cannot find each other, so a batch is a small share of those before it.
+_BATCH_SHARE = 1 / 8
 
 
 def build_graph(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
-    """The flat neighbour array. Each node picks ``links`` of its nearest ``candidates``."""
-    layers = [
-        _build_layer(vectors[:size], links, width, max(candidates, width))
-        for size, width in _shapes(len(vectors), links)
-    ]
-    return np.concatenate([layer.ravel() for layer in layers]).astype("<i4")
+    """The flat neighbour array. Each node picks ``links`` of the nearest ``candidates`` found."""
+    layers: list[np.ndarray] = []
+    above = np.full((1, links), _NONE)
+    for size, width in reversed(_shapes(len(vectors), links)):
+        # The layer above already links the first nodes of this one.
+        layer, linked = np.full((size, width), _NONE, "<i4"), len(above)
+        layer[:linked, :links] = above
+        layers.insert(0, layer)
+        while linked < size:
+            batch = np.arange(linked, min(size, linked + 1 + int(linked * _BATCH_SHARE)))
+            for nodes in _blocks(batch):
+                found = _descend(vectors, layers, vectors[nodes], max(candidates, links))
+                layer[nodes, :links] = _diverse(vectors, nodes, found, links)
+            _link_back(vectors, layer, batch)
+            linked += len(batch)
+        above = layer
+    return np.concatenate([layer.ravel() for layer in layers])
 
 
 def search_graph(
     vectors: np.ndarray, graph: np.ndarray, links: int, queries: np.ndarray, beam: int
 ) -> np.ndarray:
     """For each query the ``beam`` nearest nodes found, padded with -1."""
+    return _descend(vectors, layers_of(graph, len(vectors), links), queries, beam)
+
+
+def layers_of(graph: np.ndarray, nodes: int, links: int) -> list[np.ndarray]:
+    """The layers of a flat neighbour array from the bottom, each with a row per node."""
     layers, start = [], 0
-    for size, width in _shapes(len(vectors), links):
+    for size, width in _shapes(nodes, links):
         layers.append(graph[start : start + size * width].reshape(size, width))
         start += size * width
-    entries = np.zeros(len(queries), np.int32)
-    for layer in reversed(layers[1:]):
-        entries = _walk(vectors, layer, queries, entries, 1)[:, 0]
-    return _walk(vectors, layers[0], queries, entries, beam)
+    return layers
 
 
 def _shapes(nodes: int, links: int) -> list[tuple[int, int]]:
@@ -42,33 +60,28 @@ def _shapes(nodes: int, links: int) -> list[tuple[int, int]]:
     return shapes
 
 
-def _build_layer(vectors: np.ndarray, links: int, width: int, candidates: int) -> np.ndarray:
-    """Link each node to some of those inserted before it, link back, and prune to ``width``."""
-    everyone = np.arange(len(vectors))
-    blocks = np.array_split(everyone, -(-len(vectors) // _NODES_AT_ONCE))
-    picks = [_diverse(vectors, new, _earlier(vectors, new, candidates), links) for new in blocks]
-    scores = [_scores(vectors, picked, vectors[new]) for new, picked in zip(blocks, picks)]
+def _blocks(nodes: np.ndarray) -> list[np.ndarray]:
+    return [nodes[at : at + _NODES_AT_ONCE] for at in range(0, len(nodes), _NODES_AT_ONCE)]
 
-    older = np.concatenate(picks).ravel()
-    real = older != _NONE
-    newer, older = np.repeat(everyone, links)[real], older[real]
-    sources, targets = np.concatenate([newer, older]), np.concatenate([older, newer])
-    order = np.lexsort((-np.tile(np.concatenate(scores).ravel()[real], 2), sources))
-    sources, targets = sources[order], targets[order]
-    places = np.arange(len(sources)) - np.searchsorted(sources, sources)
-    near = places < candidates
-    options = np.full((len(vectors), candidates), _NONE)
-    options[sources[near], places[near]] = targets[near]
-    return np.concatenate([_diverse(vectors, nodes, options[nodes], width) for nodes in blocks])
 
+def _link_back(vectors: np.ndarray, layer: np.ndarray, batch: np.ndarray) -> None:
+    """Return the links of a batch of new nodes. A node that then has too many chooses again."""
+    width = layer.shape[1]
+    # In order of rank, so that a node picked by very many hears first from those nearest to it.
+    ranks, rows = np.nonzero(layer[batch].T != _NONE)
+    picked = layer[batch[rows], ranks]
+    order = np.argsort(picked, kind="stable")
+    newer = batch[rows[order]]
+    older, firsts, row = np.unique(picked[order], return_index=True, return_inverse=True)
 
-def _earlier(vectors: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
-    """Each node's nearest among those before it. In a shard, a product is faster than a walk."""
-    scores = np.zeros((len(nodes), max(nodes[-1], count)), np.float32)
-    scores[:, : nodes[-1]] = vectors[nodes] @ vectors[: nodes[-1]].T
-    scores[np.arange(scores.shape[1]) >= nodes[:, None]] = -np.inf
-    nearest = np.argpartition(-scores, count - 1)[:, :count]
-    return np.where(nearest < nodes[:, None], nearest, _NONE)
+    options = np.hstack([layer[older], np.full((len(older), width), _NONE, layer.dtype)])
+    place = np.arange(len(newer)) + ((options != _NONE).sum(axis=1) - firsts)[row]
+    heard = place < options.shape[1]
+    options[row[heard], place[heard]] = newer[heard]
+    layer[older] = options[:, :width]
+    for crowded in _blocks(np.flatnonzero(options[:, width] != _NONE)):
+        most = (options[crowded] != _NONE).sum(axis=1).max()
+        layer[older[crowded]] = _diverse(vectors, older[crowded], options[crowded, :most], width)
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, options: np.ndarray, count: int) -> np.ndarray:
@@ -88,10 +101,20 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, options: np.ndarray, count:
     return np.take_along_axis(options, line[:, :count], axis=1)
 
 
+def _descend(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
+) -> np.ndarray:
+    """Walk greedily down the upper layers, and search the bottom one from where that ends."""
+    entries = np.zeros(len(queries), np.int32)
+    for layer in reversed(layers[1:]):
+        entries = _walk(vectors, layer, queries, entries, 1)[:, 0]
+    return _walk(vectors, layers[0], queries, entries, beam)
+
+
 def _walk(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """Best-first search: each query expands its nearest open node until none is left."""
+    """Best-first search: each query expands its nearest open nodes until none is left."""
     nodes = np.full((len(queries), beam), _NONE, np.int32)
     nodes[:, 0] = entries
     scores, is_open = _scores(vectors, nodes, queries), nodes != _NONE
@@ -99,10 +122,12 @@ def _walk(
     seen = np.zeros((len(queries), len(layer) + 1), bool)
     seen[np.arange(len(queries)), entries] = True
     while len(walking := np.flatnonzero(is_open.any(axis=1))):
-        nearest = is_open[walking].argmax(axis=1)
-        is_open[walking, nearest] = False
-        reached = layer[nodes[walking, nearest]]
-        reached[seen[walking[:, None], reached]] = _NONE
+        nearest = np.argsort(~is_open[walking], kind="stable")[:, :_EXPANDED_AT_ONCE]
+        expanded = walking[:, None], nearest
+        reached = np.where(is_open[expanded][:, :, None], layer[nodes[expanded]], _NONE)
+        is_open[expanded] = False
+        reached = reached.reshape(len(walking), -1)
+        reached = _once_each(np.where(seen[walking[:, None], reached], _NONE, reached))
         seen[walking[:, None], reached] = True
         merged = np.hstack([scores[walking], _scores(vectors, reached, queries[walking])])
         best = np.argsort(-merged, kind="stable")[:, :beam]
@@ -113,9 +138,21 @@ def _walk(
     return nodes
 
 
+def _once_each(nodes: np.ndarray) -> np.ndarray:
+    """Each row with padding in place of repeats, and without columns that are all padding."""
+    nodes = np.sort(nodes)
+    nodes = nodes[:, (nodes != _NONE).any(axis=0)]
+    nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = _NONE
+    return nodes
+
+
 def _scores(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """The similarity of each query to each node in its row; minus infinity for padding."""
     scores = np.full(nodes.shape, -np.inf, np.float32)
-    rows, places = np.nonzero(nodes != _NONE)
-    scores[rows, places] = np.einsum("nd,nd->n", vectors[nodes[rows, places]], queries[rows])
+    real = np.nonzero(nodes != _NONE)
+    step = max(1, _VALUES_AT_ONCE // vectors.shape[1])
+    for first in range(0, len(real[0]), step):
+        rows, places = (part[first : first + step] for part in real)
+        points = vectors.take(nodes[rows, places], axis=0)
+        scores[rows, places] = np.einsum("nd,nd->n", points, queries.take(rows, axis=0))
     return scores

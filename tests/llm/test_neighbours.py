@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gantryflow.llm import neighbours, queries
+from gantryflow.llm import hnsw, neighbours, queries
 from tests.llm import plain
 from tests.llm.corpus import recorded, with_clashing_columns
 
@@ -63,3 +63,32 @@ def test_odd_vectors(spark, tmp_path):
         2: [(1, pytest.approx(0.6)), (3, pytest.approx(-0.8))],
         3: [(1, 0.0), (2, pytest.approx(-0.8))],
     }
+
+
+def unit_vectors(count: int) -> np.ndarray:
+    vectors = np.random.default_rng(count).normal(size=(count, 8)).astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("count", [1, 2, 13, 2000])
+def test_each_layer_links_distinct_nodes_and_reaches_them_all(count):
+    for layer in hnsw.layers_of(hnsw.build_graph(unit_vectors(count), 6, 24), count, 6):
+        links = [[other for other in row if other >= 0] for row in layer.tolist()]
+        assert all(len({node, *row}) == len(row) + 1 for node, row in enumerate(links))
+        reached, fresh = set(), {0}
+        while fresh:
+            reached |= fresh
+            fresh = {other for node in fresh for other in links[node]} - reached
+        assert reached == set(range(len(layer)))
+
+
+def test_a_new_node_is_compared_with_few_others(monkeypatch):
+    compared, scores = [], hnsw._scores
+
+    def counted(vectors, nodes, asked):
+        compared.append((nodes >= 0).sum())
+        return scores(vectors, nodes, asked)
+
+    monkeypatch.setattr(hnsw, "_scores", counted)
+    hnsw.build_graph(unit_vectors(10_000), 6, 24)
+    assert sum(compared) / 10_000 < 500
