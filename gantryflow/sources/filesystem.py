@@ -73,10 +73,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, located = _locate(spark, path)
     stream = system.open(located)
     try:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
