@@ -6,6 +6,7 @@ stochastic gradient descent on a bounded sample. Part of that sample is set asid
 probabilities for every length of text, so that one threshold rejects the unsafe guesses of all.
 """
 
+import io
 import json
 import sys
 import unicodedata
@@ -15,11 +16,12 @@ from functools import cache
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.llm.text import text_of
 from gantryflow.llm.workers import PerWorker, map_values, with_fields
+from gantryflow.sources.filesystem import read_bytes, read_text, write_bytes, write_text
 from gantryflow.sources.scratch import Workspace
 
 UNDETERMINED = "und"
@@ -28,6 +30,8 @@ SAMPLE_SNIPPETS = 12_000
 MAX_LANGUAGES = 1_000
 MIN_PROBABILITY = 0.65
 
+_ARRAYS_FILE = "arrays.npz"
+_SETTINGS_FILE = "model.json"
 _DIMENSIONS = 16
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
@@ -103,6 +107,21 @@ def identify_language(
     return with_fields(docs, guess, ("lang_pred", "score", "rejected"))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store a model in a folder, so that later corpora are judged by the same one."""
+    settings, arrays = dict(vars(model)), io.BytesIO()
+    np.savez_compressed(arrays, **{name: settings.pop(name) for name in ("embeddings", "weights")})
+    write_bytes(spark, f"{folder}/{_ARRAYS_FILE}", arrays.getvalue())
+    write_text(spark, folder, _SETTINGS_FILE, json.dumps(settings))
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_language_model`` stored."""
+    settings = json.loads(read_text(spark, f"{folder}/{_SETTINGS_FILE}"))
+    arrays = np.load(io.BytesIO(read_bytes(spark, f"{folder}/{_ARRAYS_FILE}")))
+    return LanguageModel(tuple(settings.pop("languages")), **arrays, **settings)
+
+
 def subwords(text: str) -> np.ndarray:
     """The embedding rows of a text's subwords. Anything but letters and marks separates words."""
     points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")

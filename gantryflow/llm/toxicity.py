@@ -6,6 +6,7 @@ divided by the square root of the number of words, and this evidence e gives the
 1 - exp(-e). So one insult weighs less in a long text, while a steady share of them weighs more.
 """
 
+import json
 import math
 from collections import Counter
 from collections.abc import Mapping
@@ -13,18 +14,20 @@ from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.llm.folding import folded_words
 from gantryflow.llm.text import text_of
 from gantryflow.llm.workers import PerWorker, expand_rows, map_values
+from gantryflow.sources.filesystem import read_text, write_text
 from gantryflow.sources.scratch import Workspace
 
 THRESHOLD = 0.7
 SAMPLE_PER_LABEL = 20_000
 MAX_TERMS = 2_000
 
+_FILE = "lexicon.json"
 _LEAST_WORDS = 25
 # A G statistic that chance exceeds for one word in a thousand.
 _SIGNIFICANCE = 10.83
@@ -163,6 +166,19 @@ def learn_lexicon(
         return _fitted(start, words, sample)
 
 
+def save_lexicon(spark: SparkSession, lexicon: Lexicon, folder: str) -> None:
+    """Store a lexicon in a folder, as JSON with the heaviest terms first, to be read and edited."""
+    weights = dict(sorted(lexicon.weights.items(), key=lambda entry: -entry[1]))
+    content = {"weights": weights, "exceptions": lexicon.exceptions}
+    write_text(spark, folder, _FILE, json.dumps(content, ensure_ascii=False, indent=2))
+
+
+def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The lexicon that ``save_lexicon`` stored."""
+    content = json.loads(read_text(spark, f"{folder}/{_FILE}"))
+    return Lexicon(content["weights"], tuple(content["exceptions"]))
+
+
 def _telling_words(sample: DataFrame, toxic: int, clean: int, count: int) -> list[str]:
     """The words that are most surely many times as common in toxic texts as in clean ones."""
     words = F.array_distinct(F.split(F.trim("text"), " "))
