@@ -9,6 +9,7 @@ so far. Many nodes do so at once, in batches that grow with the graph (Manohar a
 import numpy as np
 
 _NONE = -1
+_OPEN, _CLOSED = 1, 2
 _NODES_AT_ONCE = 256
 _EXPANDED_AT_ONCE = 8
 _VALUES_AT_ONCE = 1 << 17
@@ -90,14 +91,15 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, options: np.ndarray, count:
     An option that is nearer to one already chosen than to the node goes to the end of the line,
     which keeps links that lead out of a cluster.
     """
-    order = np.argsort(-_scores(vectors, options, vectors[nodes]), kind="stable")
-    options = np.take_along_axis(options, order, axis=1)
-    points = vectors[options]
-    shadows = points @ points.transpose(0, 2, 1) > points @ vectors[nodes][:, :, None]
-    taken = np.zeros(options.shape, bool)
-    for place in range(options.shape[1]):
-        taken[:, place] = ~(shadows[:, place] & taken).any(axis=1)
-    line = np.argsort(~taken | (options == _NONE), kind="stable")
+    options = _nodes_of(np.sort(_ranked(vectors, options, vectors[nodes])))
+    points = vectors.take(options, axis=0)
+    columns = points.transpose(0, 2, 1)
+    shadows = points @ columns > vectors[nodes][:, None] @ columns
+    passed_over = options == _NONE
+    for place in range(options.shape[1] - 1):
+        chosen = np.flatnonzero(~passed_over[:, place])
+        passed_over[chosen, place + 1 :] |= shadows[chosen, place, place + 1 :]
+    line = np.argsort(passed_over, kind="stable")
     return np.take_along_axis(options, line[:, :count], axis=1)
 
 
@@ -117,25 +119,42 @@ def _walk(
     """Best-first search: each query expands its nearest open nodes until none is left."""
     nodes = np.full((len(queries), beam), _NONE, np.int32)
     nodes[:, 0] = entries
-    scores, is_open = _scores(vectors, nodes, queries), nodes != _NONE
-    # The extra column takes the marks for the padding.
-    seen = np.zeros((len(queries), len(layer) + 1), bool)
-    seen[np.arange(len(queries)), entries] = True
-    while len(walking := np.flatnonzero(is_open.any(axis=1))):
-        nearest = np.argsort(~is_open[walking], kind="stable")[:, :_EXPANDED_AT_ONCE]
-        expanded = walking[:, None], nearest
-        reached = np.where(is_open[expanded][:, :, None], layer[nodes[expanded]], _NONE)
-        is_open[expanded] = False
-        reached = reached.reshape(len(walking), -1)
-        reached = _once_each(np.where(seen[walking[:, None], reached], _NONE, reached))
-        seen[walking[:, None], reached] = True
-        merged = np.hstack([scores[walking], _scores(vectors, reached, queries[walking])])
-        best = np.argsort(-merged, kind="stable")[:, :beam]
-        rows = np.arange(len(walking))[:, None]
-        scores[walking] = merged[rows, best]
-        nodes[walking] = np.hstack([nodes[walking], reached])[rows, best]
-        is_open[walking] = np.hstack([is_open[walking], reached != _NONE])[rows, best]
-    return nodes
+    best = _ranked(vectors, nodes, queries)
+    # A row of marks per query. Its first one takes the marks for the padding.
+    marks = np.zeros(len(queries) * (len(layer) + 1), np.uint8)
+    rows = np.arange(1, len(marks), len(layer) + 1)[:, None]
+    marks[rows + nodes[:, :1]] = _OPEN
+    walking = np.arange(len(queries))
+    while len(walking):
+        nodes = _nodes_of(best[walking])
+        is_open = (marks.take(rows[walking] + nodes) == _OPEN) & (nodes != _NONE)
+        nearest = np.argsort(~is_open, kind="stable")[:, :_EXPANDED_AT_ONCE]
+        expanded = np.take_along_axis(np.where(is_open, nodes, _NONE), nearest, axis=1)
+        goes_on = expanded[:, 0] != _NONE
+        walking, expanded = walking[goes_on], expanded[goes_on]
+        marks[rows[walking] + expanded] = _CLOSED
+
+        reached = layer.take(expanded, axis=0)
+        reached[expanded == _NONE] = _NONE
+        reached = reached.reshape(len(walking), expanded.shape[1] * layer.shape[1])
+        reached = _once_each(np.where(marks.take(rows[walking] + reached), _NONE, reached))
+        marks[rows[walking] + reached] = _OPEN
+        merged = np.hstack([best[walking], _ranked(vectors, reached, queries[walking])])
+        best[walking] = np.sort(merged)[:, :beam]
+    return _nodes_of(best)
+
+
+def _ranked(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Distance and node in one integer, which sorts many times faster than the two apart.
+
+    The bits of positive floats are in the order of their values.
+    """
+    distances = (np.float32(2) - _scores(vectors, nodes, queries)).view(np.int32)
+    return (distances.astype(np.int64) << 32) | nodes.view(np.uint32)
+
+
+def _nodes_of(ranked: np.ndarray) -> np.ndarray:
+    return ranked.astype(np.int32)
 
 
 def _once_each(nodes: np.ndarray) -> np.ndarray:
@@ -148,11 +167,9 @@ def _once_each(nodes: np.ndarray) -> np.ndarray:
 
 def _scores(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """The similarity of each query to each node in its row; minus infinity for padding."""
-    scores = np.full(nodes.shape, -np.inf, np.float32)
-    real = np.nonzero(nodes != _NONE)
-    step = max(1, _VALUES_AT_ONCE // vectors.shape[1])
-    for first in range(0, len(real[0]), step):
-        rows, places = (part[first : first + step] for part in real)
-        points = vectors.take(nodes[rows, places], axis=0)
-        scores[rows, places] = np.einsum("nd,nd->n", points, queries.take(rows, axis=0))
-    return scores
+    scores = np.empty((*nodes.shape, 1), np.float32)
+    step = _VALUES_AT_ONCE // (nodes.shape[1] * vectors.shape[1] + 1) + 1
+    for first in range(0, len(nodes), step):
+        rows = slice(first, first + step)
+        np.matmul(vectors.take(nodes[rows], axis=0), queries[rows, :, None], out=scores[rows])
+    return np.where(nodes == _NONE, -np.inf, scores[:, :, 0])
