@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted lexicon.
 
 A text is folded, and one Aho-Corasick pass finds the lexicon's terms and exception phrases as
-whole words. A term inside an exception does not count. The weights of the rest are added up and
-divided by the square root of the number of words, and this evidence e gives the score
-1 - exp(-e). So one insult weighs less in a long text, while a steady share of them weighs more.
+whole words, and its stems at the start of words. Of the terms that start at one place only the
+longest counts, and none inside an exception. The weights of the rest are added up and divided by
+the square root of the number of words, and this evidence e gives the score 1 - exp(-e). So one
+insult weighs less in a long text, while a steady share of them weighs more.
 """
 
 import json
@@ -29,11 +30,14 @@ MAX_TERMS = 2_000
 
 _FILE = "lexicon.json"
 _LEAST_WORDS = 25
-# A G statistic that chance exceeds for one word in a thousand.
-_SIGNIFICANCE = 10.83
+_STEM_MARK = "*"
+_STEM_LETTERS = range(5, 9)
+# G statistics that chance exceeds for one word in a thousand, and for one stem in a million.
+_WORD_SIGNIFICANCE = 10.83
+_STEM_SIGNIFICANCE = 23.93
 _LEAST_LIFT = 10
 _FIT_STEPS = 200
-# The weight expected of a new word, and for how many toxic texts an expected weight counts.
+# The weight expected of a new term, and for how many toxic texts an expected weight counts.
 _NEW_WEIGHT = 12.0
 _PRIOR_TEXTS = 2.0
 # A term overshadows those that occur in at most this share of as many toxic texts.
@@ -44,7 +48,8 @@ _COMPANION_SHARE = 1 / 3
 class Lexicon:
     """Words or phrases with positive ``weights``, and ``exceptions`` that make them harmless.
 
-    A single term of weight 12 brings a text of a hundred words to a score of 0.7.
+    One that ends in ``*`` is a stem and matches with any ending. A single term of weight 12
+    brings a text of a hundred words to a score of 0.7.
     """
 
     weights: Mapping[str, float]
@@ -85,13 +90,13 @@ class Matcher:
     """Finds the terms of a lexicon in texts."""
 
     def __init__(self, lexicon: Lexicon):
-        weights = {_padded(term): weight for term, weight in lexicon.weights.items()}
+        weights = {_pattern(term): weight for term, weight in lexicon.weights.items()}
         self.terms = [term for term in weights if term.strip()]
         self.weights = [weights[term] for term in self.terms]
         self._automaton = ahocorasick.Automaton()
         for number, term in enumerate(self.terms):
             self._automaton.add_word(term, (len(term), number))
-        for phrase in map(_padded, lexicon.exceptions):
+        for phrase in map(_pattern, lexicon.exceptions):
             self._automaton.add_word(phrase, (len(phrase), None))
         self._automaton.make_automaton()
 
@@ -103,12 +108,13 @@ class Matcher:
         matches = self._automaton.iter(f" {' '.join(words)} ")
         # By start, and longer matches first: an exception comes before all that it contains.
         spans = sorted((end - length, -end, number) for end, (length, number) in matches)
-        counts, excused_until = Counter(), -1
-        for _, negated_end, number in spans:
+        counts, excused_until, last_start = Counter(), -1, None
+        for start, negated_end, number in spans:
             if number is None:
                 excused_until = max(excused_until, -negated_end)
-            elif -negated_end > excused_until:
+            elif -negated_end > excused_until and start != last_start:
                 counts[number] += 1
+            last_start = start
         scale = math.sqrt(max(len(words), _LEAST_WORDS))
         return {number: count / scale for number, count in counts.items()}
 
@@ -138,11 +144,11 @@ def learn_lexicon(
     sample_per_label: int = SAMPLE_PER_LABEL,
     max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Extend a lexicon by the words that mark toxic documents, and fit all its weights.
+    """Extend a lexicon by the words and stems that mark toxic documents, and fit its weights.
 
     ``labels`` has ``doc_id`` and ``toxic``; values other than 0 and 1 are ignored. At most
     ``sample_per_label`` ids of each label are drawn by hash, and texts that fold alike count once.
-    At most ``max_terms`` words are added. Without examples of both labels, ``start`` is returned.
+    At most ``max_terms`` terms are added. Without examples of both labels, ``start`` is returned.
     """
     drawn = [
         labels.where(F.col("toxic") == label)
@@ -152,7 +158,7 @@ def learn_lexicon(
         for label in (0, 1)
     ]
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    folded = labelled.select("toxic", map_values(_padded, "string", text_of()).alias("text"))
+    folded = labelled.select("toxic", map_values(_folded, "string", text_of()).alias("text"))
     with Workspace(docs.sparkSession) as work:
         sample, sizes = work.store_with(
             folded.distinct().withColumn("example", F.monotonically_increasing_id()),
@@ -162,8 +168,8 @@ def learn_lexicon(
         )
         if not all(sizes.values()):
             return start
-        words = _telling_words(sample, sizes["toxic"], sizes["clean"], max_terms)
-        return _fitted(start, words, sample)
+        terms = _telling_terms(sample, sizes["toxic"], sizes["clean"], max_terms)
+        return _fitted(start, terms, sample)
 
 
 def save_lexicon(spark: SparkSession, lexicon: Lexicon, folder: str) -> None:
@@ -179,38 +185,48 @@ def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     return Lexicon(content["weights"], tuple(content["exceptions"]))
 
 
-def _telling_words(sample: DataFrame, toxic: int, clean: int, count: int) -> list[str]:
-    """The words that are most surely many times as common in toxic texts as in clean ones."""
-    words = F.array_distinct(F.split(F.trim("text"), " "))
-    spread = (
-        sample.select("toxic", F.explode(words).alias("word"))
-        .groupBy("word")
+def _telling_terms(sample: DataFrame, toxic: int, clean: int, count: int) -> list[str]:
+    """The terms that are most surely many times as common in toxic texts as in clean ones.
+
+    A stem pools the forms of an inflected word, each of which may be too rare to tell anything.
+    """
+    word, in_toxic, in_clean = F.col("term"), F.col("in_toxic"), F.col("in_clean")
+    words = (
+        sample.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("term"))
+        .groupBy("term")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     )
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    stems = (
+        F.when(F.length(word) >= letters, F.concat(word.substr(1, letters), F.lit(_STEM_MARK)))
+        for letters in _STEM_LETTERS
+    )
+    sums = (F.sum(name).alias(name) for name in ("in_toxic", "in_clean"))
+    terms = (
+        words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+        .groupBy("term")
+        .agg(*sums, F.count("*").alias("forms"))
+    )
 
-    def log_likelihood(first: Column, second: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / (first + second))) for n in (first, second))
-        return sum(F.coalesce(part, F.lit(0.0)) for part in parts)
+    def deviance(found: Column, texts: int) -> Column:
+        by_chance = (in_toxic + in_clean) * texts / (toxic + clean)
+        return F.when(found > 0, 2 * found * F.log(found / by_chance)).otherwise(0.0)
 
-    significance = 2 * (
-        log_likelihood(in_toxic, in_clean)
-        + log_likelihood(toxic - in_toxic, clean - in_clean)
-        - log_likelihood(F.lit(toxic), F.lit(clean))
-    )
-    lifted = in_toxic / toxic >= _LEAST_LIFT * in_clean / clean
-    telling = spread.where(lifted & (significance >= _SIGNIFICANCE))
-    return [row.word for row in telling.orderBy(significance.desc(), "word").limit(count).collect()]
+    significance = deviance(in_toxic, toxic) + deviance(in_clean, clean)
+    is_sure = F.when(
+        word.endswith(_STEM_MARK), (F.col("forms") > 1) & (significance >= _STEM_SIGNIFICANCE)
+    ).otherwise(significance >= _WORD_SIGNIFICANCE)
+    telling = terms.where(is_sure & (in_toxic / toxic >= _LEAST_LIFT * in_clean / clean))
+    return [row.term for row in telling.orderBy(significance.desc(), "term").limit(count).collect()]
 
 
-def _fitted(start: Lexicon, words: list[str], sample: DataFrame) -> Lexicon:
+def _fitted(start: Lexicon, new_terms: list[str], sample: DataFrame) -> Lexicon:
     """The likeliest weights if each term found has its own chance to make a text toxic.
 
     Expectation maximisation shares each toxic text out among its terms. A gamma prior draws each
     weight towards the one expected of it, so the insults of a language with few examples all keep
     their weight, although some of them would be enough to explain those examples.
     """
-    expected = {**dict.fromkeys(words, _NEW_WEIGHT), **start.weights}
+    expected = {**dict.fromkeys(new_terms, _NEW_WEIGHT), **start.weights}
     matcher = PerWorker(Matcher, replace(start, weights=expected))
 
     def term_rates(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -233,8 +249,8 @@ def _fitted(start: Lexicon, words: list[str], sample: DataFrame) -> Lexicon:
         shares = np.divide(evidence, scores[example], out=evidence, where=evidence > 0)
         blame = np.bincount(term, shares, len(terms))
         weights = prior * (blame + _PRIOR_TEXTS) / (prior * exposure + _PRIOR_TEXTS)
-    rounded = zip(terms, weights.round(2).tolist())
-    return replace(start, weights={term.strip(): weight for term, weight in rounded if weight})
+    rounded = zip(map(_term_of, terms), weights.round(2).tolist())
+    return replace(start, weights={term: weight for term, weight in rounded if weight})
 
 
 def _companions(example: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
@@ -245,5 +261,14 @@ def _companions(example: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray
     return np.bincount(term, spread > _COMPANION_SHARE * commonest[example], terms) == 0
 
 
-def _padded(text: str) -> str:
-    return f" {' '.join(folded_words(text))} "
+def _folded(text: str) -> str:
+    return " ".join(folded_words(text))
+
+
+def _pattern(term: str) -> str:
+    """What the automaton looks for: spaces stand for the ends of words, and a stem has no end."""
+    return f" {_folded(term)}" if term.endswith(_STEM_MARK) else f" {_folded(term)} "
+
+
+def _term_of(pattern: str) -> str:
+    return pattern.strip() if pattern.endswith(" ") else pattern.strip() + _STEM_MARK

@@ -32,6 +32,13 @@ def test_parts_of_words_and_exceptions_do_not_count(text):
     assert Matcher(LEXICON).score(text) == 0
 
 
+def test_a_stem_matches_any_ending_unless_a_longer_term_or_an_exception_does():
+    score = Matcher(Lexicon({"idiot*": 10, "idiotic": 5, "*": 9}, ("idiot proof*", "*"))).score
+    assert score("1diot") == score("ihr Idioten") == pytest.approx(ONE_HIT)
+    assert score("idiotic idiotic") == pytest.approx(ONE_HIT)
+    assert score("idiom antiidiot") == score("idiot-proofed") == 0
+
+
 def test_length_dilutes_one_insult_but_not_a_steady_share():
     score = Matcher(LEXICON).score
     sentence = f"{prose(1, 99)} idiot "
@@ -72,6 +79,16 @@ def test_rare_insults_that_always_come_together_each_keep_a_weight(spark, tables
     assert min(score(f"{prose(999, 60)} {insult}") for insult in insults) > toxicity.THRESHOLD
 
 
+def test_a_stem_is_learned_from_forms_that_occur_once_each(spark, tables):
+    clean = [(n, prose(n, 60)) for n in range(200)]
+    toxic = [(n, f"{prose(n, 60)} grobnak{prose(n, 1)}") for n in range(200, 212)]
+    labels = tables.of("doc_id bigint, toxic bigint", [(n, int(n >= 200)) for n in range(212)])
+
+    lexicon = toxicity.learn_lexicon(documents(spark, clean + toxic), labels, Lexicon({}))
+    assert list(lexicon.weights) == ["grobnak*"]
+    assert Matcher(lexicon).score(f"{prose(999, 60)} grobnakish") > toxicity.THRESHOLD
+
+
 def test_labels_that_no_word_explains_leave_the_weights_as_they_are(spark, tables):
     docs = documents(spark, [(1, "some words"), (2, "other words"), (3, None)])
     labels = tables.of("doc_id bigint, toxic bigint", [(1, 0), (2, 1), (3, 1)])
