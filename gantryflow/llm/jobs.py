@@ -132,7 +132,10 @@ def archive_pages(spark: SparkSession, pages: str, output: str) -> None:
 
 
 def dedup_archives(spark: SparkSession, archives: str, output: str) -> None:
-    """Rewrite a folder of WARC archives with revisit records in place of repeated payloads."""
+    """Rewrite a folder of WARC archives with revisit records in place of repeated payloads.
+
+    Only responses and revisits are carried over; request and metadata records are not.
+    """
     warc.write_archives(revisits.deduplicate(warc.read_archives(spark, archives)), output)
 
 
