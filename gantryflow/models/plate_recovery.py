@@ -108,7 +108,8 @@ def _match_all(
         if not counts["pairs"]:
             return reduce(DataFrame.unionByName, found), events
         matched = matches.select(F.explode("events").alias("event"))
-        events = work.store(events.join(matched, "event", "anti"), "unmatched")
+        earlier, events = events, work.store(events.join(matched, "event", "anti"), "unmatched")
+        work.release(earlier)
 
 
 def _match(events: DataFrame, keys: Sequence[str]) -> DataFrame:
