@@ -15,10 +15,12 @@ from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.llm.folding import folded_words
+from gantryflow.llm.minhash import near_copy_groups, signature
 from gantryflow.llm.text import text_of
 from gantryflow.llm.workers import PerWorker, expand_rows, map_values
 from gantryflow.sources.filesystem import read_text, write_text
@@ -26,7 +28,6 @@ from gantryflow.sources.scratch import Workspace
 
 THRESHOLD = 0.7
 SAMPLE_PER_LABEL = 20_000
-MAX_TERMS = 2_000
 
 _FILE = "lexicon.json"
 _LEAST_WORDS = 25
@@ -42,6 +43,8 @@ _NEW_WEIGHT = 12.0
 _PRIOR_TEXTS = 2.0
 # A term overshadows those that occur in at most this share of as many toxic texts.
 _COMPANION_SHARE = 1 / 3
+# Sums of votes are rounded, so that those of a whole group make exactly one in any order.
+_VOTE_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -142,13 +145,13 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER,
     sample_per_label: int = SAMPLE_PER_LABEL,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Extend a lexicon by the words and stems that mark toxic documents, and fit its weights.
 
     ``labels`` has ``doc_id`` and ``toxic``; values other than 0 and 1 are ignored. At most
-    ``sample_per_label`` ids of each label are drawn by hash, and texts that fold alike count once.
-    At most ``max_terms`` terms are added. Without examples of both labels, ``start`` is returned.
+    ``sample_per_label`` ids of each label are drawn by hash. Texts that fold alike count once, and
+    so does each group of near copies with the same label. Every term that tells the labels apart
+    enters the fit. Without examples of both labels, ``start`` is returned.
     """
     drawn = [
         labels.where(F.col("toxic") == label)
@@ -168,8 +171,8 @@ def learn_lexicon(
         )
         if not all(sizes.values()):
             return start
-        terms = _telling_terms(sample, sizes["toxic"], sizes["clean"], max_terms)
-        return _fitted(start, terms, sample)
+        sample, toxic, clean = _with_votes(sample)
+        return _fitted(start, _telling_terms(sample, toxic, clean), sample)
 
 
 def save_lexicon(spark: SparkSession, lexicon: Lexicon, folder: str) -> None:
@@ -185,22 +188,41 @@ def load_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     return Lexicon(content["weights"], tuple(content["exceptions"]))
 
 
-def _telling_terms(sample: DataFrame, toxic: int, clean: int, count: int) -> list[str]:
-    """The terms that are most surely many times as common in toxic texts as in clean ones.
+def _with_votes(sample: DataFrame) -> tuple[DataFrame, int, int]:
+    """The sample with each text's ``vote``, and the numbers of toxic and of clean votes.
+
+    Near copies with the same label share one vote. With a vote each, they would make every
+    ordinary word of their text look like a sure sign of that label.
+    """
+    signed = sample.select("toxic", "example", map_values(signature, "binary", "text")).toArrow()
+    toxic, example, signatures = (column.to_numpy() for column in signed.columns)
+    vote = np.empty(len(example))
+    for alike in (toxic, ~toxic):
+        groups = near_copy_groups(signatures[alike].tolist())
+        vote[alike] = 1 / np.bincount(groups)[groups]
+    votes = sample.sparkSession.createDataFrame(pa.table({"example": example, "vote": vote}))
+    voting = sample.join(F.broadcast(votes), "example").select("toxic", "example", "vote", "text")
+    return voting, round(vote[toxic].sum()), round(vote[~toxic].sum())
+
+
+def _telling_terms(sample: DataFrame, toxic: int, clean: int) -> list[str]:
+    """All terms that are surely many times as common in toxic texts as in clean ones.
 
     A stem pools the forms of an inflected word, each of which may be too rare to tell anything.
     """
     word, in_toxic, in_clean = F.col("term"), F.col("in_toxic"), F.col("in_clean")
+    toxic_vote = F.when(F.col("toxic"), F.col("vote")).otherwise(0.0)
+    clean_vote = F.col("vote") - toxic_vote
     words = (
-        sample.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("term"))
+        sample.withColumn("term", F.explode(F.array_distinct(F.split("text", " "))))
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        .agg(F.sum(toxic_vote).alias("in_toxic"), F.sum(clean_vote).alias("in_clean"))
     )
     stems = (
         F.when(F.length(word) >= letters, F.concat(word.substr(1, letters), F.lit(_STEM_MARK)))
         for letters in _STEM_LETTERS
     )
-    sums = (F.sum(name).alias(name) for name in ("in_toxic", "in_clean"))
+    sums = (F.round(F.sum(name), _VOTE_DIGITS).alias(name) for name in ("in_toxic", "in_clean"))
     terms = (
         words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
@@ -216,7 +238,7 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, count: int) -> lis
         word.endswith(_STEM_MARK), (F.col("forms") > 1) & (significance >= _STEM_SIGNIFICANCE)
     ).otherwise(significance >= _WORD_SIGNIFICANCE)
     telling = terms.where(is_sure & (in_toxic / toxic >= _LEAST_LIFT * in_clean / clean))
-    return [row.term for row in telling.orderBy(significance.desc(), "term").limit(count).collect()]
+    return sorted(row.term for row in telling.select("term").collect())
 
 
 def _fitted(start: Lexicon, new_terms: list[str], sample: DataFrame) -> Lexicon:
@@ -234,29 +256,29 @@ def _fitted(start: Lexicon, new_terms: list[str], sample: DataFrame) -> Lexicon:
         return np.fromiter(rates, np.int32), np.fromiter(rates.values(), np.float64)
 
     found = expand_rows(sample, term_rates, ["text"], "term int, rate double").toArrow()
-    toxic, example, term, rate = (column.to_numpy() for column in found.columns)
+    toxic, example, vote, term, rate = (column.to_numpy() for column in found.columns)
     terms, prior = matcher.get().terms, np.array(matcher.get().weights)
-    exposure = np.bincount(term, rate, len(terms))
+    exposure = np.bincount(term, vote * rate, len(terms))
     example = np.unique(example[toxic], return_inverse=True)[1]
-    term, rate = term[toxic], rate[toxic]
+    vote, term, rate = vote[toxic], term[toxic], rate[toxic]
     is_new = ~np.isin(terms, Matcher(start).terms)
-    prior[is_new & _companions(example, term, len(terms))] = 0
+    prior[is_new & _companions(example, vote, term, len(terms))] = 0
 
     weights = prior
     for _ in range(_FIT_STEPS):
         evidence = weights[term] * rate
         scores = -np.expm1(-np.bincount(example, evidence))
         shares = np.divide(evidence, scores[example], out=evidence, where=evidence > 0)
-        blame = np.bincount(term, shares, len(terms))
+        blame = np.bincount(term, vote * shares, len(terms))
         weights = prior * (blame + _PRIOR_TEXTS) / (prior * exposure + _PRIOR_TEXTS)
     rounded = zip(map(_term_of, terms), weights.round(2).tolist())
     return replace(start, weights={term: weight for term, weight in rounded if weight})
 
 
-def _companions(example: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
+def _companions(example: np.ndarray, vote: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
     """Which terms only keep company with insults: all their toxic texts have a far commoner one."""
-    spread = np.bincount(term, minlength=terms)[term]
-    commonest = np.zeros(example.max(initial=0) + 1, np.int64)
+    spread = np.bincount(term, vote, terms).round(_VOTE_DIGITS)[term]
+    commonest = np.zeros(example.max(initial=0) + 1)
     np.maximum.at(commonest, example, spread)
     return np.bincount(term, spread > _COMPANION_SHARE * commonest[example], terms) == 0
 

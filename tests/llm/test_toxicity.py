@@ -89,6 +89,42 @@ def test_a_stem_is_learned_from_forms_that_occur_once_each(spark, tables):
     assert Matcher(lexicon).score(f"{prose(999, 60)} grobnakish") > toxicity.THRESHOLD
 
 
+def test_every_telling_word_is_learned_however_many_there_are(spark, tables):
+    insults = sorted({f"x{word[:3]}" for word in prose(1, 20_000).split()})[:500]
+    insults = [first + insult[1:] for first in "jqwxz" for insult in insults]
+    clean = [(n, prose(n, 60)) for n in range(1000)]
+    toxic = [
+        (n, " ".join([prose(n, 60), *random.Random(n).sample(insults[n % 50 :: 50], 50)]))
+        for n in range(1000, 1200)
+    ]
+    labels = tables.of("doc_id bigint, toxic bigint", [(n, int(n >= 1000)) for n in range(1200)])
+
+    lexicon = toxicity.learn_lexicon(documents(spark, clean + toxic), labels)
+    assert len(lexicon.weights.keys() & insults) == 2500
+
+
+@pytest.mark.parametrize("changed", [1, 120])
+def test_near_copies_of_a_long_toxic_text_count_once(spark, tables, changed):
+    ordinary = prose(5000, 3000).split()
+
+    def near_copy(seed: int) -> str:
+        words = list(ordinary)
+        places = random.Random(seed).sample(range(len(words)), changed)
+        for place, word in zip(places, prose(seed, changed).split()):
+            words[place] = word
+        return " ".join(words) + " grobnak" * 30
+
+    clean = [(n, prose(n, 60)) for n in range(400)]
+    toxic = [(n, f"{prose(n, 60)} {'grobnak' if n < 430 else 'zwurch'}") for n in range(400, 436)]
+    copies = [(n, near_copy(n)) for n in range(436, 736)]
+    labels = tables.of("doc_id bigint, toxic bigint", [(n, int(n >= 400)) for n in range(736)])
+
+    score = Matcher(toxicity.learn_lexicon(documents(spark, clean + toxic + copies), labels)).score
+    assert score(f"{prose(999, 60)} zwurch") > toxicity.THRESHOLD
+    assert score(f"{prose(999, 60)} grobnak") > toxicity.THRESHOLD
+    assert score(near_copy(999)) > toxicity.THRESHOLD > score(" ".join(ordinary))
+
+
 def test_labels_that_no_word_explains_leave_the_weights_as_they_are(spark, tables):
     docs = documents(spark, [(1, "some words"), (2, "other words"), (3, None)])
     labels = tables.of("doc_id bigint, toxic bigint", [(1, 0), (2, 1), (3, 1)])
