@@ -31,6 +31,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_rep
 _SYMBOLS = "[#*$%&|<>]+"
 _REPEAT_WORDS = 3
 _BUCKET_GROWTH = 1.01
+_TAIL = 0.01
 _POSITION_MASK = (1 << 31) - 1
 # The grouping ids of sketches that are merged over nothing, over sources, and over both.
 _BY_SOURCE, _BY_LANGUAGE, _OVERALL = 0, 1, 3
@@ -40,8 +41,8 @@ _BY_SOURCE, _BY_LANGUAGE, _OVERALL = 0, 1, 3
 class Rule:
     """A bound on the ratio of two ``COUNTS``, from above and if ``two_sided`` from below.
 
-    ``least_spread`` stands in for a smaller distance between the quartiles. Without it, one
-    symbol would condemn a document in a source that hardly has any.
+    ``least_spread`` is the spread granted in any group to a text whose ``per`` is at most
+    ``short``. Without it, one symbol would condemn a document in a source that hardly has any.
     """
 
     name: str
@@ -49,16 +50,21 @@ class Rule:
     per: str
     least_spread: float
     two_sided: bool = False
+    short: int = MIN_WORDS
 
     def ratio(self) -> Column:
         """The ratio that the rule judges."""
         return F.try_divide(self.count, self.per)
 
+    def chance_spread(self) -> Column:
+        """The spread granted to a text, which like chance falls with the root of its length."""
+        return self.least_spread * F.sqrt(self.short / F.greatest(self.per, F.lit(self.short)))
+
 
 RULES = (
     Rule("word_length", "word_chars", "n_words", 0.4, two_sided=True),
     Rule("symbols", "n_symbols", "n_words", 0.04),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.12, short=3),
     Rule("repeated_words", "n_repeat_words", "n_words", 0.12),
 )
 
@@ -73,21 +79,19 @@ def judge_quality(
 
     A document fails the base check if it is too short or mostly repetition; null and empty texts
     do. ``broken`` names the rules whose ``fences`` it is outside of, and it is kept if neither
-    applies. A value on a fence is inside. A null ``lang`` or ``source`` is a group like any
-    other, and repeated rows get the same verdict.
+    applies. Fences stand ``spreads`` times the group's spread outside its quartiles, or as many
+    times the text's ``chance_spread`` if that is more. A value on a fence is inside. A null
+    ``lang`` or ``source`` is a group like any other, and repeated rows get the same verdict.
     """
     content, counts = F.xxhash64("text").alias("content"), text_counts().alias("counts")
     counted = docs.select("doc_id", _key(), "lang", "source", content, counts)
     measured = materialize(counted.select("*", "counts.*").drop("counts"), "measures")
     judged = look_up(
         measured.drop("content").withColumn("group", _group()),
-        fences(measured, rules, spreads, min_group),
+        fences(measured, rules, min_group),
         "group",
     )
-    outside = [
-        F.when(~rule.ratio().between(F.col(rule.name)["low"], F.col(rule.name)["high"]), rule.name)
-        for rule in rules
-    ]
+    outside = [F.when(_is_outside(rule, spreads), rule.name) for rule in rules]
     return judged.select(
         "doc_id",
         "doc_key",
@@ -120,11 +124,13 @@ def sketches(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return histogram(buckets, *buckets.columns)
 
 
-def fences(measured: DataFrame, rules: Sequence[Rule], spreads: float, min_group: int) -> DataFrame:
-    """For each ``group`` of language and source, a ``low`` and ``high`` fence per rule.
+def fences(measured: DataFrame, rules: Sequence[Rule], min_group: int) -> DataFrame:
+    """Per ``group`` and rule, what sets the fences: quartiles ``low`` and ``high``, and ``spread``.
 
-    Fences stand ``spreads`` interquartile ranges outside the quartiles. A group with fewer than
-    ``min_group`` texts takes the merged sketches of its language, or failing that of the corpus.
+    The spread is the interquartile range. Where that is below the rule's ``least_spread``, it is
+    the range from the 1st to the 99th percentile, up to ``least_spread`` so that junk in the tail
+    cannot excuse itself. A group of language and source with fewer than ``min_group`` texts takes
+    the merged sketches of its language, or failing that of the corpus.
     """
     wider = [["lang", "source"], ["lang"], []]
     merged = (
@@ -134,7 +140,7 @@ def fences(measured: DataFrame, rules: Sequence[Rule], spreads: float, min_group
     )
     sketched = merged.groupBy("level", "lang", "source").agg(
         (F.sum(WEIGHT) / len(rules)).alias("size"),
-        F.struct(*(_fence(rule, spreads).alias(rule.name) for rule in rules)).alias("fences"),
+        F.struct(*(_fence(rule).alias(rule.name) for rule in rules)).alias("fences"),
     )
     level, large = F.col("level"), F.col("size") >= min_group
     with Workspace(measured.sparkSession) as work:
@@ -216,12 +222,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _fence(rule: Rule, spreads: float) -> Column:
+def _fence(rule: Rule) -> Column:
     value = F.when(F.col("rule") == rule.name, F.col("value"))
-    quartiles = weighted_percentile(value, [0.25, 0.75])
-    margin = spreads * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.least_spread))
-    low = quartiles[0] - margin if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high"))
+    quantiles = weighted_percentile(value, [_TAIL, 0.25, 0.75, 1 - _TAIL])
+    lowest, low, high, highest = (quantiles[place] for place in range(4))
+    spread = F.greatest(high - low, F.least(highest - lowest, F.lit(rule.least_spread)))
+    return F.struct(low.alias("low"), high.alias("high"), spread.alias("spread"))
+
+
+def _is_outside(rule: Rule, spreads: float) -> Column:
+    fence = F.col(rule.name)
+    margin = spreads * F.greatest(fence["spread"], rule.chance_spread())
+    low = fence["low"] - margin if rule.two_sided else F.lit(0.0)
+    return ~rule.ratio().between(low, fence["high"] + margin)
 
 
 def _base_failed() -> Column:

@@ -45,6 +45,28 @@ def test_the_same_text_is_normal_in_one_source_and_not_in_another(spark):
     assert bag(kept) == bag(documents(spark, [*usual, *tables, probes[1]]))
 
 
+def test_repetition_is_judged_by_the_source_where_its_quartiles_coincide(spark):
+    def with_lines(seed: int, distinct: int, repeated: int) -> str:
+        lines = [prose(100 * seed + line, 60) for line in range(distinct - 1)]
+        return "\n".join(lines + ["refrain"] * (repeated + 1))
+
+    def with_passage(seed: int) -> str:
+        return " ".join([prose(seed, 100), prose(seed + 1000, 400), prose(seed, 100)])
+
+    books = [(n, with_lines(n, 8, 0), "en", "books") for n in range(200)]
+    songs = [(n, with_lines(n, 8, 4 * (n % 10 == 0)), "en", "songs") for n in range(200, 380)]
+    songs += [(n, with_passage(n), "en", "songs") for n in range(380, 400)]
+    texts = [with_lines(400, 8, 4), with_passage(401), with_lines(402, 2, 1)]
+    probes = [(n, text, "en", "books") for n, text in enumerate(texts, 400)]
+    probes += [(n, text, "en", "songs") for n, text in enumerate(texts, 500)]
+
+    rejected = quality.judge_quality(documents(spark, books + songs + probes)).where("not kept")
+    assert bag(rejected.selectExpr("doc_id", "concat_ws(',', broken)")) == {
+        (400, "duplicate_lines"): 1,
+        (401, "repeated_words"): 1,
+    }
+
+
 def test_a_flood_of_copies_does_not_become_the_norm(spark):
     usual = [(n, prose(n, 60 + n)) for n in range(40)]
     flood = [(n % 500, with_symbols(1)) for n in range(1000)]
