@@ -161,10 +161,11 @@ def _meetings(
         )
     )
     # A variant meets at most one bucket's partners. Where many variants share a bucket, adaptive
-    # execution splits their side of the join.
+    # execution splits their side of the join. Spark's size estimate overlooks that a fingerprint
+    # has dozens of variants, so without the hint it would gather them all for a broadcast.
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("partner")))
     return (
-        variants.join(partners, "bucket")
+        variants.join(partners.hint("merge"), "bucket")
         .where(F.col("partner").isNull() | distance.between(1, max_distance))
         .withColumnRenamed("bucket", "block")
     )

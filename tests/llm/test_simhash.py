@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.llm import queries, simhash
+from gantryflow.sources import scratch
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, recorded_texts
 
@@ -69,3 +70,24 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(documents(spark, rows))
     expected = [(2, a.upper()), (2, b), (None, c), (None, d), (8, None)]
     assert bag(kept, "doc_id", "text") == dict.fromkeys(expected, 1)
+
+
+@pytest.fixture
+def variant_joins(configure, monkeypatch) -> list[str]:
+    """The plan line of each join of variants to plain segments that is run during a test."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    lines, write_table = [], scratch.write_table
+
+    def watched_write(rows, folder):
+        plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        lines.extend(line for line in plan if "Join" in line and "bit_count" in line)
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(scratch, "write_table", watched_write)
+    return lines
+
+
+def test_dropping_copies_broadcasts_no_variants(spark, variant_joins):
+    docs = documents(spark, [(n, prose(n % 3, 60)) for n in range(6)])
+    assert simhash.drop_near_duplicates(docs).count() == 3
+    assert variant_joins and not any("Broadcast" in line for line in variant_joins)
