@@ -91,3 +91,10 @@ def test_dropping_copies_broadcasts_no_variants(spark, variant_joins):
     docs = documents(spark, [(n, prose(n % 3, 60)) for n in range(6)])
     assert simhash.drop_near_duplicates(docs).count() == 3
     assert variant_joins and not any("Broadcast" in line for line in variant_joins)
+
+
+def test_searching_crowded_buckets_broadcasts_no_variants(spark, variant_joins):
+    prints = scratch.materialize(spark.range(8).toDF("fingerprint"), "fingerprints")
+    links = simhash.near_links(prints, bucket_size=4)
+    assert bag(links) == dict.fromkeys(plain.links(set(range(8)), 2), 1)
+    assert len(variant_joins) > 1 and not any("Broadcast" in line for line in variant_joins)
