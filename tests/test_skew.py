@@ -83,6 +83,24 @@ def test_a_flood_of_one_read_is_paired_by_many_tasks(spark, tables, configure):
     assert largest_share(pairing._thinned(arrivals), F.col("sightings")) < 0.25
 
 
+def test_only_a_flood_is_dealt_into_ranges_and_gives_the_same_updates(tables, monkeypatch, capsys):
+    seconds = [50, 50, 50, 50, 50, 50, 10, 10, 10, 10, 90, 30, 30, 30]
+    reads = tables.sightings([sighting(7, 1, s, received=100 + n) for n, s in enumerate(seconds)])
+    matched = match_segments(reads.withColumn("msg_id", F.lit(1)), tables.segments(), False)
+    states, arrivals = pairing._pair_states(matched), pairing._single_pairs(matched)
+    rows = materialize(states.unionByName(arrivals, allowMissingColumns=True), "batch")
+    batch = rows.where("total IS NOT NULL"), rows.where("total IS NULL")
+
+    ordinary = pairing._running_pairs(*batch)
+    ordinary.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    monkeypatch.setattr(pairing, "FLOOD_SIGHTINGS", 5)
+    flooded = pairing._running_pairs(*batch)
+    flooded.explain()
+    assert "rangepartitioning" in capsys.readouterr().out
+    assert tuples(ordinary) == tuples(flooded) != []
+
+
 def test_a_crowded_cell_is_paired_by_many_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "24")
     configure("spark.sql.adaptive.enabled", "false")
