@@ -12,6 +12,7 @@ from gantryflow.functions.clock import utc_day
 from gantryflow.operators import gates, network, pairs, sketches
 from gantryflow.sources.batch_folder import BatchFolder
 from gantryflow.sources.day_tables import store_days
+from gantryflow.sources.sizing import small_tasks
 from gantryflow.sources.tables import read_path
 
 
@@ -48,7 +49,8 @@ def store_unmatched(sightings: DataFrame, segments: DataFrame, output: str) -> D
 
 def store_dashboard_totals(sightings: DataFrame, output: str) -> DataFrame:
     """Store totals by day, gate and country, with all subtotals, as a new edition."""
-    return BatchFolder(sightings.sparkSession, output).save(gates.rollup(sightings))
+    with small_tasks(sightings):
+        return BatchFolder(sightings.sparkSession, output).save(gates.rollup(sightings))
 
 
 def _store(rows: DataFrame, sightings: DataFrame, table: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """What each gate sees: its lanes, its busy hours and its share of the traffic."""
 
-import itertools
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions.clock import (
@@ -21,6 +19,9 @@ from gantryflow.operators.reads import READ, distinct_reads, link_nearby, readab
 
 UNKNOWN_COUNTRY = "UNKNOWN"
 
+# Every subset of the three dimensions is the start of one of these orders.
+_ROLLUP_ORDERS = (("country", "seen_day", "gate"), ("seen_day", "gate"), ("gate", "country"))
+
 
 def gate_lanes(sightings: DataFrame, gate: int | None = None) -> DataFrame:
     """The lanes of every gate, or of one: the first sighting and the share of each."""
@@ -129,24 +130,44 @@ def rollup(sightings: DataFrame) -> DataFrame:
 
     A column that is totalled over is null; no other value is. ``cube`` with a distinct count
     would shuffle every row eight times. Here a plate is first reduced to one row per day, gate
-    and country, and its subtotals are formed in the task where those rows meet.
+    and country. Of its rows within a subtotal only the first counts the plate, so distinct plates
+    add up like sightings, and only the finished cells are repeated for the eight subtotals.
     """
     dimensions = {
         "seen_day": utc_day("seen_at"),
         "gate": F.col("gate"),
         "country": F.coalesce(country_code("country"), F.lit(UNKNOWN_COUNTRY)),
     }
-    kept_or_totalled = [(F.col(name), F.lit(None).alias(name)) for name in dimensions]
-    subtotals = F.array(*[F.struct(*cell) for cell in itertools.product(*kept_or_totalled)])
+    firsts = _first_in_subtotals()
+    subtotals = [
+        F.struct(
+            *(F.col(name) if name in kept else F.lit(None).alias(name) for name in dimensions),
+            F.count(F.when(F.col(f"first_{n}"), F.col("plate"))).alias("plates"),
+        )
+        for n, kept in enumerate(firsts)
+    ]
     return (
         require(sightings, "gate", "seen_at")
         .withColumns(dimensions)
         .groupBy("plate", *dimensions)
         .count()
-        .repartition("plate")
-        .select("plate", "count", F.inline(subtotals))
-        .groupBy("plate", *dimensions)
-        .agg(F.sum("count").alias("count"))
+        .withColumns({f"first_{n}": is_first for n, is_first in enumerate(firsts.values())})
+        .groupBy(*dimensions)
+        .agg(F.sum("count").alias("count"), F.array(*subtotals).alias("subtotals"))
+        .select("count", F.inline("subtotals"))
         .groupBy(*dimensions)
-        .agg(F.sum("count").alias("sightings"), F.count("plate").alias("plates"))
+        .agg(F.sum("count").alias("sightings"), F.sum("plates").alias("plates"))
     )
+
+
+def _first_in_subtotals() -> dict[tuple[str, ...], Column]:
+    """For each subset of the dimensions, whether a row is its plate's first with those values."""
+    firsts = {}
+    for order in _ROLLUP_ORDERS:
+        in_order = Window.partitionBy("plate").orderBy(*order)
+        is_first = F.lag("gate").over(in_order).isNull()
+        firsts.setdefault((), is_first)
+        for depth, name in enumerate(order, 1):
+            is_first = is_first | (F.lag(name).over(in_order) != F.col(name))
+            firsts[order[:depth]] = is_first
+    return firsts
