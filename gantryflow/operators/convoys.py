@@ -14,6 +14,7 @@ from gantryflow.operators.graphs import connected_components
 from gantryflow.operators.passages import MAX_TRAVEL_S
 from gantryflow.operators.reads import BLOCK_S
 from gantryflow.sources.scratch import Workspace, materialize
+from gantryflow.sources.sizing import small_tasks
 
 JOINT_WITHIN_S = 2
 MIN_SHARED_SEGMENTS = 3
@@ -30,7 +31,7 @@ def convoy_pairs(
     passages: DataFrame, min_segments: int = MIN_SHARED_SEGMENTS, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """Each two plates with joint passages on at least ``min_segments`` different segments."""
-    with Workspace(passages.sparkSession) as work:
+    with small_tasks(passages), Workspace(passages.sparkSession) as work:
         points = _on_grid(passages, min_segments, work).withColumn("team", F.col("plate"))
         return materialize(_linked_plates(points, min_segments, crowd_size, work), "convoy-pairs")
 
@@ -43,7 +44,7 @@ def convoy_links(
     Plates that plainly drive together are first gathered into teams, at one link per plate. Then
     only plates of different teams are compared, so a fleet is never paired with itself.
     """
-    with Workspace(passages.sparkSession) as work:
+    with small_tasks(passages), Workspace(passages.sparkSession) as work:
         points = _on_grid(passages, min_segments, work)
         teams = connected_components(_plain_links(points, min_segments, work)).toDF("plate", "team")
         teamed = points.join(broadcast_if_small(teams), "plate", "left")

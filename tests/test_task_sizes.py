@@ -57,3 +57,7 @@ def test_plates_are_counted_before_rows_are_repeated_for_subtotals(tables, capsy
     gates.rollup(tables.sightings([sighting(7, 1, 0)])).explain()
     after_repeating, _ = capsys.readouterr().out.split("Generate")
     assert "plate#" not in after_repeating
+
+
+def test_convoys(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("convoy_groups")
