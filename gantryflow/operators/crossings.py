@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from gantryflow.functions.clock import add_seconds
 from gantryflow.operators.reads import READ, block_of, readable
 from gantryflow.operators.runs import group_runs
+from gantryflow.sources.scratch import pin_partitions
+from gantryflow.sources.sizing import small_tasks
 
 DOUBLE_READ_S = 3
 
@@ -13,8 +15,8 @@ DOUBLE_READ_S = 3
 def collapse_double_reads(sightings: DataFrame, max_gap_s: int = DOUBLE_READ_S) -> DataFrame:
     """Merge a plate's sightings at a gate that follow each other within ``max_gap_s``.
 
-    Runs are found within blocks of time. Only those that touch the edge of their block go on
-    to a second pass, which joins them across any number of blocks.
+    Runs are found within blocks of time, and stored. Only those that touch the edge of their
+    block go on to a second pass, which joins them across any number of blocks.
     """
 
     def merge(spans: DataFrame, *keys: str) -> DataFrame:
@@ -35,7 +37,8 @@ def collapse_double_reads(sightings: DataFrame, max_gap_s: int = DOUBLE_READ_S)
         .agg(F.count("*").alias("copies"), F.min("lane").alias("lane"))
         .withColumns({"last_seen": F.col("seen_at"), "block": block_of("seen_at")})
     )
-    local = merge(seconds, "plate", "gate", "block").drop("block")
+    with small_tasks(sightings):
+        local = pin_partitions(merge(seconds, "plate", "gate", "block").drop("block"))
     settled = block_of(add_seconds("seen_at", -max_gap_s)) == block_of(
         add_seconds("last_seen", max_gap_s)
     )

@@ -61,3 +61,7 @@ def test_plates_are_counted_before_rows_are_repeated_for_subtotals(tables, capsy
 
 def test_convoys(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("convoy_groups")
+
+
+def test_crossings(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("double_reads_collapse")
