@@ -7,6 +7,8 @@ from gantryflow.operators.graphs import shortest_paths
 from gantryflow.operators.histograms import WEIGHT, weighted_median
 from gantryflow.operators.network import SEGMENT
 from gantryflow.operators.passages import short_steps
+from gantryflow.sources.scratch import materialize
+from gantryflow.sources.sizing import small_tasks
 
 LINK = ("from_gate", "to_gate")
 
@@ -22,13 +24,13 @@ def link_statistics(movements: DataFrame) -> DataFrame:
 
     Gives ``moves``, their ``median_s``, the link's distinct ``plates`` and the distinct
     ``from_plates`` over all links of its first gate. Grouping sets yield the histogram and
-    both distinct counts in one pass over the rows.
+    both distinct counts in one pass over the rows. They triple the rows, so tasks are kept small.
     """
     timed = F.col("seconds").isNotNull()
     sets = [[*LINK, "seconds"], [*LINK, "plate"], ["from_gate", "plate"]]
     # The row without a to_gate counts all plates of the first gate, so it has the most.
     from_plates = F.max("plates").over(Window.partitionBy("from_gate"))
-    return (
+    links = (
         movements.groupingSets(sets, *LINK, "seconds", "plate")
         .agg(F.count("*").alias("rows"))
         .groupBy(*LINK, "seconds")
@@ -42,6 +44,8 @@ def link_statistics(movements: DataFrame) -> DataFrame:
         .withColumn("from_plates", from_plates)
         .where(F.col("to_gate").isNotNull())
     )
+    with small_tasks(movements):
+        return materialize(links, "link-statistics")
 
 
 def moves(sightings: DataFrame, min_s: int = 1) -> DataFrame:

@@ -65,3 +65,7 @@ def test_convoys(assert_runs_in_small_tasks):
 
 def test_crossings(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("double_reads_collapse")
+
+
+def test_discovered_segments(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("segment_discovery")
