@@ -69,3 +69,7 @@ def test_crossings(assert_runs_in_small_tasks):
 
 def test_discovered_segments(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("segment_discovery")
+
+
+def test_fastest_routes(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("fastest_routes")
