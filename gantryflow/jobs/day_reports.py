@@ -13,6 +13,7 @@ from gantryflow.operators.network import SEGMENT
 from gantryflow.sources.day_files import read_day_files
 from gantryflow.sources.day_tables import store_days
 from gantryflow.sources.scratch import materialize
+from gantryflow.sources.sizing import small_tasks
 
 
 def last_speed(plate_days: DataFrame) -> DataFrame:
@@ -58,10 +59,11 @@ def write_reports(
     """
     matched = pairs.on_segments(day_sightings(lines), segments, keep_unmatched=True)
     shared = pairs.plate_days(pairs.daily_pairs(matched)).withColumnRenamed("seen_day", "file_day")
-    if len(names) > 1:
-        shared = materialize(shared, "plate-days")
     days = lines.select(file_day("file_path").alias("file_day"))
-    return {
-        name: store_days(REPORTS[name](shared), f"{output}/{name}", "file_day", days)
-        for name in names
-    }
+    with small_tasks(lines):
+        if len(names) > 1:
+            shared = materialize(shared, "plate-days")
+        return {
+            name: store_days(REPORTS[name](shared), f"{output}/{name}", "file_day", days)
+            for name in names
+        }

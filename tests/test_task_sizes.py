@@ -73,3 +73,7 @@ def test_discovered_segments(assert_runs_in_small_tasks):
 
 def test_fastest_routes(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("fastest_routes")
+
+
+def test_daily_pairs(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("pairs_daily")
