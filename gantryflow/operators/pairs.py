@@ -8,7 +8,16 @@ by how much, and ``passages`` pairs by the order of reads instead.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gantryflow.functions.clock import seconds_between, sliding_window, utc_day, window_bounds
+from gantryflow.functions.clock import (
+    SLOT_S,
+    WINDOW_S,
+    add_seconds,
+    period_start,
+    seconds_between,
+    sliding_window,
+    utc_day,
+    window_bounds,
+)
 from gantryflow.functions.speed import speed_kmh, whole_speed_kmh
 from gantryflow.operators.network import SEGMENT, match_segments
 from gantryflow.operators.reads import require
@@ -55,9 +64,29 @@ def pairs_within(matched: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def windowed_pairs(matched: DataFrame) -> DataFrame:
-    """The pairs of each sliding window."""
-    return pairs_within(matched, sliding_window("seen_at")).select(*window_bounds(), *PAIR)
+def windowed_pairs(matched: DataFrame, together: bool = False) -> DataFrame:
+    """The pairs of each sliding window.
+
+    With ``together``, for stored rows only, all windows of a plate and segment are formed in one
+    task, from at most one row per ten minutes. ``distinct_pairs`` then needs no shuffle.
+    """
+    if not together:
+        return pairs_within(matched, sliding_window("seen_at")).select(*window_bounds(), *PAIR)
+    slot = period_start("first_seen", SLOT_S)
+    starts = F.array(*(add_seconds(slot, -back_s) for back_s in range(0, WINDOW_S, SLOT_S)))
+    return (
+        pairs_within(matched, period_start("seen_at", SLOT_S))
+        .select(*PAIR)
+        .repartition("plate", *SEGMENT)
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("window_start", "plate", *SEGMENT, "length_km")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("sightings").alias("sightings"),
+        )
+        .select("window_start", add_seconds("window_start", WINDOW_S).alias("window_end"), *PAIR)
+    )
 
 
 def daily_pairs(matched: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gantryflow.jobs import daily_tables
 from gantryflow.operators import crossings, network, pairs, passages
 from gantryflow.plans.inputs import new_output, segments_in, sightings_in
+from gantryflow.sources.scratch import materialize
+from gantryflow.sources.sizing import small_tasks
 
 
 def sighting_segment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,9 @@ def latest_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open minus complete pairs per sliding window and segment, from stored sightings."""
-    windowed = pairs.windowed_pairs(_matched(spark, data_dir))
-    return pairs.presence_sums(pairs.distinct_pairs(windowed))
+    windowed = pairs.windowed_pairs(_matched(spark, data_dir), together=True)
+    with small_tasks(windowed):
+        return materialize(pairs.presence_sums(pairs.distinct_pairs(windowed)), "presence")
 
 
 def segment_plates_windowed(spark: SparkSession, data_dir: str) -> DataFrame:

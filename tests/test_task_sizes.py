@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from gantryflow.operators import gates
+from gantryflow.operators import gates, pairs
 from gantryflow.sources import sizing
 from tests.builders import ROAD, drive, sighting, write_tables
 from tests.compare import as_table, assert_matches_sql, tuples
@@ -77,3 +77,18 @@ def test_fastest_routes(assert_runs_in_small_tasks):
 
 def test_daily_pairs(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("pairs_daily")
+
+
+def test_presence(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("segment_presence")
+
+
+def test_pairs_formed_together_are_the_same_and_need_no_further_shuffle(tables, capsys):
+    seconds = (-601, -0.5, 0, 0, 599.5, 600, 1300, 5000)
+    rows = [sighting(7, gate, second) for gate in (1, 2, 99) for second in seconds]
+    matched = pairs.on_segments(tables.sightings(rows), tables.segments(), keep_unmatched=True)
+    together = pairs.windowed_pairs(matched, together=True)
+    assert tuples(together) == tuples(pairs.windowed_pairs(matched))
+
+    pairs.distinct_pairs(together).explain()
+    assert "Exchange" not in capsys.readouterr().out.split("Generate")[0]
