@@ -21,6 +21,7 @@ from gantryflow.llm.text import bytes_of, document_key, document_order
 from gantryflow.llm.workers import map_values
 from gantryflow.operators.graphs import connected_components
 from gantryflow.sources.scratch import Workspace, materialize
+from gantryflow.sources.sizing import small_broadcasts
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -52,11 +53,12 @@ def near_duplicate_groups(
     links lead to, or null if they lead to none, and the first document of a component ``leads``
     it. Texts without words are copies of each other. Repeated rows get the same result.
 
-    Only distinct fingerprints enter the search, so a flood of copies counts once.
+    Only distinct fingerprints enter the search, so a flood of copies counts once. Links, labels
+    and groups grow with the corpus, so unless they are tiny they are joined by shuffles.
     """
     printed = fingerprint("text", shingle_words).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", document_key(), printed), "fingerprints")
-    with Workspace(docs.sparkSession) as work:
+    with small_broadcasts(docs.sparkSession), Workspace(docs.sparkSession) as work:
+        prints = work.store(docs.select("doc_id", document_key(), printed), "fingerprints")
         distinct = work.store(_firsts(prints, "fingerprint", document_order()), "distinct")
         links = near_links(distinct.select("fingerprint"), max_distance)
         labels = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -69,14 +71,15 @@ def near_duplicate_groups(
             "fingerprint", F.col("copies").alias("uses"), "first"
         )
         alone = labelled.where(F.col("component").isNull() & (F.col("uses") > 1))
-        groups = materialize(led.unionByName(alone.drop("component")), "groups")
+        groups = work.store(led.unionByName(alone.drop("component")), "groups")
 
-    first = F.coalesce("first", document_order())
-    return look_up(prints, groups, "fingerprint").select(
-        *prints.columns,
-        first["doc_id"].alias("component_id"),
-        first.eqNullSafe(document_order()).alias("leads"),
-    )
+        first = F.coalesce("first", document_order())
+        grouped = look_up(prints, groups, "fingerprint").select(
+            *prints.columns,
+            first["doc_id"].alias("component_id"),
+            first.eqNullSafe(document_order()).alias("leads"),
+        )
+        return materialize(grouped, "grouped")
 
 
 def drop_near_duplicates(
@@ -84,7 +87,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of near duplicates: that of its first document."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = with_findings(docs, document_key(), groups.where("leads"), "left_semi")
+    # Without the hint, Spark may gather the key of every kept document for a broadcast.
+    kept = with_findings(docs, document_key(), groups.where("leads").hint("merge"), "left_semi")
     # These are the keys of the null-safe join above, whose shuffle the window can then reuse.
     doc_id = F.col("doc.doc_id")
     copies = Window.partitionBy("doc_key", F.coalesce(doc_id, F.lit(0)), doc_id.isNull())

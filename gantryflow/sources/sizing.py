@@ -7,18 +7,21 @@ every hash table and sort that it passes, so a task of the default size needs gi
 import re
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.session import changed_settings
 
 TASK_BYTES = 16 << 20
 # Beyond this many partitions, tracking a shuffle costs more than letting its tasks spill.
 MAX_PARTITIONS = 20_000
+AUTO_BROADCAST_BYTES = 256 << 10
 
 # Shuffled rows take several times their size in Parquet. Adaptive execution merges any surplus.
 _SHUFFLE_GROWTH = 4
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_ADAPTIVE_THRESHOLD = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 _UNKNOWN_BYTES = 2**63 - 1
 
 
@@ -35,6 +38,19 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager:
     return changed_settings(rows.sparkSession, {**settings, _PARTITIONS: str(max(given, needed))})
 
 
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark broadcasts no table above ``AUTO_BROADCAST_BYTES`` without a hint.
+
+    Narrow rows take many times their compressed size in a hash table, and each broadcast stays
+    in memory until it is garbage collected, so those of a chain of joins add up. A session that
+    allows less keeps its limit.
+    """
+    given = spark.conf.get(_THRESHOLD)
+    limits = {_THRESHOLD: given, _ADAPTIVE_THRESHOLD: spark.conf.get(_ADAPTIVE_THRESHOLD, given)}
+    lowered = {key: str(min(AUTO_BROADCAST_BYTES, _as_bytes(size))) for key, size in limits.items()}
+    return changed_settings(spark, lowered)
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the tables that rows come from, as far as Spark knows it without reading."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -43,5 +59,5 @@ def _source_bytes(rows: DataFrame) -> int:
 
 
 def _as_bytes(size: str) -> int:
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -1,6 +1,7 @@
 """Fingerprints, links and groups equal brute force."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,34 @@ def test_searching_crowded_buckets_broadcasts_no_variants(spark, variant_joins):
     links = simhash.near_links(prints, bucket_size=4)
     assert bag(links) == dict.fromkeys(plain.links(set(range(8)), 2), 1)
     assert len(variant_joins) > 1 and not any("Broadcast" in line for line in variant_joins)
+
+
+def broadcast_rows(spark, after: int) -> list[int]:
+    """The number of rows in each broadcast of the SQL executions with ids above ``after``."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+    for execution in range(after + 1, last_execution(spark) + 1):
+        plan = store.planGraph(execution).makeDotFile(store.executionMetrics(execution))
+        counts += re.findall(r"<b>BroadcastExchange</b>.*?number of output rows: ([\d,]+)", plan)
+    return [int(count.replace(",", "")) for count in counts]
+
+
+def last_execution(spark) -> int:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+
+def test_tables_that_grow_with_the_near_copies_are_not_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    # Each text spells its own fingerprint, and those of ids 2n and 2n + 1 differ in one bit.
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: F.col(text).cast("long"))
+    pairs, copies = 60_000, 1000
+    original = F.least("id", F.lit(2 * pairs - 1))
+    text = F.xxhash64(F.shiftright(original, 1)).bitwiseXOR(original % 2).cast("string")
+    docs = spark.range(2 * pairs + copies).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs = scratch.materialize(docs, "documents")
+    before = last_execution(spark)
+
+    kept = bag(simhash.drop_near_duplicates(docs), "doc_id")
+    assert kept == {(2 * n,): 1 for n in range(pairs)}
+    assert max(broadcast_rows(spark, before)) < pairs // 10

@@ -49,6 +49,15 @@ def test_sizes_are_only_lowered_and_only_within_the_block(spark, configure):
     assert [spark.conf.get(key) for key in keys] == ["2MB", "1g"]
 
 
+@pytest.mark.parametrize(("given", "limit"), [("10MB", 256 << 10), ("1k", 1024), ("-1", -1)])
+def test_broadcasts_are_only_limited_and_only_within_the_block(spark, configure, given, limit):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    configure(keys[0], given)
+    with sizing.small_broadcasts(spark):
+        assert [int(spark.conf.get(key)) for key in keys] == [limit, limit]
+    assert [spark.conf.get(key, None) for key in keys] == [given, None]
+
+
 def test_dashboard_totals(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("dashboard_rollup")
 
